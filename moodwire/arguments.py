@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 
 def compact_date(text: str) -> datetime:
-    """Midnight UTC of a `yyyyMMdd` date. Raises ValueError unless it is real and has eight digits."""
+    """Midnight UTC of a real eight-digit `yyyyMMdd` date. Raises ValueError for any other text."""
     try:
         if re.fullmatch("[0-9]{8}", text):
             return datetime(int(text[:4]), int(text[4:6]), int(text[6:]), tzinfo=UTC)

@@ -45,9 +45,10 @@ OPTIONS = {
     "database": {"help": "catalog database of the raw tables"},
     "model": {"help": "token weights table, trained classifier or ONNX model folder"},
     "batch_size": {"help": "texts that the model takes at once", "type": int},
+    "whole_texts": {"help": "read beyond the model's 510 pieces", "action": "store_true"},
     "run_date": {"help": "yyyyMMdd; all runs if left out", "type": _run_date},
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
-    "name": {"help": "a named query; see the README", "choices": named_queries(), "metavar": "NAME"},
+    "name": {"help": "a query from the README", "choices": named_queries(), "metavar": "NAME"},
 }
 
 
@@ -60,7 +61,8 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 @command
 def publish_news(spark: SparkSession, data: str, topics: str, out: str) -> None:
     """Send one JSON message for each article in the stored search responses."""
-    producers.publish_news(read_table(spark, data, "news_responses"), open_topics(spark, topics), out)
+    responses = read_table(spark, data, "news_responses")
+    producers.publish_news(responses, open_topics(spark, topics), out)
 
 
 @command
@@ -97,9 +99,14 @@ def crawl(spark: SparkSession, topics: str, database: str, out: str) -> None:
 
 
 @command
-def clean(spark: SparkSession, topic: str, database: str, out: str) -> None:
-    """Map one feed's raw table to the common columns and replace its export."""
-    cleaning.clean_feed(spark, topic, database, out)
+def clean(
+    spark: SparkSession, topic: str, database: str, out: str, topics: str | None = None
+) -> None:
+    """Map a feed's raw table to the common columns; with --topics, register that table first."""
+    if topics:
+        messages = open_topics(spark, topics).read(topic)
+        intake.register_feed(messages, topic, database, f"{out}/raw_tables")
+    cleaning.clean_feed(spark, topic, database, f"{out}/mapped")
 
 
 @command
@@ -124,11 +131,16 @@ def clean_announced(spark: SparkSession, data: str, topics: str, out: str) -> No
 
 @command
 def score(
-    spark: SparkSession, source: str, model: str, out: str, batch_size: int | None = None
+    spark: SparkSession,
+    source: str,
+    model: str,
+    out: str,
+    batch_size: int | None = None,
+    whole_texts: bool = False,
 ) -> None:
     """Label the combined CSV file and publish it; a file of any other name is skipped."""
     if scoring.calls_for_scoring(source.rpartition("/")[2]):
-        scorer = load_model(spark, model, batch_size)
+        scorer = load_model(spark, model, batch_size, whole_texts)
         scoring.score_and_publish(read_csv_file(spark, source), scorer, out)
 
 
@@ -171,7 +183,8 @@ def upsert_posts(spark: SparkSession, data: str, out: str) -> None:
 def run_all(spark: SparkSession, data: str, model: str, out: str) -> None:
     """Run the whole batch chain, from responses and fetches to daily label counts."""
     responses = read_table(spark, data, "news_responses")
-    chain.run_chain(responses, read_table(spark, data, "forum_posts"), load_model(spark, model), out)
+    fetches = read_table(spark, data, "forum_posts")
+    chain.run_chain(responses, fetches, load_model(spark, model), out)
 
 
 @command
@@ -281,11 +294,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("moodwire", description="Sentiment analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        subparser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        summary = inspect.getdoc(function)
+        subparser = subcommands.add_parser(name, help=summary, description=summary)
         _, *options = inspect.signature(function).parameters.values()
         for option in options:
             flag = f"--{option.name.replace('_', '-')}"
-            subparser.add_argument(flag, required=option.default is not None, **OPTIONS[option.name])
+            is_required = option.default is option.empty
+            subparser.add_argument(flag, required=is_required, **OPTIONS[option.name])
     return parser
 
 

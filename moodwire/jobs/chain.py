@@ -10,6 +10,7 @@ from moodwire.operators.cleaning import combine_messages
 from moodwire.operators.reports import daily_counts
 from moodwire.operators.scoring import enrich_sentiment
 from moodwire.schemas import COMBINED_COLUMNS, FEED_TOPICS
+from moodwire.session import run_together
 from moodwire.sources.raw_zone import RawZone
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import FolderTopics
@@ -25,8 +26,11 @@ def run_chain(responses: DataFrame, fetches: DataFrame, model: Scorer, out: str)
     """
     spark = responses.sparkSession
     topics = FolderTopics(spark, f"{out}/topics")
-    publish_news(responses, topics, out)
-    publish_forum(fetches, topics, out)
+    run_together(
+        spark,
+        lambda: publish_news(responses, topics, out),
+        lambda: publish_forum(fetches, topics, out),
+    )
 
     raw_zone = RawZone(spark, f"{out}/raw")
     n_landed = raw_zone.land(topics.read(*FEED_TOPICS))

@@ -11,25 +11,28 @@ from moodwire.operators.arrivals import (
     notice_entries,
     route_arrivals,
 )
-from moodwire.operators.cleaning import clean_news, clean_posts, combine_feeds
-from moodwire.operators.messages import feed_items, with_object_key
+from moodwire.operators.cleaning import clean_news, clean_posts, combine_feeds, combine_messages
+from moodwire.operators.grouping import broadcast_if_small
+from moodwire.operators.messages import with_object_key
 from moodwire.schemas import (
     CLEAN_FORUM_FILE,
     CLEAN_NEWS_FILE,
     COMBINED_FILE,
     FORUM_TOPIC,
-    MESSAGE_KEY,
     NEWS_TOPIC,
     OBJECT_KEY,
 )
-from moodwire.session import cached
+from moodwire.session import materialize
 from moodwire.sources.catalog import read_catalog_table
 from moodwire.sources.csv_files import export_single_csv
 from moodwire.sources.result_tables import AppendTable, RefreshedTable
 
 log = logging.getLogger(__name__)
 
-_CLEANERS = {NEWS_TOPIC: (clean_news, CLEAN_NEWS_FILE), FORUM_TOPIC: (clean_posts, CLEAN_FORUM_FILE)}
+_CLEANERS = {
+    NEWS_TOPIC: (clean_news, CLEAN_NEWS_FILE),
+    FORUM_TOPIC: (clean_posts, CLEAN_FORUM_FILE),
+}
 
 
 def clean_feed(spark: SparkSession, topic: str, database: str, out: str) -> str:
@@ -62,17 +65,14 @@ def plan_stages(notices: DataFrame, routes: DataFrame, out: str) -> DataFrame:
     """
     entries = notice_entries(notices).distinct()
     tally = Observation()
+    is_unknown = F.col("problem").isNull() & (F.col("status") == UNRECOGNIZED)
     stages = route_arrivals(entries, routes).observe(
-        tally,
-        F.count("problem").alias("n_invalid"),
-        F.count_if(F.col("problem").isNull() & (F.col("status") == UNRECOGNIZED)).alias("n_unknown"),
+        tally, F.count("problem").alias("n_invalid"), F.count_if(is_unknown).alias("n_unknown")
     )
     table = RefreshedTable(notices.sparkSession, f"{out}/stages")
     table.full_refresh(stages)
-    log.info(
-        "%(n_invalid)d notices or entries are invalid; %(n_unknown)d arrivals are in unknown buckets",
-        tally.get,
-    )
+    log.info("%(n_invalid)d notices or entries have an invalid structure", tally.get)
+    log.info("%(n_unknown)d arrivals are in unrecognized buckets", tally.get)
     return table.read().where(F.col("problem").isNull()).drop("problem")
 
 
@@ -95,16 +95,17 @@ class ArrivalCleaner:
     def run(self, notices: DataFrame, messages: DataFrame) -> int:
         """Clean and merge the announced objects that are not bookmarked; return how many.
 
-        The bookmark moves last. A run that stops earlier is repeated, and the merge then skips the
-        rows that it already holds. An object without a message is not bookmarked.
+        The merge commits only when both feeds are fully cleaned, and the bookmark moves last. A
+        run that stops earlier is repeated, and the merge then skips the rows that it already
+        holds. An object without a message is not bookmarked.
         """
         key = list(OBJECT_KEY)
         announced = extract_arrivals(notices).select(key).distinct()
-        pending = announced.join(self.bookmark.read(), key, "left_anti")
-        due = with_object_key(messages).join(pending, key, "left_semi")
-        with cached(due.dropDuplicates(list(MESSAGE_KEY))) as objects:
-            n_rows = self.combined.add(with_object_key(combine_feeds(feed_items(objects))))
-            # Appending to the bookmark drops caches that were read from it, so that comes last.
-            n_objects = self.bookmark.append(objects)
+        pending = materialize(announced.join(self.bookmark.read(), key, "left_anti"), "pending")
+        distinct = with_object_key(messages).dropDuplicates(key)
+        # If the list is short, all other messages are dropped at the scan, before any shuffle.
+        objects = materialize(distinct.join(broadcast_if_small(pending), key, "left_semi"), "due")
+        n_rows = self.combined.add_distinct(with_object_key(combine_messages(objects)))
+        n_objects = self.bookmark.append(objects)
         log.info("merged %d rows of %d new objects", n_rows, n_objects)
         return n_objects

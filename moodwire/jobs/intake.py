@@ -56,8 +56,8 @@ def export_news_topic(topics: Topics, out: str) -> str:
     spark = messages.sparkSession
     quarantine = RefreshedTable(spark, f"{out}/unreadable_messages")
     is_readable = F.col("problem").isNull()
-    slim = parse_json_messages(messages).withColumn("payload", F.when(~is_readable, F.col("payload")))
-    with cached(slim) as parsed:
+    kept_payload = F.when(~is_readable, F.col("payload"))
+    with cached(parse_json_messages(messages).withColumn("payload", kept_payload)) as parsed:
         unreadable = parsed.where(~is_readable).select(*MESSAGE_KEY, "problem", "payload")
         _, listed = run_together(
             spark,
@@ -75,7 +75,8 @@ def register_feed(messages: DataFrame, topic: str, database: str, out: str) -> N
     """
     distinct = distinct_messages(messages, topic)
     if topic == NEWS_TOPIC:
-        rows = parse_json_messages(distinct).where(F.col("problem").isNull()).select(*ARTICLE_FIELDS)
+        readable = parse_json_messages(distinct).where(F.col("problem").isNull())
+        rows = readable.select(*ARTICLE_FIELDS)
     elif topic == FORUM_TOPIC:
         rows = parse_csv_messages(distinct).select(*POST_FIELDS)
     else:
@@ -108,8 +109,9 @@ def crawl_tables(messages: DataFrame, database: str, out: str) -> DataFrame:
 
 def _table_schemas(profile: DataFrame) -> dict[str, dict[str, str]]:
     """Each topic's column types in their usual order, wide enough for objects of both formats."""
+    width = F.array_position(F.lit(list(TYPES)), F.col("data_type"))
     columns = profile.groupBy("topic", "column_name").agg(
-        F.max_by("data_type", F.array_position(F.lit(list(TYPES)), F.col("data_type"))).alias("type"),
+        F.max_by("data_type", width).alias("type"),
         F.max_by("usual_position", "n_objects").alias("position"),
     )
     limit = MAX_TABLE_COLUMNS * len(FEED_TOPICS)

@@ -10,6 +10,7 @@ from moodwire.arguments import compact_date
 from moodwire.operators.messages import snapshot_documents, to_csv_messages, to_json_messages
 from moodwire.operators.news import articles_of_polls, parse_polls
 from moodwire.operators.posts import extract_posts, has_valid_run_date, top_lists
+from moodwire.schemas import FORUM_TOPIC, NEWS_TOPIC
 from moodwire.session import cached, run_together
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import Topics
@@ -45,13 +46,15 @@ def publish_news(responses: DataFrame, topics: Topics, out: str) -> PublishRepor
     spark = responses.sparkSession
     failures = RefreshedTable(spark, f"{out}/failed_responses")
     with cached(parse_polls(responses)) as polls:
-        failed = polls.where(~F.col("succeeded")).select("response_id", "status_code", "error_message")
+        failed = polls.select("response_id", "status_code", "error_message").dropna(
+            subset="error_message"
+        )
         n_sent, listed = run_together(
             spark,
-            lambda: topics.publish(to_json_messages(articles_of_polls(polls))),
+            lambda: topics.publish(NEWS_TOPIC, to_json_messages(articles_of_polls(polls))),
             lambda: failures.full_refresh(failed),
         )
-    log.info("sent %d articles; %d failed responses are in %s", n_sent, listed.n_rows, failures.path)
+    log.info("sent %d articles; %d failed polls are in %s", n_sent, listed.n_rows, failures.path)
     return PublishReport(n_sent, listed.n_rows)
 
 
@@ -110,7 +113,7 @@ def publish_forum(
     snapshots = PostSnapshots(fetches.sparkSession, out)
     dates, n_rejected = snapshots.save(fetches, run_date)
     saved = snapshots.read().where(F.col("run_date").isin(dates))
-    n_sent = topics.publish(to_csv_messages(snapshot_documents(saved)))
+    n_sent = topics.publish(FORUM_TOPIC, to_csv_messages(snapshot_documents(saved)))
     log.info("sent %d top lists of %d runs", n_sent, len(dates))
     return PublishReport(n_sent, n_rejected)
 

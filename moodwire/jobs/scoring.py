@@ -1,7 +1,6 @@
 """Jobs that label the combined table or answer scoring requests."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,9 @@ from moodwire.operators.predictions import (
     CSV,
     OK,
     attach_predictions,
-    check_cardinality,
+    check_latest_replies,
     decode_probabilities,
     encode_predictions,
-    latest_replies,
     with_position,
 )
 from moodwire.operators.scoring import enrich_sentiment, label_texts
@@ -72,18 +70,15 @@ def publish_reply_labels(items: DataFrame, replies: DataFrame, out: str) -> Data
     Every other file is listed with its reason in the table `rejected_files`.
     """
     spark = items.sparkSession
-    latest = latest_replies(replies)
-    verdicts = materialize(check_cardinality(items, latest), "reply-verdicts")
-    is_accepted = F.col("status") == OK
-    accepted = latest.join(verdicts.where(is_accepted), "file_id", "left_semi")
-    rows = attach_predictions(items, accepted).select("item_id", "file_id", *ENRICHED_COLUMNS)
+    checked = materialize(check_latest_replies(items, replies), "checked-replies")
+    rows = attach_predictions(items, checked).select("item_id", "file_id", *ENRICHED_COLUMNS)
 
     table = RefreshedTable(spark, f"{out}/enriched")
     rejections = RefreshedTable(spark, f"{out}/rejected_files")
     published, rejected = run_together(
         spark,
         lambda: table.full_refresh(rows),
-        lambda: rejections.full_refresh(verdicts.where(~is_accepted & (F.col("n_rows") > 0))),
+        lambda: rejections.full_refresh(checked.where(F.col("status") != OK).drop("labels")),
     )
     enriched = table.read()
     _export_enriched(enriched.select(*ENRICHED_COLUMNS), out)
@@ -126,45 +121,48 @@ def serve_requests(requests: DataFrame, files: DataFrame, model: Scorer, out: st
     return results
 
 
-@dataclass(frozen=True)
 class ScoreStore:
     """Labels of all texts seen so far, so that an update scores only the new ones.
 
-    The table is only appended to. A text that turns up in an earlier file than before gets a
-    second row with the same label, and reading keeps the smaller file id.
+    Texts are matched by their SHA-256 digest, so an update never reads the stored texts. The table
+    is only appended to: a text that turns up in an earlier file than before gets a second row with
+    the same label, and reading keeps the smaller file id.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"digest binary, {TEXT} string, {LABEL} string, file_id bigint"
+        self._table = AppendTable(spark, path, schema, keys=["digest", "file_id"])
 
     def read(self) -> DataFrame:
         """One row per text, with its label and the smallest id of a file that holds it."""
-        first_file = F.min("first_file_id").alias("first_file_id")
-        return self._table().read().groupBy(TEXT, LABEL).agg(first_file)
+        return self._table.read().groupBy(TEXT, LABEL).agg(F.min("file_id").alias("first_file_id"))
 
     def update(self, items: DataFrame, model: Scorer) -> int:
         """Merge the items' texts into the store and return how many had to be scored."""
-        texts = items.where(has_text(F.col(TEXT))).groupBy(TEXT).agg(F.min("file_id").alias("file_id"))
-        known = self.read().withColumnRenamed(LABEL, "known_label")
-        is_new = F.col("first_file_id").isNull()
+        offered = (
+            items.where(has_text(F.col(TEXT)))
+            .groupBy(F.unhex(F.sha2(TEXT, 256)).alias("digest"))
+            .agg(F.first(TEXT).alias(TEXT), F.min("file_id").alias("file_id"))
+        )
+        known = (
+            self._table.read()
+            .groupBy("digest")
+            .agg(F.first(LABEL).alias("known_label"), F.min("file_id").alias("known_file_id"))
+        )
+        is_new = F.col("known_file_id").isNull()
         changes = (
-            texts.join(known, TEXT, "left")
-            .where(is_new | (F.col("file_id") < F.col("first_file_id")))
+            offered.join(known, "digest", "left")
+            .where(is_new | (F.col("file_id") < F.col("known_file_id")))
             .withColumn("unscored", F.when(is_new, F.col(TEXT)))
         )
-        scored = Observation()
-        rows = (
+        tally = Observation()
+        self._table.append(
             label_texts(changes, "unscored", model)
-            .observe(scored, F.count("unscored").alias("n_texts"))
-            .select(TEXT, F.coalesce("known_label", LABEL), "file_id")
+            .observe(tally, F.count("unscored").alias("n_scored"))
+            .withColumn(LABEL, F.coalesce("known_label", LABEL))
         )
-        self._table().append(rows.toDF(TEXT, LABEL, "first_file_id"))
-        log.info("scored %d new texts", scored.get["n_texts"])
-        return scored.get["n_texts"]
-
-    def _table(self) -> AppendTable:
-        schema = f"{TEXT} string, {LABEL} string, first_file_id bigint"
-        return AppendTable(self.spark, self.path, schema, keys=[TEXT, "first_file_id"])
+        log.info("scored %(n_scored)d new texts", tally.get)
+        return tally.get["n_scored"]
 
 
 def _export_enriched(enriched: DataFrame, out: str) -> None:

@@ -1,8 +1,7 @@
-"""Jobs that train a model, save it at a new path and report how well it does."""
+"""Jobs that train a model, save it and report how well it does."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,59 +17,58 @@ from moodwire.operators.training import (
     cross_validate,
     hold_out,
     rating_examples,
-    soft_examples,
-    teacher_outputs,
+    teacher_examples,
 )
 from moodwire.schemas import LABEL
-from moodwire.session import cached, materialize, run_together
+from moodwire.session import materialize, run_together
 
 log = logging.getLogger(__name__)
 
 CANDIDATES = (
-    Settings(smoothing=1.0, min_texts_per_word=2, count_repeats=True),
+    Settings(smoothing=1.0, min_texts_per_word=2),
     Settings(smoothing=2.0, min_texts_per_word=5),
     Settings(smoothing=4.0, min_texts_per_word=10),
 )
 
-_TUNING_SCHEMA = """candidate_no int, fold_no int, settings string, n_train bigint, n_test bigint,
-    accuracy double, is_best boolean"""
+_FOLD_SCORES = "candidate_no int, fold_no int, n_train bigint, n_test bigint, accuracy double"
 
 
 def train_on_ratings(ratings: DataFrame, model_path: str, settings: Settings = Settings()) -> None:
     """Train a star classifier on all usable ratings and save it."""
-    train_classifier(rating_examples(ratings), settings).save(model_path)
-    log.info("saved the classifier to %s", model_path)
+    _train_and_save(rating_examples(ratings), model_path, settings)
 
 
-def train_and_test(ratings: DataFrame, model_path: str, settings: Settings = Settings()) -> DataFrame:
+def train_and_test(
+    ratings: DataFrame, model_path: str, settings: Settings = Settings()
+) -> DataFrame:
     """Train and save a star classifier, and return its predictions for the held-out ratings."""
     training, held_out = hold_out(rating_examples(ratings), "text_id")
-    model = train_classifier(training, settings)
-    predictions, n_unusable, _ = run_together(
+    model, n_unusable = run_together(
         ratings.sparkSession,
-        lambda: _test_on_ratings(model, held_out),
+        lambda: _train_and_save(training, model_path, settings),
         ratings.where(~is_usable_rating()).count,
-        lambda: model.save(model_path),
     )
     log.info("%d ratings lack a text or one to five stars and were not used", n_unusable)
-    return predictions
+    return _test_on_ratings(model, held_out)
 
 
 def tune_and_refit(
     ratings: DataFrame, model_path: str, candidates: Sequence[Settings] = CANDIDATES
 ) -> DataFrame:
     """Cross-validate the candidates, refit and save the best, and return every fold's score."""
-    with cached(rating_examples(ratings)) as examples:
-        scores = cross_validate(examples, candidates)
-        best = best_candidate(scores)
-        train_classifier(examples, candidates[best - 1]).save(model_path)
-    log.info("saved candidate %d, %s, to %s", best, candidates[best - 1], model_path)
-    rows = [
-        asdict(score)
-        | {"settings": str(candidates[score.candidate_no - 1]), "is_best": score.candidate_no == best}
-        for score in scores
-    ]
-    return ratings.sparkSession.createDataFrame(rows, _TUNING_SCHEMA)
+    scores = cross_validate(rating_examples(ratings), candidates)
+    best = best_candidate(scores)
+    train_on_ratings(ratings, model_path, candidates[best - 1])
+    described = F.lit([str(settings) for settings in candidates])
+    return ratings.sparkSession.createDataFrame(scores, _FOLD_SCORES).select(
+        "candidate_no",
+        "fold_no",
+        F.element_at(described, F.col("candidate_no")).alias("settings"),
+        "n_train",
+        "n_test",
+        "accuracy",
+        (F.col("candidate_no") == best).alias("is_best"),
+    )
 
 
 def distill(items: DataFrame, logits: str, model_path: str) -> DataFrame:
@@ -78,16 +76,11 @@ def distill(items: DataFrame, logits: str, model_path: str) -> DataFrame:
 
     Returns the `hosted_label` and `student_label` of the held-out items.
     """
-    training, held_out = hold_out(teacher_outputs(items, logits), "item_id")
-    student = train_classifier(soft_examples(training))
-
-    def compare() -> DataFrame:
-        labelled = label_texts(held_out, "text", student, "student_label")
-        labels = materialize(labelled.select("item_id", "hosted_label", "student_label"), "held-out")
-        _report_rate("agreement", labels, F.col("hosted_label") == F.col("student_label"))
-        return labels
-
-    labels, _ = run_together(items.sparkSession, compare, lambda: student.save(model_path))
+    training, held_out = hold_out(teacher_examples(items, logits), "item_id")
+    student = _train_and_save(training, model_path, Settings())
+    labelled = label_texts(held_out, "text", student, "student_label")
+    labels = materialize(labelled.select("item_id", "hosted_label", "student_label"), "held-out")
+    _report_rate("agreement", labels, F.col("hosted_label") == F.col("student_label"))
     return labels
 
 
@@ -95,10 +88,17 @@ def fine_tune_and_test(ratings: DataFrame, encoder: OnnxTransformer, model_path:
     """Fit and save a star layer on a pretrained encoder; return the held-out predictions."""
     training, held_out = hold_out(rating_examples(ratings), "text_id")
     model = fine_tune_head(encoder, training)
-    model.save(model_path)
+    model.save(ratings.sparkSession, model_path)
     return _test_on_ratings(model, held_out)
 
 
+def _train_and_save(examples: DataFrame, model_path: str, settings: Settings) -> Scorer:
+    model = train_classifier(examples, settings)
+    model.save(examples.sparkSession, model_path)
+    log.info("saved a classifier with %s to %s", settings, model_path)
+    return model
+
+
 def _test_on_ratings(model: Scorer, held_out: DataFrame) -> DataFrame:
     scored = with_sentiment(score_texts(held_out, "text", model))
     columns = scored.select("text_id", "stars", *star_columns(F.col(PROBABILITIES), "p"), LABEL)

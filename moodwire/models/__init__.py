@@ -2,6 +2,8 @@
 
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 
@@ -10,3 +12,8 @@ class Scorer(Protocol):
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add the `array<double>` column `name`, row by row, for a text that is never NULL."""
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow array with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -1,97 +1,127 @@
-"""A star classifier trained with MLlib on the words of rated texts."""
+"""A naive Bayes star classifier, trained by counting words with one Spark aggregation.
 
+The counts are all that the model needs, and they add up. So training reads the texts once, soft
+targets cost no more than hard ones, and every fold and setting of a cross-validation comes from
+the same pass.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.numbers import total
+from moodwire.functions.sentiment import star_columns
+from moodwire.models import as_lists
 from moodwire.schemas import STARS
+from moodwire.sources.filesystem import HadoopPath
+
+CLASSIFIER_FILE = "classifier.parquet"
 
 # Runs of letters, marks and digits, and single symbols such as emoji.
-_WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
-# The model is sent to every task, so it knows a bounded number of words: the most frequent ones.
-MAX_WORDS = 1 << 18
+# The model is sent to every task, so it never has more words than this.
+MAX_WORDS = 1_000_000
 
-# Working columns of the MLlib stages.
-_TEXT, _WORDS, FEATURES, _RAW, TARGET = "_text", "_words", "_features", "_raw", "_target"
-CLASSIFIER_COLUMNS = {
-    "featuresCol": FEATURES,
-    "labelCol": TARGET,
-    "weightCol": "weight",
-    "rawPredictionCol": _RAW,
-    "probabilityCol": "",
-    "predictionCol": "_prediction",
-}
+# Every text has this word once. Its counts are the class sizes and its weights the log priors.
+_EVERY_TEXT = ""
+
+_COUNTS = [f"n_{star}" for star in STARS]
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What can be tuned: additive smoothing, how rare a word may be, and whether repeats count."""
+    """What can be tuned: additive smoothing, and how rare a word may be and still count."""
 
     smoothing: float = 2.0
     min_texts_per_word: int = 5
-    count_repeats: bool = False
 
 
 @dataclass(frozen=True)
 class StarClassifier:
-    """A fitted pipeline from raw text to five logits."""
+    """A text's logits are the summed `weights` of the different `words` in it."""
 
-    pipeline: PipelineModel
+    words: pa.Array
+    weights: np.ndarray
+    word_pattern: str = WORD_PATTERN
 
     @classmethod
-    def load(cls, path: str) -> "StarClassifier":
-        return cls(PipelineModel.load(path))
+    def from_counts(cls, counts: pa.Table, settings: Settings) -> "StarClassifier":
+        """Turn what `collect_counts` returns into log probabilities."""
+        words = counts["word"].combine_chunks().cast(pa.string())
+        by_star = np.column_stack([counts[name].to_numpy() for name in _COUNTS])
+        is_prior = pc.equal(words, _EVERY_TEXT).to_numpy(zero_copy_only=False)
+        is_kept = ~is_prior & (by_star.sum(axis=1).round() >= settings.min_texts_per_word)
+        likelihoods = by_star[is_kept] + settings.smoothing
+        priors = by_star[is_prior].sum(axis=0) + 1
+        weights = np.log(np.vstack([priors / priors.sum(), likelihoods / likelihoods.sum(axis=0)]))
+        return cls(pa.concat_arrays([pa.array([_EVERY_TEXT]), words.filter(is_kept)]), weights)
 
-    def save(self, path: str) -> None:
-        """Store the classifier together with its text preparation at a new path."""
-        self.pipeline.save(path)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "StarClassifier":
+        content = HadoopPath(spark, f"{folder}/{CLASSIFIER_FILE}").read_bytes()
+        table = pq.ParquetFile(pa.BufferReader(content)).read()
+        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, len(STARS))
+        pattern = table.schema.metadata[b"word_pattern"].decode()
+        return cls(table["word"].combine_chunks(), weights, pattern)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the weights as a Parquet file that also says how texts are cut into words."""
+        weights = pa.FixedSizeListArray.from_arrays(self.weights.ravel(), len(STARS))
+        metadata = {"word_pattern": self.word_pattern}
+        file = pa.BufferOutputStream()
+        pq.write_table(pa.table({"word": self.words, "weights": weights}, metadata=metadata), file)
+        HadoopPath(spark, f"{folder}/{CLASSIFIER_FILE}").write_bytes(file.getvalue().to_pybytes())
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        return add_raw_scores(self.pipeline, df.withColumn(_TEXT, text), df.columns, name)
+        return df.withColumn(name, self.logits(words_of(text, self.word_pattern)))
+
+    def logits(self, words: Column) -> Column:
+        """Five logits for what `words_of` has made of a text. Unknown words weigh nothing."""
+
+        @F.arrow_udf("array<double>")
+        def summed_word_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            by_star = np.pad(self.weights, [(0, 1), (0, 0)]).T.copy()
+            for texts in batches:
+                found = pc.index_in(texts.flatten(), self.words)
+                rows = found.fill_null(len(self.words)).to_numpy()
+                starts = texts.offsets.to_numpy()[:-1]
+                yield as_lists(np.column_stack([np.add.reduceat(w[rows], starts) for w in by_star]))
+
+        return summed_word_weights(words)
 
 
 def train_classifier(examples: DataFrame, settings: Settings = Settings()) -> StarClassifier:
-    """Fit multinomial naive Bayes to rows of `text`, `stars` and optionally `weight`.
-
-    It needs two passes over the texts, one for the vocabulary and one for the counts, however
-    many there are; iterative learners need dozens.
-    """
-    words = CountVectorizer(
-        inputCol=_WORDS,
-        outputCol=FEATURES,
-        vocabSize=MAX_WORDS,
-        minDF=settings.min_texts_per_word,
-        binary=not settings.count_repeats,
-    )
-    stages = [
-        RegexTokenizer(inputCol=_TEXT, outputCol=_WORDS, pattern=_WORD, gaps=False),
-        words,
-        NaiveBayes(smoothing=settings.smoothing, **CLASSIFIER_COLUMNS),
-    ]
-    rows = training_rows(examples, settings.min_texts_per_word).withColumnRenamed("text", _TEXT)
-    return StarClassifier(Pipeline(stages=stages).fit(rows))
-
-
-def training_rows(examples: DataFrame, copies: int = 1) -> DataFrame:
-    """The examples as MLlib wants them, plus one uninformative example's weight for every star.
-
-    MLlib leaves out classes that it has not seen and rejects an empty vocabulary. The added weight
-    smooths the class priors and, spread over enough `copies`, keeps one word known.
-    """
-    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-    rows = examples.select("text", (F.col("stars") - 1).alias(TARGET), weight.alias("weight"))
-    priors = examples.sparkSession.range(0, copies, numPartitions=1).select(
-        F.lit("0"), F.explode(F.lit([star - 1 for star in STARS])), F.lit(1 / copies)
+    """Fit a classifier to rows of `text` and `targets`, five star probabilities that sum to 1."""
+    return StarClassifier.from_counts(collect_counts(count_words(examples)), settings)
+
+
+def words_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
+    """The different lower-cased words of a whole text, and the one that every text has."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+    return F.concat(words, F.lit([_EVERY_TEXT]))
+
+
+def count_words(examples: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """For each group and `word`, the summed targets `n_1` to `n_5` of the texts that contain it."""
+    uses = examples.select(*per, *star_columns(F.col("targets"), "n"), "text").withColumn(
+        "word", F.explode(words_of(F.col("text")))
     )
-    return rows.union(priors)
+    return add_up_counts(uses, per)
+
+
+def add_up_counts(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Merge word counts into one row for each group and word."""
+    return counts.groupBy(*per, "word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def add_raw_scores(model: Transformer, prepared: DataFrame, keep: list[str], name: str) -> DataFrame:
-    """Apply a classifier that was set up with `CLASSIFIER_COLUMNS` and keep its logits."""
-    return model.transform(prepared).select(*keep, vector_to_array(_RAW).alias(name))
+def collect_counts(counts: DataFrame) -> pa.Table:
+    """Fetch the words that each make up a millionth of all uses; there can be no more than that."""
+    n_uses = total(map(F.col, _COUNTS))
+    return counts.where(n_uses * MAX_WORDS >= counts.agg(F.sum(n_uses)).scalar()).toArrow()

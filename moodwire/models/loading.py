@@ -3,25 +3,30 @@
 from pyspark.sql import SparkSession
 
 from moodwire.models import Scorer
-from moodwire.models.classifier import StarClassifier
+from moodwire.models.classifier import CLASSIFIER_FILE, StarClassifier
 from moodwire.models.token_weights import TokenWeightsModel
 from moodwire.models.transformer import GRAPH_FILE, HEAD_FOLDER, OnnxTransformer, TunedTransformer
 from moodwire.schemas import TABLES
 from moodwire.sources.filesystem import HadoopPath
 
 
-def load_model(spark: SparkSession, path: str, batch_size: int | None = None) -> Scorer:
+def load_model(
+    spark: SparkSession, path: str, batch_size: int | None = None, whole_texts: bool = False
+) -> Scorer:
     """Load a tuned or plain ONNX transformer, a trained classifier or a table of token weights.
 
-    `batch_size` replaces the model's own default; the classifier has no batches.
+    `batch_size` replaces the model's own default, and `whole_texts` makes it read beyond its 510
+    pieces. The classifier has no batches and always reads whole texts.
     """
     location = HadoopPath(spark, path)
-    sizing = {} if batch_size is None else {"batch_size": batch_size}
+    options = {"whole_texts": whole_texts}
+    if batch_size is not None:
+        options |= {"batch_size": batch_size}
     if (location / HEAD_FOLDER).exists():
-        return TunedTransformer.load(spark, path, **sizing)
+        return TunedTransformer.load(spark, path, **options)
     if (location / GRAPH_FILE).exists():
-        return OnnxTransformer.load(spark, path, **sizing)
-    if (location / "stages").exists():
-        return StarClassifier.load(path)
+        return OnnxTransformer.load(spark, path, **options)
+    if (location / CLASSIFIER_FILE).exists():
+        return StarClassifier.load(spark, path)
     weights = spark.read.schema(TABLES["model_vocab"]).parquet(path)
-    return TokenWeightsModel.from_table(weights, **sizing)
+    return TokenWeightsModel.from_table(weights, **options)

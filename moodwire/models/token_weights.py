@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.models import as_lists
 from moodwire.models.wordpiece import Splitter, Vocabulary, collect_vocabulary
 from moodwire.schemas import STARS
 
@@ -17,18 +18,24 @@ BATCH_SIZE = 10_000
 
 @dataclass(frozen=True)
 class TokenWeightsModel:
-    """Scores `batch_size` texts at a time inside the tasks that hold them, without a shuffle."""
+    """Scores `batch_size` texts at a time inside the tasks that hold them, without a shuffle.
+
+    Like BERT it reads 510 pieces of a text, unless `whole_texts` asks for all of them.
+    """
 
     vocabulary: Vocabulary
     weights: np.ndarray
     batch_size: int = BATCH_SIZE
+    whole_texts: bool = False
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
             raise ValueError("the batch size must be positive")
 
     @classmethod
-    def from_table(cls, table: DataFrame, batch_size: int = BATCH_SIZE) -> "TokenWeightsModel":
+    def from_table(
+        cls, table: DataFrame, batch_size: int = BATCH_SIZE, whole_texts: bool = False
+    ) -> "TokenWeightsModel":
         """Load a table with `token_id`, `token` and five `weights` per token."""
         rows = collect_vocabulary(table.select("token_id", "token", "weights"))
         vocabulary = Vocabulary.from_arrow(rows)
@@ -36,7 +43,7 @@ class TokenWeightsModel:
         lengths = pc.list_value_length(rows["weights"]).unique().to_pylist()
         if lengths != [len(STARS)] or not np.isfinite(weights).all():
             raise ValueError("every token needs five finite weights")
-        return cls(vocabulary, weights.reshape(-1, len(STARS)), batch_size)
+        return cls(vocabulary, weights.reshape(-1, len(STARS)), batch_size, whole_texts)
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         @F.arrow_udf("array<double>")
@@ -45,11 +52,10 @@ class TokenWeightsModel:
             by_star = np.ascontiguousarray(self.weights.T, np.float64)
             for batch in batches:
                 for start in range(0, len(batch), self.batch_size):
-                    offsets, rows = splitter.model_input(batch.slice(start, self.batch_size))
+                    texts = batch.slice(start, self.batch_size)
+                    offsets, rows, _ = windows = splitter.model_input(texts, self.whole_texts)
                     sums = [np.add.reduceat(weights[rows], offsets[:-1]) for weights in by_star]
                     means = np.column_stack(sums) / np.diff(offsets)[:, None]
-                    yield pa.ListArray.from_arrays(
-                        np.arange(len(offsets)) * len(STARS), means.ravel()
-                    )
+                    yield as_lists(windows.per_text(means))
 
         return df.withColumn(name, mean_token_weights(text))

@@ -6,21 +6,20 @@ as five logits, or one per token, which is averaged over the text.
 """
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from moodwire.models.classifier import CLASSIFIER_COLUMNS, FEATURES, add_raw_scores, training_rows
 from moodwire.models.wordpiece import PAD, Splitter, Vocabulary
-from moodwire.session import materialize, scratch_folder
+from moodwire.schemas import STARS
+from moodwire.session import materialize, parallelism, scratch_folder
 from moodwire.sources.filesystem import HadoopPath
 
 GRAPH_FILE = "model.onnx"
@@ -32,19 +31,29 @@ BATCH_SIZE = 32
 # Texts are sorted by length in groups of this size, so that a batch needs little padding.
 _SORT_GROUP = 10_000
 
+_FEATURES, _MARGINS = "_features", "_margins"
+
 
 @dataclass(frozen=True)
 class OnnxTransformer:
-    """Each executor fetches the graph once, and each Python worker loads it once."""
+    """Each executor fetches the graph once, and each Python worker loads it once.
+
+    It reads 510 pieces of a text. With `whole_texts` it reads the rest in further windows.
+    """
 
     folder: str
     shipped_as: str
     vocabulary: Vocabulary
-    batch_size: int = BATCH_SIZE
+    batch_size: int
+    whole_texts: bool
 
     @classmethod
     def load(
-        cls, spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE
+        cls,
+        spark: SparkSession,
+        folder: str,
+        batch_size: int = BATCH_SIZE,
+        whole_texts: bool = False,
     ) -> "OnnxTransformer":
         if batch_size < 1:
             raise ValueError("the batch size must be positive")
@@ -53,18 +62,21 @@ class OnnxTransformer:
         # Spark tells shipped files apart by name alone, so every model gets one of its own.
         name = f"{uuid.uuid4().hex}.onnx"
         shipped = HadoopPath(spark, scratch_folder(spark, "model")) / name
-        (files / GRAPH_FILE).copy_to(shipped)
+        shipped.fill_from([files / GRAPH_FILE])
         spark.sparkContext.addFile(shipped.uri())
-        return cls(folder, name, vocabulary, batch_size)
+        return cls(folder, name, vocabulary, batch_size, whole_texts)
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        return df.withColumn(name, self.output(text))
+        """Add the graph's vector for each text.
 
-    def output(self, text: Column) -> Column:
-        """The graph's vector for each text."""
-        load = _loader(self.shipped_as, self.vocabulary, self.batch_size)
-        vector = ArrayType(DoubleType())
-        return predict_batch_udf(load, return_type=vector, batch_size=_SORT_GROUP)(text)
+        A row costs far more to score than to move, so the rows are first dealt out to all cores.
+        """
+        predict = predict_batch_udf(
+            lambda: _Runner(self).predict,
+            return_type=ArrayType(DoubleType()),
+            batch_size=_SORT_GROUP,
+        )
+        return df.repartition(parallelism(df.sparkSession)).withColumn(name, predict(text))
 
 
 @dataclass(frozen=True)
@@ -75,23 +87,21 @@ class TunedTransformer:
     head: LogisticRegressionModel
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE
-    ) -> "TunedTransformer":
+    def load(cls, spark: SparkSession, folder: str, **encoder_options: int) -> "TunedTransformer":
         head = LogisticRegressionModel.load(f"{folder}/{HEAD_FOLDER}")
-        return cls(OnnxTransformer.load(spark, folder, batch_size), head)
+        return cls(OnnxTransformer.load(spark, folder, **encoder_options), head)
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Store the encoder, its vocabulary and the fitted layer in a new folder."""
-        spark = SparkSession.active()
         self.head.save(f"{folder}/{HEAD_FOLDER}")
         source, target = HadoopPath(spark, self.encoder.folder), HadoopPath(spark, folder)
         for name in (GRAPH_FILE, VOCABULARY_FILE):
-            (source / name).copy_to(target / name)
+            (target / name).fill_from([source / name])
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        encoded = df.withColumn(FEATURES, array_to_vector(self.encoder.output(text)))
-        return add_raw_scores(self.head, encoded, df.columns, name)
+        encoded = self.encoder.add_logits(df, text, _FEATURES)
+        scored = self.head.transform(encoded.withColumn(_FEATURES, array_to_vector(_FEATURES)))
+        return scored.select(*df.columns, vector_to_array(_MARGINS).alias(name))
 
 
 def fine_tune_head(
@@ -100,44 +110,57 @@ def fine_tune_head(
     """Fit a new classification layer to rows of `text` and `stars`; the encoder stays frozen.
 
     The costly encoder runs once over all texts. Only its stored vectors take part in the passes
-    of the distributed fit.
+    of MLlib's distributed fit.
     """
-    rows = training_rows(examples)
-    vectors = materialize(rows.withColumn("text", encoder.output(F.col("text"))), "encoded-texts")
+    # One empty text for each star gives the layer five finite outputs even if a star is missing.
+    every_star = examples.sparkSession.range(0, len(STARS), numPartitions=1)
+    rows = examples.select("text", (F.col("stars") - 1).alias("label")).union(
+        every_star.select(F.lit(""), "id")
+    )
+    encoded = encoder.add_logits(rows, F.col("text"), _FEATURES).drop("text")
+    vectors = materialize(encoded, "encoded").withColumn(_FEATURES, array_to_vector(_FEATURES))
     layer = LogisticRegression(
-        family="multinomial", maxIter=max_passes, regParam=penalty, **CLASSIFIER_COLUMNS
+        family="multinomial",
+        maxIter=max_passes,
+        regParam=penalty,
+        featuresCol=_FEATURES,
+        rawPredictionCol=_MARGINS,
+        probabilityCol="",
+        predictionCol="",
     )
-    return TunedTransformer(encoder, layer.fit(vectors.withColumn(FEATURES, array_to_vector("text"))))
+    return TunedTransformer(encoder, layer.fit(vectors))
+
 
+class _Runner:
+    """A loaded graph inside a Python worker."""
 
-def _loader(graph_name: str, vocabulary: Vocabulary, batch_size: int) -> Callable[[], Callable]:
-    def load() -> Callable[[np.ndarray], np.ndarray]:
+    def __init__(self, model: OnnxTransformer) -> None:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
-        graph = onnxruntime.InferenceSession(SparkFiles.get(graph_name), options)
-        wanted = [entry.name for entry in graph.get_inputs()]
-        splitter, pad_id = Splitter(vocabulary), vocabulary.id_of(PAD)
-
-        def run(token_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-            positions = np.arange(lengths.max())
-            mask = positions < lengths[:, None]
-            ids = np.where(mask, token_ids.take(starts[:, None] + positions, mode="clip"), pad_id)
-            inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-            output = graph.run(None, {name: inputs[name].astype(np.int64) for name in wanted})[0]
-            if output.ndim == 3:
-                output = (output * mask[:, :, None]).sum(axis=1) / lengths[:, None]
-            return output
-
-        def predict(texts: np.ndarray) -> np.ndarray:
-            offsets, rows = splitter.model_input(pa.array(texts.ravel(), pa.string()))
-            token_ids, lengths = vocabulary.ids[rows], np.diff(offsets)
-            by_length = np.argsort(lengths)
-            batches = np.split(by_length, range(batch_size, len(by_length), batch_size))
-            outputs = np.concatenate([run(token_ids, offsets[i], lengths[i]) for i in batches])
-            return outputs[np.argsort(by_length)].astype(np.float64)
-
-        return predict
-
-    return load
+        self._graph = onnxruntime.InferenceSession(SparkFiles.get(model.shipped_as), options)
+        self._model = model
+        self._splitter = Splitter(model.vocabulary)
+        self._pad_id = model.vocabulary.id_of(PAD)
+
+    def predict(self, texts: np.ndarray) -> np.ndarray:
+        model = self._model
+        windows = self._splitter.model_input(pa.array(texts.ravel()), model.whole_texts)
+        ids, offsets = model.vocabulary.ids[windows.rows], windows.offsets
+        lengths = np.diff(offsets)
+        by_length = np.argsort(lengths)
+        batches = np.split(by_length, range(model.batch_size, len(lengths), model.batch_size))
+        outputs = np.concatenate([self._run(ids, offsets[rows], lengths[rows]) for rows in batches])
+        return windows.per_text(outputs[np.argsort(by_length)])
+
+    def _run(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        positions = np.arange(lengths.max())
+        mask = positions < lengths[:, None]
+        padded = np.where(mask, ids.take(starts[:, None] + positions, mode="clip"), self._pad_id)
+        known = {"input_ids": padded, "attention_mask": mask, "token_type_ids": np.zeros_like(mask)}
+        inputs = {port.name: known[port.name].astype(np.int64) for port in self._graph.get_inputs()}
+        output = self._graph.run(None, inputs)[0]
+        if output.ndim == 3:
+            return (output * mask[:, :, None]).sum(axis=1) / lengths[:, None]
+        return output

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ class Vocabulary:
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             splitter = Splitter(self)
             for texts in batches:
-                offsets, rows = splitter.model_input(texts)
+                offsets, rows, _ = splitter.model_input(texts)
                 yield pa.ListArray.from_arrays(offsets, self.ids[rows], mask=texts.is_null())
 
         return token_ids(text)
@@ -92,6 +93,21 @@ def collect_vocabulary(table: DataFrame) -> pa.Table:
     return table.limit(MAX_VOCABULARY + 1).toArrow()
 
 
+class Windows(NamedTuple):
+    """Model inputs of [CLS], up to 510 pieces and [SEP], and for each the text that owns it."""
+
+    offsets: np.ndarray
+    rows: np.ndarray
+    owners: np.ndarray
+
+    def per_text(self, outputs: np.ndarray) -> np.ndarray:
+        """Average the windows' output vectors over each text, weighted by their lengths."""
+        lengths = np.diff(self.offsets)
+        shares = lengths / np.bincount(self.owners, lengths)[self.owners]
+        firsts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        return np.add.reduceat(outputs * shares[:, None], firsts)
+
+
 class Splitter:
     """Tokenizes the batches of one task.
 
@@ -117,15 +133,20 @@ class Splitter:
         by_word = self._pieces.take(positions)
         return by_word.offsets.to_numpy()[words.offsets.to_numpy()], by_word.values.to_numpy()
 
-    def model_input(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text [CLS], as many pieces as the model has positions for, and [SEP]."""
-        all_offsets, all_rows = self.pieces(texts)
-        lengths = np.minimum(np.diff(all_offsets), MAX_PIECES) + 2
+    def model_input(self, texts: pa.Array, whole_texts: bool = False) -> Windows:
+        """Each text's first window, or with `whole_texts` as many as cover all its pieces."""
+        text_offsets, pieces = self.pieces(texts)
+        needed = -(-np.diff(text_offsets) // MAX_PIECES)
+        n_windows = needed.clip(1, None if whole_texts else 1)
+        owners = np.repeat(np.arange(len(texts)), n_windows)
+        window_no = np.arange(len(owners)) - _offsets(n_windows)[owners]
+        starts = text_offsets[owners] + window_no * MAX_PIECES
+
+        lengths = np.minimum(text_offsets[owners + 1] - starts, MAX_PIECES) + 2
         offsets = _offsets(lengths)
-        shifts = np.repeat(all_offsets[:-1] - offsets[:-1], lengths)
-        rows = np.pad(all_rows, 1)[np.arange(offsets[-1]) + shifts]
+        rows = np.pad(pieces, 1)[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
         rows[offsets[:-1]], rows[offsets[1:] - 1] = self._start, self._end
-        return offsets, rows
+        return Windows(offsets, rows, owners)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Each word's position among the remembered ones, after learning those that are new."""

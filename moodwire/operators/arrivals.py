@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.json_text import read_json
 from moodwire.functions.numbers import floor_divide
 from moodwire.operators.columns import evaluate_once
-from moodwire.operators.grouping import running
+from moodwire.operators.grouping import broadcast_if_small, running
 from moodwire.schemas import NOTICE, OBJECT_KEY
 
 ROUTED = "routed"
@@ -53,13 +53,16 @@ def notice_entries(notices: DataFrame) -> DataFrame:
 
 def extract_arrivals(notices: DataFrame, object_key: str | None = None) -> DataFrame:
     """The entries that name both a bucket and a key, optionally only those of one exact key."""
-    arrivals = notice_entries(notices).dropna(subset=list(OBJECT_KEY)).drop("problem")
-    return arrivals if object_key is None else arrivals.where(F.col("object_key") == object_key)
+    if object_key is None:
+        return notice_entries(notices).dropna(subset=list(OBJECT_KEY)).drop("problem")
+    # Only a body that spells the key out or uses JSON escapes can name it; others are not parsed.
+    candidates = notices.where(F.col("body").contains(object_key) | F.col("body").contains("\\"))
+    return extract_arrivals(candidates).where(F.col("object_key") == object_key)
 
 
 def route_arrivals(arrivals: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per arrival and stage of its bucket's route, or one `unrecognized` row."""
-    staged = arrivals.join(routes, "bucket", "left").select(
+    staged = arrivals.join(broadcast_if_small(routes), "bucket", "left").select(
         *arrivals.columns, F.posexplode_outer("stages").alias("stage_no", "stage")
     )
     status = F.when(F.col("stage_no").isNull(), UNRECOGNIZED).otherwise(ROUTED)

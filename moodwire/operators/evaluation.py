@@ -9,7 +9,14 @@ from moodwire.functions.text import has_text
 from moodwire.models import Scorer
 from moodwire.models.wordpiece import MAX_PIECES, Vocabulary
 from moodwire.operators.grouping import share_of
-from moodwire.operators.scoring import LOGITS, SUMS, only_labelled, score_texts, with_sentiment
+from moodwire.operators.scoring import (
+    LOGITS,
+    SUMS,
+    label_texts,
+    only_labelled,
+    score_texts,
+    with_sentiment,
+)
 from moodwire.schemas import LABEL, LABELS, STARS, TEXT
 
 
@@ -69,7 +76,7 @@ def rule_disagreement(items: DataFrame, logits: str) -> DataFrame:
 
 
 def compare_with_hosted(items: DataFrame, hosted_logits: str, model: Scorer) -> DataFrame:
-    """Cross-tabulate hosted and local labels, with the mean total variation distance of the sums."""
+    """Cross-tabulate hosted and local labels, with the sums' mean total variation distance."""
     comparable = items.where(has_text(F.col(TEXT)) & usable_logits(F.col(hosted_logits)))
     scored = score_texts(comparable, TEXT, model).where(usable_logits(F.col(LOGITS)))
     hosted = with_sentiment(scored, hosted_logits).select(
@@ -85,6 +92,17 @@ def compare_with_hosted(items: DataFrame, hosted_logits: str, model: Scorer) ->
     return pairs.select("hosted_label", "local_label", "n_items", share, "mean_distance")
 
 
+def truncation_changes(items: DataFrame, limited: Scorer, whole: Scorer) -> DataFrame:
+    """Cross-tabulate the labels of a model that reads 510 pieces and of one that reads all."""
+    texts = label_texts(items.where(has_text(F.col(TEXT))), TEXT, limited, "cut_label")
+    # A piece takes at least one byte, so a shorter text has one label and is not scored again.
+    long_text = F.when(F.octet_length(TEXT) > MAX_PIECES, F.col(TEXT))
+    both = label_texts(texts.withColumn(TEXT, long_text), TEXT, whole, "whole_label")
+    whole_label = F.coalesce("whole_label", "cut_label").alias("whole_label")
+    counts = both.groupBy("cut_label", whole_label).agg(F.count("*").alias("n_items"))
+    return counts.withColumn("share", share_of("n_items"))
+
+
 def vocabulary_coverage(ratings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per language, how many tokens are unknown, split words, or lie beyond the length limit."""
     texts = ratings.where(has_text(F.col("body")))

@@ -5,9 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.session import parallelism
+
 # Lookup tables of a few narrow columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
 
+# With several salts for each task, hashing spreads a crowded key evenly.
+_SALTS_PER_TASK = 4
+
 # How a running aggregate takes in what came before its block.
 _COMBINERS: dict[Callable, Callable[[Column, Column], Column]] = {
     F.sum: lambda before, inside: F.coalesce(before + inside, before, inside),
@@ -81,7 +86,8 @@ def running(
         combined[name] = _COMBINERS[aggregate](F.col(before), F.col(name))
 
     carry = blocked.groupBy(*keys, "_block").agg(*summaries).withColumns(carried)
-    joined = blocked.withColumns(inside).join(carry, [*keys, "_block"], "left")
+    # The window has already sorted the rows for a merge join, so they are shuffled only once.
+    joined = blocked.withColumns(inside).join(carry.hint("merge"), [*keys, "_block"], "left")
     return joined.withColumns(combined).drop("_block", *carried)
 
 
@@ -111,13 +117,28 @@ def fan_out_join(
     """
     salted = askers.withColumn("_salt", _salt(askers, [asker_id]))
     spread = [*keys, "_salt"]
-    copies = salted.select(*spread).distinct().join(items, list(keys))
-    partitions = _shuffle_partitions(askers)
-    return salted.join(copies.repartition(partitions, *spread), spread).drop("_salt")
+    copies = salted.select(*spread).distinct().join(items.hint("merge"), list(keys))
+    dealt_out = copies.repartition(parallelism(askers.sparkSession), *spread)
+    return salted.join(dealt_out.hint("merge"), spread).drop("_salt")
+
+
+def with_group_max(df: DataFrame, key: str, value: str, name: str, row_id: str) -> DataFrame:
+    """Add the largest `value` of each row's group as `name`. The key may not be NULL.
+
+    Groups are salted by `row_id`, so only one partial result per salt ever meets the others.
+    """
+    salted = df.withColumn("_salt", _salt(df, [row_id]))
+    partial = salted.groupBy(key, "_salt").agg(F.max(value).alias(name))
+    overall = partial.withColumn(name, F.max(name).over(Window.partitionBy(key)))
+    return salted.join(overall, [key, "_salt"]).drop("_salt")
+
 
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it is short; a longer one is joined by shuffle.
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of known length for broadcast; a longer one is joined by shuffle."""
+    The rows are counted unless the caller knows a bound, `max_rows`.
+    """
+    n_rows = df.count() if max_rows is None else max_rows
     return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
 
 
@@ -137,8 +158,4 @@ def range_slices(df: DataFrame, column: str, n_slices: int) -> list[DataFrame]:
 
 
 def _salt(df: DataFrame, columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(_shuffle_partitions(df)))
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS_PER_TASK * parallelism(df.sparkSession)))

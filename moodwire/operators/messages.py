@@ -24,7 +24,6 @@ from moodwire.schemas import (
     ARTICLE_FIELDS,
     DATE,
     FEED_TOPICS,
-    FORUM_TOPIC,
     MESSAGE_KEY,
     NEWS_TOPIC,
     POST_FIELDS,
@@ -34,13 +33,16 @@ from moodwire.schemas import (
 RECORD_KEY = (*MESSAGE_KEY, "record_no")
 
 # Where each common column is found: the key in a news message and the header name in a forum one.
-ITEM_SOURCES = {"url": ("url", "url"), TEXT: ("description", "title"), DATE: ("publishedAt", "time")}
+ITEM_SOURCES = {
+    "url": ("url", "url"),
+    TEXT: ("description", "title"),
+    DATE: ("publishedAt", "time"),
+}
 
 
-def to_json_messages(articles: DataFrame, topic: str = NEWS_TOPIC) -> DataFrame:
+def to_json_messages(articles: DataFrame) -> DataFrame:
     """One message per article, with its position as partition and its response as offset."""
     return articles.select(
-        F.lit(topic).alias("topic"),
         F.col("article_no").cast("bigint").alias("partition_no"),
         F.col("response_id").alias("offset_no"),
         F.col("polled_at").alias("appended_at"),
@@ -62,11 +64,10 @@ def snapshot_documents(snapshots: DataFrame) -> DataFrame:
     return lists.select(*SNAPSHOT_KEY, "n_posts", message.alias("message"))
 
 
-def to_csv_messages(documents: DataFrame, topic: str = FORUM_TOPIC) -> DataFrame:
+def to_csv_messages(documents: DataFrame) -> DataFrame:
     """One message per top list, with its community's hash as partition and its run as offset."""
     run_day = parse_compact_date(F.col("run_date"))
     return documents.select(
-        F.lit(topic).alias("topic"),
         F.shiftrightunsigned(F.xxhash64("subreddit_id"), 1).alias("partition_no"),
         F.col("run_date").cast("bigint").alias("offset_no"),
         parse_iso_timestamp(run_day.cast("string")).alias("appended_at"),
@@ -74,6 +75,19 @@ def to_csv_messages(documents: DataFrame, topic: str = FORUM_TOPIC) -> DataFrame
     )
 
 
+def from_csv_messages(messages: DataFrame) -> DataFrame:
+    """The inverse of `to_csv_messages`: each top list's run, community, length and document."""
+    documents = messages.withColumn("message", utf8_text(F.col("payload")))
+    first_post = csv_fields(F.get("records", 1))
+    return documents.withColumn("records", csv_records(F.col("message"))).select(
+        F.format_string("%08d", "offset_no").alias("run_date"),
+        F.get(first_post, POST_FIELDS.index("subreddit_id")).alias("subreddit_id"),
+        "topic",
+        (F.size("records") - 1).cast("bigint").alias("n_posts"),
+        "message",
+    )
+
+
 def distinct_messages(messages: DataFrame, *topics: str) -> DataFrame:
     """The messages of the given topics, each once however often it was delivered."""
     return messages.where(F.col("topic").isin(*topics)).dropDuplicates(list(MESSAGE_KEY))
@@ -138,7 +152,7 @@ def feed_records(messages: DataFrame, strict_header: bool = False) -> DataFrame:
         decoded.withColumn("problem", problem)
         .withColumn("whole", F.when(~is_document, F.col("payload")))
         .select("*", lines)
-        .where(~F.col("line_no").eqNullSafe(0))
+        .where(~is_document | (F.col("line_no") > 0))
     )
     values = (
         F.when(is_news, null_if_empty(F.col("article")[key])).otherwise(field(name)).alias(column)

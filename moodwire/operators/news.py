@@ -172,8 +172,9 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
         asked=(F.sum, F.col("asked_step")),
         covered=(F.sum, F.col("covered_step")),
     )
-    in_gap = (F.col("asked") > 0) & (F.col("covered") == 0)
-    was_in_gap = (F.col("asked") > F.col("asked_step")) & (F.col("covered") == F.col("covered_step"))
+    asked, covered = F.col("asked"), F.col("covered")
+    in_gap = (asked > 0) & (covered == 0)
+    was_in_gap = (asked - F.col("asked_step") > 0) & (covered - F.col("covered_step") == 0)
     changes = counts.where(in_gap != was_in_gap).select("poller_id", "at", in_gap.alias("opens"))
     paired = running(changes, *sweep, gap_start=(F.max, F.when(F.col("opens"), F.col("at"))))
     ends = paired.where(~F.col("opens"))

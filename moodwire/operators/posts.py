@@ -54,13 +54,8 @@ def has_valid_run_date() -> Column:
     return parse_compact_date(F.col("run_date")).isNotNull()
 
 
-def top_lists(fetches: DataFrame, *columns: str, k: int = TOP_POSTS) -> DataFrame:
-    """Each community's top posts in every run with a valid date, by their latest fetch in it.
-
-    Besides `id`, `score` and the list's key, the rows carry the named columns (by default all).
-    """
-    if columns:
-        fetches = fetches.select(*dict.fromkeys([*SNAPSHOT_KEY, "id", "score", "fetched_at", *columns]))
+def top_lists(fetches: DataFrame, k: int = TOP_POSTS) -> DataFrame:
+    """Each community's top posts in every run with a valid date, by their latest fetch in it."""
     in_run = latest_rows(fetches.where(has_valid_run_date()), ["run_date", "id"], "fetched_at")
     return top_posts(in_run, k, SNAPSHOT_KEY)
 

@@ -71,50 +71,60 @@ def decode_probabilities(documents: DataFrame) -> DataFrame:
 
 
 def with_position(items: DataFrame) -> DataFrame:
-    """Add each item's 0-based `position` in its file. `row_no` gives the order but may have gaps."""
+    """Add each item's 0-based `position` in its file, by `row_no`, which may have gaps."""
     block = floor_divide(F.col("row_no"), BLOCK_ROWS)
     counted = running(items, ["file_id"], block, ["row_no", "item_id"], position=(F.sum, F.lit(1)))
     return counted.withColumn("position", F.col("position") - 1)
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Replace `body` by `labels`, which is NULL unless the body is a JSON list of strings."""
+def check_cardinality(items: DataFrame, replies: DataFrame) -> DataFrame:
+    """For each reply, and each file without one: is there exactly one label per row?"""
+    sizes = _file_sizes(items)
+    paired = _parse_replies(replies).drop("labels").join(sizes, "file_id", "left")
+    # Two one-sided joins, as Spark can split a crowded key in those but not in a full outer join.
+    unanswered = sizes.join(replies.select("file_id").distinct(), "file_id", "left_anti")
+    return (
+        paired.unionByName(unanswered, allowMissingColumns=True)
+        .fillna({"n_rows": 0})
+        .select("file_id", "reply_id", "n_rows", "n_labels", _status())
+    )
+
+
+def check_latest_replies(items: DataFrame, replies: DataFrame) -> DataFrame:
+    """The same check for each file's latest reply, with its `labels`. Earlier ones never count."""
+    latest = _parse_replies(latest_rows(replies, ["file_id"], "replied_at", "reply_id"))
+    paired = _file_sizes(items).join(latest.hint("merge"), "file_id", "left")
+    return paired.select("file_id", "reply_id", "n_rows", "n_labels", _status(), "labels")
+
+
+def attach_predictions(items: DataFrame, checked: DataFrame) -> DataFrame:
+    """Give the i-th item the i-th label, in the files that `check_latest_replies` accepted."""
+    labels = checked.where(F.col("status") == OK).select(
+        "file_id", F.posexplode("labels").alias("position", LABEL)
+    )
+    # Label lists compress so well that Spark would take them for small enough to broadcast.
+    paired = with_position(items).join(labels.hint("merge"), ["file_id", "position"])
+    return paired.drop("position")
+
+
+def _parse_replies(replies: DataFrame) -> DataFrame:
+    """Replace `body` by `labels` and `n_labels`; the latter only for a JSON list of strings."""
     entries = F.transform(read_json(F.col("body"), "array<variant>"), json_string)
     all_strings = F.forall("labels", lambda label: label.isNotNull())
     parsed = evaluate_once(replies, "labels", entries).drop("body")
-    return parsed.withColumn("labels", F.when(all_strings, F.col("labels")))
+    return parsed.withColumn("n_labels", F.when(all_strings, F.size("labels").cast("bigint")))
 
 
-def latest_replies(replies: DataFrame) -> DataFrame:
-    """Each file's latest reply, parsed. An unusable one is not replaced by an earlier one."""
-    return parse_replies(latest_rows(replies, ["file_id"], "replied_at", "reply_id"))
+def _file_sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("file_id").agg(F.count("*").alias("n_rows"))
 
 
-def check_cardinality(items: DataFrame, replies: DataFrame) -> DataFrame:
-    """For each parsed reply, and each file without one: is there exactly one label per row?"""
-    sizes = items.groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    n_labels = F.array_size("labels").cast("bigint").alias("n_labels")
-    paired = replies.select("file_id", "reply_id", n_labels).join(sizes, "file_id", "left")
-    # Two one-sided joins, as Spark can split a crowded key in those but not in a full outer join.
-    unanswered = sizes.join(replies.select("file_id").distinct(), "file_id", "left_anti")
-    status = (
+def _status() -> Column:
+    return (
         F.when(F.col("reply_id").isNull(), "no_reply")
         .when(F.col("n_rows") == 0, "unknown_file")
         .when(F.col("n_labels").isNull(), "bad_reply")
         .when(F.col("n_labels") != F.col("n_rows"), "mismatch")
         .otherwise(OK)
+        .alias("status")
     )
-    return (
-        paired.unionByName(unanswered, allowMissingColumns=True)
-        .fillna({"n_rows": 0})
-        .select("file_id", "reply_id", "n_rows", "n_labels", status.alias("status"))
-    )
-
-
-def attach_predictions(items: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give the i-th item of each file the i-th label of its one parsed reply.
-
-    Files without a reply are left out. Run `check_cardinality` first and pass only what it accepts.
-    """
-    labels = replies.select("file_id", F.posexplode("labels").alias("position", LABEL))
-    return with_position(items).join(labels, ["file_id", "position"]).drop("position")

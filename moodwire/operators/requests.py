@@ -65,12 +65,13 @@ def requested_texts(validated: DataFrame, requests: DataFrame, files: DataFrame)
 
 
 def score_documents(texts: DataFrame, model: Scorer) -> DataFrame:
-    """The label and the three probabilities for every row of every document."""
-    return with_sentiment(score_texts(texts, TEXT, model)).select("document", "row_no", LABEL, *SUMS)
+    """The label and three probabilities of every row. A long document is scored by many tasks."""
+    scored = with_sentiment(score_texts(texts.hint("rebalance"), TEXT, model))
+    return scored.select("document", "row_no", LABEL, *SUMS)
 
 
 def request_results(validated: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per record of a valid request, in the form it asked for, and one per failed request."""
+    """One row per record of a valid request, in the form asked for, and one per failed one."""
     valid, wants_csv = F.col("status") == OK, F.col("wants_csv")
     served = fan_out_join(validated.where(valid), scores, ["document"], "request_id").select(
         "request_id",

@@ -15,6 +15,7 @@ from moodwire.functions.text import has_text
 from moodwire.models import Scorer
 from moodwire.models.wordpiece import PAD, Vocabulary
 from moodwire.operators.columns import evaluate_once, insert_after, quoted, select_text
+from moodwire.operators.grouping import with_group_max
 from moodwire.schemas import LABEL, LABELS, TEXT
 from moodwire.session import materialize
 
@@ -26,7 +27,7 @@ SAMPLE_SIZE = 20_000
 
 
 def score_texts(df: DataFrame, column: str, model: Scorer) -> DataFrame:
-    """Add the model's five `logits`; NULL for NULL or empty text. This needs no shuffle."""
+    """Add the model's five `logits`; NULL for NULL or empty text."""
     text = select_text(df, column)
     scored = model.add_logits(df, F.coalesce(text, F.lit("")), LOGITS)
     return evaluate_once(scored, LOGITS, F.when(has_text(text), F.col(LOGITS)))
@@ -77,20 +78,18 @@ def tokenize_texts(df: DataFrame, column: str, vocabulary: Vocabulary) -> DataFr
     return tokenized.withColumn("n_tokens", F.array_size("token_ids"))
 
 
-def pad_batches(df: DataFrame, column: str, vocabulary: Vocabulary, batch: str) -> DataFrame:
-    """Replace each text by `input_ids` and an `attention_mask` as long as its `batch_width`.
+def pad_batches(items: DataFrame, vocabulary: Vocabulary, batch: str = "file_id") -> DataFrame:
+    """Replace each item's text by `input_ids` and an `attention_mask` of its `batch_width`.
 
-    Rows without text are left out. The widths are aggregated and joined back, since a window
-    would gather a large batch in one task.
+    That width is the most tokens of any text in the item's batch. Items without text are left out.
     """
-    texts = df.where(has_text(select_text(df, column)))
-    tokens = materialize(tokenize_texts(texts, column, vocabulary).drop(column), "tokens")
-    widths = tokens.groupBy(batch).agg(F.max("n_tokens").alias("batch_width"))
+    texts = items.where(has_text(F.col(TEXT)))
+    tokens = materialize(tokenize_texts(texts, TEXT, vocabulary).drop(TEXT), "tokens")
     n_fillers = F.col("batch_width") - F.col("n_tokens")
     fillers = F.array_repeat(F.lit(vocabulary.id_of(PAD)).cast("bigint"), n_fillers)
     mask = F.concat(F.array_repeat(F.lit(1), "n_tokens"), F.array_repeat(F.lit(0), n_fillers))
     return (
-        tokens.join(widths, batch)
+        with_group_max(tokens, batch, "n_tokens", "batch_width", row_id="item_id")
         .withColumns({"input_ids": F.concat("token_ids", fillers), "attention_mask": mask})
         .drop("token_ids", "n_tokens")
     )

@@ -1,27 +1,34 @@
 """Preparing examples for a classifier, holding some out, and cross-validating settings."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import top_star
 from moodwire.functions.text import has_text
-from moodwire.models.classifier import Settings, train_classifier
+from moodwire.models.classifier import (
+    Settings,
+    StarClassifier,
+    add_up_counts,
+    collect_counts,
+    count_words,
+    words_of,
+)
+from moodwire.operators.columns import evaluate_once
 from moodwire.operators.evaluation import is_usable_rating
-from moodwire.operators.scoring import LOGITS, PROBABILITIES, only_labelled, score_texts
+from moodwire.operators.scoring import LOGITS, PROBABILITIES, only_labelled
 from moodwire.schemas import LABEL, STARS, TEXT
-from moodwire.session import run_together
+from moodwire.session import materialize, run_together
 
 HOLD_OUT_EVERY = 5
 N_FOLDS = 3
 
 
-@dataclass(frozen=True)
-class FoldScore:
+class FoldScore(NamedTuple):
     """How often one candidate predicted the exact stars of a fold that it was not trained on."""
 
     candidate_no: int
@@ -32,23 +39,26 @@ class FoldScore:
 
 
 def rating_examples(ratings: DataFrame) -> DataFrame:
-    """The usable ratings as `text_id`, `text` and `stars`."""
-    return ratings.where(is_usable_rating()).select("text_id", F.col("body").alias("text"), "stars")
+    """The usable ratings as `text_id`, `text`, `stars` and the stars as one-hot `targets`."""
+    targets = F.array(*((F.col("stars") == star).cast("double") for star in STARS))
+    return ratings.where(is_usable_rating()).select(
+        "text_id", F.col("body").alias("text"), "stars", targets.alias("targets")
+    )
+
 
+def teacher_examples(items: DataFrame, logits: str) -> DataFrame:
+    """The items with a text and a `hosted_label`, with the hosted probabilities as `targets`.
 
-def teacher_outputs(items: DataFrame, logits: str) -> DataFrame:
-    """The items that have text and a hosted label, with that label and its five probabilities."""
+    Learning from such soft targets is distillation (Hinton et al., 2015).
+    """
     return only_labelled(items.where(has_text(F.col(TEXT))), logits).select(
-        "item_id", F.col(TEXT).alias("text"), F.col(LABEL).alias("hosted_label"), PROBABILITIES
+        "item_id",
+        F.col(TEXT).alias("text"),
+        F.col(LABEL).alias("hosted_label"),
+        F.col(PROBABILITIES).alias("targets"),
     )
 
 
-def soft_examples(outputs: DataFrame) -> DataFrame:
-    """Each text once per star, weighted by the teacher's probability (Hinton et al., 2015)."""
-    weights = F.map_from_arrays(F.lit(list(STARS)), PROBABILITIES)
-    return outputs.select("text", F.explode(weights).alias("stars", "weight"))
-
-
 def hold_out(df: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
     """Split into training rows and the held-out ones, whose id is divisible by five."""
     is_held_out = _fold_of(id_column, HOLD_OUT_EVERY) == 0
@@ -58,24 +68,34 @@ def hold_out(df: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
 def cross_validate(
     examples: DataFrame, candidates: Sequence[Settings], n_folds: int = N_FOLDS
 ) -> list[FoldScore]:
-    """Score every candidate, numbered from 1, on every fold that has rows. Fits run side by side."""
-    fold = _fold_of("text_id", n_folds)
-    sizes = dict(examples.groupBy(fold).count().collect())
-
-    def score(candidate_no: int, settings: Settings, fold_no: int) -> FoldScore:
-        model = train_classifier(examples.where(fold != fold_no), settings)
-        tested = score_texts(examples.where(fold == fold_no), "text", model)
-        n_correct = tested.where(top_star(F.col(LOGITS)) == F.col("stars")).count()
-        n_test = sizes[fold_no]
-        n_train = sum(sizes.values()) - n_test
-        return FoldScore(candidate_no, fold_no, n_train, n_test, n_correct / n_test)
-
-    fits = (
-        partial(score, candidate_no, settings, fold_no)
-        for candidate_no, settings in enumerate(candidates, start=1)
-        for fold_no in sorted(sizes)
-    )
-    return run_together(examples.sparkSession, *fits)
+    """Score every candidate, numbered from 1, on every fold that has rows.
+
+    Words are counted once, by fold. A fold's models come from the other folds' counts alone, and
+    all of them are tested in the same scan.
+    """
+    folded = examples.withColumn("fold_no", _fold_of("text_id", n_folds))
+    counts = materialize(count_words(folded, per=["fold_no"]), "word-counts")
+
+    def test(fold_no: int) -> Row:
+        others = collect_counts(add_up_counts(counts.where(F.col("fold_no") != fold_no)))
+        models = [StarClassifier.from_counts(others, settings) for settings in candidates]
+        fold = folded.where(F.col("fold_no") == fold_no).withColumn("text", words_of(F.col("text")))
+        logits = F.array(*(model.logits(F.col("text")) for model in models))
+        hits = [
+            F.count_if(top_star(F.col(LOGITS)[index]) == F.col("stars"))
+            for index in range(len(models))
+        ]
+        tallies = F.count("*").alias("n_test"), F.array(*hits).alias("hits")
+        return evaluate_once(fold, LOGITS, logits).agg(*tallies).first()
+
+    folds = run_together(examples.sparkSession, *(partial(test, no) for no in range(n_folds)))
+    n_rows = sum(fold.n_test for fold in folds)
+    return [
+        FoldScore(candidate_no, fold_no, n_rows - fold.n_test, fold.n_test, n_hits / fold.n_test)
+        for fold_no, fold in enumerate(folds)
+        for candidate_no, n_hits in enumerate(fold.hits, start=1)
+        if fold.n_test
+    ]
 
 
 def best_candidate(scores: Sequence[FoldScore]) -> int:

@@ -1,4 +1,4 @@
-"""Word statistics. A word counts once per text, and counts are combined before they are shuffled."""
+"""Word statistics. A word counts once per text, and counts combine before they are shuffled."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

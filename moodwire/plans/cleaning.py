@@ -31,7 +31,9 @@ def clean_forum_feed(spark: SparkSession, data_dir: str, database: str = RAW_DAT
     return _clean(spark, data_dir, FORUM_TOPIC, database)
 
 
-def combine_clean_files(spark: SparkSession, data_dir: str, bucket: str = "feeds-mapped") -> DataFrame:
+def combine_clean_files(
+    spark: SparkSession, data_dir: str, bucket: str = "feeds-mapped"
+) -> DataFrame:
     """Unite all cleaned files of both feeds, with days for times, and read the export."""
     records = explode_csv_payload(_files(spark, data_dir, bucket), "body", COMBINED_COLUMNS)
     cleaned = records.select(*COMBINED_COLUMNS)
@@ -43,8 +45,9 @@ def clean_announced_objects(spark: SparkSession, data_dir: str, n_runs: int = 2)
     """Build the combined table run by run from the objects that the notices announce."""
     messages = read_table(spark, data_dir, "topic_messages")
     cleaner = ArrivalCleaner(spark, scratch_folder(spark, "clean-announced"))
-    for notices in range_slices(read_table(spark, data_dir, "arrival_notices"), "raised_at", n_runs):
-        cleaner.run(notices, messages)
+    notices = read_table(spark, data_dir, "arrival_notices")
+    for period in range_slices(notices, "raised_at", n_runs):
+        cleaner.run(period, messages)
     return cleaner.combined.read().select("object_key", "record_no", *COMBINED_COLUMNS)
 
 

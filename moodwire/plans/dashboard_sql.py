@@ -46,7 +46,8 @@ FROM periods GROUP BY grain, period
 
 ROLLING_NET_SENTIMENT = f"""
 WITH {HOSTED_LABELS}, {_DAYS}
-SELECT "day", n_items, balance / n_items AS net_day, (sum(n_items) OVER seven)::BIGINT AS n_items_7d,
+SELECT "day", n_items, balance / n_items AS net_day,
+    (sum(n_items) OVER seven)::BIGINT AS n_items_7d,
     sum(balance) OVER seven / sum(n_items) OVER seven AS net_7d,
     sum(balance) OVER so_far / sum(n_items) OVER so_far AS net_to_date
 FROM days
@@ -64,7 +65,8 @@ shares AS (
         ORDER BY "day" RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 )
 SELECT *, CASE WHEN baseline_share > 0 AND baseline_share < 1
-        THEN (negative_share - baseline_share) / sqrt(baseline_share * (1 - baseline_share) / n_items)
+        THEN (negative_share - baseline_share)
+            / sqrt(baseline_share * (1 - baseline_share) / n_items)
     END AS z_score,
     coalesce(round(z_score, 6) >= 3, false) AS is_spike
 FROM shares

@@ -1,13 +1,12 @@
 """Queries over the fetched forum posts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwire.jobs.producers import PostSnapshots, publish_forum
 from moodwire.jobs.serving import upsert_posts
 from moodwire.operators import posts
 from moodwire.operators.grouping import range_slices
-from moodwire.operators.messages import snapshot_documents
+from moodwire.operators.messages import from_csv_messages
 from moodwire.operators.words import frequent_words
 from moodwire.schemas import FORUM_TOPIC, POST_FIELDS
 from moodwire.session import scratch_folder
@@ -35,12 +34,11 @@ def write_post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_forum_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the forum producer for all run dates and list the documents that it sent."""
+    """Run the forum producer for all run dates and read its messages back from the topic."""
     out = scratch_folder(spark, "publish-forum")
-    publish_forum(_fetches(spark, data_dir), FolderTopics(spark, f"{out}/topics"), out)
-    return snapshot_documents(PostSnapshots(spark, out).read()).select(
-        *posts.SNAPSHOT_KEY, F.lit(FORUM_TOPIC).alias("topic"), "n_posts", "message"
-    )
+    topics = FolderTopics(spark, f"{out}/topics")
+    publish_forum(_fetches(spark, data_dir), topics, out)
+    return from_csv_messages(topics.read(FORUM_TOPIC))
 
 
 def upsert_latest_posts(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
@@ -53,7 +51,8 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str, n_batches: int = 2)
 
 def top_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts entered, stayed in and left each community's list from run to run."""
-    return posts.list_churn(posts.top_lists(_fetches(spark, data_dir), "score"))
+    scores = _fetches(spark, data_dir).select(*posts.SNAPSHOT_KEY, "id", "score", "fetched_at")
+    return posts.list_churn(posts.top_lists(scores))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -38,7 +38,8 @@ SELECT lists.subreddit_id, lists.run_date, previous_run_date, n_now - count(old.
 FROM lists
 JOIN top_lists AS new USING (subreddit_id, run_date)
 LEFT JOIN top_lists AS old
-    ON old.subreddit_id = lists.subreddit_id AND old.run_date = previous_run_date AND old.id = new.id
+    ON old.subreddit_id = lists.subreddit_id AND old.run_date = previous_run_date
+        AND old.id = new.id
 GROUP BY lists.subreddit_id, lists.run_date, previous_run_date, n_now, n_before
 """
 

@@ -10,10 +10,14 @@ from moodwire.sources.tables import read_table, table_path
 
 
 def scorer(
-    spark: SparkSession, data_dir: str, model: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    batch_size: int | None = None,
+    whole_texts: bool = False,
 ) -> Scorer:
     """The model at the path `model`, or else the token weights that come with the tables."""
-    return load_model(spark, model or table_path(data_dir, "model_vocab"), batch_size)
+    return load_model(spark, model or table_path(data_dir, "model_vocab"), batch_size, whole_texts)
 
 
 def hosted_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def publication_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lag_profile(_messages(spark, data_dir))
 
 
-def crawl_raw_zone(spark: SparkSession, data_dir: str, database: str = "crawled_feeds") -> DataFrame:
+def crawl_raw_zone(
+    spark: SparkSession, data_dir: str, database: str = "crawled_feeds"
+) -> DataFrame:
     """Detect the format, columns and types of each feed's raw objects and register its table."""
     return crawl_tables(_messages(spark, data_dir), database, scratch_folder(spark, "crawl"))
 
@@ -46,7 +48,8 @@ def export_news_topic_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the news topic into a CSV file of articles and read that file."""
     topics = FolderTopics(spark, table_path(data_dir, "topic_messages"))
     file = export_news_topic(topics, scratch_folder(spark, "export-news"))
-    return read_csv_tree(spark, file, ARTICLE_FIELDS).withColumnRenamed("publishedAt", "published_at")
+    articles = read_csv_tree(spark, file, ARTICLE_FIELDS)
+    return articles.withColumnRenamed("publishedAt", "published_at")
 
 
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that judge and calibrate a model. `model` is the path of any that `load_model` knows."""
+"""Queries that test and calibrate a model. `model` is the path of any that `load_model` knows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,9 @@ def evaluate_model_on_ratings(
     return evaluation.label_metrics(_scored_ratings(spark, data_dir, model))
 
 
-def model_reliability_bins(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def model_reliability_bins(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Whether the model's confidence can be trusted: its accuracy per confidence band."""
     return evaluation.reliability_bins(_scored_ratings(spark, data_dir, model))
 
@@ -36,6 +38,17 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.vocabulary_coverage(read_table(spark, data_dir, "rated_texts"), vocabulary)
 
 
+def truncation_label_changes(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """What the model's length limit costs: its labels against those from reading whole texts."""
+    return evaluation.truncation_changes(
+        read_table(spark, data_dir, "feed_items"),
+        scorer(spark, data_dir, model),
+        scorer(spark, data_dir, model, whole_texts=True),
+    )
+
+
 def label_rule_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often summing five classes into three gives another label than the top star does."""
     return evaluation.rule_disagreement(read_table(spark, data_dir, "feed_items"), HOSTED_LOGITS)

@@ -16,7 +16,8 @@ estimates ("month", iteration, n_items, priors) AS (
     SELECT "month", 0, count(*), [0.2, 0.2, 0.2, 0.2, 0.2]::DOUBLE[] FROM dated GROUP BY "month"
     UNION ALL
     SELECT "month", iteration + 1, n_items,
-        [avg(w[1] / total), avg(w[2] / total), avg(w[3] / total), avg(w[4] / total), avg(w[5] / total)]
+        [avg(w[1] / total), avg(w[2] / total), avg(w[3] / total),
+            avg(w[4] / total), avg(w[5] / total)]
     FROM (
         SELECT "month", iteration, n_items, list_transform(p, lambda x, i: x * priors[i]) AS w,
             list_dot_product(p, priors) AS total

@@ -27,7 +27,7 @@ def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_token_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file as a model input batch: padded token ids with attention masks."""
     texts = _items(spark, data_dir).select("item_id", "file_id", TEXT)
-    padded = scoring.pad_batches(texts, TEXT, _vocabulary(spark, data_dir), batch="file_id")
+    padded = scoring.pad_batches(texts, _vocabulary(spark, data_dir))
     return padded.select("item_id", "file_id", "batch_width", "input_ids", "attention_mask")
 
 
@@ -64,7 +64,9 @@ def incremental_score_store(
     return store.read()
 
 
-def serve_scoring_requests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def serve_scoring_requests(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Validate and answer all scoring requests; a row per scored record or failed request."""
     return jobs.serve_requests(
         read_table(spark, data_dir, "scoring_requests"),
@@ -90,14 +92,15 @@ def encode_probabilities_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reply of the outside model holds exactly one label per row of its file."""
-    replies = predictions.parse_replies(read_table(spark, data_dir, "label_replies"))
+    replies = read_table(spark, data_dir, "label_replies")
     return predictions.check_cardinality(_items(spark, data_dir), replies)
 
 
 def attach_reply_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outside model's labels for the files whose latest reply fits their rows."""
     replies = read_table(spark, data_dir, "label_replies")
-    return jobs.publish_reply_labels(_items(spark, data_dir), replies, scratch_folder(spark, "attach"))
+    out = scratch_folder(spark, "attach")
+    return jobs.publish_reply_labels(_items(spark, data_dir), replies, out)
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:

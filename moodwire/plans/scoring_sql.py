@@ -20,7 +20,8 @@ FROM items
 LABEL_LISTS = f"""
 WITH {HOSTED_LABELS}
 SELECT file_id, count(*) AS n_items,
-    '[' || string_agg(coalesce('"' || sentiments || '"', 'null'), ', ' ORDER BY row_no) || ']' AS body
+    '[' || string_agg(coalesce('"' || sentiments || '"', 'null'), ', ' ORDER BY row_no) || ']'
+        AS body
 FROM items GROUP BY file_id
 """
 

@@ -56,12 +56,12 @@ NOTICE = """struct<
     jobs: array<string>>"""
 MANIFEST = """struct<
     fileLocations: array<struct<URIs: array<variant>>>,
-    globalUploadSettings: struct<delimiter: string, textqualifier: string, containsHeader: string>>"""
+    globalUploadSettings: struct<
+        delimiter: string, textqualifier: string, containsHeader: string>>"""
 
 # Input tables.
-MESSAGES = (
-    "topic string, partition_no bigint, offset_no bigint, appended_at timestamp, payload binary"
-)
+MESSAGE = "partition_no bigint, offset_no bigint, appended_at timestamp, payload binary"
+MESSAGES = f"topic string, {MESSAGE}"
 TABLES = {
     "news_responses": """response_id bigint, poller_id bigint, window_from timestamp,
         window_to timestamp, status_code int, body string""",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.sources.filesystem import HadoopPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results do not depend on these settings; they make the jobs cheaper.
 SETTINGS = {
@@ -42,13 +43,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = os.path.join(tempfile.gettempdir(), "moodwire")
         spark.conf.set(CHECKPOINT_DIR, root)
-    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    HadoopPath(spark, folder).make_temporary_folder()
-    return folder
+    folder = HadoopPath(spark, f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}").claim()
+    folder.make_folder()
+    folder.remove(at_exit=True)
+    return folder.path
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot choose.
+
+    This is the number of shuffle partitions if the session sets it, or else follows the cores.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen:
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -77,3 +91,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,7 +5,7 @@ import io
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.csv_text import csv_fields
@@ -14,6 +14,7 @@ from moodwire.operators.documents import explode_csv_payload, named_fields
 from moodwire.operators.grouping import join_in_order
 from moodwire.operators.profiling import MISSING_TOKENS, infer_types
 from moodwire.session import scratch_folder
+from moodwire.sources.file_assembly import assemble_file
 from moodwire.sources.filesystem import HadoopPath
 
 # Spark's defaults escape quotes with a backslash and trim values, which other tools read wrongly.
@@ -102,7 +103,7 @@ def export_single_csv(df: DataFrame, file: str, skip_if_empty: bool = False) ->
         if n_rows or not skip_if_empty:
             head = staging / "header"
             head.write_text(_header_line(df.columns))
-            HadoopPath(spark, file).assemble([head.path, *staging.glob("part-*")])
+            assemble_file([head, *staging.glob("part-*")], HadoopPath(spark, file))
     return n_rows
 
 
@@ -131,10 +132,14 @@ def _records_of_lines(text: DataFrame) -> DataFrame:
     so_far = in_split.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     quotes_so_far = F.col("quotes_before") + F.sum("quotes").over(so_far)
     marked = lines.join(_split_context(lines), ["file", "split"]).withColumns(
-        {"starts": (quotes_so_far - F.col("quotes")) % 2 == 0, "ends": quotes_so_far % 2 == 0}
+        {
+            "starts": (quotes_so_far - F.col("quotes")) % 2 == 0,
+            "ends": quotes_so_far % 2 == 0,
+            "is_header": (F.col("split") == 0) & (F.count_if(~_is_blank()).over(so_far) == 1),
+        }
     )
     is_record = F.col("starts") & F.col("ends")
-    single = marked.where(is_record & ~F.col("value").isin("", "\r"))
+    single = marked.where(is_record & ~_is_blank() & ~F.col("is_header"))
 
     # Lines of one record have the same number of record ends ahead of them. A record that runs
     # past its split has none, and the leading lines of the next split are filed with it.
@@ -142,10 +147,11 @@ def _records_of_lines(text: DataFrame) -> DataFrame:
     ends_ahead = F.sum(ends).over(in_split) - F.sum(ends).over(so_far) + ends
     has_started = F.max("starts").over(so_far)
     too_long = F.raise_error(F.concat(F.lit("unclosed quote or record above a split in "), "file"))
+    owner = F.when(has_started, F.col("split")).when(ends_ahead > 0, F.col("previous_split"))
     pieces = marked.where(~is_record).withColumns(
         {
-            "owner": F.when(has_started, F.col("split")).otherwise(F.col("previous_split")),
-            "ends_ahead": F.when(has_started, ends_ahead).when(ends_ahead > 0, 0).otherwise(too_long),
+            "owner": owner.otherwise(too_long),
+            "ends_ahead": F.when(has_started, ends_ahead).otherwise(0),
         }
     )
     keys = ["file", "header", "owner", "ends_ahead"]
@@ -157,7 +163,7 @@ def _records_of_lines(text: DataFrame) -> DataFrame:
 
 def _split_context(lines: DataFrame) -> DataFrame:
     """For each input split: its file's header, the split before it and the quotes before it."""
-    first_line = F.min_by("value", F.when(F.col("value") != "", F.col("line")))
+    first_line = F.min_by("value", F.when(~_is_blank(), F.col("line")))
     splits = lines.groupBy("file", "split").agg(
         F.sum("quotes").alias("quotes"), first_line.alias("first_line")
     )
@@ -169,3 +175,7 @@ def _split_context(lines: DataFrame) -> DataFrame:
         F.lag("split").over(in_file).alias("previous_split"),
         (F.sum("quotes").over(in_file) - F.col("quotes")).alias("quotes_before"),
     )
+
+
+def _is_blank() -> Column:
+    return F.col("value").isin("", "\r")

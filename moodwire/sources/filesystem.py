@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +11,19 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 
 class HadoopPath:
-    """A path together with the Hadoop file system that serves it."""
+    """A path together with the Hadoop file system that serves it.
+
+    An object can remove only a path that it has claimed while nothing was there.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._conf = spark._jsc.hadoopConfiguration()
         self._path = self._class("fs.Path")(path)
-        self._fs = self._path.getFileSystem(self._conf)
-        self._scheme = self._fs.getUri().getScheme()
-        if self._scheme == "file":
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_claimed = False
+        self.scheme = self._fs.getUri().getScheme()
+        if self.scheme == "file":
             # The raw file system leaves no checksum file beside an export.
             self._fs = self._fs.getRawFileSystem()
 
@@ -31,6 +34,13 @@ class HadoopPath:
         """The path with its scheme and authority."""
         return self._fs.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str:
+        """The absolute path without its scheme, as the operating system knows a `file:` path."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
+    def shares_file_system(self, other: "HadoopPath") -> bool:
+        return self._fs.getUri().equals(other._fs.getUri())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -41,100 +51,98 @@ class HadoopPath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
+    def glob(self, pattern: str) -> list["HadoopPath"]:
         """Matching paths in this folder, in name order."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
+        return [self._of(status) for status in self._matches(pattern)]
 
     def last_match(self, pattern: str) -> "HadoopPath | None":
         """The matching path whose name sorts last, if any."""
         matches = self._matches(pattern)
-        return HadoopPath(self.spark, matches[-1].getPath().toString()) if matches else None
+        return self._of(matches[-1]) if matches else None
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        self._require_new()
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+    def claim(self) -> Self:
+        """Take responsibility for whatever is written here from now on. Nothing may be here yet."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._is_claimed = True
+        return self
+
+    def remove(self, at_exit: bool = False) -> None:
+        """Remove a claimed path, now or when the application ends."""
+        if not self._is_claimed:
+            raise PermissionError(f"{self.path} was not made by this run")
+        if at_exit:
+            self._fs.deleteOnExit(self._path)
+        else:
+            self._fs.delete(self._path, True)
 
     @contextmanager
-    def staged(self) -> Iterator["HadoopPath"]:
-        """Claim this path, which must be new, and remove what the block leaves at it."""
-        self._require_new()
+    def staged(self) -> Iterator[Self]:
+        """Claim this path for a block, and remove what the block leaves at it."""
+        self.claim()
         try:
             yield self
         finally:
-            self._fs.delete(self._path, True)
+            self.remove()
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    @contextmanager
+    def replacement(self) -> Iterator["HadoopPath"]:
+        """A hidden sibling to write to, which takes this file's place if the block succeeds."""
+        hidden = self._class("fs.Path")(self._path.getParent(), f".{uuid.uuid4().hex}.tmp")
+        with HadoopPath(self.spark, hidden.toString()).staged() as draft:
+            yield draft
+            draft.move_over(self)
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def write_bytes(self, content: bytes) -> None:
         """Write a small file so that readers see all of it or none."""
-        with self._replacing() as stream:
+        with self.replacement() as draft, closing(self._fs.create(draft._path, False)) as stream:
             stream.write(content)
 
-    def copy_to(self, target: "HadoopPath") -> None:
-        """Copy this file, which may lie on another file system, so that it appears whole."""
-        with target._replacing() as stream:
-            self._pour_into(stream)
-
-    def assemble(self, parts: Sequence[str]) -> None:
-        """Replace this file by the staged `parts` in order; the old file stays until that is done.
-
-        HDFS relinks the parts' blocks and moves no data. Elsewhere the bytes are copied as they
-        are, without being parsed or held in memory.
-        """
-        first = HadoopPath(self.spark, parts[0])
-        paths = [self._class("fs.Path")(part) for part in parts]
-        if self._scheme == "hdfs" and first._fs.getUri().equals(self._fs.getUri()):
-            filled = [path for path in paths[1:] if self._fs.getFileStatus(path).getLen() > 0]
-            if filled:
-                self._fs.concat(first._path, self._array("fs.Path", filled))
-            self._fs.mkdirs(self._path.getParent())
-            self._take_over(first)
-            return
-        with self._replacing() as target:
-            for part in parts:
-                HadoopPath(self.spark, part)._pour_into(target)
-
-    def _pour_into(self, stream: Any) -> None:
-        with closing(self._fs.open(self._path)) as source:
-            self._class("io.IOUtils").copyBytes(source, stream, _COPY_BUFFER_BYTES)
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
-    @contextmanager
-    def _replacing(self) -> Iterator[Any]:
-        """An output stream to a hidden sibling that takes this file's place once it is closed."""
-        hidden = self._class("fs.Path")(self._path.getParent(), f".{uuid.uuid4().hex}.tmp")
-        with HadoopPath(self.spark, hidden.toString()).staged() as draft:
-            with closing(self._fs.create(hidden, False)) as stream:
-                yield stream
-            self._take_over(draft)
-
-    def _take_over(self, source: "HadoopPath") -> None:
-        if self._fs.isDirectory(self._path):
-            raise IsADirectoryError(self.path)
-        if self._scheme != "file":
-            context = self._class("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-            overwrite = [self._class("fs.Options$Rename").OVERWRITE]
-            context.rename(source._path, self._path, self._array("fs.Options$Rename", overwrite))
-        elif not self._fs.rename(source._path, self._path):
-            raise OSError(f"could not move {source.path} to {self.path}")
-
-    def _require_new(self) -> None:
-        if self.exists():
-            raise FileExistsError(self.path)
+    def fill_from(self, sources: Sequence["HadoopPath"]) -> None:
+        """Create this file from the bytes of others, which may lie on any file system."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            for source in sources:
+                with closing(source._fs.open(source._path)) as content:
+                    self._class("io.IOUtils").copyBytes(content, stream, _COPY_BUFFER_BYTES)
+
+    def absorb(self, siblings: Sequence["HadoopPath"]) -> None:
+        """Move the blocks of other non-empty files in this HDFS folder to the end of this one."""
+        if siblings:
+            self._fs.concat(self._path, self._array("fs.Path", [file._path for file in siblings]))
+
+    def move_over(self, target: "HadoopPath") -> None:
+        """Rename this file to `target`, replacing a file there in one step where possible."""
+        if self._fs.isDirectory(target._path):
+            raise IsADirectoryError(target.path)
+        self._fs.mkdirs(target._path.getParent())
+        if self.scheme != "file":
+            open_context = self._class("fs.FileContext").getFileContext
+            options = self._array("fs.Options$Rename", [self._class("fs.Options$Rename").OVERWRITE])
+            context = open_context(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path, target._path, options)
+        elif not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._fs.globStatus(self._class("fs.Path")(self._path, pattern)) or []
 
+    def _of(self, status: Any) -> "HadoopPath":
+        return HadoopPath(self.spark, status.getPath().toString())
+
     def _class(self, name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 

@@ -1,8 +1,11 @@
 """The two ways in which jobs keep results in Parquet so that a stopped run can be repeated."""
 
 import json
+import secrets
 import uuid
+from collections import deque
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -15,6 +18,9 @@ from moodwire.session import cached
 from moodwire.sources.filesystem import HadoopPath
 from moodwire.sources.tables import stream_parquet
 
+# Enough for a slow reader to finish while a stream goes on refreshing.
+KEPT_REFRESHES = 10
+
 
 class RowCountError(RuntimeError):
     """A result has another number of rows than its job requires, and was not published."""
@@ -32,18 +38,23 @@ class Refresh:
     schema: str
 
 
-@dataclass(frozen=True)
 class RefreshedTable:
     """A table that is always replaced as a whole.
 
     Each refresh writes a folder of its own and becomes current when its record appears under
     `refreshes/`. Readers never see half a table, a failed run leaves the previous one in place,
-    and the new rows may be computed from the old ones. Superseded folders are left to the
-    storage's retention rules.
+    and the new rows may be computed from the old ones. With a `schema`, the table reads as empty
+    before its first refresh.
+
+    An object that refreshes again and again keeps only the last few folders that it wrote. Those
+    of earlier runs are left to the storage's retention rules.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._written: deque[HadoopPath] = deque()
 
     def current(self) -> Refresh | None:
         """The latest finished refresh, if there is one."""
@@ -53,6 +64,8 @@ class RefreshedTable:
     def read(self) -> DataFrame:
         """The rows of the latest finished refresh."""
         refresh = self.current()
+        if refresh is None and self.schema:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         if refresh is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(json.loads(refresh.schema))
@@ -81,18 +94,27 @@ class RefreshedTable:
         `expected_rows` leaves it as it is and raises. Streams note the `batch_id` they have
         folded in, to recognise a replay.
         """
-        previous = self.current()
         refresh_id = str(uuid.uuid4())
-        n_rows = write_counted(df, self.folder(refresh_id))
-        if expected_rows is not None and n_rows != expected_rows:
-            raise RowCountError(f"{self.path}: expected {expected_rows} rows but got {n_rows}")
-        if skip_if_empty and n_rows == 0:
-            return None
+        folder = HadoopPath(self.spark, self.folder(refresh_id)).claim()
+        with ExitStack() as unless_accepted:
+            unless_accepted.callback(folder.remove)
+            n_rows = write_counted(df, folder.path)
+            if expected_rows is not None and n_rows != expected_rows:
+                raise RowCountError(f"{self.path}: expected {expected_rows} rows but got {n_rows}")
+            if skip_if_empty and n_rows == 0:
+                return None
+            unless_accepted.pop_all()
+
+        previous = self.current()
         version = previous.version + 1 if previous else 1
         now = datetime.now(UTC).isoformat()
         refresh = Refresh(refresh_id, version, now, n_rows, batch_id, df.schema.json())
         record = HadoopPath(self.spark, f"{self.path}/refreshes/{version:012d}-{refresh_id}.json")
         record.write_text(json.dumps(asdict(refresh)))
+
+        self._written.append(folder)
+        if len(self._written) > KEPT_REFRESHES:
+            self._written.popleft().remove()
         return refresh
 
 
@@ -122,7 +144,7 @@ class AppendTable:
         return self._declared(stream_parquet(self.spark, self.path, self._stored_schema()))
 
     def between(self, start: Column, end: Column) -> DataFrame:
-        """The rows whose time lies between two constant instants, both included."""
+        """The rows whose `time_column` lies between two constant instants, both included."""
         first, last = utc_day(start), utc_day(end)
         return self._declared(
             self._stored()
@@ -137,8 +159,11 @@ class AppendTable:
 
     def add(self, df: DataFrame) -> int:
         """Append the rows whose keys are new, once each, and return how many that were."""
-        keys = list(self.keys)
-        offered = self._declared(df).dropDuplicates(keys)
+        return self.add_distinct(self._declared(df).dropDuplicates(list(self.keys)))
+
+    def add_distinct(self, df: DataFrame) -> int:
+        """Like `add`, for rows that are known to differ in their keys, which saves a shuffle."""
+        keys, offered = list(self.keys), self._declared(df)
         if self.is_empty():
             return self.append(offered)
         if self.time_column is None:
@@ -181,7 +206,9 @@ def write_counted(
     """Write Parquet and return the number of rows, counted during the write."""
     written = Observation()
     counted = df.observe(written, F.count("*").alias("n_rows"))
-    counted.write.parquet(path, mode, list(partition_by) or None)
+    # Under its default attempt number, Hadoop would also commit what a crashed write left behind.
+    writer = counted.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, mode, list(partition_by) or None)
     return written.get["n_rows"]
 
 

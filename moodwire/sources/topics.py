@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.schemas import MESSAGE_KEY, MESSAGES
+from moodwire.schemas import MESSAGE, MESSAGES
 from moodwire.session import cached
 from moodwire.sources.result_tables import AppendTable
 from moodwire.sources.tables import stream_parquet
@@ -21,8 +21,8 @@ BATCH_MESSAGES_PER_CORE = 500_000
 class Topics(Protocol):
     """Where keyless messages are published and read."""
 
-    def publish(self, messages: DataFrame) -> int:
-        """Send messages and return how many were sent."""
+    def publish(self, topic: str, messages: DataFrame) -> int:
+        """Send different messages to a topic and return how many were sent."""
 
     def read(self, *topics: str) -> DataFrame:
         """Everything that the topics hold now, from their earliest offsets."""
@@ -42,9 +42,10 @@ class FolderTopics:
     spark: SparkSession
     path: str
 
-    def publish(self, messages: DataFrame) -> int:
-        log = AppendTable(self.spark, self.path, MESSAGES, MESSAGE_KEY, "appended_at", ["topic"])
-        return log.add(messages)
+    def publish(self, topic: str, messages: DataFrame) -> int:
+        folder, position = f"{self.path}/topic={topic}", ["partition_no", "offset_no"]
+        table = AppendTable(self.spark, folder, MESSAGE, position, time_column="appended_at")
+        return table.add_distinct(messages)
 
     def read(self, *topics: str) -> DataFrame:
         messages = self.spark.read.schema(MESSAGES).parquet(self.path)
@@ -61,9 +62,10 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
 
-    def publish(self, messages: DataFrame) -> int:
-        with cached(messages.select("topic", F.col("payload").alias("value"))) as records:
-            records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+    def publish(self, topic: str, messages: DataFrame) -> int:
+        with cached(messages.select(F.col("payload").alias("value"))) as records:
+            writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+            writer.save(topic=topic)
             return records.count()
 
     def read(self, *topics: str) -> DataFrame:

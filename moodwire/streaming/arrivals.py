@@ -4,7 +4,7 @@ Both keep what they have seen in a table laid out by time, and each micro-batch
 the period that its rows can affect. Notices may therefore be late by any amount.
 """
 
-from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from moodwire.operators.arrivals import (
     extract_arrivals,
     landing_delays,
 )
+from moodwire.operators.grouping import broadcast_if_small
 from moodwire.operators.messages import with_object_key
 from moodwire.schemas import OBJECT_KEY
 from moodwire.session import cached
@@ -24,18 +25,19 @@ from moodwire.streaming.runner import Stage, StreamJob, for_each_batch
 
 _ARRIVALS = "notice_id bigint, record_no int, raised_at timestamp, bucket string, object_key string"
 _SIGHTINGS = "bucket string, object_key string, is_notice boolean, notice_id bigint, at timestamp"
+_SIGHTING_KEY = (*OBJECT_KEY, "is_notice", "notice_id")
 _DELAYS = "object_key string, notice_id bigint, appended_at timestamp, delay_micros bigint"
 
 
 class ArrivalBursts(StreamJob):
     """Groups the arrivals of each routed bucket into bursts, one for every drain of a topic."""
 
-    @property
+    @cached_property
     def bursts(self) -> RefreshedTable:
         return RefreshedTable(self.spark, f"{self.out}/bursts")
 
     def run(self, notices: DataFrame, routes: DataFrame) -> None:
-        arrivals = extract_arrivals(notices).join(routes, "bucket", "left_semi")
+        arrivals = extract_arrivals(notices).join(broadcast_if_small(routes), "bucket", "left_semi")
         self._run([Stage("bursts", for_each_batch(arrivals, self._update))])
 
     def _update(self, batch: DataFrame) -> None:
@@ -49,7 +51,8 @@ class ArrivalBursts(StreamJob):
             self.bursts.full_refresh(arrival_bursts(seen.read()))
             return
 
-        is_touched = (F.col("last_at") >= start - BURST_PAUSE) & (F.col("first_at") <= end + BURST_PAUSE)
+        start, end = start - BURST_PAUSE, end + BURST_PAUSE
+        is_touched = (F.col("last_at") >= start) & (F.col("first_at") <= end)
         previous = self.bursts.read()
         first, last = _span(previous.where(is_touched), "first_at", "last_at")
         # The period holds every touched burst whole. Others that it cuts are dropped again.
@@ -67,22 +70,24 @@ class LandingDelays(StreamJob):
         return AppendTable(self.spark, f"{self.out}/landing_delays", _DELAYS, key, "appended_at")
 
     def run(self, messages: DataFrame, notices: DataFrame) -> None:
-        columns = (*OBJECT_KEY, "is_notice", "notice_id", "at")
-        sent = with_object_key(messages).select(*OBJECT_KEY, F.lit(False), F.lit(0), "appended_at")
-        announced = extract_arrivals(notices).select(*OBJECT_KEY, F.lit(True), "notice_id", "raised_at")
-        sightings = announced.toDF(*columns).union(sent)
+        sent = with_object_key(messages).withColumns(
+            {"is_notice": F.lit(False), "notice_id": F.lit(0), "at": F.col("appended_at")}
+        )
+        announced = extract_arrivals(notices).withColumns(
+            {"is_notice": F.lit(True), "at": F.col("raised_at")}
+        )
+        sightings = sent.select(*_SIGHTING_KEY, "at").union(announced.select(*_SIGHTING_KEY, "at"))
         self._run([Stage("landing-delays", for_each_batch(sightings, self._update))])
 
     def _update(self, batch: DataFrame) -> None:
-        key = [*OBJECT_KEY, "is_notice", "notice_id"]
-        seen = AppendTable(self.spark, f"{self.out}/sightings", _SIGHTINGS, key, "at")
+        seen = AppendTable(self.spark, f"{self.out}/sightings", _SIGHTINGS, _SIGHTING_KEY, "at")
         with cached(batch):
             seen.add(batch)
             start, end = _span(batch, "at", "at")
         nearby = seen.between(start - MAX_LANDING_DELAY, end + MAX_LANDING_DELAY)
-        objects = nearby.where(~F.col("is_notice")).select(*OBJECT_KEY, F.col("at").alias("appended_at"))
+        objects = nearby.where(~F.col("is_notice")).drop("notice_id")
         arrivals = nearby.where("is_notice").withColumnRenamed("at", "raised_at")
-        self.matches.add(landing_delays(objects, arrivals))
+        self.matches.add(landing_delays(objects.withColumnRenamed("at", "appended_at"), arrivals))
 
 
 def _span(df: DataFrame, start: str, end: str) -> tuple[Column, Column]:

@@ -1,5 +1,7 @@
 """Streams over what the producers fetch: search responses and forum posts."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,20 @@ from moodwire.operators.news import (
     parse_polls,
 )
 from moodwire.operators.posts import TOP_POSTS, latest_fetches, top_posts
+from moodwire.schemas import NEWS_TOPIC
 from moodwire.session import cached
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import Topics
 from moodwire.streaming.runner import Stage, StreamJob, appending, for_each_batch
 
 # Part of the state's layout: changing it needs a new checkpoint.
-_URL_SALTS = 64
+_URL_SALTS = 1_024
 
 
 class PollProducer(StreamJob):
     """Publishes each poll's articles as it comes and keeps every poller's cursor."""
 
-    @property
+    @cached_property
     def cursors(self) -> RefreshedTable:
         return RefreshedTable(self.spark, f"{self.out}/cursors")
 
@@ -34,7 +37,7 @@ class PollProducer(StreamJob):
             if done and done.batch_id == batch_id:
                 return
             with cached(batch) as polls:
-                topics.publish(to_json_messages(articles_of_polls(polls)))
+                topics.publish(NEWS_TOPIC, to_json_messages(articles_of_polls(polls)))
                 cursors = advance_cursors(polls, self.cursors.read() if done else None)
                 self.cursors.full_refresh(cursors, batch_id=batch_id)
 
@@ -72,7 +75,7 @@ class TopPosts(StreamJob):
     score can bring back a post that had left its list.
     """
 
-    @property
+    @cached_property
     def lists(self) -> RefreshedTable:
         return RefreshedTable(self.spark, f"{self.out}/top_posts")
 

@@ -1,5 +1,7 @@
 """Streams from topic messages to the raw zone, the combined table, labels and daily counts."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from moodwire.models import Scorer
@@ -15,6 +17,7 @@ from moodwire.streaming.runner import Stage, StreamJob, appending, for_each_batc
 
 _COMBINED = """topic string, partition_no bigint, offset_no bigint, record_no int,
     appended_at timestamp, url string, public_post_comments string, published_date string"""
+_DAILY_COUNTS = "published_date string, sentiments string, n_items bigint"
 
 
 class Drain(StreamJob):
@@ -60,15 +63,12 @@ class Score(StreamJob):
 class RefreshDailyCounts(StreamJob):
     """Replaces the dashboard's table after each micro-batch. Its state is days times labels."""
 
-    @property
+    @cached_property
     def table(self) -> RefreshedTable:
-        return RefreshedTable(self.spark, f"{self.out}/daily_counts")
-
-    def stage(self, enriched: DataFrame, *per: str) -> Stage:
-        return Stage("refresh", refreshing(daily_counts(enriched, per), self.table))
+        return RefreshedTable(self.spark, f"{self.out}/daily_counts", _DAILY_COUNTS)
 
     def run(self, enriched: DataFrame) -> None:
-        self._run([self.stage(enriched)])
+        self._run([Stage("refresh", refreshing(daily_counts(enriched), self.table))])
 
 
 class LiveChain(StreamJob):
@@ -77,9 +77,10 @@ class LiveChain(StreamJob):
     Landing removes redeliveries, so everything after it is exactly-once without keeping keys.
     """
 
-    @property
+    @cached_property
     def dashboard(self) -> RefreshedTable:
-        return RefreshDailyCounts(self.spark, self.out).table
+        schema = f"topic string, {_DAILY_COUNTS}"
+        return RefreshedTable(self.spark, f"{self.out}/daily_counts", schema)
 
     def quarantine(self) -> DataFrame:
         """The faults in the landed messages. The raw zone keeps payloads that are not text."""
@@ -100,5 +101,5 @@ class LiveChain(StreamJob):
                 Stage("score", appending(labelled, enriched_path)),
                 Stage("quarantine", appending(message_problems(landed), f"{self.out}/quarantine")),
             ],
-            [RefreshDailyCounts(self.spark, self.out).stage(enriched, "topic")],
+            [Stage("refresh", refreshing(daily_counts(enriched, per=["topic"]), self.dashboard))],
         )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodwire.session import SHUFFLE_PARTITIONS, parallelism
 from moodwire.sources.result_tables import RefreshedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -60,7 +61,8 @@ class StreamJob:
     def _start(self, stage: Stage) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stage.writer.trigger(**trigger)
-        with _session_defaults(self.spark, LARGE_STATE if stage.large_state else {}):
+        defaults = {SHUFFLE_PARTITIONS: str(parallelism(self.spark))}
+        with _session_defaults(self.spark, defaults | (LARGE_STATE if stage.large_state else {})):
             return writer.start(checkpointLocation=f"{self.out}/checkpoints/{stage.name}")
 
 

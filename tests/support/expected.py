@@ -9,7 +9,7 @@ from tests.support import plain
 from tests.support.odd_rows import csv_document
 from tests.support.plain import LABEL_OF_STARS, LABELS
 
-POST_HEADER = "id,title,author,score,upvote_ratio,number_of_comments,time,permalink,url,subreddit_id"
+HEADER = "id,title,author,score,upvote_ratio,number_of_comments,time,permalink,url,subreddit_id\n"
 ARTICLE_KEYS = ("title", "description", "url", "publishedAt")
 TEXT = "public_post_comments"
 
@@ -26,7 +26,7 @@ def publish_forum_snapshots(tables):
         return [*head, post.permalink, post.url, post.subreddit_id]
 
     for key, posts in plain.top_lists(tables).items():
-        yield *key, "forum_topic", len(posts), csv_document(POST_HEADER.split(","), *map(record, posts))
+        yield *key, "forum_topic", len(posts), HEADER + csv_document(*map(record, posts))
 
 
 def validate_topic_messages(tables):
@@ -65,8 +65,8 @@ def publication_lag_profile(tables):
         if published is None:
             return "unknown"
         limits = {"negative": 0, "under_1h": 1, "under_1d": 24, "under_30d": 720}
-        lag = item.message.appended_at - published
-        return next((name for name, hours in limits.items() if lag < timedelta(hours=hours)), "older")
+        lag = (item.message.appended_at - published) / timedelta(hours=1)
+        return next((name for name, hours in limits.items() if lag < hours), "older")
 
     for topic, items in plain.grouped(plain.message_items(tables), lambda item: item.message.topic):
         for name, count in Counter(map(band, items)).items():
@@ -153,7 +153,8 @@ def infer_csv_column_types(tables):
         for number, name in enumerate(header):
             fields = [record[number] for record in records if len(record) == len(header)]
             values = [field for field in fields if field not in missing]
-            yield file.object_key, number, name, _type_of(values), len(values), len(fields) - len(values)
+            n_missing = len(fields) - len(values)
+            yield file.object_key, number, name, _type_of(values), len(values), n_missing
 
 
 def refresh_dashboard_datasets(tables):
@@ -209,7 +210,7 @@ def stream_score_items(tables):
 
 
 def incremental_score_store(tables):
-    for text, items in plain.grouped(tables.rows("feed_items"), lambda item: item.public_post_comments):
+    for text, items in plain.grouped(tables.rows("feed_items"), lambda i: i.public_post_comments):
         if text:
             yield text, plain.model(tables).label(text), min(item.file_id for item in items)
 
@@ -237,9 +238,10 @@ def serve_scoring_requests(tables):
 
 
 def sentiment_end_to_end(tables):
-    items = [(_day(a.get("publishedAt")), a.get("description")) for _, _, a in plain.articles(tables)]
+    articles = [article for *_, article in plain.articles(tables)]
+    items = [(_day(article.get("publishedAt")), article.get("description")) for article in articles]
     for posts in plain.top_lists(tables).values():
-        items += [(plain.day_text(plain.from_epoch(post.created_utc)), post.title) for post in posts]
+        items += [(plain.day_text(plain.from_epoch(p.created_utc)), p.title) for p in posts]
     return _counted((day, plain.model(tables).label(text)) for day, text in items)
 
 
@@ -276,7 +278,7 @@ def news_forum_lead_lag(tables):
 def community_sentiment_engagement(tables):
     posts = [post for post in plain.latest_posts(tables.rows("forum_posts")) if post.title]
     for community, members in plain.grouped(posts, lambda post: post.subreddit_id):
-        for label, group in plain.grouped(members, lambda post: plain.model(tables).label(post.title)):
+        for label, group in plain.grouped(members, lambda p: plain.model(tables).label(p.title)):
             ratios = [post.upvote_ratio for post in group if post.upvote_ratio is not None]
             yield (
                 community,
@@ -294,7 +296,8 @@ def news_shared_in_forum(tables):
     label = plain.model(tables).label
     in_order = sorted(plain.articles(tables), key=lambda entry: (entry[0], -entry[1]))
     current = {article.get("url"): article for _, _, article in in_order}
-    for url, posts in plain.grouped(plain.latest_posts(tables.rows("forum_posts")), lambda p: p.url):
+    latest = plain.latest_posts(tables.rows("forum_posts"))
+    for url, posts in plain.grouped(latest, lambda post: post.url):
         if url and url in current:
             counts = _label_counts(label(post.title) for post in posts)
             yield url, label(current[url].get("description")), len(posts), *counts
@@ -302,7 +305,8 @@ def news_shared_in_forum(tables):
 
 def headline_vs_description(tables):
     label = plain.model(tables).label
-    pairs = [(label(a.get("title")), label(a.get("description"))) for *_, a in plain.articles(tables)]
+    articles = [article for *_, article in plain.articles(tables)]
+    pairs = [(label(a.get("title")), label(a.get("description"))) for a in articles]
     return [(*row, row[-1] / len(pairs)) for row in _counted(pairs)]
 
 
@@ -315,8 +319,8 @@ def evaluate_model_on_ratings(tables):
         for label in LABELS:
             true, predicted = (side.count(label) for side in zip(*pairs))
             correct = pairs.count((label, label))
-            rates = rate(correct, predicted), rate(correct, true), rate(2 * correct, true + predicted)
-            yield lang, label, true, predicted, correct, *rates
+            rates = rate(correct, predicted), rate(correct, true)
+            yield lang, label, true, predicted, correct, *rates, rate(2 * correct, true + predicted)
 
 
 def model_reliability_bins(tables):
@@ -334,8 +338,22 @@ def vocabulary_coverage(tables):
         texts = [plain.model(tables).pieces(row.body) for row in group]
         pieces = [piece for text in texts for piece in text]
         cuts = [len(text) - 510 for text in texts if len(text) > 510]
-        continuations = sum(piece.startswith("##") for piece in pieces)
-        yield lang, len(texts), len(pieces), pieces.count("[UNK]"), continuations, len(cuts), sum(cuts)
+        kinds = pieces.count("[UNK]"), sum(piece.startswith("##") for piece in pieces)
+        yield lang, len(texts), len(pieces), *kinds, len(cuts), sum(cuts)
+
+
+def truncation_label_changes(tables):
+    model = plain.model(tables)
+
+    def whole_label(text):
+        pieces = model.pieces(text)
+        tokens = pieces + ["[CLS]", "[SEP]"] * max(math.ceil(len(pieces) / 510), 1)
+        weights = (model.entries[token].weights for token in tokens)
+        return plain.label([statistics.fmean(column) for column in zip(*weights)])
+
+    texts = [item.public_post_comments for item in tables.rows("feed_items")]
+    pairs = [(model.label(text), whole_label(text)) for text in texts if text]
+    return [(*row, row[-1] / len(pairs)) for row in _counted(pairs)]
 
 
 def compare_local_and_hosted_labels(tables):
@@ -372,7 +390,8 @@ def _labelled_items(tables):
     for item in plain.message_items(tables):
         published = plain.instant(item.time)
         if published and item.text:
-            yield item.message.topic, published.date(), item.text, plain.model(tables).label(item.text)
+            label = plain.model(tables).label(item.text)
+            yield item.message.topic, published.date(), item.text, label
 
 
 def _type_of(values):

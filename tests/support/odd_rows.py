@@ -100,7 +100,7 @@ def csv_document(*records, delimiter=",", quote='"'):
 
 
 def notice(*objects):
-    entries = [{"s3": {"bucket": {"name": bucket}, "object": {"key": key}}} for bucket, key in objects]
+    entries = [{"s3": {"bucket": {"name": name}, "object": {"key": key}}} for name, key in objects]
     return json.dumps({"Records": entries})
 
 
@@ -130,9 +130,10 @@ def model_vocab():
 
 
 def articles():
+    values = zip(TIME_TEXTS * 2, cycle(TEXTS), cycle(TEXTS[::-1]), cycle(URLS))
     return [
         {"title": title, "description": text, "url": url, "publishedAt": time}
-        for time, text, title, url in zip(TIME_TEXTS * 2, cycle(TEXTS), cycle(TEXTS[::-1]), cycle(URLS))
+        for time, text, title, url in values
     ]
 
 
@@ -168,8 +169,8 @@ def forum_posts():
     def fetch(name, score, run, second, community="t5_hub00", title="good", url=None, **other):
         values = {"author": "ann", "ratio": 0.85, "comments": 2, "created": 1.7e9} | other
         author, ratio, comments, created = values.values()
-        link = f"/c/{name}"
-        return name, title, author, score, ratio, comments, created, link, url, community, run, at(second)
+        places = f"/c/{name}", url, community
+        return name, title, author, score, ratio, comments, created, *places, run, at(second)
 
     crowd = [fetch(f"c{number}", number % 40, "20240201", 0) for number in range(305)]
     ratios = cycle([1.0, 0.0, None, 0.00001, 0.1 + 0.2, 0.0005])
@@ -202,9 +203,11 @@ def topic_messages():
         for n, (time, title, url) in enumerate(zip(TIME_TEXTS, cycle(TEXTS), cycle(URLS)))
     ]
     news = [json.dumps(article, ensure_ascii=n % 2 == 0) for n, article in enumerate(articles())]
-    news += ["{}", "[1]", "null", "", "ping", '{"title": "cut', '{"url": "u"} trailing', None, b"\xff{}"]
+    news += ["{}", "[1]", "null", "", "ping", '{"title": "cut', '{"url": "u"} trailing']
+    news += [None, b"\xff{}"]
     news += ['{"URL": "a", "url": "b", "retries": 2, "ratio": 1, "nothing": null, "count": "3"}']
-    news += ['{"retries": null, "ratio": 2.0, "huge": 9223372036854775808, "flag": true}', "a,b\n1,x\n"]
+    news += ['{"retries": null, "ratio": 2.0, "huge": 9223372036854775808, "flag": true}']
+    news += ["a,b\n1,x\n"]
     forum = [
         csv_document(POST_FIELDS, *posts[:8], posts[0][:6], [], posts[1] + ["extra"], *posts[8:]),
         csv_document(POST_FIELDS[::-1], *(post[::-1] for post in posts[:4])).rstrip("\n"),
@@ -229,6 +232,7 @@ def topic_messages():
 def arrival_notices():
     first, second = ("news-raw", "news_topic-0-0.csv"), ("news-raw", "news_topic-1-31.csv")
     forum = ("posts-raw", "forum_topic-0-0.csv")
+    late = ("posts-raw", "forum_topic-1-31.csv"), ("posts-raw", "forum_topic-0-124.csv")
     combined = ("feeds-combined", "clean_output_file.csv")
     bodies = [
         (0, notice(first, first)),
@@ -239,7 +243,7 @@ def arrival_notices():
         (1_800, notice(second)),
         (86_400, notice(first)),
         (86_400.000001, notice(first)),
-        (4_000_000, notice(("posts-raw", "forum_topic-1-31.csv"), ("posts-raw", "forum_topic-0-124.csv"))),
+        (4_000_000, notice(*late)),
         (50, notice(("other", "x"), combined, ("any", combined[1]), ("any", f"a/{combined[1]}"))),
         (60, notice()),
         (60, notice(first)[:-2]),
@@ -286,8 +290,9 @@ def dataset_manifests():
         return json.dumps({"fileLocations": locations, "globalUploadSettings": settings})
 
     comma, bar, tab = (f"s3://feeds-labelled/{name}.csv" for name in ("comma", "bar", "tab"))
+    dangling = ["s3://feeds-labelled", "s3://b/", "", comma.upper()]
     bodies = [
-        manifest([comma, f" {comma}\n", None, 5], [], ["s3://feeds-labelled", "s3://b/", "", comma.upper()]),
+        manifest([comma, f" {comma}\n", None, 5], [], dangling),
         manifest([comma.removeprefix("s3://"), "s3://feeds-combined/empty.csv"]),
         manifest([bar], delimiter="|", textqualifier="'", containsHeader="false"),
         manifest([tab], delimiter="\t", format="TSV", containsHeader="true"),
@@ -299,7 +304,7 @@ def dataset_manifests():
 
 
 def scoring_requests():
-    document = csv_document(["public_post_comments", "url"], ["x"], *([text, "u"] for text in TEXTS))
+    document = csv_document(["public_post_comments", "url"], ["x"], *zip(TEXTS, cycle("u")))
     full = "s3://feeds-combined/a/full.csv"
     requests = [
         ("text/csv", "text/csv", document),

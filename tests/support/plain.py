@@ -1,4 +1,4 @@
-"""The parsing and scoring rules in plain, slow Python, written without any of the library's code."""
+"""The parsing and scoring rules in plain, slow Python, without any of the library's code."""
 
 import csv
 import io
@@ -49,7 +49,8 @@ def decode(payload):
 
 
 def instant(text):
-    if not re.fullmatch(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?", text or ""):
+    shape = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+    if not re.fullmatch(shape, text or ""):
         return None
     try:
         moment = datetime.fromisoformat(text)
@@ -80,7 +81,8 @@ def integer(text):
 
 
 def decimal(text):
-    return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text or "") else None
+    fits = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text or "")
+    return float(text) if fits else None
 
 
 def split_uri(uri):
@@ -88,7 +90,7 @@ def split_uri(uri):
 
 
 def softmax(logits):
-    if logits is None or len(logits) != 5 or not all(x is not None and math.isfinite(x) for x in logits):
+    if logits is None or len(logits) != 5 or None in logits or not all(map(math.isfinite, logits)):
         return None
     odds = [math.exp(logit - max(logits)) for logit in logits]
     return [value / sum(odds) for value in odds]

@@ -49,7 +49,8 @@ def test_confidence_quantiles_have_a_small_rank_error(spark, tables):
 def exact_shares(tables):
     texts = [item.public_post_comments for item in tables.rows("feed_items")]
     counts = Counter(plain.model(tables).label(text) for text in texts if text)
-    return {label: counts[label] / counts.total() for label in plain.LABELS if counts}, counts.total()
+    n_texts = counts.total()
+    return {label: counts[label] / n_texts for label in plain.LABELS if n_texts}, n_texts
 
 
 def test_sampled_shares_are_close(spark, tables):
