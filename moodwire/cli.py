@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.arguments import compact_date
-from moodwire.jobs import chain, cleaning, intake, producers, scoring, serving, training
+from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving, training
 from moodwire.models.loading import load_model
 from moodwire.models.transformer import OnnxTransformer
 from moodwire.operators.scoring import with_sentiment
@@ -119,14 +119,14 @@ def combine(spark: SparkSession, source: str, out: str) -> None:
 def route(spark: SparkSession, data: str, out: str) -> None:
     """Work out which stages each arrival calls for."""
     notices = read_table(spark, data, "arrival_notices")
-    cleaning.plan_stages(notices, read_table(spark, data, "bucket_routes"), out)
+    arrivals.plan_stages(notices, read_table(spark, data, "bucket_routes"), out)
 
 
 @command
 def clean_announced(spark: SparkSession, data: str, topics: str, out: str) -> None:
     """Add the objects announced since the last run to the combined table."""
     messages = open_topics(spark, topics).read(*FEED_TOPICS)
-    cleaning.ArrivalCleaner(spark, out).run(read_table(spark, data, "arrival_notices"), messages)
+    arrivals.ArrivalCleaner(spark, out).run(read_table(spark, data, "arrival_notices"), messages)
 
 
 @command

@@ -22,9 +22,17 @@ def usable_logits(logits: Column) -> Column:
     return (F.size(logits) == len(STARS)) & is_finite(total(per_star(logits)))
 
 
-def softmax(logits: Column) -> Column:
-    """Five probabilities in double precision; five NULLs unless the logits are usable."""
-    peak = F.when(usable_logits(logits), F.array_max(logits))
+def peak_logit(logits: Column) -> Column:
+    """The largest of five usable logits; NULL for anything else."""
+    return F.when(usable_logits(logits), F.array_max(logits))
+
+
+def softmax(logits: Column, peak: Column | None = None) -> Column:
+    """Five probabilities in double precision; five NULLs unless the logits are usable.
+
+    Passing `peak_logit` as a column that is already computed keeps the plan small.
+    """
+    peak = peak_logit(logits) if peak is None else peak
     odds = [F.exp(logit - peak) for logit in per_star(logits)]
     all_odds = total(odds)
     return F.array(*(value / all_odds for value in odds))

@@ -1,31 +1,19 @@
-"""Cleaning each feed and combining both, as whole runs or driven by arrivals."""
+"""Cleaning each feed and combining both."""
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.operators.arrivals import (
-    UNRECOGNIZED,
-    extract_arrivals,
-    notice_entries,
-    route_arrivals,
-)
-from moodwire.operators.cleaning import clean_news, clean_posts, combine_feeds, combine_messages
-from moodwire.operators.grouping import broadcast_if_small
-from moodwire.operators.messages import with_object_key
+from moodwire.operators.cleaning import clean_news, clean_posts, combine_feeds
 from moodwire.schemas import (
     CLEAN_FORUM_FILE,
     CLEAN_NEWS_FILE,
     COMBINED_FILE,
     FORUM_TOPIC,
     NEWS_TOPIC,
-    OBJECT_KEY,
 )
-from moodwire.session import materialize
 from moodwire.sources.catalog import read_catalog_table
 from moodwire.sources.csv_files import export_single_csv
-from moodwire.sources.result_tables import AppendTable, RefreshedTable
 
 log = logging.getLogger(__name__)
 
@@ -55,57 +43,3 @@ def combine_cleaned(cleaned: DataFrame, out: str) -> str | None:
         return None
     log.info("wrote %s", file)
     return file
-
-
-def plan_stages(notices: DataFrame, routes: DataFrame, out: str) -> DataFrame:
-    """Store and return the ordered stages that each arrival calls for. Nothing is launched.
-
-    The table `stages` also has a row with a `problem` for every notice or entry of invalid
-    structure, and one with the status `unrecognized` for every arrival without a route.
-    """
-    entries = notice_entries(notices).distinct()
-    tally = Observation()
-    is_unknown = F.col("problem").isNull() & (F.col("status") == UNRECOGNIZED)
-    stages = route_arrivals(entries, routes).observe(
-        tally, F.count("problem").alias("n_invalid"), F.count_if(is_unknown).alias("n_unknown")
-    )
-    table = RefreshedTable(notices.sparkSession, f"{out}/stages")
-    table.full_refresh(stages)
-    log.info("%(n_invalid)d notices or entries have an invalid structure", tally.get)
-    log.info("%(n_unknown)d arrivals are in unrecognized buckets", tally.get)
-    return table.read().where(F.col("problem").isNull()).drop("problem")
-
-
-class ArrivalCleaner:
-    """Keeps a combined table up to date with the raw objects that notices announce."""
-
-    def __init__(self, spark: SparkSession, out: str) -> None:
-        self.combined = AppendTable(
-            spark,
-            f"{out}/combined",
-            """object_key string, record_no int, url string, public_post_comments string,
-            published_date string, appended_at timestamp""",
-            keys=["object_key", "record_no"],
-            time_column="appended_at",
-        )
-        self.bookmark = AppendTable(
-            spark, f"{out}/bookmark", "bucket string, object_key string", keys=OBJECT_KEY
-        )
-
-    def run(self, notices: DataFrame, messages: DataFrame) -> int:
-        """Clean and merge the announced objects that are not bookmarked; return how many.
-
-        The merge commits only when both feeds are fully cleaned, and the bookmark moves last. A
-        run that stops earlier is repeated, and the merge then skips the rows that it already
-        holds. An object without a message is not bookmarked.
-        """
-        key = list(OBJECT_KEY)
-        announced = extract_arrivals(notices).select(key).distinct()
-        pending = materialize(announced.join(self.bookmark.read(), key, "left_anti"), "pending")
-        distinct = with_object_key(messages).dropDuplicates(key)
-        # If the list is short, all other messages are dropped at the scan, before any shuffle.
-        objects = materialize(distinct.join(broadcast_if_small(pending), key, "left_semi"), "due")
-        n_rows = self.combined.add_distinct(with_object_key(combine_messages(objects)))
-        n_objects = self.bookmark.append(objects)
-        log.info("merged %d rows of %d new objects", n_rows, n_objects)
-        return n_objects

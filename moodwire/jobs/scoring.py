@@ -118,7 +118,7 @@ def serve_requests(requests: DataFrame, files: DataFrame, model: Scorer, out: st
     answers = RefreshedTable(spark, f"{out}/answers")
     n_answers = answers.full_refresh(service.request_answers(validated, results)).n_rows
     log.info("wrote %d answers to %s", n_answers, answers.path)
-    return results
+    return results.drop("wants_csv")
 
 
 class ScoreStore:

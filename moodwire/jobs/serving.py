@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from moodwire.operators.manifests import dataset_rows, manifest_problems, parse_manifests
-from moodwire.operators.posts import merge_fetches
+from moodwire.operators.posts import current_posts, upsert_fetches
 from moodwire.session import run_together
 from moodwire.sources.result_tables import RefreshedTable
 
@@ -42,6 +42,7 @@ def upsert_posts(fetches: DataFrame, out: str) -> RefreshedTable:
     New posts are inserted and known ones updated. Loading a batch twice changes nothing.
     """
     table = RefreshedTable(fetches.sparkSession, f"{out}/current_posts")
-    refresh = table.full_refresh(merge_fetches(fetches, table.read() if table.current() else None))
+    merged = upsert_fetches(table.read(), fetches) if table.current() else current_posts(fetches)
+    refresh = table.full_refresh(merged)
     log.info("%s now holds %d posts", table.path, refresh.n_rows)
     return table

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from moodwire.models.transformer import OnnxTransformer, fine_tune_head
 from moodwire.operators.evaluation import is_usable_rating
 from moodwire.operators.scoring import PROBABILITIES, label_texts, score_texts, with_sentiment
 from moodwire.operators.training import (
+    CrossValidation,
     best_candidate,
-    cross_validate,
     hold_out,
     rating_examples,
     teacher_examples,
@@ -30,7 +31,17 @@ CANDIDATES = (
     Settings(smoothing=4.0, min_texts_per_word=10),
 )
 
-_FOLD_SCORES = "candidate_no int, fold_no int, n_train bigint, n_test bigint, accuracy double"
+_TUNING_REPORT = pa.schema(
+    {
+        "candidate_no": pa.int32(),
+        "fold_no": pa.int32(),
+        "settings": pa.string(),
+        "n_train": pa.int64(),
+        "n_test": pa.int64(),
+        "accuracy": pa.float64(),
+        "is_best": pa.bool_(),
+    }
+)
 
 
 def train_on_ratings(ratings: DataFrame, model_path: str, settings: Settings = Settings()) -> None:
@@ -56,19 +67,21 @@ def tune_and_refit(
     ratings: DataFrame, model_path: str, candidates: Sequence[Settings] = CANDIDATES
 ) -> DataFrame:
     """Cross-validate the candidates, refit and save the best, and return every fold's score."""
-    scores = cross_validate(rating_examples(ratings), candidates)
+    spark = ratings.sparkSession
+    validation = CrossValidation(rating_examples(ratings))
+    scores = validation.scores(candidates)
     best = best_candidate(scores)
-    train_on_ratings(ratings, model_path, candidates[best - 1])
-    described = F.lit([str(settings) for settings in candidates])
-    return ratings.sparkSession.createDataFrame(scores, _FOLD_SCORES).select(
-        "candidate_no",
-        "fold_no",
-        F.element_at(described, F.col("candidate_no")).alias("settings"),
-        "n_train",
-        "n_test",
-        "accuracy",
-        (F.col("candidate_no") == best).alias("is_best"),
-    )
+    validation.refit(candidates[best - 1]).save(spark, model_path)
+    log.info("saved the best candidate, %s, to %s", candidates[best - 1], model_path)
+    rows = [
+        score._asdict()
+        | {
+            "settings": str(candidates[score.candidate_no - 1]),
+            "is_best": score.candidate_no == best,
+        }
+        for score in scores
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _TUNING_REPORT))
 
 
 def distill(items: DataFrame, logits: str, model_path: str) -> DataFrame:

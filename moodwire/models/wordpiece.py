@@ -1,6 +1,6 @@
 """Uncased BERT WordPiece tokenization as Arrow UDFs around the `tokenizers` package."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -111,9 +111,8 @@ class Windows(NamedTuple):
 class Splitter:
     """Tokenizes the batches of one task.
 
-    No token spans a space and most words recur, so Arrow cuts the texts at spaces and only words
-    that the task has not met yet go to the tokenizer. Results are ragged arrays: `rows` holds
-    positions in the vocabulary, and text i owns those from `offsets[i]` to `offsets[i + 1]`.
+    Results are ragged arrays: `rows` holds positions in the vocabulary, and entry i owns those from
+    `offsets[i]` to `offsets[i + 1]`.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -124,14 +123,14 @@ class Splitter:
         )
         self._tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
         self._tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-        self._forget()
+        # `Word`, `word,` and `word.` are three spellings, but the tokenizer sees `word` only once.
+        bare_words = _WordCache(self._encode)
+        self._spellings = _WordCache(lambda new: bare_words.pieces(_isolate_words(new)))
 
     def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All pieces of each text, without special tokens."""
-        words = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
-        positions = self._look_up(words.values)
-        by_word = self._pieces.take(positions)
-        return by_word.offsets.to_numpy()[words.offsets.to_numpy()], by_word.values.to_numpy()
+        """The `offsets` and `rows` of all pieces of each text, without special tokens."""
+        pieces = self._spellings.pieces(texts.cast(pa.large_string()).fill_null(""))
+        return pieces.offsets.to_numpy(), pieces.values.to_numpy()
 
     def model_input(self, texts: pa.Array, whole_texts: bool = False) -> Windows:
         """Each text's first window, or with `whole_texts` as many as cover all its pieces."""
@@ -148,24 +147,38 @@ class Splitter:
         rows[offsets[:-1]], rows[offsets[1:] - 1] = self._start, self._end
         return Windows(offsets, rows, owners)
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """Each word's position among the remembered ones, after learning those that are new."""
+    def _encode(self, words: pa.Array) -> pa.LargeListArray:
+        split = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True)
+        lengths = np.bincount(np.array(split.word_ids, np.int64), minlength=len(words))
+        return pa.LargeListArray.from_arrays(_offsets(lengths), np.array(split.ids, np.int32))
+
+
+class _WordCache:
+    """Cuts texts at spaces, which no token spans, and has only words that are new to it split."""
+
+    def __init__(self, split_new: Callable[[pa.Array], pa.LargeListArray]) -> None:
+        self._split_new = split_new
+        self._forget()
+
+    def pieces(self, texts: pa.Array) -> pa.LargeListArray:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = encoded.dictionary[n_known:].to_pylist()
-        split = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(split.word_ids, np.int64), minlength=len(new_words))
-        new_pieces = pa.LargeListArray.from_arrays(_offsets(lengths), np.array(split.ids, np.int32))
+        words, n_known = pc.split_pattern(texts, " "), len(self._words)
+        encoded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         self._words = encoded.dictionary
-        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-        return encoded.indices[n_known:]
+        self._pieces = pa.concat_arrays([self._pieces, self._split_new(self._words[n_known:])])
+        by_word = self._pieces.take(encoded.indices[n_known:])
+        return pa.LargeListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._pieces = pa.array([], pa.large_list(pa.int32()))
 
 
+def _isolate_words(texts: pa.Array) -> pa.Array:
+    """Do the ASCII part of the tokenizer's own preparation: space out punctuation, lower-case."""
+    return pc.ascii_lower(pc.replace_substring_regex(texts, "[[:punct:]]", r" \0 "))
+
+
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

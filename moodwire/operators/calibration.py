@@ -25,9 +25,6 @@ PRIOR_ITERATIONS = 10
 _SEARCH_PASSES = 4
 _SEARCH_CELLS = 10
 
-# The calendar has no more months than this.
-_MAX_MONTHS = 9_999 * 12
-
 
 def fit_temperatures(scored: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Per language, the softmax temperature with the least log loss against the `stars`.
@@ -74,19 +71,20 @@ def estimate_priors(items: DataFrame, iterations: int = PRIOR_ITERATIONS) -> Dat
 
     This is the expectation-maximisation method of Saerens et al. (2002), started from even priors.
     """
-    narrow = items.select("month", *star_columns(F.col(PROBABILITIES), "p"))
-    rows = materialize(narrow, "probabilities")
-
-    weighted = [F.col(f"p_{star}") * prior for star, prior in zip(STARS, per_star(F.col("priors")))]
+    spark = items.sparkSession
+    rows = materialize(items.select("month", *star_columns(F.col(PROBABILITIES), "p")), "priors")
+    priors = [f"prior_{star}" for star in STARS]
+    weighted = [F.col(f"p_{star}") * F.col(prior) for star, prior in zip(STARS, priors)]
     evidence = total(weighted)
-    mean_posteriors = F.array(*(F.avg(value / evidence) for value in weighted)).alias("priors")
+    updated = [F.avg(value / evidence).alias(prior) for value, prior in zip(weighted, priors)]
 
-    current = rows.withColumn("priors", F.lit([1 / len(STARS)] * len(STARS)))
+    current = rows.withColumns({prior: F.lit(1 / len(STARS)) for prior in priors})
     for _ in range(iterations - 1):
-        priors = current.groupBy("month").agg(mean_posteriors)
-        current = rows.join(broadcast_if_small(priors, _MAX_MONTHS), "month")
-    final = current.groupBy("month").agg(F.count("*").alias("n_items"), mean_posteriors)
-    return final.withColumns(collapse_probabilities(F.col("priors"))).drop("priors")
+        # Four-digit years allow 120,000 months at most, so the priors can be fetched and broadcast.
+        estimates = spark.createDataFrame(current.groupBy("month").agg(*updated).toArrow())
+        current = rows.join(F.broadcast(estimates), "month")
+    final = current.groupBy("month").agg(F.count("*").alias("n_items"), *updated)
+    return final.withColumns(collapse_probabilities(F.array(*priors))).drop(*priors)
 
 
 def _narrow_search(rows: DataFrame, width: float) -> DataFrame:

@@ -133,12 +133,12 @@ def with_group_max(df: DataFrame, key: str, value: str, name: str, row_id: str)
     return salted.join(overall, [key, "_salt"]).drop("_salt")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it is short; a longer one is joined by shuffle.
 
-    The rows are counted unless the caller knows a bound, `max_rows`.
+    The rows are counted unless the caller knows their number.
     """
-    n_rows = df.count() if max_rows is None else max_rows
+    n_rows = df.count() if n_rows is None else n_rows
     return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import author_name
 from moodwire.functions.times import epoch_to_timestamp, parse_compact_date
-from moodwire.operators.grouping import latest_rows, top_k
+from moodwire.operators.grouping import MAX_BROADCAST_ROWS, latest_rows, top_k
 
 # Length of a community's top list.
 TOP_POSTS = 300
@@ -92,20 +92,30 @@ def list_churn(lists: DataFrame) -> DataFrame:
     )
 
 
-def merge_fetches(fetches: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Merge fetches into the table of current posts, one row per id.
+def current_posts(fetches: DataFrame) -> DataFrame:
+    """One row per post, with the values of its latest fetch and the times of its first and last."""
+    return _merge_states(_as_states(fetches))
 
-    The newest fetch wins as a whole, so order, repeats and batch borders do not matter.
+
+def upsert_fetches(current: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Merge fetches into `current_posts`. Order, repeats and batch borders do not matter.
+
+    For a short batch, the posts that it does not touch are passed through without a shuffle.
     """
-    rows = fetches.select(
-        "id",
-        *_CURRENT_VALUES,
-        F.col("fetched_at").alias("first_fetched_at"),
-        F.col("fetched_at").alias("last_fetched_at"),
-    )
-    if current is not None:
-        rows = rows.unionByName(current)
-    merged = rows.groupBy("id").agg(
+    if fetches.count() > MAX_BROADCAST_ROWS:
+        return _merge_states(current.unionByName(_as_states(fetches)))
+    ids = F.broadcast(fetches.select("id"))
+    touched = current.join(ids, "id", "left_semi").unionByName(_as_states(fetches))
+    return current.join(ids, "id", "left_anti").unionByName(_merge_states(touched))
+
+
+def _as_states(fetches: DataFrame) -> DataFrame:
+    times = (F.col("fetched_at").alias(name) for name in ("first_fetched_at", "last_fetched_at"))
+    return fetches.select("id", *_CURRENT_VALUES, *times)
+
+
+def _merge_states(states: DataFrame) -> DataFrame:
+    merged = states.groupBy("id").agg(
         F.max_by(F.struct(*_CURRENT_VALUES), "last_fetched_at").alias("latest"),
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"),

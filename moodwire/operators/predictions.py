@@ -40,7 +40,7 @@ def encode_documents(
     """Like `encode_predictions`, but `as_csv`, a condition on the keys, picks each one's form.
 
     Entries are sorted and joined block by block, so the task that finishes a long document only
-    concatenates a few strings. A row with NULL in `order` stands for a document without entries.
+    concatenates a few strings. A row with NULL in `order` opens a document but adds no entry.
     """
     numbers = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in SUMS)
     csv_entry = F.concat(F.concat_ws(",", *numbers), F.lit("\n"))

@@ -79,6 +79,7 @@ def request_results(validated: DataFrame, scores: DataFrame) -> DataFrame:
         "status",
         F.when(~wants_csv, F.col(LABEL)).alias(LABEL),
         *(F.when(wants_csv, F.col(name)).alias(name) for name in SUMS),
+        "wants_csv",
     )
     failed = validated.where(~valid).select("request_id", F.lit(0).alias("row_no"), "status")
     return served.unionByName(failed, allowMissingColumns=True)
@@ -86,8 +87,7 @@ def request_results(validated: DataFrame, scores: DataFrame) -> DataFrame:
 
 def request_answers(validated: DataFrame, results: DataFrame) -> DataFrame:
     """The `body` and `content_type` of every valid request's answer, even one without records."""
-    valid = F.col("status") == OK
-    rows = validated.where(valid).join(results.where(valid), "request_id", "left")
+    rows = results.unionByName(validated, allowMissingColumns=True).where(F.col("status") == OK)
     answers = encode_documents(rows, F.col("wants_csv"), ["request_id", "wants_csv"], "row_no")
     content_type = F.when(F.col("wants_csv"), CSV).otherwise(JSON)
     return answers.select("request_id", content_type.alias("content_type"), "n_items", "body")

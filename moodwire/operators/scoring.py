@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import (
     collapse_probabilities,
+    peak_logit,
     sentiment_label,
     softmax,
     usable_logits,
@@ -40,7 +41,8 @@ def with_sentiment(df: DataFrame, logits: str = LOGITS) -> DataFrame:
     """
     sums = [F.col(name) for name in SUMS]
     return (
-        df.withColumn(PROBABILITIES, softmax(F.col(logits)))
+        df.withColumn(PROBABILITIES, peak_logit(F.col(logits)))
+        .withColumn(PROBABILITIES, softmax(F.col(logits), peak=F.col(PROBABILITIES)))
         .withColumns(collapse_probabilities(F.col(PROBABILITIES)))
         .withColumns({LABEL: sentiment_label(*sums), "confidence": F.greatest(*sums)})
     )

@@ -18,9 +18,8 @@ from moodwire.models.classifier import (
     count_words,
     words_of,
 )
-from moodwire.operators.columns import evaluate_once
 from moodwire.operators.evaluation import is_usable_rating
-from moodwire.operators.scoring import LOGITS, PROBABILITIES, only_labelled
+from moodwire.operators.scoring import PROBABILITIES, only_labelled
 from moodwire.schemas import LABEL, STARS, TEXT
 from moodwire.session import materialize, run_together
 
@@ -65,37 +64,41 @@ def hold_out(df: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
     return df.where(~is_held_out), df.where(is_held_out)
 
 
-def cross_validate(
-    examples: DataFrame, candidates: Sequence[Settings], n_folds: int = N_FOLDS
-) -> list[FoldScore]:
-    """Score every candidate, numbered from 1, on every fold that has rows.
-
-    Words are counted once, by fold. A fold's models come from the other folds' counts alone, and
-    all of them are tested in the same scan.
-    """
-    folded = examples.withColumn("fold_no", _fold_of("text_id", n_folds))
-    counts = materialize(count_words(folded, per=["fold_no"]), "word-counts")
-
-    def test(fold_no: int) -> Row:
-        others = collect_counts(add_up_counts(counts.where(F.col("fold_no") != fold_no)))
-        models = [StarClassifier.from_counts(others, settings) for settings in candidates]
-        fold = folded.where(F.col("fold_no") == fold_no).withColumn("text", words_of(F.col("text")))
-        logits = F.array(*(model.logits(F.col("text")) for model in models))
-        hits = [
-            F.count_if(top_star(F.col(LOGITS)[index]) == F.col("stars"))
-            for index in range(len(models))
+class CrossValidation:
+    """Folds by `text_id` whose words have been counted once, for all models that will be fitted."""
+
+    def __init__(self, examples: DataFrame, n_folds: int = N_FOLDS) -> None:
+        self._folds = range(n_folds)
+        self._examples = examples.withColumn("fold_no", _fold_of("text_id", n_folds))
+        self._counts = materialize(count_words(self._examples, per=["fold_no"]), "word-counts")
+
+    def scores(self, candidates: Sequence[Settings]) -> list[FoldScore]:
+        """Score every candidate, numbered from 1, on every fold that has rows."""
+        tests = (partial(self._test, fold_no, candidates) for fold_no in self._folds)
+        folds = run_together(self._examples.sparkSession, *tests)
+        n_rows = sum(n_test for n_test, *_ in folds)
+        return [
+            FoldScore(candidate_no, fold_no, n_rows - n_test, n_test, n_hits / n_test)
+            for fold_no, (n_test, *hits) in enumerate(folds)
+            for candidate_no, n_hits in enumerate(hits, start=1)
+            if n_test
         ]
-        tallies = F.count("*").alias("n_test"), F.array(*hits).alias("hits")
-        return evaluate_once(fold, LOGITS, logits).agg(*tallies).first()
-
-    folds = run_together(examples.sparkSession, *(partial(test, no) for no in range(n_folds)))
-    n_rows = sum(fold.n_test for fold in folds)
-    return [
-        FoldScore(candidate_no, fold_no, n_rows - fold.n_test, fold.n_test, n_hits / fold.n_test)
-        for fold_no, fold in enumerate(folds)
-        for candidate_no, n_hits in enumerate(fold.hits, start=1)
-        if fold.n_test
-    ]
+
+    def refit(self, settings: Settings) -> StarClassifier:
+        """The model of all folds together."""
+        return StarClassifier.from_counts(collect_counts(add_up_counts(self._counts)), settings)
+
+    def _test(self, fold_no: int, candidates: Sequence[Settings]) -> Row:
+        """A fold's size, then each candidate's hits on it when fitted to the other folds alone."""
+        in_fold = F.col("fold_no") == fold_no
+        counts = collect_counts(add_up_counts(self._counts.where(~in_fold)))
+        logits = {
+            f"logits_{number}": StarClassifier.from_counts(counts, settings).logits(F.col("words"))
+            for number, settings in enumerate(candidates)
+        }
+        fold = self._examples.where(in_fold).withColumn("words", words_of(F.col("text")))
+        hits = (F.count_if(top_star(F.col(name)) == F.col("stars")) for name in logits)
+        return fold.withColumns(logits).agg(F.count("*"), *hits).first()
 
 
 def best_candidate(scores: Sequence[FoldScore]) -> int:

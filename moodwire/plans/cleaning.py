@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.jobs.cleaning import ArrivalCleaner, clean_feed, combine_cleaned
+from moodwire.jobs.arrivals import ArrivalCleaner
+from moodwire.jobs.cleaning import clean_feed, combine_cleaned
 from moodwire.jobs.intake import register_feed
 from moodwire.operators.cleaning import TYPED_POSTS_MAPPING
 from moodwire.operators.columns import FieldMapping, apply_mapping

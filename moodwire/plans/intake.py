@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.objects import object_uri
-from moodwire.jobs.cleaning import plan_stages
+from moodwire.jobs.arrivals import plan_stages
 from moodwire.jobs.intake import crawl_tables, export_news_topic, validate_messages
 from moodwire.operators import audits
 from moodwire.operators.arrivals import extract_arrivals

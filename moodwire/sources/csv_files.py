@@ -25,7 +25,6 @@ WRITE_OPTIONS = {
     "emptyValue": "",
     "lineSep": "\n",
 }
-READ_OPTIONS = {"escape": '"', "multiLine": True}
 
 # A file up to this size is read by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 16 << 20
@@ -57,10 +56,10 @@ def read_csv_file(spark: SparkSession, file: str) -> DataFrame:
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, na_values: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession, file: str, na_values: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Read CSV with a header, treat `na_values` as NULL and type each column by all its values."""
-    text = spark.read.options(**READ_OPTIONS).csv(path, header=True, enforceSchema=False)
+    """One CSV file with `na_values` as NULL and each column typed by all its other values."""
+    text = read_csv_file(spark, file)
     values = {name: F.col(quoted(name)) for name in text.columns}
     present = text.select(*(F.when(~v.isin(*na_values), v).alias(n) for n, v in values.items()))
     types = infer_types(present)
@@ -73,12 +72,13 @@ def read_manifest(spark: SparkSession, manifest_path: str, columns: Sequence[str
     uris = {uri.strip() for place in manifest["fileLocations"] for uri in place.get("URIs", [])}
     settings = manifest.get("globalUploadSettings", {})
     quote = settings.get("textqualifier", '"')
-    return spark.read.options(**READ_OPTIONS).csv(
+    return spark.read.csv(
         sorted(uris),
         schema=", ".join(f"{quoted(name)} string" for name in columns),
         sep=settings.get("delimiter", ","),
         quote=quote,
         escape=quote,
+        multiLine=True,
         header=settings.get("containsHeader", "true"),
     )
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.jobs import chain, cleaning, intake, producers, scoring, serving
+from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving
 from moodwire.plans import forum_sql, scoring_sql
 from moodwire.plans.inputs import hosted_items, scorer
 from moodwire.schemas import COMBINED_COLUMNS, POST_FIELDS, TEXT
@@ -115,7 +115,7 @@ def test_combining_no_rows_keeps_the_previous_export(spark, out):
 
 def test_routing_reports_invalid_notices_but_not_continuations(read, out, stored, caplog):
     with caplog.at_level(logging.INFO, "moodwire"):
-        cleaning.plan_stages(read("arrival_notices"), read("bucket_routes"), out)
+        arrivals.plan_stages(read("arrival_notices"), read("bucket_routes"), out)
     invalid = stored("stages").dropna(subset="problem").select("notice_id", "problem").distinct()
     incomplete = [(2, "incomplete_entry"), (12, "incomplete_entry")]
     malformed = [(11, "malformed_body"), (14, "no_records"), (15, "malformed_body")]
@@ -124,7 +124,7 @@ def test_routing_reports_invalid_notices_but_not_continuations(read, out, stored
 
 
 def test_arrival_cleaning_doubles_nothing_after_a_stop(spark, handmade, read, out):
-    cleaner = cleaning.ArrivalCleaner(spark, out)
+    cleaner = arrivals.ArrivalCleaner(spark, out)
     notices, messages = read("arrival_notices"), read("topic_messages")
     assert cleaner.run(notices.where("notice_id < 2"), messages.where("offset_no > 0")) == 1
     with stopping(AppendTable, "append", at="bookmark"), pytest.raises(Stop):
@@ -203,7 +203,11 @@ def test_a_dataset_refresh_leaves_no_old_rows_and_reports_problems(read, out, st
     assert table.history().select("refresh_id").distinct().count() == 2
 
 
-def test_late_and_repeated_batches_do_not_change_the_current_posts(handmade, read, out):
+@pytest.mark.parametrize("short_batch", [0, 1_000])
+def test_late_and_repeated_batches_do_not_change_the_current_posts(
+    handmade, read, out, monkeypatch, short_batch
+):
+    monkeypatch.setattr("moodwire.operators.posts.MAX_BROADCAST_ROWS", short_batch)
     is_early = F.unix_seconds("fetched_at") % 100 < 30
     early, late = read("forum_posts").where(is_early), read("forum_posts").where(~is_early)
     *_, table = (serving.upsert_posts(batch, out) for batch in (late, early, late))

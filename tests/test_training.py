@@ -13,7 +13,7 @@ from moodwire.models import classifier
 from moodwire.models.classifier import Settings, train_classifier
 from moodwire.models.loading import load_model
 from moodwire.operators.scoring import label_texts, score_texts
-from moodwire.operators.training import cross_validate, rating_examples
+from moodwire.operators.training import CrossValidation, rating_examples
 from moodwire.plans import training
 from moodwire.sources.tables import read_table
 from tests.support import plain
@@ -94,7 +94,7 @@ def test_a_fold_scores_as_if_its_model_were_trained_apart(spark, sample):
     model = train_classifier(examples.where("text_id % 3 != 1"))
     tested = score_texts(examples.where("text_id % 3 = 1"), "text", model).collect()
     accuracy = fmean(row.logits.index(max(row.logits)) + 1 == row.stars for row in tested)
-    assert cross_validate(examples, [Settings()])[1].accuracy == pytest.approx(accuracy)
+    assert CrossValidation(examples).scores([Settings()])[1].accuracy == pytest.approx(accuracy)
 
 
 def test_the_student_agrees_with_the_hosted_model(spark, tables):
