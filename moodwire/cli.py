@@ -42,6 +42,7 @@ OPTIONS = {
     "topics": {"help": "kafka://host:port, or a folder that stands for the topics"},
     "topic": {"help": "one feed's topic", "choices": FEED_TOPICS},
     "source": {"help": "CSV input"},
+    "manifest": {"help": "JSON file that lists CSV files and their dialect"},
     "database": {"help": "catalog database of the raw tables"},
     "model": {"help": "token weights table, trained classifier or ONNX model folder"},
     "batch_size": {"help": "texts that the model takes at once", "type": int},
@@ -173,6 +174,12 @@ def refresh(spark: SparkSession, data: str, out: str) -> None:
     serving.refresh_datasets(manifests, read_table(spark, data, "stored_files"), out)
 
 
+@command
+def refresh_manifest(spark: SparkSession, manifest: str, out: str) -> None:
+    """Replace a serving table by the CSV files that one manifest file lists."""
+    serving.refresh_from_manifest(spark, manifest, out)
+
+
 @command
 def upsert_posts(spark: SparkSession, data: str, out: str) -> None:
     """Merge fetches into the table of current posts."""

@@ -2,11 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators.manifests import dataset_rows, manifest_problems, parse_manifests
 from moodwire.operators.posts import current_posts, upsert_fetches
+from moodwire.schemas import ENRICHED_COLUMNS
 from moodwire.session import run_together
+from moodwire.sources.csv_files import read_manifest
 from moodwire.sources.result_tables import RefreshedTable
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,14 @@ def refresh_datasets(manifests: DataFrame, files: DataFrame, out: str) -> Refres
     return serving
 
 
+def refresh_from_manifest(spark: SparkSession, manifest_path: str, out: str) -> RefreshedTable:
+    """Replace the table `dataset` by the files that one manifest file lists, and return it."""
+    serving = RefreshedTable(spark, f"{out}/dataset")
+    refresh = serving.full_refresh(read_manifest(spark, manifest_path, ENRICHED_COLUMNS))
+    log.info("refresh %s loaded %d rows", refresh.refresh_id, refresh.n_rows)
+    return serving
+
+
 def upsert_posts(fetches: DataFrame, out: str) -> RefreshedTable:
     """Merge a batch of fetches into the table `current_posts`, and return it.
 

@@ -5,7 +5,7 @@ targets cost no more than hard ones, and every fold and setting of a cross-valid
 the same pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,15 +84,15 @@ class StarClassifier:
 
     def logits(self, words: Column) -> Column:
         """Five logits for what `words_of` has made of a text. Unknown words weigh nothing."""
+        by_star = np.pad(self.weights, [(0, 1), (0, 0)]).T.copy()
+        known = self.words
 
         @F.arrow_udf("array<double>")
-        def summed_word_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_star = np.pad(self.weights, [(0, 1), (0, 0)]).T.copy()
-            for texts in batches:
-                found = pc.index_in(texts.flatten(), self.words)
-                rows = found.fill_null(len(self.words)).to_numpy()
-                starts = texts.offsets.to_numpy()[:-1]
-                yield as_lists(np.column_stack([np.add.reduceat(w[rows], starts) for w in by_star]))
+        def summed_word_weights(texts: pa.Array) -> pa.Array:
+            rows = pc.index_in(texts.flatten(), known).fill_null(len(known)).to_numpy()
+            starts = texts.offsets.to_numpy()[:-1]
+            sums = [np.add.reduceat(weights[rows], starts) for weights in by_star]
+            return as_lists(np.column_stack(sums))
 
         return summed_word_weights(words)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.json_text import read_json
 from moodwire.functions.numbers import floor_divide
 from moodwire.operators.columns import evaluate_once
-from moodwire.operators.grouping import broadcast_if_small, running
+from moodwire.operators.grouping import broadcast_if_small, running, salted_join
 from moodwire.schemas import NOTICE, OBJECT_KEY
 
 ROUTED = "routed"
@@ -93,7 +93,7 @@ def arrival_bursts(arrivals: DataFrame, pause: timedelta = BURST_PAUSE) -> DataF
     block = floor_divide(F.col("cell"), _CELLS_PER_BLOCK)
     bursts = running(cells, ["bucket"], block, ["cell"], first_at=(F.max, opening))
     return (
-        celled.join(bursts.select("bucket", "cell", "first_at"), ["bucket", "cell"])
+        salted_join(celled, bursts, ["bucket", "cell"], "notice_id")
         .groupBy("bucket", "first_at")
         .agg(
             F.max("raised_at").alias("last_at"),
@@ -109,7 +109,7 @@ def landing_delays(
     """Pair each distinct object with the distinct notices that announce it in time."""
     delay = F.unix_micros("raised_at") - F.unix_micros("appended_at")
     return (
-        objects.join(arrivals, list(OBJECT_KEY))
+        salted_join(arrivals, objects, OBJECT_KEY, "notice_id")
         .where(delay.between(0, within // timedelta(microseconds=1)))
         .select("object_key", "notice_id", "appended_at", delay.alias("delay_micros"))
     )

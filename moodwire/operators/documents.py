@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.csv_text import csv_fields, csv_header, csv_records
 from moodwire.functions.text import null_if_empty
-from moodwire.operators.columns import evaluate_once
+from moodwire.operators.columns import evaluate_once, quoted
 
 
 def explode_csv_payload(df: DataFrame, document: str, columns: Sequence[str]) -> DataFrame:
@@ -16,23 +16,16 @@ def explode_csv_payload(df: DataFrame, document: str, columns: Sequence[str]) ->
     Each document is read by its own header. Records with another field count than the header's
     are skipped but keep their place in the numbering, which starts at 0.
     """
-    return named_fields(split_records(df, document), columns)
-
-
-def split_records(df: DataFrame, document: str) -> DataFrame:
-    """Replace the `document` column by `header`, `record_no` and the unparsed `record`."""
+    others = [quoted(name) for name in df.columns if name != document]
     lines = df.withColumn("header", csv_header(F.col(document))).select(
-        "*", F.posexplode(csv_records(F.col(document))).alias("record_no", "record")
+        *others, "header", F.posexplode(csv_records(F.col(document))).alias("line_no", "record")
+    )
+    records = evaluate_once(lines, "fields", csv_fields(F.col("record")))
+    return records.where((F.col("line_no") > 0) & fits_header()).select(
+        *others,
+        (F.col("line_no") - 1).alias("record_no"),
+        *(field(name).alias(name) for name in columns),
     )
-    records = lines.withColumn("record_no", F.col("record_no") - 1).drop(document)
-    return records.where(F.col("record_no") >= 0)
-
-
-def named_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace `header` and `record` by the named fields, skipping records that do not fit."""
-    parsed = evaluate_once(records, "fields", csv_fields(F.col("record"))).where(fits_header())
-    others = [name for name in records.columns if name not in ("header", "record")]
-    return parsed.select(*others, *(field(name).alias(name) for name in columns))
 
 
 def fits_header() -> Column:

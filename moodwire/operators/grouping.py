@@ -107,19 +107,21 @@ def join_in_order(
     return df.groupBy(*keys).agg(F.array_join(pieces["text"], separator).alias("joined"), *also)
 
 
-def fan_out_join(
-    askers: DataFrame, items: DataFrame, keys: Sequence[str], asker_id: str
+def salted_join(
+    many: DataFrame, other: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner join where very many small rows may ask for one large item, such as a file.
+    """An inner, left or full join in which very many rows of `many` may share a key.
 
-    Adaptive skew handling looks at input bytes and misses a key whose output explodes. So askers
-    are salted, and each item is copied only to the salts that ask for it.
+    Those rows are salted by `row_id`, and a row of `other` is copied only to the salts that occur
+    with its key. Unlike adaptive skew handling, which looks at input bytes, this also spreads a
+    key whose rows are small but whose output is large.
     """
-    salted = askers.withColumn("_salt", _salt(askers, [asker_id]))
+    salted = many.withColumn("_salt", _salt(many, [row_id]))
     spread = [*keys, "_salt"]
-    copies = salted.select(*spread).distinct().join(items.hint("merge"), list(keys))
-    dealt_out = copies.repartition(parallelism(askers.sparkSession), *spread)
-    return salted.join(dealt_out.hint("merge"), spread).drop("_salt")
+    occurring = salted.select(*spread).dropna().distinct()
+    copies = occurring.join(other.hint("merge"), list(keys), how)
+    dealt_out = copies.repartition(parallelism(many.sparkSession), *spread)
+    return salted.join(dealt_out.hint("merge"), spread, how).drop("_salt")
 
 
 def with_group_max(df: DataFrame, key: str, value: str, name: str, row_id: str) -> DataFrame:

@@ -8,7 +8,7 @@ from moodwire.functions.json_text import json_string, read_json
 from moodwire.functions.objects import split_object_uri
 from moodwire.functions.text import null_if_empty
 from moodwire.operators.columns import evaluate_once
-from moodwire.operators.grouping import fan_out_join
+from moodwire.operators.grouping import salted_join
 from moodwire.schemas import ENRICHED_COLUMNS, MANIFEST, OBJECT_KEY
 
 _DIALECT = ("delimiter", "quote", "has_header")
@@ -44,7 +44,7 @@ def resolve_files(listed: DataFrame, files: DataFrame) -> DataFrame:
         F.lit(True).alias("found"),
         F.octet_length("body").cast("bigint").alias("size_bytes"),
     )
-    return listed.join(sizes, list(OBJECT_KEY), "left").fillna({"found": False})
+    return salted_join(listed, sizes, OBJECT_KEY, "manifest_id", "left").fillna({"found": False})
 
 
 def manifest_problems(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def dataset_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """
     listed = listed_files(parsed).select("manifest_id", *OBJECT_KEY, *_DIALECT).distinct()
     dialect = F.col("delimiter"), F.col("quote")
-    lines = fan_out_join(listed, files, OBJECT_KEY, "manifest_id").select(
+    lines = salted_join(listed, files, OBJECT_KEY, "manifest_id").select(
         "manifest_id",
         *_DIALECT,
         F.posexplode(csv_records(swap_dialect(F.col("body"), *dialect))).alias("line_no", "record"),

@@ -9,7 +9,7 @@ from moodwire.functions.json_text import json_string, read_json
 from moodwire.functions.numbers import floor_divide
 from moodwire.operators.columns import evaluate_once
 from moodwire.operators.documents import explode_csv_payload
-from moodwire.operators.grouping import join_in_order, latest_rows, running
+from moodwire.operators.grouping import join_in_order, latest_rows, running, salted_join
 from moodwire.operators.scoring import SUMS
 from moodwire.schemas import LABEL, LABELS
 
@@ -79,15 +79,9 @@ def with_position(items: DataFrame) -> DataFrame:
 
 def check_cardinality(items: DataFrame, replies: DataFrame) -> DataFrame:
     """For each reply, and each file without one: is there exactly one label per row?"""
-    sizes = _file_sizes(items)
-    paired = _parse_replies(replies).drop("labels").join(sizes, "file_id", "left")
-    # Two one-sided joins, as Spark can split a crowded key in those but not in a full outer join.
-    unanswered = sizes.join(replies.select("file_id").distinct(), "file_id", "left_anti")
-    return (
-        paired.unionByName(unanswered, allowMissingColumns=True)
-        .fillna({"n_rows": 0})
-        .select("file_id", "reply_id", "n_rows", "n_labels", _status())
-    )
+    paired = salted_join(replies, _file_sizes(items), ["file_id"], "reply_id", "full")
+    parsed = _parse_replies(paired).fillna({"n_rows": 0})
+    return parsed.select("file_id", "reply_id", "n_rows", "n_labels", _status())
 
 
 def check_latest_replies(items: DataFrame, replies: DataFrame) -> DataFrame:

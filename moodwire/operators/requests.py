@@ -7,7 +7,7 @@ from moodwire.functions.csv_text import csv_fields, csv_header, csv_records
 from moodwire.functions.objects import object_uri, split_object_uri
 from moodwire.models import Scorer
 from moodwire.operators.documents import field
-from moodwire.operators.grouping import fan_out_join
+from moodwire.operators.grouping import salted_join
 from moodwire.operators.predictions import CSV, JSON, OK, encode_documents
 from moodwire.operators.scoring import SUMS, score_texts, with_sentiment
 from moodwire.schemas import LABEL, OBJECT_KEY, TEXT
@@ -39,7 +39,7 @@ def validate_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
         .when(~F.col("accept_type").isin(CSV, JSON), "bad_accept")
         .otherwise(OK)
     )
-    return asked.join(stored, "document", "left").select(
+    return salted_join(asked, stored, ["document"], "request_id", "left").select(
         "request_id",
         "document",
         F.col("accept_type").eqNullSafe(CSV).alias("wants_csv"),
@@ -73,7 +73,7 @@ def score_documents(texts: DataFrame, model: Scorer) -> DataFrame:
 def request_results(validated: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per record of a valid request, in the form asked for, and one per failed one."""
     valid, wants_csv = F.col("status") == OK, F.col("wants_csv")
-    served = fan_out_join(validated.where(valid), scores, ["document"], "request_id").select(
+    served = salted_join(validated.where(valid), scores, ["document"], "request_id").select(
         "request_id",
         "row_no",
         "status",

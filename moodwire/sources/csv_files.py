@@ -5,15 +5,14 @@ import io
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.csv_text import csv_fields
 from moodwire.operators.columns import FieldMapping, apply_mapping, quoted
-from moodwire.operators.documents import explode_csv_payload, named_fields
-from moodwire.operators.grouping import join_in_order
+from moodwire.operators.documents import explode_csv_payload
 from moodwire.operators.profiling import MISSING_TOKENS, infer_types
 from moodwire.session import scratch_folder
+from moodwire.sources.csv_splitting import cut_into_documents
 from moodwire.sources.file_assembly import assemble_file
 from moodwire.sources.filesystem import HadoopPath
 
@@ -29,6 +28,8 @@ WRITE_OPTIONS = {
 # A file up to this size is read by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 16 << 20
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_csv_tree(
     spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -38,16 +39,13 @@ def read_csv_tree(
     Every file is read by its own header, so columns may be reordered, added or missing. Empty
     fields are NULL, and records whose field count is not the header's are skipped.
     """
-    size = F.col("_metadata.file_size")
-    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    without_mark = F.ltrim("value", F.lit("\ufeff")).alias("value")
-    small = documents.where(size <= whole_file_bytes).select(without_mark)
-    rows = explode_csv_payload(small, "value", columns).select(*map(quoted, columns))
-    if HadoopPath(spark, path).size() <= whole_file_bytes:
-        return rows
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = named_fields(_records_of_lines(lines.where(size > whole_file_bytes)), columns)
-    return rows.unionByName(large.select(*map(quoted, columns)))
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    documents = files.select(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("_document"))
+    if HadoopPath(spark, path).size() > whole_file_bytes:
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+        documents = documents.union(cut_into_documents(lines))
+    return explode_csv_payload(documents, "_document", columns).select(*map(quoted, columns))
 
 
 def read_csv_file(spark: SparkSession, file: str) -> DataFrame:
@@ -79,6 +77,7 @@ def read_manifest(spark: SparkSession, manifest_path: str, columns: Sequence[str
         quote=quote,
         escape=quote,
         multiLine=True,
+        mode="DROPMALFORMED",
         header=settings.get("containsHeader", "true"),
     )
 
@@ -111,71 +110,3 @@ def _header_line(columns: Sequence[str]) -> str:
     line = io.StringIO()
     csv.writer(line, lineterminator="\n").writerow(columns)
     return line.getvalue()
-
-
-def _records_of_lines(text: DataFrame) -> DataFrame:
-    """Rebuild `header` and `record` from the lines of files that many tasks read at once.
-
-    Spark cannot split a file whose fields hold line breaks. In standard CSV, though, a line ends a
-    record exactly if the file has an even number of quotes up to there. Every window below covers
-    one input split, so no task holds more than a split.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        quotes.alias("quotes"),
-        "value",
-    )
-    in_split = Window.partitionBy("file", "split")
-    so_far = in_split.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    quotes_so_far = F.col("quotes_before") + F.sum("quotes").over(so_far)
-    marked = lines.join(_split_context(lines), ["file", "split"]).withColumns(
-        {
-            "starts": (quotes_so_far - F.col("quotes")) % 2 == 0,
-            "ends": quotes_so_far % 2 == 0,
-            "is_header": (F.col("split") == 0) & (F.count_if(~_is_blank()).over(so_far) == 1),
-        }
-    )
-    is_record = F.col("starts") & F.col("ends")
-    single = marked.where(is_record & ~_is_blank() & ~F.col("is_header"))
-
-    # Lines of one record have the same number of record ends ahead of them. A record that runs
-    # past its split has none, and the leading lines of the next split are filed with it.
-    ends = F.col("ends").cast("int")
-    ends_ahead = F.sum(ends).over(in_split) - F.sum(ends).over(so_far) + ends
-    has_started = F.max("starts").over(so_far)
-    too_long = F.raise_error(F.concat(F.lit("unclosed quote or record above a split in "), "file"))
-    owner = F.when(has_started, F.col("split")).when(ends_ahead > 0, F.col("previous_split"))
-    pieces = marked.where(~is_record).withColumns(
-        {
-            "owner": owner.otherwise(too_long),
-            "ends_ahead": F.when(has_started, ends_ahead).otherwise(0),
-        }
-    )
-    keys = ["file", "header", "owner", "ends_ahead"]
-    multiline = join_in_order(pieces, keys, ["split", "line"], F.col("value"), "\n")
-    return single.select("header", F.col("value").alias("record")).unionByName(
-        multiline.select("header", F.col("joined").alias("record"))
-    )
-
-
-def _split_context(lines: DataFrame) -> DataFrame:
-    """For each input split: its file's header, the split before it and the quotes before it."""
-    first_line = F.min_by("value", F.when(~_is_blank(), F.col("line")))
-    splits = lines.groupBy("file", "split").agg(
-        F.sum("quotes").alias("quotes"), first_line.alias("first_line")
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
-    return splits.select(
-        "file",
-        "split",
-        csv_fields(F.first("first_line").over(in_file)).alias("header"),
-        F.lag("split").over(in_file).alias("previous_split"),
-        (F.sum("quotes").over(in_file) - F.col("quotes")).alias("quotes_before"),
-    )
-
-
-def _is_blank() -> Column:
-    return F.col("value").isin("", "\r")

@@ -4,7 +4,7 @@ import json
 import secrets
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -143,19 +143,12 @@ class AppendTable:
         HadoopPath(self.spark, self.path).make_folder()
         return self._declared(stream_parquet(self.spark, self.path, self._stored_schema()))
 
-    def between(self, start: Column, end: Column) -> DataFrame:
-        """The rows whose `time_column` lies between two constant instants, both included."""
-        first, last = utc_day(start), utc_day(end)
-        return self._declared(
-            self._stored()
-            .where(F.col("stored_month").between(_month(first), _month(last)))
-            .where(F.col("stored_day").between(first, last))
-            .where(F.col(self.time_column).between(start, end))
-        )
-
-    def is_empty(self) -> bool:
-        """Whether nothing has been written yet."""
-        return HadoopPath(self.spark, self.path).last_match("[!_.]*") is None
+    def between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows whose `time_column` lies between two UTC instants, both included."""
+        months = range(start.year * 100 + start.month, end.year * 100 + end.month + 1)
+        in_days = F.col("stored_day").between(start.date(), end.date())
+        rows = self._stored(months).where(in_days & F.col(self.time_column).between(start, end))
+        return self._declared(rows)
 
     def add(self, df: DataFrame) -> int:
         """Append the rows whose keys are new, once each, and return how many that were."""
@@ -164,15 +157,15 @@ class AppendTable:
     def add_distinct(self, df: DataFrame) -> int:
         """Like `add`, for rows that are known to differ in their keys, which saves a shuffle."""
         keys, offered = list(self.keys), self._declared(df)
-        if self.is_empty():
+        if HadoopPath(self.spark, self.path).last_match("[!_.]*") is None:
             return self.append(offered)
         if self.time_column is None:
             return self.append(offered.join(self._stored(), keys, "left_anti"))
         with cached(offered):
             day = utc_day(F.col(self.time_column))
             days, months = offered.agg(F.collect_set(day), F.collect_set(_month(day))).first()
-            same_days = F.col("stored_month").isin(months) & F.col("stored_day").isin(days)
-            return self.append(offered.join(self._stored().where(same_days), keys, "left_anti"))
+            same_days = self._stored(months).where(F.col("stored_day").isin(days))
+            return self.append(offered.join(same_days, keys, "left_anti"))
 
     def append(self, df: DataFrame) -> int:
         """Append rows that the caller knows to be new."""
@@ -182,9 +175,18 @@ class AppendTable:
             rows = rows.withColumns({"stored_day": day, "stored_month": _month(day)})
         return write_counted(rows, self.path, "append", self._partitions())
 
-    def _stored(self) -> DataFrame:
-        HadoopPath(self.spark, self.path).make_folder()
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+    def _stored(self, months: Container[int] | None = None) -> DataFrame:
+        """The rows with their layout columns. Given `yyyyMM` months, no others are even listed."""
+        root = HadoopPath(self.spark, self.path)
+        if months is None:
+            folders = [root] if root.exists() else []
+        else:
+            found = root.glob("[!_.]*/" * len(self.partition_by) + "stored_month=*")
+            folders = [folder for folder in found if int(folder.path.rpartition("=")[2]) in months]
+        reader = self.spark.read.schema(self._stored_schema())
+        if not folders:
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(*(folder.path for folder in folders))
 
     def _stored_schema(self) -> StructType:
         """Partition columns come last; a stream that starts on an empty table relies on that."""

@@ -4,9 +4,10 @@ Both keep what they have seen in a table laid out by time, and each micro-batch
 the period that its rows can affect. Notices may therefore be late by any amount.
 """
 
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.arrivals import (
@@ -23,6 +24,12 @@ from moodwire.session import cached
 from moodwire.sources.result_tables import AppendTable, RefreshedTable
 from moodwire.streaming.runner import Stage, StreamJob, for_each_batch
 
+Period = tuple[datetime, datetime]
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+_BURSTS = """bucket string, first_at timestamp, last_at timestamp, n_arrivals bigint,
+    n_objects bigint"""
 _ARRIVALS = "notice_id bigint, record_no int, raised_at timestamp, bucket string, object_key string"
 _SIGHTINGS = "bucket string, object_key string, is_notice boolean, notice_id bigint, at timestamp"
 _SIGHTING_KEY = (*OBJECT_KEY, "is_notice", "notice_id")
@@ -34,7 +41,7 @@ class ArrivalBursts(StreamJob):
 
     @cached_property
     def bursts(self) -> RefreshedTable:
-        return RefreshedTable(self.spark, f"{self.out}/bursts")
+        return RefreshedTable(self.spark, f"{self.out}/bursts", _BURSTS)
 
     def run(self, notices: DataFrame, routes: DataFrame) -> None:
         arrivals = extract_arrivals(notices).join(broadcast_if_small(routes), "bucket", "left_semi")
@@ -44,21 +51,20 @@ class ArrivalBursts(StreamJob):
         seen = AppendTable(
             self.spark, f"{self.out}/arrivals", _ARRIVALS, ["notice_id", "record_no"], "raised_at"
         )
-        with cached(batch):
-            seen.add(batch)
-            start, end = _span(batch, "raised_at", "raised_at")
+        period = _store(batch, seen, reach=BURST_PAUSE)
+        if period is None:
+            return
         if self.bursts.current() is None:
             self.bursts.full_refresh(arrival_bursts(seen.read()))
             return
 
-        start, end = start - BURST_PAUSE, end + BURST_PAUSE
+        start, end = period
         is_touched = (F.col("last_at") >= start) & (F.col("first_at") <= end)
         previous = self.bursts.read()
-        first, last = _span(previous.where(is_touched), "first_at", "last_at")
+        first, last = _span(previous.where(is_touched), "first_at", "last_at") or period
         # The period holds every touched burst whole. Others that it cuts are dropped again.
-        rebuilt = arrival_bursts(seen.between(F.least(start, first), F.greatest(end, last)))
-        untouched = previous.where(~is_touched.eqNullSafe(True))
-        self.bursts.full_refresh(untouched.unionByName(rebuilt.where(is_touched)))
+        rebuilt = arrival_bursts(seen.between(min(start, first), max(end, last)))
+        self.bursts.full_refresh(previous.where(~is_touched).unionByName(rebuilt.where(is_touched)))
 
 
 class LandingDelays(StreamJob):
@@ -81,17 +87,27 @@ class LandingDelays(StreamJob):
 
     def _update(self, batch: DataFrame) -> None:
         seen = AppendTable(self.spark, f"{self.out}/sightings", _SIGHTINGS, _SIGHTING_KEY, "at")
-        with cached(batch):
-            seen.add(batch)
-            start, end = _span(batch, "at", "at")
-        nearby = seen.between(start - MAX_LANDING_DELAY, end + MAX_LANDING_DELAY)
+        period = _store(batch, seen, reach=MAX_LANDING_DELAY)
+        if period is None:
+            return
+        nearby = seen.between(*period)
         objects = nearby.where(~F.col("is_notice")).drop("notice_id")
         arrivals = nearby.where("is_notice").withColumnRenamed("at", "raised_at")
         self.matches.add(landing_delays(objects.withColumnRenamed("at", "appended_at"), arrivals))
 
 
-def _span(df: DataFrame, start: str, end: str) -> tuple[Column, Column]:
-    """The earliest `start` and the latest `end` as constants, which are NULL without rows."""
+def _store(batch: DataFrame, seen: AppendTable, reach: timedelta) -> Period | None:
+    """Add a micro-batch to a table and return the period within `reach` of its rows, if any."""
+    with cached(batch):
+        seen.add(batch)
+        span = _span(batch, seen.time_column, seen.time_column)
+    return (span[0] - reach, span[1] + reach) if span else None
+
+
+def _span(df: DataFrame, start: str, end: str) -> Period | None:
+    """The earliest `start` and the latest `end`, in UTC; None without rows."""
     micros = df.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    first, last = (F.timestamp_micros(F.lit(value).cast("bigint")) for value in micros)
+    if micros[0] is None:
+        return None
+    first, last = (_EPOCH + timedelta(microseconds=value) for value in micros)
     return first, last

@@ -1,12 +1,14 @@
 """The command line, used as a scheduler would use it."""
 
+import json
 import os
-from collections import Counter
 
 import pytest
 
 from moodwire.cli import COMMANDS, main
-from tests.support import expected, plain
+from moodwire.operators.reports import daily_counts
+from moodwire.sources.result_tables import RefreshedTable
+from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.onnx_model import write_embedding_model
 from tests.support.settings import session_settings
@@ -52,7 +54,7 @@ def run(spark, handmade, tmp_path):
         yield lambda line: main([word.format(**places) for word in line.split()])
 
 
-def test_the_stages_run_one_after_another_give_the_chains_result(run, handmade, tmp_path):
+def test_the_stages_run_one_after_another_give_the_chains_result(spark, run, handmade, tmp_path):
     for producer in ("publish-news", "publish-forum"):
         run(producer + " --data {data} --topics {out}/topics --out {out}")
     for topic in ("news_topic", "forum_topic"):
@@ -60,11 +62,12 @@ def test_the_stages_run_one_after_another_give_the_chains_result(run, handmade,
         run("clean --topics {out}/raw --database cli_raw --out {out} --topic " + topic)
     run("combine --source {out}/mapped --out {out}")
     run("score --source {out}/clean_output_file.csv --model {model} --out {out}")
-    export = (tmp_path / "out" / "output_with_sentiments.csv").read_bytes().decode()
-    _, records = plain.load_csv(export)
-    counts = Counter((day or None, label or None) for _, _, label, day in records)
-    rows = [(*key, count) for key, count in counts.items()]
-    assert_same_rows(rows, expected.sentiment_end_to_end(handmade))
+    export = tmp_path / "out" / "output_with_sentiments.csv"
+    manifest = {"fileLocations": [{"URIs": [str(export)]}]}
+    export.with_name("manifest.json").write_text(json.dumps(manifest))
+    run("refresh-manifest --manifest {out}/manifest.json --out {out}")
+    dataset = RefreshedTable(spark, str(export.with_name("dataset"))).read()
+    assert_same_rows(daily_counts(dataset), expected.sentiment_end_to_end(handmade))
 
 
 @pytest.mark.parametrize("line", OUTPUTS, ids=lambda line: line.split()[0])

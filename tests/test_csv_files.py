@@ -1,4 +1,4 @@
-"""Reading and exporting real CSV files."""
+"""Reading and exporting CSV files. Their contents, broken ones included, are made up."""
 
 import json
 import os
@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodwire.sources import csv_files
+from moodwire.sources import csv_files, csv_splitting
 from moodwire.sources.file_assembly import assemble_file
 from moodwire.sources.filesystem import HadoopPath
 from tests.support.compare import assert_same_rows
@@ -68,7 +68,10 @@ def test_large_parts_are_written_into_the_file_by_parallel_tasks(spark, tmp_path
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1_000, 10**9])
-def test_a_tree_reads_alike_whether_or_not_its_files_are_split(spark, tmp_path, whole_file_bytes):
+def test_a_tree_reads_alike_whether_or_not_its_files_are_split(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(csv_splitting, "BLOCK_BITS", 4)
     records = [*ROWS[:200], ["too short"], [], ["1", "2", "3"], *ROWS[200:]]
     many_lines = [(str(number), "line\n" * 90 + '""') for number in range(300)]
     write(tmp_path / "a.csv", csv_document(["id", "text"], *records))
@@ -82,6 +85,12 @@ def test_a_tree_reads_alike_whether_or_not_its_files_are_split(spark, tmp_path,
         assert_same_rows(rows, [*READ_BACK, *many_lines, ("b", "t"), ("c\r\nd", None)])
 
 
+def test_a_large_file_with_an_unpaired_quote_is_refused(spark, tmp_path):
+    file = write(tmp_path / "a.csv", 'id,text\n1,5" disk\n')
+    with pytest.raises(PySparkException, match="unpaired quote"):
+        csv_files.read_csv_tree(spark, file, ["id"], whole_file_bytes=0)
+
+
 def test_a_folder_export_reads_back(spark, table, tmp_path):
     csv_files.write_csv(table, str(tmp_path / "out"))
     assert_same_rows(csv_files.read_csv_tree(spark, str(tmp_path), ["id", "text"]), READ_BACK)

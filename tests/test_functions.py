@@ -1,4 +1,4 @@
-"""Column expressions, on hand-picked edge cases and on generated values."""
+"""Column expressions, on made-up edge cases, broken text included, and on generated values."""
 
 import itertools
 from datetime import date, datetime

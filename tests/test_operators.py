@@ -60,10 +60,13 @@ def test_group_maximum_reaches_every_row(skewed):
     assert_same_rows(grouping.with_group_max(skewed, "key", "at", "last", row_id="at"), expected)
 
 
-def test_fan_out_join_spreads_a_crowded_key_over_tasks(spark, skewed):
-    items = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("z", 4)], "key string, item int")
-    joined = grouping.fan_out_join(skewed, items, ["key"], "at")
-    assert_same_rows(joined, skewed.join(items, "key"))
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_salted_join_spreads_a_crowded_key_over_tasks(spark, skewed, how):
+    others = [("a", 1), ("a", 2), ("b", 3), ("z", 4), (None, 5)]
+    items = spark.createDataFrame(others, "key string, item int")
+    many = skewed.withColumn("key", F.when(F.col("value") > 0, F.col("key")))
+    joined = grouping.salted_join(many, items, ["key"], "at", how)
+    assert_same_rows(joined, many.join(items, "key", how))
     loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 3
 

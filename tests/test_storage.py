@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -71,11 +72,13 @@ def test_a_period_of_an_append_table_includes_both_ends(spark, tmp_path):
     rows = [(number, at(number * 2_000_000)) for number in range(5)]
     table = AppendTable(spark, str(tmp_path), "id int, at timestamp", ["id"], time_column="at")
     table.add(spark.createDataFrame(rows, table.schema))
-    assert_same_rows(table.between(F.lit(at(2_000_000)), F.lit(at(6_000_000))), rows[1:4])
-    assert_same_rows(table.between(F.lit(at(2_000_001)), F.lit(at(5_999_999))), rows[2:3])
+    assert_same_rows(table.between(at(2_000_000), at(6_000_000)), rows[1:4])
+    assert_same_rows(table.between(at(2_000_001), at(5_999_999)), rows[2:3])
+    assert_same_rows(table.between(at(-90_000_000), at(-1)), [])
 
 
 def test_an_append_does_not_adopt_what_a_crashed_one_left(spark, tmp_path):
+    # A made-up leftover, laid out as Hadoop leaves a task of a job that was killed.
     finished_task = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
     finished_task.mkdir(parents=True)
     pq.write_table(pa.table({"id": [0]}), finished_task / "part-crashed.parquet")
@@ -84,6 +87,17 @@ def test_an_append_does_not_adopt_what_a_crashed_one_left(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_retried_task_doubles_neither_rows_nor_counts(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    rows = spark.range(0, 30_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    table = RefreshedTable(spark, str(tmp_path))
+    assert table.full_refresh(rows).n_rows == table.read().count() == 30_000
+
+
 def test_only_paths_made_in_this_run_can_be_removed(spark, tmp_path):
     given = HadoopPath(spark, str(tmp_path))
     with pytest.raises(FileExistsError):

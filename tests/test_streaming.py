@@ -192,6 +192,19 @@ def test_landing_delays(feed, handmade):
     assert_same_rows(job.matches.read(), handmade.sql(streams_sql.LANDING_DELAYS))
 
 
+def test_either_side_of_a_match_may_come_a_full_day_late(spark, feed):
+    # The clocks of the session's time zone move forward within this day.
+    sent, day = 37.5 * 86_400, 86_400
+    messages = [("news_topic", 0, offset, at(sent), None) for offset in (0, 1)]
+    notices = [(n, at(sent + day), notice(("news-raw", f"news_topic-0-{n}.csv"))) for n in (0, 1)]
+    job = LandingDelays(spark, str(feed.out))
+    for n_matches, wave in enumerate([(messages[:1], []), ([], notices), (messages[1:], [])]):
+        add_file(feed.data, "topic_messages", wave[0])
+        add_file(feed.data, "arrival_notices", wave[1])
+        job.run(feed.stream("topic_messages"), feed.stream("arrival_notices"))
+        assert rows_of(job.matches.read().select("delay_micros")) == [(day * 10**6,)] * n_matches
+
+
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
     while not condition():
