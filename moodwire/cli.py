@@ -18,7 +18,7 @@ from moodwire.operators.scoring import with_sentiment
 from moodwire.plans.catalogue import named_queries
 from moodwire.schemas import COMBINED_COLUMNS, FEED_TOPICS, HOSTED_LOGITS
 from moodwire.session import build_session
-from moodwire.sources.csv_files import read_csv_file, read_csv_tree
+from moodwire.sources.csv_files import read_csv_file
 from moodwire.sources.tables import read_table, stream_table
 from moodwire.sources.topics import open_topics
 from moodwire.streaming.arrivals import ArrivalBursts, LandingDelays
@@ -113,7 +113,7 @@ def clean(
 @command
 def combine(spark: SparkSession, source: str, out: str) -> None:
     """Unite all cleaned CSV files below a folder and replace the combined export."""
-    cleaning.combine_cleaned(read_csv_tree(spark, source, COMBINED_COLUMNS), out)
+    cleaning.combine_folder(spark, source, out)
 
 
 @command

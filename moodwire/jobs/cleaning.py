@@ -8,12 +8,13 @@ from moodwire.operators.cleaning import clean_news, clean_posts, combine_feeds
 from moodwire.schemas import (
     CLEAN_FORUM_FILE,
     CLEAN_NEWS_FILE,
+    COMBINED_COLUMNS,
     COMBINED_FILE,
     FORUM_TOPIC,
     NEWS_TOPIC,
 )
 from moodwire.sources.catalog import read_catalog_table
-from moodwire.sources.csv_files import export_single_csv
+from moodwire.sources.csv_files import export_single_csv, read_csv_tree
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,11 @@ def clean_feed(spark: SparkSession, topic: str, database: str, out: str) -> str:
     return file
 
 
+def combine_folder(spark: SparkSession, source: str, out: str) -> str | None:
+    """Combine all cleaned CSV files below `source`, at any depth, as `combine_cleaned` does."""
+    return combine_cleaned(read_csv_tree(spark, source, COMBINED_COLUMNS), out)
+
+
 def combine_cleaned(cleaned: DataFrame, out: str) -> str | None:
     """Reduce the cleaned rows' times to days and return the replaced combined export.
 

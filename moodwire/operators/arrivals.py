@@ -18,7 +18,8 @@ UNRECOGNIZED = "unrecognized"
 BURST_PAUSE = timedelta(seconds=10)
 MAX_LANDING_DELAY = timedelta(hours=24)
 
-_CELLS_PER_BLOCK = 65_536
+# Cells of time that one task orders at once.
+CELLS_PER_BLOCK = 65_536
 
 
 def notice_entries(notices: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def arrival_bursts(arrivals: DataFrame, pause: timedelta = BURST_PAUSE) -> DataF
     )
     silence = F.unix_micros("earliest") - F.unix_micros("preceding")
     opening = F.when(silence.isNull() | (silence > pause_micros), F.col("earliest"))
-    block = floor_divide(F.col("cell"), _CELLS_PER_BLOCK)
+    block = floor_divide(F.col("cell"), CELLS_PER_BLOCK)
     bursts = running(cells, ["bucket"], block, ["cell"], first_at=(F.max, opening))
     return (
         salted_join(celled, bursts, ["bucket", "cell"], "notice_id")

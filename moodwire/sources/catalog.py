@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators.columns import quoted
+from moodwire.sources.filesystem import HadoopPath
 from moodwire.sources.result_tables import RefreshedTable
 
 
@@ -14,6 +15,8 @@ def register_table(df: DataFrame, database: str, table: str, location: str) -> N
     """
     spark = df.sparkSession
     name = _full_name(database, table)
+    # The catalog would look for a relative location in its warehouse folder.
+    location = HadoopPath(spark, location).uri()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [location])
     is_known = spark.catalog.tableExists(name)
     if is_known and spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.session import SHUFFLE_PARTITIONS, parallelism
 from moodwire.sources.result_tables import RefreshedTable
 
+log = logging.getLogger(__name__)
+
 _STATE = "spark.sql.streaming.stateStore"
 
 # Defaults for state that grows with the data; whatever the session sets itself comes first.
@@ -57,6 +60,7 @@ class StreamJob:
             finally:
                 for query in queries:
                     query.stop()
+            log.info("finished %s in %s", " and ".join(stage.name for stage in step), self.out)
 
     def _start(self, stage: Stage) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, since no result may depend on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -105,7 +105,10 @@ def notice(*objects):
 
 
 def tables():
-    return {name: globals()[name]() for name in TABLES}
+    feeds = news_responses, forum_posts, topic_messages, arrival_notices, bucket_routes
+    files = stored_files, dataset_manifests, scoring_requests
+    texts = feed_items, label_replies, rated_texts, model_vocab
+    return {build.__name__: build() for build in feeds + files + texts}
 
 
 def empty_tables():

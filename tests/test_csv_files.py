@@ -58,6 +58,16 @@ def test_an_export_never_replaces_a_folder(table, tmp_path):
     assert [str(path) for path in tmp_path.rglob("*") if path.is_file()] == [kept]
 
 
+def test_an_export_replaces_a_file_on_another_hadoop_file_system(spark, table, tmp_path):
+    mount = "fs.viewfs.mounttable.exports.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    file = "viewfs://exports/data/out.csv"
+    for rows in (table.limit(1), table):
+        csv_files.export_single_csv(rows, file)
+    assert_same_rows(csv_files.read_csv_file(spark, file), READ_BACK)
+    assert [path.name for path in tmp_path.iterdir() if path.suffix != ".crc"] == ["out.csv"]
+
+
 def test_large_parts_are_written_into_the_file_by_parallel_tasks(spark, tmp_path):
     contents = ["head\n", "", "é" * 70_000, "b" * 3, "tail\n"]
     parts = [HadoopPath(spark, write(tmp_path / f"part {n}", c)) for n, c in enumerate(contents)]

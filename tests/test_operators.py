@@ -7,20 +7,24 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators import grouping, predictions
+from moodwire.operators import arrivals, grouping, predictions
 from moodwire.operators.audits import audit_offsets
 from moodwire.operators.cleaning import clean_news, clean_posts, combine_feeds, format_dates
 from moodwire.operators.columns import FieldMapping, apply_mapping, insert_after
 from moodwire.operators.news import poll_windows
 from moodwire.plans.inputs import hosted_items
 from moodwire.plans.intake_sql import OFFSET_AUDIT
-from moodwire.plans.news import filter_articles_by_time
+from moodwire.plans.news import filter_articles_by_time, poll_coverage_gaps
+from moodwire.plans.news_sql import UNCOVERED_PERIODS
+from moodwire.plans.streams_sql import ARRIVAL_BURSTS
 from moodwire.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.odd_rows import at, empty_tables, notice
+from tests.support.tables import write_tables
 
 _random = random.Random(7)
-ROWS = [(_random.choice("aaaabc"), at * 3 - 2_000, _random.randrange(50)) for at in range(3_000)]
+ROWS = [(_random.choice("aaaabc"), n * 3 - 2_000, _random.randrange(50)) for n in range(3_000)]
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +92,32 @@ def test_offset_gaps_do_not_depend_on_the_block_size(spark, sample):
     assert_same_rows(audit_offsets(messages, block_bits=2), sample.sql(OFFSET_AUDIT))
 
 
+def test_coverage_gaps_of_windows_that_nest_overlap_and_touch(spark, tmp_path):
+    draw = random.Random(1)
+    polls = []
+    for number in range(400):
+        start = draw.randrange(600) * 900
+        window = at(start), at(start + draw.randrange(-1, 12) * 900)
+        status = draw.choice([200, 500, 500])
+        polls.append((number, number % 2, *window, status, '{"articles": []}'))
+    tables = write_tables(tmp_path, empty_tables() | {"news_responses": polls})
+    assert_same_rows(poll_coverage_gaps(spark, tables.path), tables.sql(UNCOVERED_PERIODS))
+
+
+def test_bursts_that_run_across_cells_and_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "CELLS_PER_BLOCK", 3)
+    draw = random.Random(2)
+    pauses = draw.choices([0, 0.5, 5, 9.999999, 10, 10.000001, 25], [9, 9, 9, 3, 3, 1, 1], k=600)
+    notices = [
+        (number, at(second), notice(("news-raw", f"key{draw.randrange(9)}")))
+        for number, second in enumerate(accumulate(pauses))
+    ]
+    rows = {"arrival_notices": notices, "bucket_routes": [("news-raw", [])]}
+    tables = write_tables(tmp_path, empty_tables() | rows)
+    found = arrivals.extract_arrivals(read_table(spark, tables.path, "arrival_notices"))
+    assert_same_rows(arrivals.arrival_bursts(found), tables.sql(ARRIVAL_BURSTS))
+
+
 def test_mapping_ignores_case_and_keeps_rows_that_cannot_be_cast(spark):
     df = spark.createDataFrame([("7", 1.9, "x"), ("1.2k", None, "y")], ["A.b", "c", "dropped"])
     mapping = [

@@ -121,6 +121,11 @@ def test_registering_again_updates_the_table_and_never_drops_a_managed_one(spark
         register_table(spark.range(5), "registered", "managed", str(tmp_path))
 
 
+def test_a_table_can_be_registered_at_a_relative_location(spark, tmp_path):
+    register_table(spark.range(2), "relative", "t", os.path.relpath(tmp_path / "raw tables"))
+    assert read_catalog_table(spark, "relative", "t").count() == 2
+
+
 def test_kafka_is_read_from_the_earliest_offset_under_the_message_schema(spark):
     options = open_topics(spark, "kafka://a:1,b:2").read_options("x", "y")
     assert options["kafka.bootstrap.servers"] == "a:1,b:2"
