@@ -15,10 +15,10 @@ from moodwire.functions.sentiment import (
 from moodwire.functions.text import has_text
 from moodwire.models import Scorer
 from moodwire.models.wordpiece import PAD, Vocabulary
-from moodwire.operators.columns import evaluate_once, insert_after, quoted, select_text
+from moodwire.operators.columns import evaluate_once, insert_after, select_text
 from moodwire.operators.grouping import with_group_max
 from moodwire.schemas import LABEL, LABELS, TEXT
-from moodwire.session import materialize
+from moodwire.session import materialize, parallelism
 
 LOGITS = "logits"
 PROBABILITIES = "probabilities"
@@ -41,8 +41,9 @@ def with_sentiment(df: DataFrame, logits: str = LOGITS) -> DataFrame:
     """
     sums = [F.col(name) for name in SUMS]
     return (
-        df.withColumn(PROBABILITIES, peak_logit(F.col(logits)))
-        .withColumn(PROBABILITIES, softmax(F.col(logits), peak=F.col(PROBABILITIES)))
+        df.withColumn("_peak", peak_logit(F.col(logits)))
+        .withColumn(PROBABILITIES, softmax(F.col(logits), F.col("_peak")))
+        .drop("_peak")
         .withColumns(collapse_probabilities(F.col(PROBABILITIES)))
         .withColumns({LABEL: sentiment_label(*sums), "confidence": F.greatest(*sums)})
     )
@@ -69,9 +70,8 @@ def enrich_sentiment(combined: DataFrame, model: Scorer) -> DataFrame:
 
     Raises ValueError if the text column is missing or the table is labelled already.
     """
-    draft = "label of the text"
-    labelled = label_texts(combined, TEXT, model, draft)
-    return insert_after(labelled, TEXT, LABEL, F.col(quoted(draft))).drop(draft)
+    labelled = label_texts(combined, TEXT, model, "_label")
+    return insert_after(labelled, TEXT, LABEL, F.col("_label")).drop("_label")
 
 
 def tokenize_texts(df: DataFrame, column: str, vocabulary: Vocabulary) -> DataFrame:
@@ -113,7 +113,7 @@ def sampled_shares(
     candidates = population.where(draw <= n_candidates / max(n_population, 1))
     sample = candidates.select(TEXT, "item_id").orderBy(draw, "item_id").limit(sample_size)
 
-    counts = label_texts(sample, TEXT, model).agg(
+    counts = label_texts(sample.repartition(parallelism(items.sparkSession)), TEXT, model).agg(
         F.count("*").alias("n_sampled"),
         *(F.count_if(F.col(LABEL) == label).alias(label) for label in LABELS),
     )

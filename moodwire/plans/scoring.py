@@ -46,11 +46,13 @@ def label_hosted_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosted_items(spark, data_dir).select("item_id", *stars, *scoring.SUMS, LABEL)
 
 
-def score_and_publish(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def score_and_publish(
+    spark: SparkSession, data_dir: str, model: str | None = None, batch_size: int | None = None
+) -> DataFrame:
     """Label every combined row and publish the enriched table with its CSV export."""
     combined = _items(spark, data_dir).select("item_id", *COMBINED_COLUMNS)
     out = scratch_folder(spark, "score")
-    return jobs.score_and_publish(combined, scorer(spark, data_dir, model), out)
+    return jobs.score_and_publish(combined, scorer(spark, data_dir, model, batch_size), out)
 
 
 def incremental_score_store(

@@ -1,6 +1,5 @@
 """The Spark session, its shared scratch space, and helpers for reusing intermediate results."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -41,13 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     The folder lies under `spark.checkpoint.dir`. Only a local session may leave that unset.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = os.path.join(tempfile.gettempdir(), "moodwire")
-        spark.conf.set(CHECKPOINT_DIR, root)
-    folder = HadoopPath(spark, f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}").claim()
+    folder = HadoopPath(spark, f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}").claim()
     folder.make_folder()
     folder.remove(at_exit=True)
     return folder.path
@@ -93,5 +86,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodwire-"))
+    return context.getCheckpointDir()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.operators.calibration import fit_temperatures
 from moodwire.operators.scoring import sampled_shares
@@ -69,6 +70,23 @@ def test_a_sample_depends_on_the_seed_but_not_on_partitioning(spark, sample):
     assert rows_of(sampled_shares(items, model, seed=2, sample_size=600)) != first
 
 
+def test_only_the_sampled_texts_reach_the_model(spark, sample):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def count_and_shrug(_text):
+        n_scored.add(1)
+        return [0.0] * 5
+
+    class CountingModel:
+        def add_logits(self, df, text, name):
+            return df.withColumn(name, count_and_shrug(text))
+
+    items = read_table(spark, sample.path, "feed_items").repartition(4)
+    sampled_shares(items, CountingModel(), seed=1, sample_size=100).collect()
+    assert n_scored.value == 100
+
+
 def log_loss(logits, stars, temperature):
     scaled = np.array(logits) / temperature
     own = scaled[np.arange(len(stars)), np.array(stars) - 1]

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moodwire.schemas import MESSAGES
-from moodwire.session import scratch_folder
+from moodwire.session import materialize, scratch_folder
 from moodwire.sources import result_tables
 from moodwire.sources.catalog import read_catalog_table, register_table
 from moodwire.sources.filesystem import HadoopPath
@@ -106,6 +106,11 @@ def test_only_paths_made_in_this_run_can_be_removed(spark, tmp_path):
         given.remove()
 
 
+def test_a_local_session_gets_a_scratch_space_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr("moodwire.session.CHECKPOINT_DIR", "spark.setting.that.is.unset")
+    assert materialize(spark.range(3), "test").count() == 3
+
+
 def test_a_cluster_must_name_a_shared_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
