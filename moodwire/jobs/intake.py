@@ -11,20 +11,19 @@ from moodwire.operators.messages import (
     RECORD_KEY,
     distinct_messages,
     message_problems,
-    parse_csv_messages,
     parse_json_messages,
+    raw_articles,
+    raw_posts,
 )
 from moodwire.operators.profiling import TYPES, profile_records, sniff_records, typed_records
 from moodwire.schemas import (
     ARTICLE_FIELDS,
     FEED_TOPICS,
     FORUM_TOPIC,
-    MESSAGE_KEY,
     NEWS_ARTICLES_FILE,
     NEWS_TOPIC,
-    POST_FIELDS,
 )
-from moodwire.session import cached, materialize, run_together
+from moodwire.session import materialize, run_together
 from moodwire.sources.catalog import register_table
 from moodwire.sources.csv_files import export_single_csv
 from moodwire.sources.result_tables import RefreshedTable
@@ -52,18 +51,14 @@ def export_news_topic(topics: Topics, out: str) -> str:
     Unreadable messages go to the table `unreadable_messages` with their partition and offset.
     """
     file = f"{out}/{NEWS_ARTICLES_FILE}"
-    messages = distinct_messages(topics.read(NEWS_TOPIC), NEWS_TOPIC)
-    spark = messages.sparkSession
-    quarantine = RefreshedTable(spark, f"{out}/unreadable_messages")
-    is_readable = F.col("problem").isNull()
-    kept_payload = F.when(~is_readable, F.col("payload"))
-    with cached(parse_json_messages(messages).withColumn("payload", kept_payload)) as parsed:
-        unreadable = parsed.where(~is_readable).select(*MESSAGE_KEY, "problem", "payload")
-        _, listed = run_together(
-            spark,
-            lambda: export_single_csv(parsed.where(is_readable).select(*ARTICLE_FIELDS), file),
-            lambda: quarantine.full_refresh(unreadable),
-        )
+    messages = topics.read(NEWS_TOPIC)
+    unreadable = parse_json_messages(messages).dropna(subset="problem").drop(*ARTICLE_FIELDS)
+    quarantine = RefreshedTable(messages.sparkSession, f"{out}/unreadable_messages")
+    _, listed = run_together(
+        messages.sparkSession,
+        lambda: export_single_csv(raw_articles(messages), file),
+        lambda: quarantine.full_refresh(distinct_messages(unreadable, NEWS_TOPIC)),
+    )
     log.info("wrote %s; %d unreadable messages are in %s", file, listed.n_rows, quarantine.path)
     return file
 
@@ -73,15 +68,8 @@ def register_feed(messages: DataFrame, topic: str, database: str, out: str) -> N
 
     Unlike a crawl, this infers nothing and keeps every value as the text that was sent.
     """
-    distinct = distinct_messages(messages, topic)
-    if topic == NEWS_TOPIC:
-        readable = parse_json_messages(distinct).where(F.col("problem").isNull())
-        rows = readable.select(*ARTICLE_FIELDS)
-    elif topic == FORUM_TOPIC:
-        rows = parse_csv_messages(distinct).select(*POST_FIELDS)
-    else:
-        raise ValueError(f"{topic!r} is not a feed")
-    register_table(rows, database, topic, out)
+    read = {NEWS_TOPIC: raw_articles, FORUM_TOPIC: raw_posts}[topic]
+    register_table(read(messages), database, topic, out)
 
 
 def crawl_tables(messages: DataFrame, database: str, out: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from moodwire.arguments import compact_date
 from moodwire.operators.messages import snapshot_documents, to_csv_messages, to_json_messages
-from moodwire.operators.news import articles_of_polls, parse_polls
+from moodwire.operators.news import extract_articles, parse_polls
 from moodwire.operators.posts import extract_posts, has_valid_run_date, top_lists
 from moodwire.schemas import FORUM_TOPIC, NEWS_TOPIC
-from moodwire.session import cached, run_together
+from moodwire.session import run_together
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import Topics
 
@@ -45,15 +45,13 @@ def publish_news(responses: DataFrame, topics: Topics, out: str) -> PublishRepor
     """Send one message per article, and list the failed responses in `failed_responses`."""
     spark = responses.sparkSession
     failures = RefreshedTable(spark, f"{out}/failed_responses")
-    with cached(parse_polls(responses)) as polls:
-        failed = polls.select("response_id", "status_code", "error_message").dropna(
-            subset="error_message"
-        )
-        n_sent, listed = run_together(
-            spark,
-            lambda: topics.publish(NEWS_TOPIC, to_json_messages(articles_of_polls(polls))),
-            lambda: failures.full_refresh(failed),
-        )
+    polls = parse_polls(responses)
+    failed = polls.where(~F.col("succeeded")).select("response_id", "status_code", "error_message")
+    n_sent, listed = run_together(
+        spark,
+        lambda: topics.publish(NEWS_TOPIC, to_json_messages(extract_articles(responses))),
+        lambda: failures.full_refresh(failed),
+    )
     log.info("sent %d articles; %d failed polls are in %s", n_sent, listed.n_rows, failures.path)
     return PublishReport(n_sent, listed.n_rows)
 

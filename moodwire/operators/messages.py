@@ -24,6 +24,7 @@ from moodwire.schemas import (
     ARTICLE_FIELDS,
     DATE,
     FEED_TOPICS,
+    FORUM_TOPIC,
     MESSAGE_KEY,
     NEWS_TOPIC,
     POST_FIELDS,
@@ -122,6 +123,17 @@ def parse_csv_messages(messages: DataFrame, columns: Sequence[str] = POST_FIELDS
     return explode_csv_payload(documents, "payload", columns)
 
 
+def raw_articles(messages: DataFrame) -> DataFrame:
+    """The four fields of each distinct news message that is a JSON object."""
+    parsed = parse_json_messages(distinct_messages(messages, NEWS_TOPIC))
+    return parsed.where(F.col("problem").isNull()).select(*ARTICLE_FIELDS)
+
+
+def raw_posts(messages: DataFrame) -> DataFrame:
+    """The ten fields, as text, of each sound record in the distinct forum messages."""
+    return parse_csv_messages(distinct_messages(messages, FORUM_TOPIC)).select(*POST_FIELDS)
+
+
 def feed_records(messages: DataFrame, strict_header: bool = False) -> DataFrame:
     """Read both feeds in one pass: a row per record, or one for a message that is unreadable.
 

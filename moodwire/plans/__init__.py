@@ -1,6 +1,6 @@
 """Named queries over a folder of input tables.
 
-Every public function here takes `(spark, data_dir)` and returns a DataFrame. Those that run a job
+A query is a function that takes `(spark, data_dir)` and returns a DataFrame. Those that run a job
 give it a new folder in the session's scratch space and return what it stored there; the command
 line runs the same jobs on folders that last.
 

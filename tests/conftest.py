@@ -1,6 +1,7 @@
 """The Spark session and the table folders that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -45,6 +46,18 @@ def tables(request, tmp_path_factory):
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """A future Arrow table for each `query` of the module's selected tests, run side by side."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if "query" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(lambda run: run(spark, tables.path).toArrow(), query)
+            for query in dict.fromkeys(queries)
+        }
+
+
 @pytest.fixture(scope="session")
 def handmade(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("handmade"), odd_rows.tables())

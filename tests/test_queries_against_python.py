@@ -10,12 +10,12 @@ from moodwire.plans.streams import stream_new_articles
 from tests.support import expected, plain
 from tests.support.compare import assert_same_rows, rows_of
 
-QUERIES = {name: query for name, query in named_queries().items() if hasattr(expected, name)}
+QUERIES = [query for name, query in named_queries().items() if hasattr(expected, name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_brute_force(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables.path), getattr(expected, name)(tables))
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_brute_force(tables, results, query):
+    assert_same_rows(results[query].result(), getattr(expected, query.__name__)(tables))
 
 
 def test_published_news_messages_carry_the_articles_unchanged(spark, tables):

@@ -66,7 +66,7 @@ SPECIFICATIONS = {
 
 
 @pytest.mark.parametrize("query", SPECIFICATIONS)
-def test_query_matches_its_sql(spark, tables, query):
-    result, specified = query(spark, tables.path), tables.sql(SPECIFICATIONS[query])
-    assert result.columns == specified.column_names
+def test_query_matches_its_sql(tables, results, query):
+    result, specified = results[query].result(), tables.sql(SPECIFICATIONS[query])
+    assert result.column_names == specified.column_names
     assert_same_rows(result, specified)
