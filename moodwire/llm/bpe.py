@@ -9,7 +9,6 @@ other columns do not matter. A NULL text counts as empty, and no text is cut sho
 """
 
 import json
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +31,7 @@ from moodwire.llm.word_splitting import WordSplitter, byte_alphabet
 MAX_TOKENIZER_BYTES = 64 << 20
 
 # The more text shares one index, the fewer times each word is merged.
-_INDEXED_BYTES = 4 << 20
+_INDEXED_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -64,16 +63,14 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks, text_offsets = self._splitter.chunks(texts)
         chunks = chunks.dictionary_encode()
-        split = list(map(self._splitter.words, chunks.dictionary.to_numpy(zero_copy_only=False)))
-        chunk_offsets = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
+        split = self._splitter.words(chunks.dictionary)
         # Listed first, the special tokens get the first numbers among the distinct words.
-        specials = self._splitter.special_words.values()
-        words = pa.array(list(chain(specials, *split)), pa.large_binary()).dictionary_encode()
-        del split
+        specials = pa.array(self._splitter.special_words.values(), pa.large_binary())
+        words = pa.concat_arrays([specials, split.values]).dictionary_encode()
 
         merged = self._merge(words.dictionary[len(specials) :])
         word_ids = pa.concat_arrays([self._special_ids, merged])
-        chunk_ids = _joined(word_ids.take(words.indices[len(specials) :]), chunk_offsets)
+        chunk_ids = _joined(word_ids.take(words.indices[len(specials) :]), split.offsets)
         return _joined(chunk_ids.take(chunks.indices), text_offsets)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -110,15 +107,14 @@ def bpe_decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 def bpe_round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A struct of a text's `token_ids` and the `decoded` text that a model would see."""
 
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = vocabulary.encode(texts)
+    def with_decoded(ids: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
 
     result_type = "token_ids array<int>, decoded string"
-    return map_values(valid_text(text), round_trip, result_type, _INDEXED_BYTES)
+    return map_values(bpe_encode(text, vocabulary), with_decoded, result_type)
 
 
-def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:
     """Concatenate the lists between each two consecutive offsets."""
     return list_array(lists.values, lists.offsets.to_numpy()[offsets])
 

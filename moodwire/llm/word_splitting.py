@@ -2,13 +2,15 @@
 
 import json
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from moodwire.llm.batches import binary_array, text_bytes
+from moodwire.llm.batches import binary_array, list_array, offsets_of, text_bytes
 
 # The two public split patterns: that of word-end vocabularies, which drops white space, and that
 # of byte-level vocabularies, which keeps it.
@@ -18,6 +20,9 @@ BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # The first bytes of all white space characters in UTF-8.
 _SPACE_LEADS = string.whitespace.encode() + b"\xc2\xe1\xe2\xe3"
 
+# A chunk of Latin-1 letters is one word under both patterns.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 # Below the combining marks all Unicode versions agree, and all text is in normal form C.
 _FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
 
@@ -34,7 +39,7 @@ class WordSplitter:
 
     def __init__(self, spec: dict) -> None:
         pattern, self._lowercases = _recipe(spec)
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._keeps_space = regex.compile(pattern), pattern == BYTE_PATTERN
         self._byte_of = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         self._unicode_rules = Tokenizer.from_str(
@@ -47,8 +52,12 @@ class WordSplitter:
         longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
         self._specials = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._shortest_special = min(map(len, specials), default=0)
-        self._may_open_chunk = np.ones(256, bool)
-        self._may_open_chunk[[*_SPACE_LEADS, *(special.encode()[0] for special in specials)]] = False
+        every_byte, letters = set(range(256)), set(string.ascii_letters.encode())
+        openers = every_byte - {*_SPACE_LEADS, *(special.encode()[0] for special in specials)}
+        closers = set(range(128)) - letters - set("".join(specials).encode())
+        self._is_letter, self._closes_word, self._takes_space = (
+            bytes(byte in chosen for byte in range(256)) for chosen in (letters, closers, openers)
+        )
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts where a word is sure to begin. Also gives the offsets of each text's chunks.
@@ -56,14 +65,32 @@ class WordSplitter:
         Chunks repeat far more often than texts, so most need not be split into words again.
         """
         data, offsets = text_bytes(texts)
+        is_letter, closes_word, takes_space = (
+            np.frombuffer(data.tobytes().translate(table), bool)
+            for table in (self._is_letter, self._closes_word, self._takes_space)
+        )
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._may_open_chunk[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & takes_space[1:]
+        is_cut[1:-1] |= is_letter[:-1] & closes_word[1:]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
 
-    def words(self, chunk: str) -> list[str | bytes]:
-        """A chunk's normalized words, as text or as UTF-8, and its `special_words`."""
+    def words(self, chunks: pa.Array) -> pa.ListArray:
+        """For each chunk, its normalized words in UTF-8 and its `special_words`."""
+        is_one_word = pc.match_substring_regex(chunks, _ONE_WORD)
+        single = chunks.filter(is_one_word)
+        single = single if self._keeps_space else pc.ascii_ltrim(single, " ")
+        single = pc.utf8_lower(single) if self._lowercases else single
+        split = list(map(self._split, chunks.filter(pc.invert(is_one_word)).to_pylist()))
+
+        words = [pa.array(list(chain(*split)), pa.large_binary()), single.cast(pa.large_binary())]
+        counts = np.append(np.fromiter(map(len, split), np.int64), np.ones(len(single), np.int64))
+        order = np.argsort(is_one_word.to_numpy(zero_copy_only=False), kind="stable")
+        lists = list_array(pa.concat_arrays(words), offsets_of(counts))
+        return lists.take(np.argsort(order, kind="stable"))
+
+    def _split(self, chunk: str) -> list[str | bytes]:
         if len(chunk) < self._shortest_special:
             return self._ordinary_words(chunk)
         words = []
