@@ -4,19 +4,35 @@ Reading goes through Spark's variant type rather than `from_json`, which salvage
 cut-off document and cannot tell `{}` from text that is no object at all.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def read_json(text: Column, schema: str) -> Column:
     """Parse text under a declared schema, matching keys by exact case.
 
     A malformed document is NULL as a whole. In a sound one, only the parts that have another
     shape than the schema asks for are NULL, so list positions never shift.
+
+    Of a repeated key the last value counts. Spark offers that only as a session setting, which
+    this turns on unless the session has chosen for itself.
     """
-    # The parser stops after the first value; the envelope makes trailing text an error.
-    enveloped = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enveloped), "$[0].document", schema)
+    settings = SparkSession.active().conf
+    if settings.get(REPEATED_KEYS, None) is None:
+        settings.set(REPEATED_KEYS, True)
+
+    # The parser stops after the first value. A seal that the text cannot hold, being its hash, comes
+    # second in this list only if the text is exactly one value.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def opened(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", schema))
+
+    return F.transform(F.array(sealed), opened)[0]
 
 
 def json_string(value: Column) -> Column:

@@ -87,6 +87,13 @@ def test_json_is_malformed_as_a_whole(apply):
     assert results == [{"a": "x"}, {"a": None}, *[None] * len(malformed)]
 
 
+def test_json_is_judged_as_python_judges_it(apply):
+    texts = ['{"a": "x"},"b":1', '{"a": "x"},1', '{"a": "x"}]', '{"a": "x"},0]', ' {"a": "x"}\n']
+    texts += ['{"a": "x", "a": "y"}', '{"b": {"c": 1, "c": 2}, "a": "x"}']
+    expected = [document and {"a": document["a"]} for document in map(plain.load_json, texts)]
+    assert apply(lambda c: read_json(c, "a string"), texts) == expected
+
+
 def test_phrases_are_plain_text_and_ignore_only_ascii_case(apply):
     values = ["A.B (c)", "axb (c)", "É", "é", None]
     found = apply(lambda c: text.mentions(c, ["a.b (C)", "é"]), values)
