@@ -18,6 +18,7 @@ from moodwire.operators.scoring import with_sentiment
 from moodwire.plans.catalogue import named_queries
 from moodwire.schemas import COMBINED_COLUMNS, FEED_TOPICS, HOSTED_LOGITS
 from moodwire.session import build_session
+from moodwire.sources.csv_exports import Layout, current_export
 from moodwire.sources.csv_files import read_csv_file
 from moodwire.sources.tables import read_table, stream_table
 from moodwire.sources.topics import open_topics
@@ -42,6 +43,7 @@ OPTIONS = {
     "topics": {"help": "kafka://host:port, or a folder that stands for the topics"},
     "topic": {"help": "one feed's topic", "choices": FEED_TOPICS},
     "source": {"help": "CSV input"},
+    "layout": {"help": "how the CSV export is delivered", "type": Layout, "choices": list(Layout)},
     "manifest": {"help": "JSON file that lists CSV files and their dialect"},
     "database": {"help": "catalog database of the raw tables"},
     "model": {"help": "token weights table, trained classifier or ONNX model folder"},
@@ -88,9 +90,9 @@ def validate(spark: SparkSession, topics: str, out: str) -> None:
 
 
 @command
-def export_news(spark: SparkSession, topics: str, out: str) -> None:
-    """Replay the news topic into a CSV file of articles."""
-    intake.export_news_topic(open_topics(spark, topics), out)
+def export_news(spark: SparkSession, topics: str, out: str, layout: Layout = Layout.FOLDER) -> None:
+    """Replay the news topic into a CSV export of articles."""
+    intake.export_news_topic(open_topics(spark, topics), out, layout)
 
 
 @command
@@ -101,19 +103,24 @@ def crawl(spark: SparkSession, topics: str, database: str, out: str) -> None:
 
 @command
 def clean(
-    spark: SparkSession, topic: str, database: str, out: str, topics: str | None = None
+    spark: SparkSession,
+    topic: str,
+    database: str,
+    out: str,
+    topics: str | None = None,
+    layout: Layout = Layout.FILE,
 ) -> None:
     """Map a feed's raw table to the common columns; with --topics, register that table first."""
     if topics:
         messages = open_topics(spark, topics).read(topic)
         intake.register_feed(messages, topic, database, f"{out}/raw_tables")
-    cleaning.clean_feed(spark, topic, database, f"{out}/mapped")
+    cleaning.clean_feed(spark, topic, database, f"{out}/mapped", layout)
 
 
 @command
-def combine(spark: SparkSession, source: str, out: str) -> None:
+def combine(spark: SparkSession, source: str, out: str, layout: Layout = Layout.FILE) -> None:
     """Unite all cleaned CSV files below a folder and replace the combined export."""
-    cleaning.combine_folder(spark, source, out)
+    cleaning.combine_folder(spark, source, out, layout)
 
 
 @command
@@ -138,11 +145,13 @@ def score(
     out: str,
     batch_size: int | None = None,
     whole_texts: bool = False,
+    layout: Layout = Layout.FILE,
 ) -> None:
     """Label the combined CSV file and publish it; a file of any other name is skipped."""
     if scoring.calls_for_scoring(source.rpartition("/")[2]):
         scorer = load_model(spark, model, batch_size, whole_texts)
-        scoring.score_and_publish(read_csv_file(spark, source), scorer, out)
+        combined = read_csv_file(spark, current_export(spark, source))
+        scoring.score_and_publish(combined, scorer, out, layout=layout)
 
 
 @command
@@ -161,10 +170,10 @@ def serve(spark: SparkSession, data: str, model: str, out: str) -> None:
 
 
 @command
-def attach(spark: SparkSession, data: str, out: str) -> None:
+def attach(spark: SparkSession, data: str, out: str, layout: Layout = Layout.FOLDER) -> None:
     """Publish an outside model's labels for the files whose replies fit."""
     items = read_table(spark, data, "feed_items")
-    scoring.publish_reply_labels(items, read_table(spark, data, "label_replies"), out)
+    scoring.publish_reply_labels(items, read_table(spark, data, "label_replies"), out, layout)
 
 
 @command
@@ -302,7 +311,9 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         summary = inspect.getdoc(function)
-        subparser = subcommands.add_parser(name, help=summary, description=summary)
+        subparser = subcommands.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
         _, *options = inspect.signature(function).parameters.values()
         for option in options:
             flag = f"--{option.name.replace('_', '-')}"

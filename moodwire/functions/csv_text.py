@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r]*+'
+_UP_TO_OPEN_FIELD = rf'(?:{_CLOSED_FIELD}[,\r])*+"{_INSIDE_QUOTES}'
 
 
 def csv_records(document: Column) -> Column:
@@ -19,9 +21,24 @@ def csv_records(document: Column) -> Column:
     return F.regexp_extract_all(document, F.lit(_RECORD), 0)
 
 
+def first_record(document: Column) -> Column:
+    """The text of a document's first record; empty if it has none."""
+    return F.regexp_extract(document, _RECORD, 0)
+
+
 def csv_header(document: Column) -> Column:
     """The values of a document's first record."""
-    return csv_fields(F.regexp_extract(document, _RECORD, 0))
+    return csv_fields(first_record(document))
+
+
+def ends_within_quotes(line: Column, starts_within: bool) -> Column:
+    """Whether the break after a line belongs to a quoted field.
+
+    A quote opens a field only at its start; elsewhere, as in `5" disk`, it is plain text.
+    """
+    if starts_within:
+        return line.rlike(rf'^{_INSIDE_QUOTES}(?:"[^,\r]*+[,\r]{_UP_TO_OPEN_FIELD})?+\z')
+    return line.rlike(rf"^{_UP_TO_OPEN_FIELD}\z")
 
 
 def csv_fields(record: Column) -> Column:

@@ -14,7 +14,8 @@ from moodwire.schemas import (
     NEWS_TOPIC,
 )
 from moodwire.sources.catalog import read_catalog_table
-from moodwire.sources.csv_files import export_single_csv, read_csv_tree
+from moodwire.sources.csv_exports import Layout, export_csv, with_folder_exports
+from moodwire.sources.csv_files import read_csv_tree
 
 log = logging.getLogger(__name__)
 
@@ -24,28 +25,32 @@ _CLEANERS = {
 }
 
 
-def clean_feed(spark: SparkSession, topic: str, database: str, out: str) -> str:
+def clean_feed(
+    spark: SparkSession, topic: str, database: str, out: str, layout: Layout = Layout.FILE
+) -> str:
     """Map the raw table `database.topic` to the common columns; return its replaced export."""
     clean, name = _CLEANERS[topic]
-    file = f"{out}/{name}"
-    export_single_csv(clean(read_catalog_table(spark, database, topic)), file)
-    log.info("wrote %s", file)
-    return file
+    path = export_csv(clean(read_catalog_table(spark, database, topic)), f"{out}/{name}", layout)
+    log.info("wrote %s", path)
+    return path
 
 
-def combine_folder(spark: SparkSession, source: str, out: str) -> str | None:
+def combine_folder(
+    spark: SparkSession, source: str, out: str, layout: Layout = Layout.FILE
+) -> str | None:
     """Combine all cleaned CSV files below `source`, at any depth, as `combine_cleaned` does."""
-    return combine_cleaned(read_csv_tree(spark, source, COMBINED_COLUMNS), out)
+    cleaned = read_csv_tree(spark, with_folder_exports(spark, source), COMBINED_COLUMNS)
+    return combine_cleaned(cleaned, out, layout)
 
 
-def combine_cleaned(cleaned: DataFrame, out: str) -> str | None:
+def combine_cleaned(cleaned: DataFrame, out: str, layout: Layout = Layout.FILE) -> str | None:
     """Reduce the cleaned rows' times to days and return the replaced combined export.
 
     With no rows nothing is written, the previous export stays and the result is None.
     """
-    file = f"{out}/{COMBINED_FILE}"
-    if not export_single_csv(combine_feeds(cleaned), file, skip_if_empty=True):
-        log.info("there are no rows to combine; %s stays as it is", file)
-        return None
-    log.info("wrote %s", file)
-    return file
+    name = f"{out}/{COMBINED_FILE}"
+    if path := export_csv(combine_feeds(cleaned), name, layout, skip_if_empty=True):
+        log.info("wrote %s", path)
+    else:
+        log.info("there are no rows to combine; %s stays as it is", name)
+    return path

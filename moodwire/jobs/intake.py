@@ -25,7 +25,7 @@ from moodwire.schemas import (
 )
 from moodwire.session import materialize, run_together
 from moodwire.sources.catalog import register_table
-from moodwire.sources.csv_files import export_single_csv
+from moodwire.sources.csv_exports import Layout, export_csv
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import Topics
 
@@ -45,21 +45,20 @@ def validate_messages(messages: DataFrame, out: str) -> DataFrame:
     return problems
 
 
-def export_news_topic(topics: Topics, out: str) -> str:
-    """Replay the news topic into a CSV file of articles and return the file's path.
+def export_news_topic(topics: Topics, out: str, layout: Layout = Layout.FOLDER) -> str:
+    """Replay the news topic into a CSV export of articles and return where its rows lie.
 
     Unreadable messages go to the table `unreadable_messages` with their partition and offset.
     """
-    file = f"{out}/{NEWS_ARTICLES_FILE}"
     messages = topics.read(NEWS_TOPIC)
     unreadable = parse_json_messages(messages).dropna(subset="problem").drop(*ARTICLE_FIELDS)
     quarantine = RefreshedTable(messages.sparkSession, f"{out}/unreadable_messages")
-    _, listed = run_together(
+    path, listed = run_together(
         messages.sparkSession,
-        lambda: export_single_csv(raw_articles(messages), file),
+        lambda: export_csv(raw_articles(messages), f"{out}/{NEWS_ARTICLES_FILE}", layout),
         lambda: quarantine.full_refresh(distinct_messages(unreadable, NEWS_TOPIC)),
     )
-    log.info("wrote %s; %d unreadable messages are in %s", file, listed.n_rows, quarantine.path)
+    log.info("wrote %s; %d unreadable messages are in %s", path, listed.n_rows, quarantine.path)
     return file
 
 

@@ -28,7 +28,7 @@ from moodwire.schemas import (
     TEXT,
 )
 from moodwire.session import materialize, run_together
-from moodwire.sources.csv_files import export_single_csv
+from moodwire.sources.csv_exports import Layout, export_csv
 from moodwire.sources.result_tables import AppendTable, RefreshedTable
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,11 @@ def calls_for_scoring(event_key: str) -> bool:
 
 
 def score_and_publish(
-    combined: DataFrame, model: Scorer, out: str, event_key: str = COMBINED_FILE
+    combined: DataFrame,
+    model: Scorer,
+    out: str,
+    event_key: str = COMBINED_FILE,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame | None:
     """Label all rows, replace the table `enriched` and its CSV export, and return the table.
 
@@ -59,12 +63,14 @@ def score_and_publish(
     table = RefreshedTable(combined.sparkSession, f"{out}/enriched")
     refresh = table.full_refresh(labelled, expected_rows=combined.count())
     enriched = table.read()
-    _export_enriched(enriched.drop("item_id"), out)
+    _export_enriched(enriched.drop("item_id"), out, layout)
     log.info("published %d labelled rows to %s", refresh.n_rows, out)
     return enriched
 
 
-def publish_reply_labels(items: DataFrame, replies: DataFrame, out: str) -> DataFrame:
+def publish_reply_labels(
+    items: DataFrame, replies: DataFrame, out: str, layout: Layout = Layout.FOLDER
+) -> DataFrame:
     """Publish the files whose latest reply has one label per row, and return their rows.
 
     Every other file is listed with its reason in the table `rejected_files`.
@@ -81,7 +87,7 @@ def publish_reply_labels(items: DataFrame, replies: DataFrame, out: str) -> Data
         lambda: rejections.full_refresh(checked.where(F.col("status") != OK).drop("labels")),
     )
     enriched = table.read()
-    _export_enriched(enriched.select(*ENRICHED_COLUMNS), out)
+    _export_enriched(enriched.select(*ENRICHED_COLUMNS), out, layout)
     log.info(
         "published %d rows; %d rejected files are in %s",
         published.n_rows,
@@ -165,5 +171,5 @@ class ScoreStore:
         return tally.get["n_scored"]
 
 
-def _export_enriched(enriched: DataFrame, out: str) -> None:
-    export_single_csv(enriched.withColumnRenamed(LABEL, LABEL_HEADER), f"{out}/{ENRICHED_FILE}")
+def _export_enriched(enriched: DataFrame, out: str, layout: Layout) -> None:
+    export_csv(enriched.withColumnRenamed(LABEL, LABEL_HEADER), f"{out}/{ENRICHED_FILE}", layout)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.csv_text import csv_fields, csv_header, csv_records
+from moodwire.functions.csv_text import csv_fields, csv_header, csv_records, swap_dialect
 from moodwire.functions.text import null_if_empty
 from moodwire.operators.columns import evaluate_once, quoted
 
@@ -28,6 +28,29 @@ def explode_csv_payload(df: DataFrame, document: str, columns: Sequence[str]) ->
     )
 
 
+def explode_by_position(
+    df: DataFrame,
+    document: str,
+    columns: Sequence[str],
+    has_header: Column | bool = True,
+    delimiter: Column | str = ",",
+    quote: Column | str = '"',
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One row per record that has as many fields as there are `columns`, beside those in `keep`.
+
+    A document in another dialect has been through `swap_dialect`; its values are swapped back.
+    """
+    lines = df.select("*", F.posexplode(csv_records(F.col(document))).alias("line_no", "record"))
+    records = lines.where((F.col("line_no") > 0) | ~F.lit(has_header))
+    values = (
+        swap_dialect(null_if_empty(F.get("fields", number)), F.lit(delimiter), F.lit(quote)).alias(name)
+        for number, name in enumerate(columns)
+    )
+    split = evaluate_once(records, "fields", csv_fields(F.col("record")))
+    return split.where(F.size("fields") == len(columns)).select(*keep, *values)
+
+
 def fits_header() -> Column:
     """Whether a row's `fields` are as many as its `header` names."""
     return F.size("fields") == F.size("header")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.csv_text import csv_fields, csv_records, swap_dialect
+from moodwire.functions.csv_text import swap_dialect
 from moodwire.functions.json_text import json_string, read_json
 from moodwire.functions.objects import split_object_uri
 from moodwire.functions.text import null_if_empty
 from moodwire.operators.columns import evaluate_once
+from moodwire.operators.documents import explode_by_position
 from moodwire.operators.grouping import salted_join
 from moodwire.schemas import ENRICHED_COLUMNS, MANIFEST, OBJECT_KEY
 
@@ -65,18 +66,8 @@ def dataset_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """
     listed = listed_files(parsed).select("manifest_id", *OBJECT_KEY, *_DIALECT).distinct()
     dialect = F.col("delimiter"), F.col("quote")
-    lines = salted_join(listed, files, OBJECT_KEY, "manifest_id").select(
-        "manifest_id",
-        *_DIALECT,
-        F.posexplode(csv_records(swap_dialect(F.col("body"), *dialect))).alias("line_no", "record"),
-    )
-    records = lines.where((F.col("line_no") > 0) | ~F.col("has_header"))
-    values = (
-        swap_dialect(null_if_empty(F.get("fields", position)), *dialect).alias(name)
-        for position, name in enumerate(ENRICHED_COLUMNS)
-    )
-    return (
-        evaluate_once(records, "fields", csv_fields(F.col("record")))
-        .where(F.size("fields") == len(ENRICHED_COLUMNS))
-        .select("manifest_id", *values)
+    documents = salted_join(listed, files, OBJECT_KEY, "manifest_id")
+    standard = documents.withColumn("body", swap_dialect(F.col("body"), *dialect))
+    return explode_by_position(
+        standard, "body", ENRICHED_COLUMNS, F.col("has_header"), *dialect, keep=["manifest_id"]
     )

@@ -16,7 +16,7 @@ from moodwire.operators.messages import distinct_messages, parse_csv_messages
 from moodwire.operators.profiling import profile_csv_columns
 from moodwire.schemas import COMBINED_COLUMNS, COMBINED_FILE, FORUM_TOPIC, NEWS_TOPIC
 from moodwire.session import scratch_folder
-from moodwire.sources import csv_files
+from moodwire.sources import csv_exports, csv_files
 from moodwire.sources.tables import read_table
 
 RAW_DATABASE = "raw_feeds"
@@ -72,7 +72,7 @@ def export_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the combined items as one standard CSV file and read it back."""
     columns = ["item_id", *COMBINED_COLUMNS]
     file = f"{scratch_folder(spark, 'single-csv')}/{COMBINED_FILE}"
-    csv_files.export_single_csv(read_table(spark, data_dir, "feed_items").select(columns), file)
+    csv_exports.export_single_csv(read_table(spark, data_dir, "feed_items").select(columns), file)
     rows = csv_files.read_csv_tree(spark, file, columns)
     return rows.withColumn("item_id", F.col("item_id").cast("bigint"))
 

@@ -45,10 +45,10 @@ def crawl_raw_zone(
 
 
 def export_news_topic_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the news topic into a CSV file of articles and read that file."""
+    """Replay the news topic into a CSV export of articles and read that back."""
     topics = FolderTopics(spark, table_path(data_dir, "topic_messages"))
-    file = export_news_topic(topics, scratch_folder(spark, "export-news"))
-    articles = read_csv_tree(spark, file, ARTICLE_FIELDS)
+    folder = export_news_topic(topics, scratch_folder(spark, "export-news"))
+    articles = read_csv_tree(spark, folder, ARTICLE_FIELDS)
     return articles.withColumnRenamed("publishedAt", "published_at")
 
 

@@ -1,112 +1,127 @@
-"""CSV files as a source and as an export format."""
+"""CSV files as a source. All readers cut files into records by one rule, whatever their size."""
 
-import csv
-import io
 import json
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.csv_text import csv_header, swap_dialect
 from moodwire.operators.columns import FieldMapping, apply_mapping, quoted
-from moodwire.operators.documents import explode_csv_payload
+from moodwire.operators.documents import explode_by_position, explode_csv_payload
 from moodwire.operators.profiling import MISSING_TOKENS, infer_types
-from moodwire.session import scratch_folder
 from moodwire.sources.csv_splitting import cut_into_documents
-from moodwire.sources.file_assembly import assemble_file
 from moodwire.sources.filesystem import HadoopPath
 
-# Spark's defaults escape quotes with a backslash and trim values, which other tools read wrongly.
-WRITE_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "emptyValue": "",
-    "lineSep": "\n",
-}
+log = logging.getLogger(__name__)
 
 # A file up to this size is read by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 16 << 20
 
-_BYTE_ORDER_MARK = "\ufeff"
+_DOCUMENT = "_document"
 
 
 def read_csv_tree(
-    spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The named text columns of a CSV file, or of all files below a folder at any depth.
+    """The named text columns of CSV files, or of all files below folders at any depth.
 
     Every file is read by its own header, so columns may be reordered, added or missing. Empty
     fields are NULL, and records whose field count is not the header's are skipped.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    documents = files.select(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("_document"))
-    if HadoopPath(spark, path).size() > whole_file_bytes:
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-        documents = documents.union(cut_into_documents(lines))
-    return explode_csv_payload(documents, "_document", columns).select(*map(quoted, columns))
+    documents = _documents(spark, [path] if isinstance(path, str) else path, whole_file_bytes)
+    return explode_csv_payload(documents, _DOCUMENT, columns).select(*map(quoted, columns))
 
 
-def read_csv_file(spark: SparkSession, file: str) -> DataFrame:
-    """One CSV file with all the columns that its header names, as text."""
-    return read_csv_tree(spark, file, spark.read.csv(file, header=True, escape='"').columns)
+def read_csv_file(
+    spark: SparkSession, file: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One CSV file, or the parts of one export, with all the columns of its header as text.
+
+    A blank name becomes `Unnamed: POSITION`, and a repeated one gets `.1`, `.2` and so on.
+    """
+    documents = _documents(spark, [file], whole_file_bytes)
+    headed = documents.where(F.col(_DOCUMENT).rlike(r"[^\r\n]"))
+    (header,) = headed.select(csv_header(F.col(_DOCUMENT))).first() or [[]]
+    return explode_by_position(documents, _DOCUMENT, _distinct_names(header))
 
 
 def read_csv_inferred(
-    spark: SparkSession, file: str, na_values: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    file: str,
+    na_values: Sequence[str] = MISSING_TOKENS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """One CSV file with `na_values` as NULL and each column typed by all its other values."""
-    text = read_csv_file(spark, file)
+    text = read_csv_file(spark, file, whole_file_bytes)
     values = {name: F.col(quoted(name)) for name in text.columns}
     present = text.select(*(F.when(~v.isin(*na_values), v).alias(n) for n, v in values.items()))
-    types = infer_types(present)
+    types = infer_types(present) if values else {}
     return apply_mapping(present, [FieldMapping(name, name, types[name]) for name in types])
 
 
-def read_manifest(spark: SparkSession, manifest_path: str, columns: Sequence[str]) -> DataFrame:
-    """The files that one dashboard manifest lists, in its dialect, with `columns` by position."""
-    manifest = json.loads(HadoopPath(spark, manifest_path).read_text())
-    uris = {uri.strip() for place in manifest["fileLocations"] for uri in place.get("URIs", [])}
-    settings = manifest.get("globalUploadSettings", {})
-    quote = settings.get("textqualifier", '"')
-    return spark.read.csv(
-        sorted(uris),
-        schema=", ".join(f"{quoted(name)} string" for name in columns),
-        sep=settings.get("delimiter", ","),
-        quote=quote,
-        escape=quote,
-        multiLine=True,
-        mode="DROPMALFORMED",
-        header=settings.get("containsHeader", "true"),
-    )
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True) -> None:
-    """Write a folder of standard CSV files in parallel. NULL and empty text are both empty."""
-    df.write.options(**WRITE_OPTIONS).csv(path, mode=mode, header=header)
-
-
-def export_single_csv(df: DataFrame, file: str, skip_if_empty: bool = False) -> int:
-    """Replace `file` by one plain CSV file with one header, and return its number of records.
-
-    The executors encode all parts in parallel in the scratch space; only finished bytes are put
-    together. The old file stays until the new one is complete, and no staged file is left. With
-    `skip_if_empty` it also stays if there are no rows.
+def read_manifest(
+    spark: SparkSession,
+    manifest_path: str,
+    columns: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The files and folders that one manifest lists, in its dialect, with `columns` by position.
+
+    Addresses at which nothing lies are logged and skipped, as are records of another width.
     """
-    spark = df.sparkSession
-    written = Observation()
-    with (HadoopPath(spark, scratch_folder(spark, "export")) / "parts").staged() as staging:
-        write_csv(df.observe(written, F.count("*").alias("n_rows")), staging.path, header=False)
-        n_rows = written.get["n_rows"]
-        if n_rows or not skip_if_empty:
-            head = staging / "header"
-            head.write_text(_header_line(df.columns))
-            assemble_file([head, *staging.glob("part-*")], HadoopPath(spark, file))
-    return n_rows
-
-
-def _header_line(columns: Sequence[str]) -> str:
-    line = io.StringIO()
-    csv.writer(line, lineterminator="\n").writerow(columns)
-    return line.getvalue()
+    manifest = json.loads(HadoopPath(spark, manifest_path).read_text())
+    found = []
+    for uri in listed_uris(manifest):
+        if uri and HadoopPath(spark, uri).exists():
+            found.append(uri)
+        else:
+            log.warning("%s lists %r, which does not exist", manifest_path, uri)
+
+    settings = manifest.get("globalUploadSettings") or {}
+    dialect = settings.get("delimiter") or ",", settings.get("textqualifier") or '"'
+    has_header = str(settings.get("containsHeader")).lower() != "false"
+    documents = _documents(spark, found, whole_file_bytes, dialect, has_header)
+    return explode_by_position(documents, _DOCUMENT, columns, has_header, *dialect)
+
+
+def listed_uris(manifest: dict) -> list[str]:
+    """The different addresses of files and folders in a parsed manifest."""
+    places = manifest["fileLocations"]
+    lists = (place.get(kind, []) for place in places for kind in ("URIs", "URIPrefixes"))
+    return sorted({uri.strip() for uris in lists for uri in uris})
+
+
+def _documents(
+    spark: SparkSession,
+    paths: list[str],
+    whole_file_bytes: int,
+    dialect: tuple[str, str] = (",", '"'),
+    has_header: bool = True,
+) -> DataFrame:
+    """The files as standard CSV documents: one for a small file, many for a large one."""
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    standard = swap_dialect(F.col("value"), *map(F.lit, dialect))
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
+    documents = files.select(F.ltrim(standard, F.lit("\N{BYTE ORDER MARK}")).alias(_DOCUMENT))
+    if any(HadoopPath(spark, path).size() > whole_file_bytes for path in paths):
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+        if not lines.isEmpty():
+            documents = documents.union(cut_into_documents(lines, standard, has_header))
+    return documents
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    names: dict[str, str] = {}
+    for position, given in enumerate(header):
+        name = stem = given or f"Unnamed: {position}"
+        n_repeats = 0
+        while name.lower() in names:
+            n_repeats += 1
+            name = f"{stem}.{n_repeats}"
+        names[name.lower()] = name
+    return list(names.values())

@@ -1,72 +1,150 @@
 """Reading one large CSV file with many tasks.
 
-Spark cannot split a file whose fields hold line breaks. In standard CSV, though, a line ends a
-record exactly if the file has an even number of quotes up to there. So lines are read in parallel
-and grouped into blocks, and those that finish an earlier block's last record are handed back to it.
+Spark cannot split a file whose fields hold line breaks, because a task does not know whether its
+first line starts within quotes. So the field grammar says for every line where it would end from
+either start, and these steps are composed: first within each split, then across a file's splits.
+Each task then joins its own lines into records. Only the fragments of records that cross the border
+of a split are ever shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.csv_text import ends_within_quotes, first_record
 from moodwire.operators.grouping import broadcast_if_small, join_in_order
 from moodwire.session import materialize
 
-# A block has up to 2**12 lines.
-BLOCK_BITS = 12
-
+_BYTE_ORDER_MARK_BYTES = 3
+_PIECES = "file string, start long, number long, continues boolean, is_open boolean, text binary"
 
-def cut_into_documents(text: DataFrame) -> DataFrame:
-    """Regroup the lines of a text scan into short CSV documents that each repeat their header.
 
-    A file whose quotes do not pair up is not standard CSV and raises an error.
-    """
-    lines = materialize(_numbered(text), "csv-lines")
-    context = broadcast_if_small(materialize(_block_context(lines), "csv-blocks"))
-    continues = F.col("is_open") & ~(F.col("line") > F.col("first_toggle")).eqNullSafe(True)
-    owner = F.when(continues, F.col("opened_in")).otherwise(F.col("block"))
-    owned = lines.join(context, ["file", "block"]).withColumns(
-        {"owner": owner, "header": F.when(owner != F.col("first_block"), F.col("header"))}
+def cut_into_documents(scan: DataFrame, line: Column, has_header: bool) -> DataFrame:
+    """Regroup the lines of a text scan into short CSV documents that each repeat their header."""
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_size").alias("file_size"),
+        line.alias("line"),
+    ).withColumns(
+        {
+            "if_outside": ends_within_quotes(F.col("line"), starts_within=False),
+            "if_inside": ends_within_quotes(F.col("line"), starts_within=True),
+        }
     )
-    keys = ["file", "owner", "header"]
-    blocks = join_in_order(owned, keys, ["block", "line"], F.col("value"), "\n")
-    return blocks.select(F.concat_ws("\n", "header", "joined"))
+    splits = materialize(_split_states(lines), "csv-splits")
+    # There are no more splits than the scan has tasks and files, which Spark lists here anyway.
+    open_splits = set(map(tuple, splits.where("starts_inside").select("file", "start").collect()))
+    pieces = _pieces(lines, open_splits)
 
+    is_fragment = F.col("continues") | F.col("is_open")
+    outline = F.when(is_fragment, F.col("text")).otherwise(first_record(F.col("text")))
+    outlines = materialize(pieces.withColumn("text", outline), "csv-borders")
+    columns = ["file", F.struct("start", "number").alias("position"), "text"]
+    crossing = _joined_fragments(outlines.where(is_fragment), splits)
+    documents = pieces.where(~is_fragment).select(columns).unionByName(crossing)
+    if not has_header:
+        return documents.select("text")
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Each line's place, and in `toggles` whether it has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    block = F.struct("_metadata.file_block_start", F.shiftright("line", BLOCK_BITS).alias("number"))
-    return text.withColumn("line", F.monotonically_increasing_id()).select(
-        F.col("_metadata.file_path").alias("file"),
-        block.alias("block"),
-        "line",
-        (quotes % 2 == 1).alias("toggles"),
-        "value",
-    )
+    beginnings = outlines.where(~is_fragment & (F.col("text") != "")).select(columns)
+    header = F.min(F.struct("position", first_record(F.col("text")).alias("text"))).alias("header")
+    headers = materialize(beginnings.unionByName(crossing).groupBy("file").agg(header), "csv-headers")
+    repeated = F.when(F.col("position") > F.col("header.position"), F.col("header.text"))
+    return documents.join(broadcast_if_small(headers), "file").select(F.concat_ws("\n", repeated, "text"))
 
 
-def _block_context(lines: DataFrame) -> DataFrame:
-    """Per block: its file's header, whether it starts within quotes, and where those opened."""
-    unless_blank = F.when(~F.col("value").isin("", "\r"), F.col("line"))
-    blocks = lines.groupBy("file", "block").agg(
-        F.count_if("toggles").alias("n_toggles"),
-        F.min(F.when(F.col("toggles"), F.col("line"))).alias("first_toggle"),
-        F.min_by("value", unless_blank).alias("first_line"),
-    )
-    whole_file = Window.partitionBy("file")
-    so_far = whole_file.orderBy("block")
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    is_open = F.when(
-        F.sum("n_toggles").over(whole_file) % 2 == 1,
-        F.raise_error(F.concat(F.lit("unpaired quote in "), "file")),
-    ).otherwise((F.sum("n_toggles").over(before) % 2).eqNullSafe(1))
-    has_record_start = ~F.col("is_open") | F.col("first_toggle").isNotNull()
-    return blocks.withColumn("is_open", is_open).select(
+def _split_states(lines: DataFrame) -> DataFrame:
+    """Per split: whether it `starts_inside` quotes, and whether the file's `final_break` does."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for split, rows in _by_split(batches):
+            blank = rows[:1].to_pylist()[0] | {"if_outside": False, "if_inside": True, "n_bytes": 0}
+            summary = found.setdefault(split, blank)
+            summary["n_bytes"] += pc.sum(rows["n_bytes"]).as_py()
+            for state in ("if_outside", "if_inside"):
+                summary[state] = bool(_ends_inside(rows, summary[state])[-1])
+        if found:
+            yield pa.RecordBatch.from_pylist(list(found.values()))
+
+    steps = lines.withColumn("n_bytes", F.octet_length("line").cast("long") + 1).drop("line")
+    in_file = Window.partitionBy("file")
+    so_far = in_file.orderBy("start")
+    # A split fixes the state, keeps it or flips it. What counts is the flips since the last fix.
+    is_flipped = F.count_if(F.col("if_outside") & ~F.col("if_inside")).over(so_far) % 2 == 1
+    fixed = F.when(F.col("if_outside") == F.col("if_inside"), F.col("if_inside") != is_flipped)
+    ends_inside = F.last(fixed, ignorenulls=True).over(so_far).eqNullSafe(True) != is_flipped
+    # The scan hides whether the last line ends in a break, but the file's size tells.
+    has_break = (F.col("file_size") - F.sum("n_bytes").over(in_file)).isin(0, _BYTE_ORDER_MARK_BYTES)
+    ends = steps.mapInArrow(summarize, steps.schema.toNullable()).withColumn("ends", ends_inside)
+    return ends.select(
         "file",
-        "block",
-        "is_open",
-        "first_toggle",
-        F.max(F.when(has_record_start, F.col("block"))).over(before).alias("opened_in"),
-        F.first("block").over(so_far).alias("first_block"),
-        F.first("first_line").over(so_far).alias("header"),
+        "start",
+        F.lag("ends", default=False).over(so_far).alias("starts_inside"),
+        (F.col("ends") & has_break & F.lead("start").over(so_far).isNull()).alias("final_break"),
     )
+
+
+def _pieces(lines: DataFrame, open_splits: set[tuple[str, int]]) -> DataFrame:
+    """Runs of whole records, and the fragments that a split `continues` or that stay open."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, number, continues, inside = None, [], 0, False, False
+
+        def flush(is_open: bool) -> Iterator[pa.RecordBatch]:
+            nonlocal held, number, continues
+            if held:
+                values = *current, number, continues, is_open, b"\n".join(held)
+                names = [column.split()[0] for column in _PIECES.split(",")]
+                yield pa.record_batch([[value] for value in values], names)
+                held, number, continues = [], number + 1, False
+
+        for split, rows in _by_split(batches):
+            if split != current:
+                yield from flush(is_open=True)
+                current, continues, inside = split, split in open_splits, split in open_splits
+            states, texts = _ends_inside(rows, inside), rows["line"].to_pylist()
+            record_ends, done = np.flatnonzero(~states) + 1, 0
+            for end in [*record_ends[: int(continues)], *record_ends[-1:]]:
+                held += texts[done:end]
+                done = end
+                yield from flush(is_open=False)
+            held += texts[done:]
+            inside = states[-1]
+        yield from flush(is_open=True)
+
+    as_bytes = lines.withColumn("line", F.col("line").cast("binary")).drop("file_size")
+    return as_bytes.mapInArrow(join_lines, _PIECES).withColumn("text", F.col("text").cast("string"))
+
+
+def _joined_fragments(fragments: DataFrame, splits: DataFrame) -> DataFrame:
+    last_lines = splits.where("final_break").select(
+        "file", F.col("start") + 1, F.lit(0), F.lit(True), F.lit(True), F.lit("")
+    )
+    opening = F.when(~F.col("continues"), F.struct("start", "number"))
+    position = F.max(opening).over(Window.partitionBy("file").orderBy("start", "number"))
+    owned = fragments.union(last_lines).withColumn("position", position)
+    joined = join_in_order(owned, ["file", "position"], ["start", "number"], F.col("text"), "\n")
+    return joined.withColumnRenamed("joined", "text")
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+    for batch in batches:
+        files, starts = batch["file"], batch["start"]
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        borders = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
+        for first, stop in zip(borders, borders[1:]):
+            yield (files[first].as_py(), starts[first].as_py()), batch[first:stop]
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether each of some consecutive lines ends within quotes."""
+    if_outside = np.append(starts_inside, lines["if_outside"])
+    if_inside = np.append(starts_inside, lines["if_inside"])
+    is_flipped = np.logical_xor.accumulate(if_outside & ~if_inside)
+    last_fix = np.maximum.accumulate((if_outside == if_inside) * np.arange(len(if_inside)))
+    return ((if_inside ^ is_flipped)[last_fix] ^ is_flipped)[1:]

@@ -1,45 +1,34 @@
-"""Putting part files together into one file, without sending much data through one process."""
+"""Putting part files together into one file, without sending their bytes through one process."""
 
-import logging
 import shutil
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Row
+import pyarrow as pa
 
 from moodwire.sources.filesystem import HadoopPath
 
-log = logging.getLogger(__name__)
 
-# Up to this size, copying the parts directly is quicker than starting tasks for it.
-DIRECT_COPY_BYTES = 64 << 20
+def can_join_parts(parts: HadoopPath, target: HadoopPath) -> bool:
+    """Whether both lie on one HDFS or on a mounted file system. Object stores cannot join files."""
+    return target.scheme in ("hdfs", "file") and target.shares_file_system(parts)
 
 
-def assemble_file(
-    parts: Sequence[HadoopPath], target: HadoopPath, direct_copy_bytes: int = DIRECT_COPY_BYTES
-) -> None:
+def assemble_file(parts: Sequence[HadoopPath], target: HadoopPath) -> None:
     """Replace `target` by the staged `parts` in order. The old file stays until that is done.
 
-    HDFS relinks the parts' blocks and moves no data. On a mounted file system, tasks write the
-    parts at their offsets in parallel. Object stores can do neither, so there the bytes are
-    streamed through this process; a large table is better written as a folder with `write_csv`.
+    HDFS relinks the parts' blocks and moves no data. On a mounted file system, which the executors
+    must share as for any Spark output, tasks write the parts at their offsets in parallel.
     """
     sizes = [part.size() for part in parts]
-    first, *others = (part for part, size in zip(parts, sizes, strict=True) if size)
-    if target.scheme == "hdfs" and target.shares_file_system(first):
+    if target.scheme == "hdfs":
+        first, *others = (part for part, size in zip(parts, sizes, strict=True) if size)
         first.absorb(others)
         first.move_over(target)
         return
-
-    is_large = sum(sizes) > direct_copy_bytes
     with target.replacement() as draft:
-        if is_large and target.scheme == first.scheme == "file":
-            draft.fill_from([])
-            _write_in_parallel(parts, sizes, draft)
-        else:
-            if is_large:
-                log.warning("copying %d bytes to %s in one stream", sum(sizes), target.path)
-            draft.fill_from(parts)
+        draft.fill_from([])
+        _write_in_parallel(parts, sizes, draft)
 
 
 def _write_in_parallel(
@@ -47,11 +36,16 @@ def _write_in_parallel(
 ) -> None:
     target = draft.mounted_path()
 
-    def write(piece: Row) -> None:
-        # A repeated task writes the same bytes to the same place.
-        with open(piece.part, "rb") as source, open(target, "r+b") as file:
-            file.seek(piece.offset)
-            shutil.copyfileobj(source, file)
-
-    pieces = zip((part.mounted_path() for part in parts), accumulate(sizes, initial=0))
-    draft.spark.createDataFrame(list(pieces), "part string, offset bigint").foreach(write)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in batch.to_pylist():
+                # A repeated task writes the same bytes to the same place.
+                with open(piece["part"], "rb") as source, open(target, "r+b") as file:
+                    file.seek(piece["offset"])
+                    shutil.copyfileobj(source, file)
+            yield batch
+
+    offsets = list(accumulate(sizes[:-1], initial=0))
+    listed = pa.table({"part": [part.mounted_path() for part in parts], "offset": offsets})
+    pieces = draft.spark.createDataFrame(listed)
+    pieces.mapInArrow(write, pieces.schema).write.format("noop").mode("append").save()

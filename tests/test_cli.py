@@ -16,13 +16,13 @@ from tests.support.settings import session_settings
 # Each command with its options other than --out, and something that it must leave there.
 OUTPUTS = {
     "validate --topics {topics}": "quarantine",
-    "export-news --topics {topics}": "news_articles.csv",
+    "export-news --topics {topics} --layout file": "news_articles.csv",
     "crawl --topics {topics} --database cli_crawled": "crawled_columns",
     "route --data {data}": "stages",
     "clean-announced --data {data} --topics {topics}": "combined",
     "score-new --data {data} --model {model}": "labelled_texts",
     "serve --data {data} --model {model}": "answers",
-    "attach --data {data}": "output_with_sentiments.csv",
+    "attach --data {data}": "output_with_sentiments.csv.manifest.json",
     "refresh --data {data}": "datasets",
     "upsert-posts --data {data}": "current_posts",
     "run-all --data {data} --model {model}": "daily_counts",
@@ -54,18 +54,23 @@ def run(spark, handmade, tmp_path):
         yield lambda line: main([word.format(**places) for word in line.split()])
 
 
-def test_the_stages_run_one_after_another_give_the_chains_result(spark, run, handmade, tmp_path):
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_the_stages_run_one_after_another_give_the_chains_result(
+    spark, run, handmade, tmp_path, layout
+):
+    export_to = " --out {out} --layout " + layout
     for producer in ("publish-news", "publish-forum"):
         run(producer + " --data {data} --topics {out}/topics --out {out}")
     for topic in ("news_topic", "forum_topic"):
         run("land --topics {out}/topics --out {out} --topic " + topic)
-        run("clean --topics {out}/raw --database cli_raw --out {out} --topic " + topic)
-    run("combine --source {out}/mapped --out {out}")
-    run("score --source {out}/clean_output_file.csv --model {model} --out {out}")
+        run("clean --topics {out}/raw --database cli_raw --topic " + topic + export_to)
+    run("combine --source {out}/mapped" + export_to)
+    run("score --source {out}/clean_output_file.csv --model {model}" + export_to)
     export = tmp_path / "out" / "output_with_sentiments.csv"
-    manifest = {"fileLocations": [{"URIs": [str(export)]}]}
-    export.with_name("manifest.json").write_text(json.dumps(manifest))
-    run("refresh-manifest --manifest {out}/manifest.json --out {out}")
+    if layout == "file":
+        manifest = {"fileLocations": [{"URIs": [str(export)]}]}
+        export.with_suffix(".csv.manifest.json").write_text(json.dumps(manifest))
+    run("refresh-manifest --manifest {out}/output_with_sentiments.csv.manifest.json --out {out}")
     dataset = RefreshedTable(spark, str(export.with_name("dataset"))).read()
     assert_same_rows(daily_counts(dataset), expected.sentiment_end_to_end(handmade))
 

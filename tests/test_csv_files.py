@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from itertools import cycle
 
 import pandas as pd
@@ -9,9 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodwire.sources import csv_files, csv_splitting
+from moodwire.sources import csv_exports, csv_files
+from moodwire.sources.csv_exports import Layout
 from moodwire.sources.file_assembly import assemble_file
 from moodwire.sources.filesystem import HadoopPath
+from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import TEXTS, csv_document
 from tests.support.settings import session_settings
@@ -25,6 +28,18 @@ def table(spark):
     return spark.createDataFrame(ROWS, "id string, text string").repartition(5)
 
 
+@pytest.fixture(params=[0, 10**9], ids=["split", "whole"])
+def whole_file_bytes(request, spark):
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": "64",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.maxPartitionNum": "4",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, tiny):
+        yield request.param
+
+
 def write(path, content):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode())
@@ -34,7 +49,7 @@ def write(path, content):
 def test_an_export_is_one_plain_file_that_pandas_reads_without_loss(table, tmp_path):
     file = write(tmp_path / "out.csv", "old")
     for _ in range(2):
-        assert csv_files.export_single_csv(table, file) == len(ROWS)
+        assert csv_exports.export_single_csv(table, file) == len(ROWS)
         assert os.listdir(tmp_path) == ["out.csv"]
     frame = pd.read_csv(file, dtype=str, keep_default_na=False)
     assert_same_rows(frame.itertuples(index=False), [(n, text or "") for n, text in ROWS])
@@ -46,7 +61,7 @@ def test_a_failed_export_keeps_the_old_file_and_leaves_nothing_staged(spark, tab
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
             with pytest.raises(PySparkException):
-                csv_files.export_single_csv(table.where(F.raise_error("boom").isNull()), file)
+                csv_exports.export_single_csv(table.where(F.raise_error("boom").isNull()), file)
     assert (tmp_path / "scratch").is_dir()
     assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["old"]
 
@@ -54,34 +69,33 @@ def test_a_failed_export_keeps_the_old_file_and_leaves_nothing_staged(spark, tab
 def test_an_export_never_replaces_a_folder(table, tmp_path):
     kept = write(tmp_path / "out.csv" / "kept", "data")
     with pytest.raises(IsADirectoryError):
-        csv_files.export_single_csv(table, str(tmp_path / "out.csv"))
+        csv_exports.export_single_csv(table, str(tmp_path / "out.csv"))
     assert [str(path) for path in tmp_path.rglob("*") if path.is_file()] == [kept]
 
 
-def test_an_export_replaces_a_file_on_another_hadoop_file_system(spark, table, tmp_path):
+def test_a_store_that_cannot_join_parts_gets_one_file_only_on_request(spark, table, tmp_path):
     mount = "fs.viewfs.mounttable.exports.link./data"
     spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     file = "viewfs://exports/data/out.csv"
+    with pytest.raises(ValueError, match="cannot be joined"):
+        csv_exports.export_csv(table, file, Layout.FILE)
     for rows in (table.limit(1), table):
-        csv_files.export_single_csv(rows, file)
+        csv_exports.export_csv(rows, file, Layout.STREAMED_FILE)
     assert_same_rows(csv_files.read_csv_file(spark, file), READ_BACK)
     assert [path.name for path in tmp_path.iterdir() if path.suffix != ".crc"] == ["out.csv"]
 
 
-def test_large_parts_are_written_into_the_file_by_parallel_tasks(spark, tmp_path):
+def test_parts_are_written_into_the_file_by_parallel_tasks(spark, tmp_path):
     contents = ["head\n", "", "é" * 70_000, "b" * 3, "tail\n"]
     parts = [HadoopPath(spark, write(tmp_path / f"part {n}", c)) for n, c in enumerate(contents)]
     target = tmp_path / "out" / "whole"
-    assemble_file(parts, HadoopPath(spark, str(target)), direct_copy_bytes=0)
+    assemble_file(parts, HadoopPath(spark, str(target)))
     assert target.read_text() == "".join(contents)
     assert os.listdir(target.parent) == ["whole"]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1_000, 10**9])
-def test_a_tree_reads_alike_whether_or_not_its_files_are_split(
-    spark, tmp_path, monkeypatch, whole_file_bytes
-):
-    monkeypatch.setattr(csv_splitting, "BLOCK_BITS", 4)
+def test_a_tree_reads_alike_whether_or_not_its_files_are_split(spark, tmp_path, whole_file_bytes):
     records = [*ROWS[:200], ["too short"], [], ["1", "2", "3"], *ROWS[200:]]
     many_lines = [(str(number), "line\n" * 90 + '""') for number in range(300)]
     write(tmp_path / "a.csv", csv_document(["id", "text"], *records))
@@ -95,15 +109,36 @@ def test_a_tree_reads_alike_whether_or_not_its_files_are_split(
         assert_same_rows(rows, [*READ_BACK, *many_lines, ("b", "t"), ("c\r\nd", None)])
 
 
-def test_a_large_file_with_an_unpaired_quote_is_refused(spark, tmp_path):
-    file = write(tmp_path / "a.csv", 'id,text\n1,5" disk\n')
-    with pytest.raises(PySparkException, match="unpaired quote"):
-        csv_files.read_csv_tree(spark, file, ["id"], whole_file_bytes=0)
+def test_any_files_are_read_as_the_csv_module_reads_them(spark, tmp_path, whole_file_bytes):
+    chance = random.Random(0)
+    parts = ['1,a 5" disk\n', '2,"two\nlines"\n', '3,"a\r\n""b"""\r\n', *'",\n\rx']
+    contents = ["id,text\n" + "".join(chance.choices(parts, k=60)) for _ in range(25)]
+    contents += ['id,text\n1,"never\nclosed' + end for end in ("", "\n", "\n" * 200)]
+    contents += ["\n" * 100 + '"long' + "\n" * 100 + 'name",id\n' + "a,b\n" * 50]
+    for number, content in enumerate(contents):
+        write(tmp_path / f"{number}.csv", content)
+    rows = csv_files.read_csv_tree(spark, str(tmp_path), ["id", "text"], whole_file_bytes)
+    records = [record for content in contents for _, record in plain.sound_records(content)]
+    assert_same_rows(rows, [(record.get("id"), record.get("text")) for record in records])
 
 
-def test_a_folder_export_reads_back(spark, table, tmp_path):
-    csv_files.write_csv(table, str(tmp_path / "out"))
-    assert_same_rows(csv_files.read_csv_tree(spark, str(tmp_path), ["id", "text"]), READ_BACK)
+def test_blank_and_repeated_header_names_keep_their_values(spark, tmp_path, whole_file_bytes):
+    file = write(tmp_path / "a.csv", ",a,A,b\n" + "0,1,2,x\n" * 20)
+    df = csv_files.read_csv_inferred(spark, file, whole_file_bytes=whole_file_bytes)
+    assert df.columns == ["Unnamed: 0", "a", "A.1", "b"]
+    assert_same_rows(df, [(0, 1, 2, "x")] * 20)
+    assert csv_files.read_csv_inferred(spark, write(tmp_path / "empty.csv", "")).collect() == []
+
+
+def test_a_folder_export_is_replaced_as_a_whole(spark, table, tmp_path):
+    name = str(tmp_path / "out.csv")
+    for rows in (table.limit(9), table, table.limit(0)):
+        csv_exports.export_csv(rows, name, Layout.FOLDER, skip_if_empty=True)
+    tree = csv_exports.with_folder_exports(spark, str(tmp_path))
+    assert_same_rows(csv_files.read_csv_tree(spark, tree, table.columns), READ_BACK)
+    assert_same_rows(csv_files.read_manifest(spark, f"{name}.manifest.json", table.columns), READ_BACK)
+    with pytest.raises(FileExistsError, match="another layout"):
+        csv_exports.export_csv(table, name, Layout.FILE)
 
 
 def test_types_are_inferred_from_all_present_values(spark, tmp_path):
@@ -113,11 +148,17 @@ def test_types_are_inferred_from_all_present_values(spark, tmp_path):
     assert_same_rows(df, [(1, 1.0, "1.2k", None), (None, 7.0, "a\nb", None)])
 
 
-def test_a_manifest_loads_each_listed_file_once_in_its_dialect(spark, tmp_path):
-    file = write(tmp_path / "a.csv", "'it''s;\nfine';\"b\"\n")
+def test_a_manifest_loads_each_file_that_exists_once_in_its_dialect(
+    spark, tmp_path, caplog, whole_file_bytes
+):
+    file = write(tmp_path / "a.csv", "'it''s;\r\nfine';\"b\"\n" * 9)
     manifest = {
-        "fileLocations": [{"URIs": [file]}, {"URIs": [f" {file} "]}],
+        "fileLocations": [{"URIs": [file]}, {"URIs": [f" {file} ", f"{file}.gone"]}],
         "globalUploadSettings": {"delimiter": ";", "textqualifier": "'", "containsHeader": "false"},
     }
     path = write(tmp_path / "manifest.json", json.dumps(manifest))
-    assert_same_rows(csv_files.read_manifest(spark, path, ["a", "b"]), [("it's;\nfine", '"b"')])
+    rows = csv_files.read_manifest(spark, path, ["a", "b"], whole_file_bytes)
+    assert_same_rows(rows, [("it's;\r\nfine", '"b"')] * 9)
+    assert "a.csv.gone" in caplog.text
+    nothing = write(tmp_path / "nothing.json", json.dumps({"fileLocations": [{"URIs": [""]}]}))
+    assert csv_files.read_manifest(spark, nothing, ["a"]).collect() == []

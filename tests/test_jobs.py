@@ -13,6 +13,7 @@ from moodwire.plans import forum_sql, scoring_sql
 from moodwire.plans.inputs import hosted_items, scorer
 from moodwire.schemas import COMBINED_COLUMNS, POST_FIELDS, TEXT
 from moodwire.sources.catalog import read_catalog_table
+from moodwire.sources.csv_exports import current_export
 from moodwire.sources.result_tables import AppendTable, RefreshedTable, RowCountError
 from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.topics import FolderTopics
@@ -41,8 +42,12 @@ def stored(spark, out):
     return lambda name: RefreshedTable(spark, f"{out}/{name}").read()
 
 
-def exported(file):
-    return plain.load_csv(Path(file).read_bytes().decode())
+def exported(path):
+    """The header and the records of a file, or of all parts in a folder."""
+    path = Path(path.removeprefix("file:"))
+    files = path.glob("part-*") if path.is_dir() else [path]
+    headers, records = zip(*(plain.load_csv(file.read_bytes().decode()) for file in files))
+    return headers[0], sum(records, [])
 
 
 def test_news_producer_reports_failures_and_sends_nothing_twice(spark, handmade, read, out, stored):
@@ -155,11 +160,11 @@ def test_scoring_publishes_only_a_complete_result_of_the_combined_file(read, mod
     assert len(records) == combined.count()
 
 
-def test_every_file_without_fitting_labels_is_reported(read, out, stored):
+def test_every_file_without_fitting_labels_is_reported(spark, read, out, stored):
     scoring.publish_reply_labels(read("feed_items"), read("label_replies"), out)
     reasons = {1: "bad_reply", 3: "mismatch", 7: "no_reply"} | dict.fromkeys([4, 5, 6], "bad_reply")
     assert_same_rows(stored("rejected_files").select("file_id", "status"), reasons.items())
-    header, records = exported(f"{out}/output_with_sentiments.csv")
+    header, records = exported(current_export(spark, f"{out}/output_with_sentiments.csv"))
     assert (header[1:3], len(records)) == (["public_post_comments", "Sentiments"], 100)
 
 
