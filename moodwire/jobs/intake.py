@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import utf8_text
+from moodwire.operators.grouping import top_k
 from moodwire.operators.messages import (
     RECORD_KEY,
     distinct_messages,
@@ -31,8 +32,8 @@ from moodwire.sources.topics import Topics
 
 log = logging.getLogger(__name__)
 
-# Objects with more different column names than this do not form a table.
-MAX_TABLE_COLUMNS = 1_000
+# So many of a feed's commonest names become columns. All others are kept in one map column.
+MAX_TABLE_COLUMNS = 200
 
 
 def validate_messages(messages: DataFrame, out: str) -> DataFrame:
@@ -85,7 +86,8 @@ def crawl_tables(messages: DataFrame, database: str, out: str) -> DataFrame:
     profile = findings.read()
 
     def register(topic: str, types: dict[str, str]) -> None:
-        rows = typed_records(records.where(F.col("topic") == topic), types)
+        of_topic = records.where(F.col("topic") == topic)
+        rows = typed_records(of_topic, types, keep_others=len(types) == MAX_TABLE_COLUMNS)
         register_table(rows, database, topic, out)
         log.info("registered %s.%s with %d columns", database, topic, len(types))
 
@@ -100,12 +102,10 @@ def _table_schemas(profile: DataFrame) -> dict[str, dict[str, str]]:
     columns = profile.groupBy("topic", "column_name").agg(
         F.max_by("data_type", width).alias("type"),
         F.max_by("usual_position", "n_objects").alias("position"),
+        F.sum("n_objects").alias("n_objects"),
     )
-    limit = MAX_TABLE_COLUMNS * len(FEED_TOPICS)
-    rows = columns.orderBy("position", "column_name").take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"the raw objects have more than {limit} different columns")
+    commonest = top_k(columns, MAX_TABLE_COLUMNS, [F.desc("n_objects"), "column_name"], ["topic"])
     schemas: dict[str, dict[str, str]] = {}
-    for row in rows:
+    for row in sorted(commonest.collect(), key=lambda row: (row.position, row.column_name)):
         schemas.setdefault(row.topic, {})[row.column_name] = row.type
     return schemas

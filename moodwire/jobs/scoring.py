@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.numbers import floor_divide
 from moodwire.functions.text import has_text
 from moodwire.models import Scorer
 from moodwire.operators import requests as service
@@ -16,7 +15,6 @@ from moodwire.operators.predictions import (
     check_latest_replies,
     decode_probabilities,
     encode_predictions,
-    with_position,
 )
 from moodwire.operators.scoring import enrich_sentiment, label_texts
 from moodwire.schemas import (
@@ -33,9 +31,6 @@ from moodwire.sources.result_tables import AppendTable, RefreshedTable
 
 log = logging.getLogger(__name__)
 
-# A document is one value, which cannot grow without bound; a longer file continues on a new page.
-PAGE_ROWS = 100_000
-
 
 def calls_for_scoring(event_key: str) -> bool:
     """Whether the object that arrived is the combined file. Any other is logged as skipped."""
@@ -99,14 +94,10 @@ def publish_reply_labels(
 
 def store_probability_documents(predictions: DataFrame, out: str) -> DataFrame:
     """Store each file's probabilities as a CSV document, and return the records read back."""
-    paged = with_position(predictions).withColumn(
-        "page_no", floor_divide(F.col("position"), PAGE_ROWS)
-    )
     documents = RefreshedTable(predictions.sparkSession, f"{out}/probability_documents")
-    documents.full_refresh(encode_predictions(paged, CSV, ["file_id", "page_no"], "position"))
+    documents.full_refresh(encode_predictions(predictions, CSV, ["file_id"], "row_no"))
     records = decode_probabilities(documents.read().drop("n_items"))
-    record_no = F.col("page_no") * PAGE_ROWS + F.col("record_no")
-    return records.withColumn("record_no", record_no).drop("page_no")
+    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
 def serve_requests(requests: DataFrame, files: DataFrame, model: Scorer, out: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The counts are all that the model needs, and they add up. So training reads the texts once, soft
 targets cost no more than hard ones, and every fold and setting of a cross-validation comes from
-the same pass.
+the same pass. Words are hashed to a fixed number of buckets before they are counted, which bounds
+the model without leaving out any word.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.numbers import total
 from moodwire.functions.sentiment import star_columns
 from moodwire.models import as_lists
 from moodwire.schemas import STARS
@@ -26,11 +26,11 @@ CLASSIFIER_FILE = "classifier.parquet"
 # Runs of letters, marks and digits, and single symbols such as emoji.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
-# The model is sent to every task, so it never has more words than this.
-MAX_WORDS = 1_000_000
+# The model is sent to every task, and holds five weights for each of these that is in use.
+WORD_BUCKETS = 1 << 21
 
 # Every text has this word once. Its counts are the class sizes and its weights the log priors.
-_EVERY_TEXT = ""
+_EVERY_TEXT = -1
 
 _COUNTS = [f"n_{star}" for star in STARS]
 
@@ -45,16 +45,17 @@ class Settings:
 
 @dataclass(frozen=True)
 class StarClassifier:
-    """A text's logits are the summed `weights` of the different `words` in it."""
+    """A text's logits are the summed `weights` of the different hashed `words` in it."""
 
     words: pa.Array
     weights: np.ndarray
     word_pattern: str = WORD_PATTERN
+    n_buckets: int = WORD_BUCKETS
 
     @classmethod
     def from_counts(cls, counts: pa.Table, settings: Settings) -> "StarClassifier":
-        """Turn what `collect_counts` returns into log probabilities."""
-        words = counts["word"].combine_chunks().cast(pa.string())
+        """Turn the rows of `count_words` into log probabilities."""
+        words = counts["word"].combine_chunks()
         by_star = np.column_stack([counts[name].to_numpy() for name in _COUNTS])
         is_prior = pc.equal(words, _EVERY_TEXT).to_numpy(zero_copy_only=False)
         is_kept = ~is_prior & (by_star.sum(axis=1).round() >= settings.min_texts_per_word)
@@ -68,19 +69,20 @@ class StarClassifier:
         content = HadoopPath(spark, f"{folder}/{CLASSIFIER_FILE}").read_bytes()
         table = pq.ParquetFile(pa.BufferReader(content)).read()
         weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, len(STARS))
-        pattern = table.schema.metadata[b"word_pattern"].decode()
-        return cls(table["word"].combine_chunks(), weights, pattern)
+        metadata = table.schema.metadata
+        pattern, n_buckets = metadata[b"word_pattern"].decode(), int(metadata[b"n_buckets"])
+        return cls(table["word"].combine_chunks(), weights, pattern, n_buckets)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights as a Parquet file that also says how texts are cut into words."""
         weights = pa.FixedSizeListArray.from_arrays(self.weights.ravel(), len(STARS))
-        metadata = {"word_pattern": self.word_pattern}
+        metadata = {"word_pattern": self.word_pattern, "n_buckets": str(self.n_buckets)}
         file = pa.BufferOutputStream()
         pq.write_table(pa.table({"word": self.words, "weights": weights}, metadata=metadata), file)
         HadoopPath(spark, f"{folder}/{CLASSIFIER_FILE}").write_bytes(file.getvalue().to_pybytes())
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        return df.withColumn(name, self.logits(words_of(text, self.word_pattern)))
+        return df.withColumn(name, self.logits(words_of(text, self.word_pattern, self.n_buckets)))
 
     def logits(self, words: Column) -> Column:
         """Five logits for what `words_of` has made of a text. Unknown words weigh nothing."""
@@ -102,10 +104,11 @@ def train_classifier(examples: DataFrame, settings: Settings = Settings()) -> St
     return StarClassifier.from_counts(collect_counts(count_words(examples)), settings)
 
 
-def words_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
-    """The different lower-cased words of a whole text, and the one that every text has."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
-    return F.concat(words, F.lit([_EVERY_TEXT]))
+def words_of(text: Column, pattern: str = WORD_PATTERN, n_buckets: int = WORD_BUCKETS) -> Column:
+    """The different buckets of a whole text's lower-cased words, and the one that every text has."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    buckets = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(n_buckets)))
+    return F.concat(F.array_distinct(buckets), F.lit([_EVERY_TEXT]))
 
 
 def count_words(examples: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -119,9 +122,3 @@ def count_words(examples: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def add_up_counts(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Merge word counts into one row for each group and word."""
     return counts.groupBy(*per, "word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-
-def collect_counts(counts: DataFrame) -> pa.Table:
-    """Fetch the words that each make up a millionth of all uses; there can be no more than that."""
-    n_uses = total(map(F.col, _COUNTS))
-    return counts.where(n_uses * MAX_WORDS >= counts.agg(F.sum(n_uses)).scalar()).toArrow()

@@ -109,14 +109,29 @@ def profile_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def typed_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Sniffed records as a table with the given columns and types."""
+def typed_records(
+    records: DataFrame, types: Mapping[str, str], keep_others: bool = False
+) -> DataFrame:
+    """Sniffed records as a table with the given columns and types.
+
+    With `keep_others`, a last column `other_fields` maps all remaining names to their text.
+    """
 
     def column(name: str) -> Column:
         position = F.array_position("header", name).cast("int") - 1
         return F.get("fields", position).try_cast(types[name]).alias(name)
 
-    return records.where(F.col("fields").isNotNull()).select(*map(column, types))
+    def is_other(entry: Column, position: Column) -> Column:
+        is_first_use = F.array_position("header", entry["header"]) == position + 1
+        return ~entry["header"].isin(*types) & is_first_use
+
+    columns, name = list(map(column, types)), "other_fields"
+    if keep_others:
+        while name in types:
+            name += "_"
+        others = F.filter(F.arrays_zip("header", "fields"), is_other)
+        columns.append(F.map_from_entries(others).alias(name))
+    return records.where(F.col("fields").isNotNull()).select(columns)
 
 
 def _text_rank(text: Column) -> Column:

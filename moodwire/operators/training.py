@@ -14,7 +14,6 @@ from moodwire.models.classifier import (
     Settings,
     StarClassifier,
     add_up_counts,
-    collect_counts,
     count_words,
     words_of,
 )
@@ -86,12 +85,12 @@ class CrossValidation:
 
     def refit(self, settings: Settings) -> StarClassifier:
         """The model of all folds together."""
-        return StarClassifier.from_counts(collect_counts(add_up_counts(self._counts)), settings)
+        return StarClassifier.from_counts(add_up_counts(self._counts).toArrow(), settings)
 
     def _test(self, fold_no: int, candidates: Sequence[Settings]) -> Row:
         """A fold's size, then each candidate's hits on it when fitted to the other folds alone."""
         in_fold = F.col("fold_no") == fold_no
-        counts = collect_counts(add_up_counts(self._counts.where(~in_fold)))
+        counts = add_up_counts(self._counts.where(~in_fold)).toArrow()
         logits = {
             f"logits_{number}": StarClassifier.from_counts(counts, settings).logits(F.col("words"))
             for number, settings in enumerate(candidates)

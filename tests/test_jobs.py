@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving
-from moodwire.plans import forum_sql, scoring_sql
-from moodwire.plans.inputs import hosted_items, scorer
-from moodwire.schemas import COMBINED_COLUMNS, POST_FIELDS, TEXT
+from moodwire.plans import forum_sql
+from moodwire.plans.inputs import scorer
+from moodwire.schemas import COMBINED_COLUMNS, MESSAGES, POST_FIELDS, TABLES, TEXT
 from moodwire.sources.catalog import read_catalog_table
 from moodwire.sources.csv_exports import current_export
 from moodwire.sources.result_tables import AppendTable, RefreshedTable, RowCountError
@@ -20,6 +20,7 @@ from moodwire.sources.topics import FolderTopics
 from tests.support import expected, plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Stop, stopping
+from tests.support.odd_rows import at, notice
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,16 @@ def test_a_second_crawl_updates_the_tables_and_cleaning_reads_them(spark, sample
     assert_same_rows(rows, expected.clean_news_feed(sample))
 
 
+def test_a_message_with_thousands_of_keys_is_crawled_whole(spark, out):
+    junk = {f"key{number}": str(number) for number in range(2_001)}
+    payloads = [json.dumps(fields).encode() for fields in (junk, {"url": "a"}, {"url": "b"})]
+    messages = [("news_topic", 0, offset, at(0), body) for offset, body in enumerate(payloads)]
+    profile = intake.crawl_tables(spark.createDataFrame(messages, MESSAGES), "crowded", out)
+    assert profile.count() == 2_002
+    row = read_catalog_table(spark, "crowded", "news_topic").where("url IS NULL").first().asDict()
+    assert row.pop("other_fields") | row == junk | {"url": None}
+
+
 def test_combining_no_rows_keeps_the_previous_export(spark, out):
     cleaned = spark.createDataFrame([("u", "t", "2024-05-01")], list(COMBINED_COLUMNS))
     file = cleaning.combine_cleaned(cleaned, out)
@@ -179,13 +190,12 @@ def test_each_valid_request_gets_one_answer_in_record_order(read, model, out, st
     assert [tuple(map(plain.decimal, r)) for r in records] == [row[4:] for row in by_request[0]]
 
 
-def test_a_long_file_continues_on_further_pages(spark, handmade, out, stored, monkeypatch):
-    items = hosted_items(spark, handmade.path)
-    scoring.store_probability_documents(items, out)
-    assert stored("probability_documents").count() == 8
-    monkeypatch.setattr(scoring, "PAGE_ROWS", 7)
+def test_a_file_of_any_length_is_one_document(spark, out, stored):
+    values = "1 AS file_id", "3 * id AS row_no", "id AS negative", "0 AS neutral", "0 AS positive"
+    items = spark.range(100_001).selectExpr(*values, "'Negative' AS sentiments")
     records = scoring.store_probability_documents(items, out)
-    assert_same_rows(records, handmade.sql(scoring_sql.PROBABILITY_RECORDS))
+    assert stored("probability_documents").count() == 1
+    assert records.where("record_no = negative").count() == 100_001
 
 
 def test_the_store_scores_each_text_once_in_whatever_order_files_come(

@@ -65,10 +65,20 @@ def test_naive_bayes_weights_follow_from_the_counts(spark):
     assert logits == pytest.approx([math.log(a / 7 * b) for a, b in zip(priors, likelihoods)])
 
 
-def test_the_number_of_known_words_is_bounded(spark, sample, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_WORDS", 200)
-    model = train_classifier(rating_examples(read_table(spark, sample.path, "rated_texts")))
-    assert 1 < len(model.words) <= 200
+def test_the_number_of_known_words_is_bounded(spark, sample):
+    ratings = read_table(spark, sample.path, "rated_texts")
+    words = ratings.select(F.explode(classifier.words_of(F.col("body"), n_buckets=200)))
+    assert words.distinct().count() == 200 + 1
+
+
+def test_a_word_counts_even_below_a_millionth_of_all_uses(spark):
+    is_rare = F.col("id") < 5
+    text = F.when(is_rare, "dreadful").otherwise(" ".join(f"w{number}" for number in range(300)))
+    stars = F.when(is_rare, 1).otherwise(F.col("id") % 5 + 1)
+    ratings = spark.range(20_000).select("id", text, stars).toDF("text_id", "body", "stars")
+    model = train_classifier(rating_examples(ratings))
+    logits = score_texts(ratings.where("text_id = 0"), "body", model).first().logits
+    assert logits[0] - max(logits[1:]) == pytest.approx(math.log(7 / 2), abs=0.01)
 
 
 def test_tuning_marks_the_best_of_three_candidates(spark, tables):
