@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 # BERT's special tokens, its mark for a piece inside a word, and its length limits.
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
@@ -22,6 +22,7 @@ MAX_WORD_LENGTH = 100
 MAX_VOCABULARY = 1_000_000
 
 _MAX_REMEMBERED_WORDS = 250_000
+_CONTROL_OR_FORMAT = r"(?![\t\n\r])[\p{Cc}\p{Cf}]"
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,10 @@ class Splitter:
         self._tokenizer = Tokenizer(
             models.WordPiece(rows, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_LENGTH)
         )
-        self._tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
+        # The stock cleaning would also drop U+FFFD and private-use characters, which are text.
+        cleaning = normalizers.Replace(Regex(_CONTROL_OR_FORMAT), "")
+        uncasing = normalizers.BertNormalizer(clean_text=False, lowercase=True)
+        self._tokenizer.normalizer = normalizers.Sequence([cleaning, uncasing])
         self._tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
         # `Word`, `word,` and `word.` are three spellings, but the tokenizer sees `word` only once.
         bare_words = _WordCache(self._encode)

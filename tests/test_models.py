@@ -22,6 +22,7 @@ from tests.support.onnx_model import write_embedding_model
 fragments = st.sampled_from(
     ["vac", "CINE", "s", "a", "Café", "e\u0301", "İ", "山", "🙂", "!", "$", "—", "##", "[UNK]"]
     + [" ", "\t", "\r\n", "\u00a0", "\u2028", "\u200b", "\x00", "\x0b", "\x85"]
+    + ["\N{REPLACEMENT CHARACTER}", chr(0xE000)]
 )
 
 
