@@ -48,7 +48,7 @@ OPTIONS = {
     "database": {"help": "catalog database of the raw tables"},
     "model": {"help": "token weights table, trained classifier or ONNX model folder"},
     "batch_size": {"help": "texts that the model takes at once", "type": int},
-    "whole_texts": {"help": "read beyond the model's 510 pieces", "action": "store_true"},
+    "whole_texts": {"help": "let token weights read past 510 pieces", "action": "store_true"},
     "run_date": {"help": "yyyyMMdd; all runs if left out", "type": _run_date},
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
     "name": {"help": "a query from the README", "choices": named_queries(), "metavar": "NAME"},
@@ -222,10 +222,10 @@ def distill(spark: SparkSession, data: str, out: str) -> None:
 
 
 @command
-def fine_tune(spark: SparkSession, data: str, model: str, out: str) -> None:
-    """Fit a star layer on an ONNX encoder, test it and save both."""
+def fit_head(spark: SparkSession, data: str, model: str, out: str) -> None:
+    """Fit a star layer on a frozen ONNX encoder, test it and save both."""
     ratings = read_table(spark, data, "rated_texts")
-    training.fine_tune_and_test(ratings, OnnxTransformer.load(spark, model), out)
+    training.fit_head_and_test(ratings, OnnxTransformer.load(spark, model), out)
 
 
 @command

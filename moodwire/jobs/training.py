@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.sentiment import star_columns, star_label
 from moodwire.models import Scorer
 from moodwire.models.classifier import Settings, train_classifier
-from moodwire.models.transformer import OnnxTransformer, fine_tune_head
+from moodwire.models.transformer import OnnxTransformer, fit_star_head
 from moodwire.operators.evaluation import is_usable_rating
 from moodwire.operators.scoring import PROBABILITIES, label_texts, score_texts, with_sentiment
 from moodwire.operators.training import (
@@ -97,10 +97,10 @@ def distill(items: DataFrame, logits: str, model_path: str) -> DataFrame:
     return labels
 
 
-def fine_tune_and_test(ratings: DataFrame, encoder: OnnxTransformer, model_path: str) -> DataFrame:
+def fit_head_and_test(ratings: DataFrame, encoder: OnnxTransformer, model_path: str) -> DataFrame:
     """Fit and save a star layer on a pretrained encoder; return the held-out predictions."""
     training, held_out = hold_out(rating_examples(ratings), "text_id")
-    model = fine_tune_head(encoder, training)
+    model = fit_star_head(encoder, training)
     model.save(ratings.sparkSession, model_path)
     return _test_on_ratings(model, held_out)
 

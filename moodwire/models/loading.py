@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from moodwire.models import Scorer
 from moodwire.models.classifier import CLASSIFIER_FILE, StarClassifier
 from moodwire.models.token_weights import TokenWeightsModel
-from moodwire.models.transformer import GRAPH_FILE, HEAD_FOLDER, OnnxTransformer, TunedTransformer
+from moodwire.models.transformer import GRAPH_FILE, HEAD_FOLDER, OnnxTransformer, EncoderWithHead
 from moodwire.schemas import TABLES
 from moodwire.sources.filesystem import HadoopPath
 
@@ -13,20 +13,18 @@ from moodwire.sources.filesystem import HadoopPath
 def load_model(
     spark: SparkSession, path: str, batch_size: int | None = None, whole_texts: bool = False
 ) -> Scorer:
-    """Load a tuned or plain ONNX transformer, a trained classifier or a table of token weights.
+    """Load an ONNX transformer with or without a fitted head, a classifier or token weights.
 
-    `batch_size` replaces the model's own default, and `whole_texts` makes it read beyond its 510
-    pieces. The classifier has no batches and always reads whole texts.
+    `batch_size` replaces the model's own default. `whole_texts` makes token weights read beyond
+    510 pieces, as the other kinds always do.
     """
     location = HadoopPath(spark, path)
-    options = {"whole_texts": whole_texts}
-    if batch_size is not None:
-        options |= {"batch_size": batch_size}
+    options = {} if batch_size is None else {"batch_size": batch_size}
     if (location / HEAD_FOLDER).exists():
-        return TunedTransformer.load(spark, path, **options)
+        return EncoderWithHead.load(spark, path, **options)
     if (location / GRAPH_FILE).exists():
         return OnnxTransformer.load(spark, path, **options)
     if (location / CLASSIFIER_FILE).exists():
         return StarClassifier.load(spark, path)
     weights = spark.read.schema(TABLES["model_vocab"]).parquet(path)
-    return TokenWeightsModel.from_table(weights, **options)
+    return TokenWeightsModel.from_table(weights, whole_texts=whole_texts, **options)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from moodwire.models.wordpiece import PAD, Splitter, Vocabulary
 from moodwire.schemas import STARS
-from moodwire.session import materialize, parallelism, scratch_folder
+from moodwire.session import materialize, on_all_cores, scratch_folder
 from moodwire.sources.filesystem import HadoopPath
 
 GRAPH_FILE = "model.onnx"
@@ -38,22 +38,17 @@ _FEATURES, _MARGINS = "_features", "_margins"
 class OnnxTransformer:
     """Each executor fetches the graph once, and each Python worker loads it once.
 
-    It reads 510 pieces of a text. With `whole_texts` it reads the rest in further windows.
+    It reads a whole text in windows of 510 pieces, and averages them by their lengths.
     """
 
     folder: str
     shipped_as: str
     vocabulary: Vocabulary
     batch_size: int
-    whole_texts: bool
 
     @classmethod
     def load(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        batch_size: int = BATCH_SIZE,
-        whole_texts: bool = False,
+        cls, spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE
     ) -> "OnnxTransformer":
         if batch_size < 1:
             raise ValueError("the batch size must be positive")
@@ -64,30 +59,27 @@ class OnnxTransformer:
         shipped = HadoopPath(spark, scratch_folder(spark, "model")) / name
         shipped.fill_from([files / GRAPH_FILE])
         spark.sparkContext.addFile(shipped.uri())
-        return cls(folder, name, vocabulary, batch_size, whole_texts)
+        return cls(folder, name, vocabulary, batch_size)
 
     def add_logits(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add the graph's vector for each text.
-
-        A row costs far more to score than to move, so the rows are first dealt out to all cores.
-        """
+        """Add the graph's vector for each text, in the tasks that hold them if those are enough."""
         predict = predict_batch_udf(
             lambda: _Runner(self).predict,
             return_type=ArrayType(DoubleType()),
             batch_size=_SORT_GROUP,
         )
-        return df.repartition(parallelism(df.sparkSession)).withColumn(name, predict(text))
+        return on_all_cores(df).withColumn(name, predict(text))
 
 
 @dataclass(frozen=True)
-class TunedTransformer:
+class EncoderWithHead:
     """A pretrained encoder with a classification layer that was fitted to star ratings."""
 
     encoder: OnnxTransformer
     head: LogisticRegressionModel
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, **encoder_options: int) -> "TunedTransformer":
+    def load(cls, spark: SparkSession, folder: str, **encoder_options: int) -> "EncoderWithHead":
         head = LogisticRegressionModel.load(f"{folder}/{HEAD_FOLDER}")
         return cls(OnnxTransformer.load(spark, folder, **encoder_options), head)
 
@@ -104,19 +96,17 @@ class TunedTransformer:
         return scored.select(*df.columns, vector_to_array(_MARGINS).alias(name))
 
 
-def fine_tune_head(
+def fit_star_head(
     encoder: OnnxTransformer, examples: DataFrame, max_passes: int = 20, penalty: float = 1e-3
-) -> TunedTransformer:
+) -> EncoderWithHead:
     """Fit a new classification layer to rows of `text` and `stars`; the encoder stays frozen.
 
     The costly encoder runs once over all texts. Only its stored vectors take part in the passes
-    of MLlib's distributed fit.
+    of MLlib's distributed fit. Raises ValueError unless every star has an example.
     """
-    # One empty text for each star gives the layer five finite outputs even if a star is missing.
-    every_star = examples.sparkSession.range(0, len(STARS), numPartitions=1)
-    rows = examples.select("text", (F.col("stars") - 1).alias("label")).union(
-        every_star.select(F.lit(""), "id")
-    )
+    rows = examples.select("text", (F.col("stars") - 1).alias("label"))
+    if rows.select("label").distinct().count() < len(STARS):
+        raise ValueError("fitting a head takes examples of all five stars")
     encoded = encoder.add_logits(rows, F.col("text"), _FEATURES).drop("text")
     vectors = materialize(encoded, "encoded").withColumn(_FEATURES, array_to_vector(_FEATURES))
     layer = LogisticRegression(
@@ -128,7 +118,7 @@ def fine_tune_head(
         probabilityCol="",
         predictionCol="",
     )
-    return TunedTransformer(encoder, layer.fit(vectors))
+    return EncoderWithHead(encoder, layer.fit(vectors))
 
 
 class _Runner:
@@ -146,7 +136,7 @@ class _Runner:
 
     def predict(self, texts: np.ndarray) -> np.ndarray:
         model = self._model
-        windows = self._splitter.model_input(pa.array(texts.ravel()), model.whole_texts)
+        windows = self._splitter.model_input(pa.array(texts.ravel()), whole_texts=True)
         ids, offsets = model.vocabulary.ids[windows.rows], windows.offsets
         lengths = np.diff(offsets)
         by_length = np.argsort(lengths)

@@ -59,6 +59,20 @@ def parallelism(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out the rows of an input that is too small to give every core a task of its own.
+
+    A larger input, or a stream, keeps the tasks of its source and is not shuffled.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if estimate < cores * task_bytes else df
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into shared storage, for plans that read it more than once.
 

@@ -6,17 +6,25 @@ _FLOAT, _INT64 = 1, 7
 _INPUTS = (b"input_ids", b"attention_mask", b"token_type_ids")
 
 
-def write_embedding_model(folder, tokens, embeddings):
-    """A model folder whose graph gives each token its row of `embeddings`."""
+def write_embedding_model(folder, tokens, embeddings, summed=False):
+    """A model folder whose graph gives each token its row of `embeddings`.
+
+    With `summed` it gives each text the sum of those rows instead, as a classifier gives logits.
+    """
     table = np.array(embeddings, np.float32)
     shape = [(1, size) for size in table.shape]
     tensor = _fields(*shape, (2, _FLOAT), (8, b"table"), (9, table.tobytes()))
+    lookup = _fields((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
+    drop_axis = _fields((1, b"keepdims"), (3, 0), (20, 2))
+    total = _fields((1, b"states"), (1, b"axis"), (2, b"logits"), (4, b"ReduceSum"), (5, drop_axis))
+    axis = _fields((1, 1), (2, _INT64), (7, 1), (8, b"axis"))
     graph = _fields(
-        (1, _fields((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))),
+        (1, lookup),
+        *([(1, total), (5, axis)] if summed else []),
         (2, b"embedding"),
         (5, tensor),
         *((11, _port(name, _INT64)) for name in _INPUTS),
-        (12, _port(b"states", _FLOAT)),
+        (12, _port(b"logits" if summed else b"states", _FLOAT)),
     )
     folder.mkdir()
     (folder / "model.onnx").write_bytes(_fields((1, 8), (7, graph), (8, _fields((2, 17)))))

@@ -81,11 +81,11 @@ def test_a_command_leaves_its_result(run, tmp_path, line):
     assert OUTPUTS[line] in os.listdir(tmp_path / "out")
 
 
-def test_fine_tuning_saves_a_whole_model(run, handmade, tmp_path):
+def test_fitting_a_head_saves_a_whole_model(run, handmade, sample, tmp_path):
     rows = handmade.rows("model_vocab")
     tokens, weights = [row.token for row in rows], [row.weights for row in rows]
     encoder = write_embedding_model(tmp_path / "encoder", tokens, weights)
-    run("fine-tune --data {data} --out {out} --model " + encoder)
+    run(f"fit-head --data {sample.path} --out {{out}} --model {encoder}")
     assert sorted(os.listdir(tmp_path / "out")) == ["head", "model.onnx", "vocab.txt"]
 
 

@@ -10,7 +10,7 @@ from moodwire.models import wordpiece
 from moodwire.models.loading import load_model
 from moodwire.models.token_weights import TokenWeightsModel
 from moodwire.models.wordpiece import Splitter, Vocabulary
-from moodwire.operators.scoring import label_texts
+from moodwire.operators.scoring import label_texts, score_texts
 from moodwire.plans.inputs import scorer
 from moodwire.plans.scoring import score_text_logits
 from moodwire.sources.tables import read_table
@@ -84,11 +84,25 @@ def test_an_onnx_model_scores_as_its_weights_say(spark, handmade, tmp_path, batc
     tokens, weights = [row.token for row in rows], [row.weights for row in rows]
     folder = write_embedding_model(tmp_path / "model", tokens, weights)
     logits = score_text_logits(spark, handmade.path, model=folder, batch_size=batch_size)
-    assert_same_rows(logits, expected.score_text_logits(handmade))
+    posts = plain.latest_posts(handmade.rows("forum_posts"))
+    short = {post.id for post in posts if len(plain.model(handmade).pieces(post.title or "")) <= 510}
+    wanted = [row for row in expected.score_text_logits(handmade) if row[0] in short]
+    assert_same_rows(logits.where(F.col("id").isin(short)), wanted)
     with pytest.raises(ValueError, match="batch size"):
         load_model(spark, folder, batch_size=0)
 
 
+def test_a_classifier_graph_is_used_as_it_is_and_a_large_scan_is_not_shuffled(spark, tmp_path):
+    tokens = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "bad", "good"]
+    weights = [[0] * 5] * 4 + [[2, 1, 0, 0, 0], [0, 0, 0, 1, 3]]
+    model = load_model(spark, write_embedding_model(tmp_path / "model", tokens, weights, True))
+    texts = spark.createDataFrame([("bad",), ("good bad good",)], ["text"])
+    logits = [("bad", [2, 1, 0, 0, 0]), ("good bad good", [2, 1, 0, 2, 6])]
+    assert_same_rows(score_texts(texts, "text", model), logits)
+    many = spark.range(10**11, numPartitions=500).selectExpr("string(id) AS text")
+    assert score_texts(many, "text", model).rdd.getNumPartitions() == 500
+
+
 def test_whole_texts_are_read_window_by_window(spark, handmade, tmp_path):
     rows = handmade.rows("model_vocab")
     tokens, weights = [row.token for row in rows], [row.weights for row in rows]

@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.jobs.training import fine_tune_and_test, train_and_test
+from moodwire.jobs.training import fit_head_and_test, train_and_test
 from moodwire.models import classifier
 from moodwire.models.classifier import Settings, train_classifier
 from moodwire.models.loading import load_model
@@ -133,14 +133,16 @@ def test_the_trained_model_labels_every_item_with_text(spark, tables):
         assert fmean(hosted == own for hosted, own in pairs if hosted and own) >= 0.55
 
 
-def test_a_tuned_head_learns_to_read_an_encoder_and_is_saved_with_it(spark, sample, tmp_path):
+def test_a_fitted_head_learns_to_read_an_encoder_and_is_saved_with_it(spark, sample, tmp_path):
     vocabulary = sample.rows("model_vocab")
     # Reversed and widened, these embeddings mean nothing until a head has been fitted to them.
     embeddings = [[*row.weights[::-1], len(row.token)] for row in vocabulary]
     folder = write_embedding_model(tmp_path / "base", [row.token for row in vocabulary], embeddings)
     ratings, saved = read_table(spark, sample.path, "rated_texts"), str(tmp_path / "tuned")
-    predictions = fine_tune_and_test(ratings, load_model(spark, folder), saved)
+    predictions = fit_head_and_test(ratings, load_model(spark, folder), saved)
     assert_predicts_ratings(sample, rows_of(predictions))
+    with pytest.raises(ValueError, match="all five stars"):
+        fit_head_and_test(ratings.where("stars < 5"), load_model(spark, folder), saved)
     held_out = ratings.join(predictions, "text_id", "left_semi")
     reloaded = label_texts(held_out, "body", load_model(spark, saved))
     columns = ["text_id", "sentiments"]
