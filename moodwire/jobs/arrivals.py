@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.arrivals import (
     UNRECOGNIZED,
+    announced_messages,
     extract_arrivals,
     notice_entries,
+    offset_ranges,
     route_arrivals,
 )
 from moodwire.operators.cleaning import combine_messages
 from moodwire.operators.grouping import broadcast_if_small
 from moodwire.operators.messages import with_object_key
-from moodwire.schemas import OBJECT_KEY
+from moodwire.schemas import MESSAGE_KEY
 from moodwire.session import materialize
 from moodwire.sources.result_tables import AppendTable, RefreshedTable
 
@@ -52,23 +54,26 @@ class ArrivalCleaner:
             keys=["object_key", "record_no"],
             time_column="appended_at",
         )
-        self.bookmark = AppendTable(
-            spark, f"{out}/bookmark", "bucket string, object_key string", keys=OBJECT_KEY
-        )
+        position = "topic string, partition_no bigint, offset_no bigint"
+        self.bookmark = AppendTable(spark, f"{out}/bookmark", position, keys=MESSAGE_KEY)
 
     def run(self, notices: DataFrame, messages: DataFrame) -> int:
         """Clean and merge the announced objects that are not bookmarked; return how many.
 
         The merge commits only when both feeds are fully cleaned, and the bookmark moves last. A
         run that stops earlier is repeated, and the merge then skips the rows that it already
-        holds. An object without a message is not bookmarked.
+        holds. An object without a message is not bookmarked. The bookmark and the messages are
+        read only around the announced offsets.
         """
-        key = list(OBJECT_KEY)
-        announced = extract_arrivals(notices).select(key).distinct()
-        pending = materialize(announced.join(self.bookmark.read(), key, "left_anti"), "pending")
-        distinct = with_object_key(messages).dropDuplicates(key)
+        key = list(MESSAGE_KEY)
+        pending = materialize(announced_messages(extract_arrivals(notices)).distinct(), "announced")
+        if self.bookmark.exists():
+            done = self.bookmark.read().where(offset_ranges(pending))
+            pending = materialize(pending.join(done, key, "left_anti"), "pending")
+        nearby = messages.where(offset_ranges(pending))
         # If the list is short, all other messages are dropped at the scan, before any shuffle.
-        objects = materialize(distinct.join(broadcast_if_small(pending), key, "left_semi"), "due")
+        due = nearby.join(broadcast_if_small(pending), key, "left_semi")
+        objects = materialize(due.dropDuplicates(key), "due")
         n_rows = self.combined.add_distinct(with_object_key(combine_messages(objects)))
         n_objects = self.bookmark.append(objects)
         log.info("merged %d rows of %d new objects", n_rows, n_objects)

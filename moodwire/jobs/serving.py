@@ -5,14 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators.manifests import dataset_rows, manifest_problems, parse_manifests
-from moodwire.operators.posts import current_posts, upsert_fetches
+from moodwire.operators.posts import current_posts, merge_states
 from moodwire.schemas import ENRICHED_COLUMNS
 from moodwire.session import run_together
+from moodwire.sources.change_tables import ChangeTable
 from moodwire.sources.csv_files import read_manifest
 from moodwire.sources.result_tables import RefreshedTable
 
 log = logging.getLogger(__name__)
 
+_CURRENT_POSTS = """id string, title string, author string, score bigint, num_comments bigint,
+    subreddit_id string, first_fetched_at timestamp, last_fetched_at timestamp"""
+
 
 def refresh_datasets(manifests: DataFrame, files: DataFrame, out: str) -> RefreshedTable:
     """Replace the table `datasets` by what the manifests list now, and return it.
@@ -46,13 +50,13 @@ def refresh_from_manifest(spark: SparkSession, manifest_path: str, out: str) ->
     return serving
 
 
-def upsert_posts(fetches: DataFrame, out: str) -> RefreshedTable:
+def upsert_posts(fetches: DataFrame, out: str) -> ChangeTable:
     """Merge a batch of fetches into the table `current_posts`, and return it.
 
-    New posts are inserted and known ones updated. Loading a batch twice changes nothing.
+    New posts are inserted and known ones updated, at the cost of writing the batch alone. Loading
+    a batch twice changes nothing that a reader sees.
     """
-    table = RefreshedTable(fetches.sparkSession, f"{out}/current_posts")
-    merged = upsert_fetches(table.read(), fetches) if table.current() else current_posts(fetches)
-    refresh = table.full_refresh(merged)
-    log.info("%s now holds %d posts", table.path, refresh.n_rows)
+    table = ChangeTable(fetches.sparkSession, f"{out}/current_posts", _CURRENT_POSTS, merge_states)
+    if refresh := table.add(current_posts(fetches)):
+        log.info("wrote the state of %d posts to %s", refresh.n_rows, table.path)
     return table

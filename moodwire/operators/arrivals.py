@@ -2,14 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.json_text import read_json
 from moodwire.functions.numbers import floor_divide
+from moodwire.functions.objects import object_name, raw_bucket
 from moodwire.operators.columns import evaluate_once
-from moodwire.operators.grouping import broadcast_if_small, running, salted_join
-from moodwire.schemas import NOTICE, OBJECT_KEY
+from moodwire.operators.grouping import (
+    MAX_PUSHED_TERMS,
+    any_of,
+    broadcast_if_small,
+    running,
+    salted_join,
+)
+from moodwire.schemas import MESSAGE_KEY, NOTICE, OBJECT_KEY
 
 ROUTED = "routed"
 UNRECOGNIZED = "unrecognized"
@@ -21,6 +28,8 @@ MAX_LANDING_DELAY = timedelta(hours=24)
 # Cells of time that one task orders at once.
 CELLS_PER_BLOCK = 65_536
 
+_OFFSETS_PER_RANGE = 1 << 16
+
 
 def notice_entries(notices: DataFrame) -> DataFrame:
     """One row per entry of each notice's Records list, or one for a notice that is invalid.
@@ -61,6 +70,32 @@ def extract_arrivals(notices: DataFrame, object_key: str | None = None) -> DataF
     return extract_arrivals(candidates).where(F.col("object_key") == object_key)
 
 
+def announced_messages(arrivals: DataFrame) -> DataFrame:
+    """The topic, partition and offset of each arrival that is named exactly as a message lands."""
+    topic, partition, offset = (
+        F.regexp_extract("object_key", r"^(\w+)-(-?\d+)-(-?\d+)\.csv\z", group) for group in (1, 2, 3)
+    )
+    position = topic, partition.try_cast("bigint"), offset.try_cast("bigint")
+    parsed = arrivals.withColumns(dict(zip(MESSAGE_KEY, position)))
+    is_exact = F.col("object_key") == object_name(*map(F.col, MESSAGE_KEY))
+    in_bucket = F.col("bucket") == raw_bucket(F.col("topic"))
+    return parsed.where(is_exact & in_bucket).select(*MESSAGE_KEY)
+
+
+def offset_ranges(positions: DataFrame) -> Column:
+    """A short filter for a scan that passes all these messages, and as few others as it can."""
+    stretch = floor_divide(F.col("offset_no"), _OFFSETS_PER_RANGE)
+    bounds = [extreme(name) for name in MESSAGE_KEY[1:] for extreme in (F.min, F.max)]
+    for finer in (["partition_no", stretch], [stretch], ["partition_no"], []):
+        ranges = positions.groupBy("topic", *finer).agg(*bounds).take(MAX_PUSHED_TERMS + 1)
+        if len(ranges) <= MAX_PUSHED_TERMS:
+            topic, partition, offset = map(F.col, MESSAGE_KEY)
+            return any_of(
+                [(topic == r[0]) & partition.between(*r[-4:-2]) & offset.between(*r[-2:]) for r in ranges]
+            )
+    return F.lit(True)
+
+
 def route_arrivals(arrivals: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per arrival and stage of its bucket's route, or one `unrecognized` row."""
     staged = arrivals.join(broadcast_if_small(routes), "bucket", "left").select(

@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.session import parallelism
+from moodwire.session import materialize, parallelism
 
 # Lookup tables of a few narrow columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
 
+# A scan is narrowed to at most this many ranges or values.
+MAX_PUSHED_TERMS = 100
+
 # With several salts for each task, hashing spreads a crowded key evenly.
 _SALTS_PER_TASK = 4
 
@@ -144,6 +147,31 @@ def broadcast_if_small(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree, since a long chain would exhaust the stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+def among_values(keys: DataFrame, column: str) -> Column:
+    """A filter for a scan that passes all values of `column` in `keys`, and few others if it can."""
+    values = [row[0] for row in keys.select(column).distinct().take(MAX_PUSHED_TERMS + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_PUSHED_TERMS else F.lit(True)
+
+
+def named_rows(df: DataFrame, keys: DataFrame, purpose: str) -> DataFrame:
+    """The rows of a large table that have one of some keys.
+
+    The first key column narrows the scan. If the keys are few, the other rows are dropped in the
+    scan's own tasks, before any shuffle.
+    """
+    keys = materialize(keys.distinct(), purpose)
+    narrowed = df.where(among_values(keys, keys.columns[0]))
+    return narrowed.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+
 def range_slices(df: DataFrame, column: str, n_slices: int) -> list[DataFrame]:
     """Cut a backlog into consecutive ranges of a non-NULL column, of about equal size.
 

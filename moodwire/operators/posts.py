@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import author_name
 from moodwire.functions.times import epoch_to_timestamp, parse_compact_date
-from moodwire.operators.grouping import MAX_BROADCAST_ROWS, latest_rows, top_k
+from moodwire.operators.grouping import latest_rows, top_k
 
 # Length of a community's top list.
 TOP_POSTS = 300
@@ -44,9 +44,14 @@ def filter_community(fetches: DataFrame, community: str) -> DataFrame:
     return here.join(last_seen, "id", "left").where(stayed).drop("elsewhere_at")
 
 
+def by_score() -> list[Column]:
+    """The order of a top list."""
+    return [F.desc_nulls_last("score"), F.asc("id")]
+
+
 def top_posts(posts: DataFrame, k: int = TOP_POSTS, per: Sequence[str] = ()) -> DataFrame:
     """The `k` highest scores, NULL last and ties by id, numbered from 1 in `place`."""
-    return top_k(posts, k, [F.desc_nulls_last("score"), "id"], per)
+    return top_k(posts, k, by_score(), per)
 
 
 def has_valid_run_date() -> Column:
@@ -94,27 +99,12 @@ def list_churn(lists: DataFrame) -> DataFrame:
 
 def current_posts(fetches: DataFrame) -> DataFrame:
     """One row per post, with the values of its latest fetch and the times of its first and last."""
-    return _merge_states(_as_states(fetches))
-
-
-def upsert_fetches(current: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Merge fetches into `current_posts`. Order, repeats and batch borders do not matter.
-
-    For a short batch, the posts that it does not touch are passed through without a shuffle.
-    """
-    if fetches.count() > MAX_BROADCAST_ROWS:
-        return _merge_states(current.unionByName(_as_states(fetches)))
-    ids = F.broadcast(fetches.select("id"))
-    touched = current.join(ids, "id", "left_semi").unionByName(_as_states(fetches))
-    return current.join(ids, "id", "left_anti").unionByName(_merge_states(touched))
-
-
-def _as_states(fetches: DataFrame) -> DataFrame:
     times = (F.col("fetched_at").alias(name) for name in ("first_fetched_at", "last_fetched_at"))
-    return fetches.select("id", *_CURRENT_VALUES, *times)
+    return merge_states(fetches.select("id", *_CURRENT_VALUES, *times))
 
 
-def _merge_states(states: DataFrame) -> DataFrame:
+def merge_states(states: DataFrame) -> DataFrame:
+    """Fold rows of `current_posts` into one per post. Order and repeats do not matter."""
     merged = states.groupBy("id").agg(
         F.max_by(F.struct(*_CURRENT_VALUES), "last_fetched_at").alias("latest"),
         F.min("first_fetched_at").alias("first_fetched_at"),

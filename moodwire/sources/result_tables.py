@@ -4,10 +4,11 @@ import json
 import secrets
 import uuid
 from collections import deque
-from collections.abc import Container, Sequence
+from collections.abc import Collection, Container, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,16 @@ class RowCountError(RuntimeError):
     """A result has another number of rows than its job requires, and was not published."""
 
 
+class Part(NamedTuple):
+    """The rows that one refresh wrote."""
+
+    refresh_id: str
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Refresh:
-    """One complete replacement of a table."""
+    """One version of a table: its own rows, and the earlier parts that it `builds_on`, if any."""
 
     refresh_id: str
     version: int
@@ -36,6 +44,11 @@ class Refresh:
     n_rows: int
     batch_id: int | None
     schema: str
+    builds_on: Sequence[Sequence] = ()
+
+    def parts(self) -> list[Part]:
+        """All parts of this version, the oldest first."""
+        return [*(Part(*part) for part in self.builds_on), Part(self.refresh_id, self.n_rows)]
 
 
 class RefreshedTable:
@@ -54,7 +67,8 @@ class RefreshedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._written: deque[HadoopPath] = deque()
+        self._written: dict[str, HadoopPath] = {}
+        self._recent: deque[Refresh] = deque(maxlen=KEPT_REFRESHES)
 
     def current(self) -> Refresh | None:
         """The latest finished refresh, if there is one."""
@@ -69,7 +83,8 @@ class RefreshedTable:
         if refresh is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(json.loads(refresh.schema))
-        return self.spark.read.schema(schema).parquet(self.folder(refresh.refresh_id))
+        folders = (self.folder(part.refresh_id) for part in refresh.parts())
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def history(self) -> DataFrame:
         """One row for every finished refresh."""
@@ -87,12 +102,13 @@ class RefreshedTable:
         skip_if_empty: bool = False,
         expected_rows: int | None = None,
         batch_id: int | None = None,
+        builds_on: Sequence[Part] = (),
     ) -> Refresh | None:
         """Replace all rows by `df` and record that under a new unique id.
 
         With `skip_if_empty`, no rows leave the table as it is and give None. A count other than
         `expected_rows` leaves it as it is and raises. Streams note the `batch_id` they have
-        folded in, to recognise a replay.
+        folded in, to recognise a replay. The parts in `builds_on` stay beside the new rows.
         """
         refresh_id = str(uuid.uuid4())
         folder = HadoopPath(self.spark, self.folder(refresh_id)).claim()
@@ -108,13 +124,16 @@ class RefreshedTable:
         previous = self.current()
         version = previous.version + 1 if previous else 1
         now = datetime.now(UTC).isoformat()
-        refresh = Refresh(refresh_id, version, now, n_rows, batch_id, df.schema.json())
+        kept = [list(part) for part in builds_on]
+        refresh = Refresh(refresh_id, version, now, n_rows, batch_id, df.schema.json(), kept)
         record = HadoopPath(self.spark, f"{self.path}/refreshes/{version:012d}-{refresh_id}.json")
         record.write_text(json.dumps(asdict(refresh)))
 
-        self._written.append(folder)
-        if len(self._written) > KEPT_REFRESHES:
-            self._written.popleft().remove()
+        self._written[refresh_id] = folder
+        self._recent.append(refresh)
+        in_use = {part.refresh_id for recent in self._recent for part in recent.parts()}
+        for outdated in self._written.keys() - in_use:
+            self._written.pop(outdated).remove()
         return refresh
 
 
@@ -134,6 +153,10 @@ class AppendTable:
     time_column: str | None = None
     partition_by: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether anything has been appended."""
+        return HadoopPath(self.spark, self.path).last_match("[!_.]*") is not None
+
     def read(self) -> DataFrame:
         """All rows; none before the first append."""
         return self._declared(self._stored())
@@ -143,12 +166,10 @@ class AppendTable:
         HadoopPath(self.spark, self.path).make_folder()
         return self._declared(stream_parquet(self.spark, self.path, self._stored_schema()))
 
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows whose `time_column` lies between two UTC instants, both included."""
-        months = range(start.year * 100 + start.month, end.year * 100 + end.month + 1)
-        in_days = F.col("stored_day").between(start.date(), end.date())
-        rows = self._stored(months).where(in_days & F.col(self.time_column).between(start, end))
-        return self._declared(rows)
+    def on_days(self, days: Collection[date]) -> DataFrame:
+        """The rows whose `time_column` falls on one of some UTC days."""
+        months = {day.year * 100 + day.month for day in days}
+        return self._declared(self._stored(months).where(F.col("stored_day").isin(sorted(days))))
 
     def add(self, df: DataFrame) -> int:
         """Append the rows whose keys are new, once each, and return how many that were."""
@@ -157,15 +178,13 @@ class AppendTable:
     def add_distinct(self, df: DataFrame) -> int:
         """Like `add`, for rows that are known to differ in their keys, which saves a shuffle."""
         keys, offered = list(self.keys), self._declared(df)
-        if HadoopPath(self.spark, self.path).last_match("[!_.]*") is None:
+        if not self.exists():
             return self.append(offered)
         if self.time_column is None:
             return self.append(offered.join(self._stored(), keys, "left_anti"))
         with cached(offered):
-            day = utc_day(F.col(self.time_column))
-            days, months = offered.agg(F.collect_set(day), F.collect_set(_month(day))).first()
-            same_days = self._stored(months).where(F.col("stored_day").isin(days))
-            return self.append(offered.join(same_days, keys, "left_anti"))
+            (days,) = offered.agg(F.collect_set(utc_day(F.col(self.time_column)))).first()
+            return self.append(offered.join(self.on_days(days), keys, "left_anti"))
 
     def append(self, df: DataFrame) -> int:
         """Append rows that the caller knows to be new."""
@@ -173,6 +192,8 @@ class AppendTable:
         if self.time_column:
             day = utc_day(F.col(self.time_column))
             rows = rows.withColumns({"stored_day": day, "stored_month": _month(day)})
+            # The writer sorts by folder anyway. In order of days, a scan can skip the other days.
+            rows = rows.sortWithinPartitions(*self._partitions(), "stored_day")
         return write_counted(rows, self.path, "append", self._partitions())
 
     def _stored(self, months: Container[int] | None = None) -> DataFrame:

@@ -1,15 +1,16 @@
 """Streams that watch objects arrive in the store.
 
 Both keep what they have seen in a table laid out by time, and each micro-batch works again only on
-the period that its rows can affect. Notices may therefore be late by any amount.
+the days that its rows can affect. Notices may therefore be late by any amount.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.times import utc_day
 from moodwire.operators.arrivals import (
     BURST_PAUSE,
     MAX_LANDING_DELAY,
@@ -17,19 +18,16 @@ from moodwire.operators.arrivals import (
     extract_arrivals,
     landing_delays,
 )
-from moodwire.operators.grouping import broadcast_if_small
+from moodwire.operators.grouping import any_of, broadcast_if_small, latest_rows
 from moodwire.operators.messages import with_object_key
 from moodwire.schemas import OBJECT_KEY
 from moodwire.session import cached
-from moodwire.sources.result_tables import AppendTable, RefreshedTable
+from moodwire.sources.change_tables import ChangeTable
+from moodwire.sources.result_tables import AppendTable
 from moodwire.streaming.runner import Stage, StreamJob, for_each_batch
 
-Period = tuple[datetime, datetime]
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 _BURSTS = """bucket string, first_at timestamp, last_at timestamp, n_arrivals bigint,
-    n_objects bigint"""
+    n_objects bigint, first_day date, last_day date, version bigint, is_live boolean"""
 _ARRIVALS = "notice_id bigint, record_no int, raised_at timestamp, bucket string, object_key string"
 _SIGHTINGS = "bucket string, object_key string, is_notice boolean, notice_id bigint, at timestamp"
 _SIGHTING_KEY = (*OBJECT_KEY, "is_notice", "notice_id")
@@ -40,31 +38,41 @@ class ArrivalBursts(StreamJob):
     """Groups the arrivals of each routed bucket into bursts, one for every drain of a topic."""
 
     @cached_property
-    def bursts(self) -> RefreshedTable:
-        return RefreshedTable(self.spark, f"{self.out}/bursts", _BURSTS)
+    def bursts(self) -> ChangeTable:
+        return ChangeTable(
+            self.spark,
+            f"{self.out}/bursts",
+            _BURSTS,
+            lambda changes: latest_rows(changes, ["bucket", "first_at"], "version", "is_live"),
+            lambda rows: rows.where("is_live").drop("first_day", "last_day", "version", "is_live"),
+        )
 
     def run(self, notices: DataFrame, routes: DataFrame) -> None:
         arrivals = extract_arrivals(notices).join(broadcast_if_small(routes), "bucket", "left_semi")
         self._run([Stage("bursts", for_each_batch(arrivals, self._update))])
 
     def _update(self, batch: DataFrame) -> None:
+        """Withdraw the bursts that reach into the touched days, and work them out afresh."""
         seen = AppendTable(
             self.spark, f"{self.out}/arrivals", _ARRIVALS, ["notice_id", "record_no"], "raised_at"
         )
-        period = _store(batch, seen, reach=BURST_PAUSE)
-        if period is None:
-            return
-        if self.bursts.current() is None:
-            self.bursts.full_refresh(arrival_bursts(seen.read()))
+        if not (days := _store(batch, seen, reach=BURST_PAUSE)):
             return
+        is_touched = any_of(
+            [(F.col("last_day") >= first) & (F.col("first_day") <= last) for first, last in _runs(days)]
+        )
+        version = self.bursts.version()
+
+        def as_changes(bursts: DataFrame, is_live: bool) -> DataFrame:
+            spans = {"first_day": utc_day(F.col("first_at")), "last_day": utc_day(F.col("last_at"))}
+            state = {"version": F.lit(version).cast("bigint"), "is_live": F.lit(is_live)}
+            return bursts.withColumns(spans | state)
 
-        start, end = period
-        is_touched = (F.col("last_at") >= start) & (F.col("first_at") <= end)
-        previous = self.bursts.read()
-        first, last = _span(previous.where(is_touched), "first_at", "last_at") or period
-        # The period holds every touched burst whole. Others that it cuts are dropped again.
-        rebuilt = arrival_bursts(seen.between(min(start, first), max(end, last)))
-        self.bursts.full_refresh(previous.where(~is_touched).unionByName(rebuilt.where(is_touched)))
+        withdrawn = as_changes(self.bursts.read(is_touched), is_live=False)
+        spanned = _days_between(withdrawn, F.col("first_at"), F.col("last_at")) if version else []
+        # These days hold every touched burst whole. Others that they cut are dropped again.
+        rebuilt = as_changes(arrival_bursts(seen.on_days({*days, *spanned})), is_live=True)
+        self.bursts.add(rebuilt.where(is_touched).unionByName(withdrawn))
 
 
 class LandingDelays(StreamJob):
@@ -87,27 +95,30 @@ class LandingDelays(StreamJob):
 
     def _update(self, batch: DataFrame) -> None:
         seen = AppendTable(self.spark, f"{self.out}/sightings", _SIGHTINGS, _SIGHTING_KEY, "at")
-        period = _store(batch, seen, reach=MAX_LANDING_DELAY)
-        if period is None:
+        if not (days := _store(batch, seen, reach=MAX_LANDING_DELAY)):
             return
-        nearby = seen.between(*period)
+        nearby = seen.on_days(days)
         objects = nearby.where(~F.col("is_notice")).drop("notice_id")
         arrivals = nearby.where("is_notice").withColumnRenamed("at", "raised_at")
         self.matches.add(landing_delays(objects.withColumnRenamed("at", "appended_at"), arrivals))
 
 
-def _store(batch: DataFrame, seen: AppendTable, reach: timedelta) -> Period | None:
-    """Add a micro-batch to a table and return the period within `reach` of its rows, if any."""
+def _store(batch: DataFrame, seen: AppendTable, reach: timedelta) -> list[date]:
+    """Add a micro-batch to a table and return the UTC days within `reach` of its rows."""
+    micros, at = reach // timedelta(microseconds=1), F.unix_micros(seen.time_column)
     with cached(batch):
         seen.add(batch)
-        span = _span(batch, seen.time_column, seen.time_column)
-    return (span[0] - reach, span[1] + reach) if span else None
+        return _days_between(batch, F.timestamp_micros(at - micros), F.timestamp_micros(at + micros))
+
+
+def _days_between(df: DataFrame, start: Column, end: Column) -> list[date]:
+    """The UTC days that any row spans, in order. The calendar bounds their number."""
+    spanned = df.select(F.explode(F.sequence(utc_day(start), utc_day(end))).alias("day"))
+    return sorted(spanned.agg(F.collect_set("day")).first()[0])
 
 
-def _span(df: DataFrame, start: str, end: str) -> Period | None:
-    """The earliest `start` and the latest `end`, in UTC; None without rows."""
-    micros = df.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    if micros[0] is None:
-        return None
-    first, last = (_EPOCH + timedelta(microseconds=value) for value in micros)
-    return first, last
+def _runs(days: list[date]) -> list[tuple[date, date]]:
+    """The first and last of each run of consecutive days."""
+    known, step = set(days), timedelta(days=1)
+    firsts = (day for day in days if day - step not in known)
+    return list(zip(firsts, (day for day in days if day + step not in known), strict=True))

@@ -1,11 +1,12 @@
 """Streams over what the producers fetch: search responses and forum posts."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import has_text
+from moodwire.operators.grouping import latest_rows, named_rows, top_k
 from moodwire.operators.messages import to_json_messages
 from moodwire.operators.news import (
     advance_cursors,
@@ -13,9 +14,10 @@ from moodwire.operators.news import (
     extract_articles,
     parse_polls,
 )
-from moodwire.operators.posts import TOP_POSTS, latest_fetches, top_posts
+from moodwire.operators.posts import TOP_POSTS, by_score
 from moodwire.schemas import NEWS_TOPIC
 from moodwire.session import cached
+from moodwire.sources.change_tables import ChangeTable
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import Topics
 from moodwire.streaming.runner import Stage, StreamJob, appending, for_each_batch
@@ -23,6 +25,11 @@ from moodwire.streaming.runner import Stage, StreamJob, appending, for_each_batc
 # Part of the state's layout: changing it needs a new checkpoint.
 _URL_SALTS = 1_024
 
+_MEMBERS = """subreddit_id string, id string, fetched_at timestamp, score bigint, title string,
+    is_member boolean"""
+_TOP_LISTS = """subreddit_id string, version bigint,
+    entries array<struct<place: int, id: string, score: bigint, title: string>>"""
+
 
 class PollProducer(StreamJob):
     """Publishes each poll's articles as it comes and keeps every poller's cursor."""
@@ -71,19 +78,51 @@ class NewArticles(StreamJob):
 class TopPosts(StreamJob):
     """Keeps every community's top list current.
 
-    The state holds the latest fetch of every post, not just of the listed ones, because a falling
-    score can bring back a post that had left its list.
+    The stream emits only the posts that a micro-batch changes. They go to a table sorted by
+    community, and only their communities are ranked again. That table holds all posts, because a
+    falling score can bring back one that had left its list.
     """
 
     @cached_property
-    def lists(self) -> RefreshedTable:
-        return RefreshedTable(self.spark, f"{self.out}/top_posts")
+    def lists(self) -> ChangeTable:
+        return ChangeTable(
+            self.spark,
+            f"{self.out}/top_posts",
+            _TOP_LISTS,
+            lambda changes: latest_rows(changes, ["subreddit_id"], "version"),
+            lambda lists: lists.select("subreddit_id", F.inline("entries")),
+        )
 
-    def run(self, fetches: DataFrame, k: int = TOP_POSTS) -> None:
-        def rank(posts: DataFrame) -> None:
-            ranked = top_posts(posts, k, per=["subreddit_id"])
-            self.lists.full_refresh(ranked.select("subreddit_id", "place", "id", "score", "title"))
+    @cached_property
+    def posts(self) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.out}/community_posts", _MEMBERS, _latest_members)
 
-        current = latest_fetches(fetches, "subreddit_id", "score", "title")
-        writer = for_each_batch(current, rank).outputMode("complete")
+    def run(self, fetches: DataFrame, k: int = TOP_POSTS) -> None:
+        latest = F.max_by(F.struct("fetched_at", "subreddit_id", "score", "title"), "fetched_at")
+        states = fetches.groupBy("id").agg(
+            latest.alias("latest"), F.collect_set("subreddit_id").alias("seen_in")
+        )
+        # A post that has moved is also a change to the community that it left.
+        members = states.withColumn("subreddit_id", F.explode("seen_in")).select(
+            "subreddit_id",
+            "id",
+            *(f"latest.{name}" for name in ("fetched_at", "score", "title")),
+            (F.col("subreddit_id") == F.col("latest.subreddit_id")).alias("is_member"),
+        )
+        writer = for_each_batch(members, partial(self._update, k=k)).outputMode("update")
         self._run([Stage("top-posts", writer, large_state=True)])
+
+    def _update(self, changed: DataFrame, k: int) -> None:
+        with cached(changed):
+            if not self.posts.add(changed.sortWithinPartitions("subreddit_id")):
+                return
+            stored = named_rows(self.posts.changes(), changed.select("subreddit_id"), "communities")
+        # Posts that have left rank last and get no entry, so an emptied list is still replaced.
+        ranked = top_k(_latest_members(stored), k, [F.desc("is_member"), *by_score()], ["subreddit_id"])
+        entry = F.when(F.col("is_member"), F.struct("place", "id", "score", "title"))
+        lists = ranked.groupBy("subreddit_id").agg(F.collect_list(entry).alias("entries"))
+        self.lists.add(lists.withColumn("version", F.lit(self.lists.version()).cast("bigint")))
+
+
+def _latest_members(changes: DataFrame) -> DataFrame:
+    return latest_rows(changes, ["subreddit_id", "id"], "fetched_at")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving
+from moodwire.operators.arrivals import announced_messages, extract_arrivals, offset_ranges
 from moodwire.plans import forum_sql
 from moodwire.plans.inputs import scorer
 from moodwire.schemas import COMBINED_COLUMNS, MESSAGES, POST_FIELDS, TABLES, TEXT
@@ -150,6 +151,15 @@ def test_arrival_cleaning_doubles_nothing_after_a_stop(spark, handmade, read, ou
     assert_same_rows(rows, expected.clean_announced_objects(handmade))
 
 
+def test_a_late_and_a_fresh_notice_leave_the_offsets_between_them_unread(spark):
+    keys = ["news_topic-0-7.csv", "news_topic-0-900000.csv", "news_topic-0-08.csv", "other.csv"]
+    body = notice(*(("news-raw", key) for key in keys), ("posts-raw", "news_topic-0-9.csv"))
+    notices = spark.createDataFrame([(1, at(0), body)], TABLES["arrival_notices"])
+    sent = spark.range(10**6).selectExpr("'news_topic' topic", "0 partition_no", "id offset_no")
+    scanned = sent.where(offset_ranges(announced_messages(extract_arrivals(notices))))
+    assert_same_rows(scanned.select("offset_no"), [(7,), (900_000,)])
+
+
 def test_scoring_publishes_only_a_complete_result_of_the_combined_file(read, model, out):
     class LosesRows:
         def add_logits(self, df, text, name):
@@ -218,15 +228,13 @@ def test_a_dataset_refresh_leaves_no_old_rows_and_reports_problems(read, out, st
     assert table.history().select("refresh_id").distinct().count() == 2
 
 
-@pytest.mark.parametrize("short_batch", [0, 1_000])
-def test_late_and_repeated_batches_do_not_change_the_current_posts(
-    handmade, read, out, monkeypatch, short_batch
-):
-    monkeypatch.setattr("moodwire.operators.posts.MAX_BROADCAST_ROWS", short_batch)
+def test_late_and_repeated_batches_do_not_change_the_current_posts(handmade, read, out):
     is_early = F.unix_seconds("fetched_at") % 100 < 30
     early, late = read("forum_posts").where(is_early), read("forum_posts").where(~is_early)
     *_, table = (serving.upsert_posts(batch, out) for batch in (late, early, late))
     assert_same_rows(table.read(), handmade.sql(forum_sql.CURRENT_POSTS))
+    n_stored = table.changes().count()
+    assert serving.upsert_posts(late.limit(1), out).changes().count() == n_stored + 1
 
 
 def test_the_chain_ends_with_the_same_tables_after_a_stop(handmade, read, model, out, stored):

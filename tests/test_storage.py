@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from moodwire.schemas import MESSAGES
 from moodwire.session import materialize, scratch_folder
-from moodwire.sources import result_tables
+from moodwire.sources import change_tables, result_tables
 from moodwire.sources.catalog import read_catalog_table, register_table
+from moodwire.sources.change_tables import ChangeTable
 from moodwire.sources.filesystem import HadoopPath
 from moodwire.sources.result_tables import AppendTable, RefreshedTable, RowCountError
 from moodwire.sources.topics import FolderTopics, from_kafka_records, open_topics
@@ -68,13 +69,25 @@ def test_appending_holds_each_key_once(spark, tmp_path, time_column):
     assert_same_rows(table.read(), rows(1, 2, 3))
 
 
-def test_a_period_of_an_append_table_includes_both_ends(spark, tmp_path):
+def test_an_append_table_is_read_by_days(spark, tmp_path):
     rows = [(number, at(number * 2_000_000)) for number in range(5)]
     table = AppendTable(spark, str(tmp_path), "id int, at timestamp", ["id"], time_column="at")
     table.add(spark.createDataFrame(rows, table.schema))
-    assert_same_rows(table.between(at(2_000_000), at(6_000_000)), rows[1:4])
-    assert_same_rows(table.between(at(2_000_001), at(5_999_999)), rows[2:3])
-    assert_same_rows(table.between(at(-90_000_000), at(-1)), [])
+    assert_same_rows(table.on_days([moment.date() for _, moment in rows[::4]]), rows[::4])
+    assert_same_rows(table.on_days([at(86_400).date(), at(-90_000_000).date()]), [])
+
+
+def test_changes_are_written_once_and_folded_only_among_small_parts(spark, tmp_path, monkeypatch):
+    def largest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    monkeypatch.setattr(change_tables, "MAX_PARTS", 4)
+    for value, n_rows in enumerate([1_000, 1, 1, 1, 1, 1]):
+        table = ChangeTable(spark, str(tmp_path), "id bigint, value int", largest)
+        refresh = table.add(spark.range(n_rows).withColumn("value", F.lit(value)))
+        assert len(refresh.parts()) <= 4
+    assert_same_rows(table.read(), [(0, 5), *((number, 0) for number in range(1, 1_000))])
+    assert spark.read.parquet(f"{tmp_path}/rows/*").count() == 1_005
 
 
 def test_an_append_does_not_adopt_what_a_crashed_one_left(spark, tmp_path):

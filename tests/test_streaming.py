@@ -162,6 +162,40 @@ def test_a_post_returns_to_its_list_when_another_falls(spark, feed):
         assert rows_of(job.lists.read().select("id", "score")) == [leader]
 
 
+def test_a_moved_post_changes_two_lists_and_leaves_the_others_unwritten(spark, feed):
+    def fetch(name, community, second):
+        return name, "title", None, 1, None, None, None, None, None, community, None, at(second)
+
+    job = TopPosts(spark, str(feed.out))
+    for wave in ([fetch(name, name.upper(), 0) for name in "abc"], [fetch("a", "B", 1)]):
+        add_file(feed.data, "forum_posts", wave)
+        job.run(feed.stream("forum_posts"))
+    lists = job.lists.read().select("subreddit_id", "place", "id")
+    assert_same_rows(lists, [("B", 1, "a"), ("B", 2, "b"), ("C", 1, "c")])
+    assert_same_rows(job.lists.changes().select("subreddit_id"), "ABCAB")
+
+
+def test_one_late_and_one_fresh_notice_leave_the_days_between_alone(
+    spark, feed, handmade, monkeypatch
+):
+    def notices(first_id, days):
+        return [(first_id + d, at(86_400 * d + 3_600), notice(("news-raw", "key"))) for d in days]
+
+    def on_days(table, days, original=AppendTable.on_days):
+        read_days.update(days)
+        return original(table, days)
+
+    job = ArrivalBursts(spark, str(feed.out))
+    monkeypatch.setattr(AppendTable, "on_days", on_days)
+    for wave in (notices(0, range(90)), notices(1_000, [0, 90])):
+        read_days = set()
+        add_file(feed.data, "arrival_notices", wave)
+        job.run(feed.stream("arrival_notices"), read_table(spark, handmade.path, "bucket_routes"))
+    written_days = {day for (day,) in rows_of(job.bursts.changes().where("version > 0")[["last_day"]])}
+    assert read_days == written_days == {at(0).date(), at(90 * 86_400).date()}
+    assert sorted(n for (n,) in rows_of(job.bursts.read().select("n_arrivals"))) == [1] * 90 + [2]
+
+
 def test_bursts(spark, feed, handmade):
     for job in feed.jobs(ArrivalBursts, "arrival_notices"):
         job.run(feed.stream("arrival_notices"), read_table(spark, handmade.path, "bucket_routes"))
