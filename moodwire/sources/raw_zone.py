@@ -1,34 +1,48 @@
 """The raw zone: every message of both feeds, stored once and unchanged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.objects import raw_bucket
 from moodwire.functions.text import utf8_text
 from moodwire.operators.messages import with_object_key
-from moodwire.schemas import FEED_TOPICS, MESSAGE_KEY, MESSAGES
+from moodwire.schemas import FEED_TOPICS, MESSAGE, MESSAGE_KEY, MESSAGES
+from moodwire.session import run_together
 from moodwire.sources.result_tables import AppendTable
 
 QUARANTINE = "quarantine"
 
 
 class RawZone:
-    """One Parquet folder per feed, and one for payloads that are not text.
+    """One Parquet folder per topic, within which payloads that are not text lie apart.
 
     An object is a row rather than a file, because billions of tiny files would cost more to list
-    than to read.
+    than to read. Each topic is written through its own folder, so their consumers can run at once.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{MESSAGES}, destination string"
-        self._table = AppendTable(spark, path, schema, MESSAGE_KEY, "appended_at", ["destination"])
+        schema, layout = f"{MESSAGES}, destination string", ["topic", "destination"]
+        self._table = AppendTable(spark, path, schema, MESSAGE_KEY, "appended_at", layout)
 
     def land(self, messages: DataFrame) -> int:
-        """Store the feed messages that are not here yet, and return how many that were."""
+        """Store the feed messages that are not here yet, and return how many that were.
+
+        The folder of a topic without messages is not touched.
+        """
         is_text = utf8_text(F.col("payload")).isNotNull()
         destination = F.when(is_text, raw_bucket(F.col("topic"))).otherwise(QUARANTINE)
-        feeds = messages.where(F.col("topic").isin(*FEED_TOPICS))
-        return self._table.add(feeds.withColumn("destination", destination))
+        routed, root = messages.withColumn("destination", destination), self._table
+
+        def land_topic(topic: str) -> int:
+            rows, schema = routed.where(F.col("topic") == topic), f"{MESSAGE}, destination string"
+            folder, key = f"{root.path}/topic={topic}", MESSAGE_KEY[1:]
+            table = AppendTable(root.spark, folder, schema, key, "appended_at", ["destination"])
+            return 0 if rows.isEmpty() else table.add(rows)
+
+        landings = (partial(land_topic, topic) for topic in FEED_TOPICS)
+        return sum(run_together(messages.sparkSession, *landings))
 
     def messages(self) -> DataFrame:
         """The landed messages, each once."""

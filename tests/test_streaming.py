@@ -7,6 +7,7 @@ the last commit is forgotten, so Spark replays that micro-batch as it would afte
 import random
 import threading
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,11 @@ from pyspark.errors import StreamingQueryException
 from moodwire.operators.scoring import with_sentiment
 from moodwire.plans import streams_sql
 from moodwire.plans.inputs import scorer
-from moodwire.schemas import COMBINED_COLUMNS
+from moodwire.schemas import COMBINED_COLUMNS, FEED_TOPICS
+from moodwire.session import run_together
+from moodwire.sources import result_tables
 from moodwire.sources.result_tables import AppendTable, RefreshedTable
-from moodwire.sources.tables import read_table, stream_table
+from moodwire.sources.tables import read_table, stream_table, table_path
 from moodwire.sources.topics import FolderTopics
 from moodwire.streaming.arrivals import ArrivalBursts, LandingDelays
 from moodwire.streaming.feeds import NewArticles, PollProducer, TopPosts
@@ -68,15 +71,30 @@ def model(spark, handmade):
 
 def test_landing_fails_with_its_write_and_then_resumes(feed, handmade):
     for job in feed.jobs(Drain, "topic_messages"):
-        with stopping(AppendTable, "append", at="raw"), pytest.raises(StreamingQueryException):
+        with stopping(AppendTable, "append", at="news_topic"), pytest.raises(StreamingQueryException):
             job.run(feed.stream("topic_messages"))
         job.run(feed.stream("topic_messages"))
     assert_same_rows(job.raw_zone.objects(), handmade.sql(streams_sql.LANDED_OBJECTS))
     assert job.raw_zone.quarantined().count() == 4
-    destinations = {path.name.partition("=")[2] for path in feed.out.glob("raw/destination=*")}
+    destinations = {path.name.partition("=")[2] for path in feed.out.glob("raw/topic=*/destination=*")}
     assert destinations == {"news-raw", "posts-raw", "quarantine"}
 
 
+def test_two_consumers_land_side_by_side(spark, feed, handmade, monkeypatch):
+    def write_counted(df, path, *arguments, original=result_tables.write_counted):
+        write_roots.append(path)
+        both_writing.wait(timeout=120)
+        return original(df, path, *arguments)
+
+    write_roots, both_writing = [], threading.Barrier(2)
+    monkeypatch.setattr(result_tables, "write_counted", write_counted)
+    topics = FolderTopics(spark, table_path(handmade.path, "topic_messages"))
+    job = Drain(spark, str(feed.out))
+    run_together(spark, *(partial(job.run, topics.stream(topic), topic) for topic in FEED_TOPICS))
+    assert len(set(write_roots)) == 2
+    assert_same_rows(job.raw_zone.objects(), handmade.sql(streams_sql.LANDED_OBJECTS))
+
+
 def test_combined_table(feed, handmade):
     for job in feed.jobs(CleanCombine, "topic_messages"):
         job.run(feed.stream("topic_messages"))
