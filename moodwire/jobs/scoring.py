@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import has_text
 from moodwire.models import Scorer
 from moodwire.operators import requests as service
+from moodwire.operators.grouping import named_rows
 from moodwire.operators.predictions import (
     CSV,
     OK,
@@ -104,9 +105,10 @@ def serve_requests(requests: DataFrame, files: DataFrame, model: Scorer, out: st
     """Store one answer per valid request in `answers`, and return the stored per-row `results`.
 
     A bad request becomes a row with its status and does not stop the others. A stored file that
-    many requests name is scored once.
+    many requests name is read and scored once, and one that none names is left at the scan.
     """
     spark = requests.sparkSession
+    files = materialize(named_rows(files, service.addressed_objects(requests), "addresses"), "files")
     validated = materialize(service.validate_requests(requests, files), "requests")
     scores = service.score_documents(service.requested_texts(validated, requests, files), model)
     table = RefreshedTable(spark, f"{out}/results")

@@ -4,10 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.operators.manifests import dataset_rows, manifest_problems, parse_manifests
+from moodwire.operators.grouping import named_rows
+from moodwire.operators.manifests import (
+    dataset_rows,
+    listed_files,
+    manifest_problems,
+    parse_manifests,
+)
 from moodwire.operators.posts import current_posts, merge_states
-from moodwire.schemas import ENRICHED_COLUMNS
-from moodwire.session import run_together
+from moodwire.schemas import ENRICHED_COLUMNS, OBJECT_KEY
+from moodwire.session import materialize, run_together
 from moodwire.sources.change_tables import ChangeTable
 from moodwire.sources.csv_files import read_manifest
 from moodwire.sources.result_tables import RefreshedTable
@@ -21,10 +27,13 @@ _CURRENT_POSTS = """id string, title string, author string, score bigint, num_co
 def refresh_datasets(manifests: DataFrame, files: DataFrame, out: str) -> RefreshedTable:
     """Replace the table `datasets` by what the manifests list now, and return it.
 
-    Malformed manifests and missing files go to the table `manifest_problems`.
+    Malformed manifests and missing files go to the table `manifest_problems`. The store is
+    scanned once, and files that no manifest lists are left at that scan.
     """
     spark = manifests.sparkSession
     parsed = parse_manifests(manifests)
+    addresses = listed_files(parsed).select(*OBJECT_KEY)
+    files = materialize(named_rows(files, addresses, "addresses"), "files")
     serving = RefreshedTable(spark, f"{out}/datasets")
     problems = RefreshedTable(spark, f"{out}/manifest_problems")
     refresh, listed = run_together(

@@ -15,6 +15,11 @@ from moodwire.schemas import LABEL, OBJECT_KEY, TEXT
 ADDRESS = "text/plain"
 
 
+def addressed_objects(requests: DataFrame) -> DataFrame:
+    """The `bucket` and `object_key` of every file that a request points at."""
+    return requests.where(F.col("content_type") == ADDRESS).select(*split_object_uri(F.col("body")))
+
+
 def validate_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each request's `status`, whether it `wants_csv`, and a name for its `document`.
 

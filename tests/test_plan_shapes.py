@@ -5,6 +5,8 @@ import re
 import pytest
 
 from moodwire.operators.cleaning import combine_messages
+from moodwire.operators.grouping import named_rows
+from moodwire.operators.requests import addressed_objects
 from moodwire.operators.scoring import enrich_sentiment
 from moodwire.plans import dashboard, forum, insights, intake, news, quality, scoring
 from moodwire.plans.inputs import scorer
@@ -71,6 +73,16 @@ def test_filters_never_repeat_a_scan_a_parse_or_the_model(plan, query):
     assert not re.search(r"^Condition : .*EXP\(", text, re.MULTILINE)
 
 
+def test_files_that_nothing_names_are_never_shuffled(plan):
+    def requested_files(spark, data_dir):
+        addresses = addressed_objects(read_table(spark, data_dir, "scoring_requests"))
+        return named_rows(read_table(spark, data_dir, "stored_files"), addresses, "addresses")
+
+    text = plan(requested_files)
+    assert nodes(text, "Exchange") == 0
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(bucket", text)
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     assert "EqualTo(status_code,200)" in plan(news.latest_articles)
     assert "EqualTo(subreddit_id,t5_hub00)" in plan(forum.community_top_posts)
