@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.arguments import compact_date
 from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving, training
+from moodwire.jobs.producers import Study
 from moodwire.models.loading import load_model
 from moodwire.models.transformer import OnnxTransformer
 from moodwire.operators.scoring import with_sentiment
@@ -29,7 +30,7 @@ from moodwire.streaming.messages import CleanCombine, Drain, LiveChain, RefreshD
 COMMANDS: dict[str, Callable[..., None]] = {}
 
 
-def _run_date(text: str) -> str:
+def _compact_date(text: str) -> str:
     try:
         compact_date(text)
     except ValueError as error:
@@ -49,7 +50,10 @@ OPTIONS = {
     "model": {"help": "token weights table, trained classifier or ONNX model folder"},
     "batch_size": {"help": "texts that the model takes at once", "type": int},
     "whole_texts": {"help": "let token weights read past 510 pieces", "action": "store_true"},
-    "run_date": {"help": "yyyyMMdd; all runs if left out", "type": _run_date},
+    "run_date": {"help": "yyyyMMdd; all runs if left out", "type": _compact_date},
+    "phrases": {"help": "publish only articles that mention one of these", "nargs": "+"},
+    "start": {"help": "publish only articles from this yyyyMMdd on", "type": _compact_date},
+    "community": {"help": "publish only this community's top lists"},
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
     "name": {"help": "a query from the README", "choices": named_queries(), "metavar": "NAME"},
 }
@@ -62,19 +66,31 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def publish_news(spark: SparkSession, data: str, topics: str, out: str) -> None:
+def publish_news(
+    spark: SparkSession,
+    data: str,
+    topics: str,
+    out: str,
+    phrases: Sequence[str] = (),
+    start: str | None = None,
+) -> None:
     """Send one JSON message for each article in the stored search responses."""
     responses = read_table(spark, data, "news_responses")
-    producers.publish_news(responses, open_topics(spark, topics), out)
+    producers.publish_news(responses, open_topics(spark, topics), out, Study(phrases, start))
 
 
 @command
 def publish_forum(
-    spark: SparkSession, data: str, topics: str, out: str, run_date: str | None = None
+    spark: SparkSession,
+    data: str,
+    topics: str,
+    out: str,
+    run_date: str | None = None,
+    community: str | None = None,
 ) -> None:
     """Save each community's top posts and send them as one CSV message."""
-    fetches = read_table(spark, data, "forum_posts")
-    producers.publish_forum(fetches, open_topics(spark, topics), out, run_date)
+    fetches, study = read_table(spark, data, "forum_posts"), Study(community=community)
+    producers.publish_forum(fetches, open_topics(spark, topics), out, run_date, study)
 
 
 @command
@@ -196,11 +212,20 @@ def upsert_posts(spark: SparkSession, data: str, out: str) -> None:
 
 
 @command
-def run_all(spark: SparkSession, data: str, model: str, out: str) -> None:
+def run_all(
+    spark: SparkSession,
+    data: str,
+    model: str,
+    out: str,
+    phrases: Sequence[str] = (),
+    start: str | None = None,
+    community: str | None = None,
+) -> None:
     """Run the whole batch chain, from responses and fetches to daily label counts."""
     responses = read_table(spark, data, "news_responses")
     fetches = read_table(spark, data, "forum_posts")
-    chain.run_chain(responses, fetches, load_model(spark, model), out)
+    study = Study(phrases, start, community)
+    chain.run_chain(responses, fetches, load_model(spark, model), out, study)
 
 
 @command
@@ -260,11 +285,17 @@ def stream_counts(spark: SparkSession, data: str, out: str, every: str | None =
 
 @command
 def stream_polls(
-    spark: SparkSession, data: str, topics: str, out: str, every: str | None = None
+    spark: SparkSession,
+    data: str,
+    topics: str,
+    out: str,
+    every: str | None = None,
+    phrases: Sequence[str] = (),
+    start: str | None = None,
 ) -> None:
     """Publish each poll's articles as it comes and keep the pollers' cursors."""
-    responses = stream_table(spark, data, "news_responses")
-    PollProducer(spark, out, every).run(responses, open_topics(spark, topics))
+    responses, study = stream_table(spark, data, "news_responses"), Study(phrases, start)
+    PollProducer(spark, out, every).run(responses, open_topics(spark, topics), study)
 
 
 @command

@@ -1,45 +1,49 @@
-"""The whole batch chain, from search responses and forum fetches to the dashboard's table."""
+"""The whole chain in one run, from search responses and forum fetches to the dashboard's table."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.jobs.producers import publish_forum, publish_news
+from moodwire.jobs.producers import SnapshotRevisions, Study, publish_forum, publish_news
 from moodwire.models import Scorer
-from moodwire.operators.cleaning import combine_messages
+from moodwire.operators.grouping import broadcast_if_small
 from moodwire.operators.reports import daily_counts
-from moodwire.operators.scoring import enrich_sentiment
-from moodwire.schemas import COMBINED_COLUMNS, FEED_TOPICS
+from moodwire.schemas import ENRICHED_COLUMNS, FEED_TOPICS, MESSAGE_KEY
 from moodwire.session import run_together
-from moodwire.sources.raw_zone import RawZone
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import FolderTopics
+from moodwire.streaming.messages import CatchUp
 
 log = logging.getLogger(__name__)
 
 
-def run_chain(responses: DataFrame, fetches: DataFrame, model: Scorer, out: str) -> RefreshedTable:
+def run_chain(
+    responses: DataFrame, fetches: DataFrame, model: Scorer, out: str, study: Study = Study()
+) -> RefreshedTable:
     """Publish, land, clean, combine and score both feeds, and return the `daily_counts` table.
 
-    Publishing and landing skip what they already hold and the later tables are replaced whole, so
-    a rerun after a stop ends with the same tables. With no rows, existing tables are kept.
+    Only messages that are new since the last run in `out` are landed and scored, so another model
+    needs another folder. A rerun after a stop ends with the same tables. With no rows, an existing
+    dashboard is kept.
     """
     spark = responses.sparkSession
     topics = FolderTopics(spark, f"{out}/topics")
     run_together(
         spark,
-        lambda: publish_news(responses, topics, out),
-        lambda: publish_forum(fetches, topics, out),
+        lambda: publish_news(responses, topics, out, study),
+        lambda: publish_forum(fetches, topics, out, study=study),
     )
+    CatchUp(spark, out).run(topics.stream(*FEED_TOPICS), model)
 
-    raw_zone = RawZone(spark, f"{out}/raw")
-    n_landed = raw_zone.land(topics.read(*FEED_TOPICS))
-    combined = combine_messages(raw_zone.messages()).select(*COMBINED_COLUMNS)
-
-    enriched = RefreshedTable(spark, f"{out}/enriched")
     dashboard = RefreshedTable(spark, f"{out}/daily_counts")
-    has_dashboard = dashboard.current() is not None
-    if enriched.full_refresh(enrich_sentiment(combined, model), skip_if_empty=has_dashboard):
-        refresh = dashboard.full_refresh(daily_counts(enriched.read()))
-        log.info("landed %d new messages; dashboard refresh %s", n_landed, refresh.refresh_id)
+    counts = daily_counts(enriched_rows(spark, out))
+    if refresh := dashboard.full_refresh(counts, skip_if_empty=dashboard.current() is not None):
+        log.info("dashboard refresh %s has %d rows", refresh.refresh_id, refresh.n_rows)
     return dashboard
+
+
+def enriched_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The chain's labelled rows, without those of top lists that have since been corrected."""
+    superseded = broadcast_if_small(SnapshotRevisions(spark, out).superseded())
+    current = CatchUp(spark, out).enriched().join(superseded, list(MESSAGE_KEY), "left_anti")
+    return current.select(*ENRICHED_COLUMNS)

@@ -1,17 +1,30 @@
 """Publishing both feeds as messages."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.arguments import compact_date
-from moodwire.operators.messages import snapshot_documents, to_csv_messages, to_json_messages
-from moodwire.operators.news import extract_articles, parse_polls
-from moodwire.operators.posts import extract_posts, has_valid_run_date, top_lists
+from moodwire.operators.grouping import latest_rows
+from moodwire.operators.messages import (
+    snapshot_documents,
+    snapshot_position,
+    to_csv_messages,
+    to_json_messages,
+)
+from moodwire.operators.news import (
+    articles_of_polls,
+    filter_phrases,
+    parse_polls,
+    with_published_at,
+)
+from moodwire.operators.posts import SNAPSHOT_KEY, extract_posts, has_valid_run_date, top_lists
 from moodwire.schemas import FORUM_TOPIC, NEWS_TOPIC
-from moodwire.session import run_together
+from moodwire.session import materialize, run_together
+from moodwire.sources.change_tables import ChangeTable
 from moodwire.sources.result_tables import RefreshedTable
 from moodwire.sources.topics import Topics
 
@@ -41,15 +54,48 @@ class PublishReport:
     n_rejected: int
 
 
-def publish_news(responses: DataFrame, topics: Topics, out: str) -> PublishReport:
-    """Send one message per article, and list the failed responses in `failed_responses`."""
+@dataclass(frozen=True)
+class Study:
+    """What the producers publish. Whatever is left unset restricts nothing.
+
+    Articles must mention one of the `phrases` and be published on or after the `start` date, which
+    is `yyyyMMdd` in UTC. Top lists must be those of the `community`.
+    """
+
+    phrases: Sequence[str] = ()
+    start: str | None = None
+    community: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.start is not None:
+            compact_date(self.start)
+
+    def articles(self, articles: DataFrame) -> DataFrame:
+        if self.phrases:
+            articles = filter_phrases(articles, ["title", "description"], self.phrases)
+        if self.start is not None:
+            is_recent = F.col("published_at") >= compact_date(self.start)
+            articles = with_published_at(articles).where(is_recent)
+        return articles
+
+    def lists(self, lists: DataFrame) -> DataFrame:
+        if self.community is None:
+            return lists
+        return lists.where(F.col("subreddit_id") == self.community)
+
+
+def publish_news(
+    responses: DataFrame, topics: Topics, out: str, study: Study = Study()
+) -> PublishReport:
+    """Send one message per article of a study, and list failed responses in `failed_responses`."""
     spark = responses.sparkSession
     failures = RefreshedTable(spark, f"{out}/failed_responses")
-    polls = parse_polls(responses)
+    polls = materialize(parse_polls(responses), "polls")
+    articles = study.articles(articles_of_polls(polls))
     failed = polls.where(~F.col("succeeded")).select("response_id", "status_code", "error_message")
     n_sent, listed = run_together(
         spark,
-        lambda: topics.publish(NEWS_TOPIC, to_json_messages(extract_articles(responses))),
+        lambda: topics.publish(NEWS_TOPIC, to_json_messages(articles)),
         lambda: failures.full_refresh(failed),
     )
     log.info("sent %d articles; %d failed polls are in %s", n_sent, listed.n_rows, failures.path)
@@ -57,10 +103,10 @@ def publish_news(responses: DataFrame, topics: Topics, out: str) -> PublishRepor
 
 
 class PostSnapshots:
-    """The communities' top lists, with one partition per run date."""
+    """The top lists of a study's communities, with one partition per run date."""
 
-    def __init__(self, spark: SparkSession, out: str) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, out: str, study: Study = Study()) -> None:
+        self._spark, self._study = spark, study
         self._path = f"{out}/snapshots"
         self.rejected = RefreshedTable(spark, f"{out}/invalid_run_dates")
 
@@ -75,7 +121,8 @@ class PostSnapshots:
         Other dates are left untouched.
         """
         written = Observation()
-        snapshots = extract_posts(top_lists(_of_run(fetches, run_date))).select(*SNAPSHOT_COLUMNS)
+        lists = self._study.lists(top_lists(_of_run(fetches, run_date)))
+        snapshots = extract_posts(lists).select(*SNAPSHOT_COLUMNS)
         (
             snapshots.observe(written, F.collect_set("run_date").alias("dates"))
             .write.option("partitionOverwriteMode", "dynamic")
@@ -101,17 +148,57 @@ class PostSnapshots:
         return dates, n_rejected
 
 
+class SnapshotRevisions:
+    """Numbers the versions of each top list, so that a corrected one is a new message."""
+
+    def __init__(self, spark: SparkSession, out: str) -> None:
+        self._table = ChangeTable(
+            spark,
+            f"{out}/snapshot_revisions",
+            "run_date string, subreddit_id string, revision int, digest string",
+            lambda changes: latest_rows(changes, SNAPSHOT_KEY, "revision"),
+        )
+
+    def numbered(self, documents: DataFrame) -> DataFrame:
+        """Add each list's `revision`: 0 at first, and one more whenever its `message` changes.
+
+        The number is on record before the list is sent, so it never stands for two contents.
+        """
+        known = self._table.read().withColumnsRenamed({"revision": "last", "digest": "last_digest"})
+        digested = documents.withColumn("digest", F.sha2("message", 256))
+        is_changed = ~F.col("digest").eqNullSafe(F.col("last_digest"))
+        revision = F.coalesce(F.col("last") + is_changed.cast("int"), F.lit(0))
+        paired = digested.join(known, list(SNAPSHOT_KEY), "left")
+        numbered = materialize(paired.withColumn("revision", revision), "top-lists")
+        self._table.add(numbered.where(is_changed))
+        return numbered
+
+    def superseded(self) -> DataFrame:
+        """The topic, partition and offset of every revision that a later one has replaced."""
+        corrected = self._table.read(F.col("revision") > 0)
+        earlier = F.explode(F.sequence(F.lit(0), F.col("revision") - 1))
+        topic = F.lit(FORUM_TOPIC).alias("topic")
+        return corrected.withColumn("revision", earlier).select(topic, *snapshot_position())
+
+
 def publish_forum(
-    fetches: DataFrame, topics: Topics, out: str, run_date: str | None = None
+    fetches: DataFrame,
+    topics: Topics,
+    out: str,
+    run_date: str | None = None,
+    study: Study = Study(),
 ) -> PublishReport:
     """Save the top lists of one run, or of all, and send each list as one CSV message.
 
+    A list that a rerun has changed is sent as a further revision.
+
     Raises ValueError, before anything is written, if `run_date` is not a real `yyyyMMdd` date.
     """
-    snapshots = PostSnapshots(fetches.sparkSession, out)
+    snapshots = PostSnapshots(fetches.sparkSession, out, study)
     dates, n_rejected = snapshots.save(fetches, run_date)
     saved = snapshots.read().where(F.col("run_date").isin(dates))
-    n_sent = topics.publish(FORUM_TOPIC, to_csv_messages(snapshot_documents(saved)))
+    documents = SnapshotRevisions(fetches.sparkSession, out).numbered(snapshot_documents(saved))
+    n_sent = topics.publish(FORUM_TOPIC, to_csv_messages(documents))
     log.info("sent %d top lists of %d runs", n_sent, len(dates))
     return PublishReport(n_sent, n_rejected)
 

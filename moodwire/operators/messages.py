@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.csv_text import csv_fields, csv_header, csv_line, csv_records
 from moodwire.functions.json_text import json_object, read_json
-from moodwire.functions.numbers import decimal_text
+from moodwire.functions.numbers import decimal_text, floor_divide
 from moodwire.functions.objects import object_name, raw_bucket
 from moodwire.functions.text import null_if_empty, utf8_payload, utf8_text
 from moodwire.functions.times import iso_timestamp, parse_compact_date, parse_iso_timestamp
@@ -33,6 +33,9 @@ from moodwire.schemas import (
 
 RECORD_KEY = (*MESSAGE_KEY, "record_no")
 
+# A forum message's offset is its run date followed by six digits for the revision of its list.
+_REVISIONS_PER_RUN = 1_000_000
+
 # Where each common column is found: the key in a news message and the header name in a forum one.
 ITEM_SOURCES = {
     "url": ("url", "url"),
@@ -65,12 +68,20 @@ def snapshot_documents(snapshots: DataFrame) -> DataFrame:
     return lists.select(*SNAPSHOT_KEY, "n_posts", message.alias("message"))
 
 
+def snapshot_position() -> list[Column]:
+    """Where a `revision` of a top list goes: its community's hash as partition, its run as offset."""
+    run = F.col("run_date").cast("bigint")
+    return [
+        F.shiftrightunsigned(F.xxhash64("subreddit_id"), 1).alias("partition_no"),
+        (run * _REVISIONS_PER_RUN + F.col("revision")).alias("offset_no"),
+    ]
+
+
 def to_csv_messages(documents: DataFrame) -> DataFrame:
-    """One message per top list, with its community's hash as partition and its run as offset."""
+    """One message per `revision` of a top list."""
     run_day = parse_compact_date(F.col("run_date"))
     return documents.select(
-        F.shiftrightunsigned(F.xxhash64("subreddit_id"), 1).alias("partition_no"),
-        F.col("run_date").cast("bigint").alias("offset_no"),
+        *snapshot_position(),
         parse_iso_timestamp(run_day.cast("string")).alias("appended_at"),
         utf8_payload(F.col("message")).alias("payload"),
     )
@@ -81,7 +92,7 @@ def from_csv_messages(messages: DataFrame) -> DataFrame:
     documents = messages.withColumn("message", utf8_text(F.col("payload")))
     first_post = csv_fields(F.get("records", 1))
     return documents.withColumn("records", csv_records(F.col("message"))).select(
-        F.format_string("%08d", "offset_no").alias("run_date"),
+        F.format_string("%08d", floor_divide(F.col("offset_no"), _REVISIONS_PER_RUN)).alias("run_date"),
         F.get(first_post, POST_FIELDS.index("subreddit_id")).alias("subreddit_id"),
         "topic",
         (F.size("records") - 1).cast("bigint").alias("n_posts"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import has_text
+from moodwire.jobs.producers import Study
 from moodwire.operators.grouping import latest_rows, named_rows, top_k
 from moodwire.operators.messages import to_json_messages
 from moodwire.operators.news import (
@@ -38,13 +39,14 @@ class PollProducer(StreamJob):
     def cursors(self) -> RefreshedTable:
         return RefreshedTable(self.spark, f"{self.out}/cursors")
 
-    def run(self, responses: DataFrame, topics: Topics) -> None:
+    def run(self, responses: DataFrame, topics: Topics, study: Study = Study()) -> None:
         def publish(batch: DataFrame, batch_id: int) -> None:
             done = self.cursors.current()
             if done and done.batch_id == batch_id:
                 return
             with cached(batch) as polls:
-                topics.publish(NEWS_TOPIC, to_json_messages(articles_of_polls(polls)))
+                articles = study.articles(articles_of_polls(polls))
+                topics.publish(NEWS_TOPIC, to_json_messages(articles))
                 cursors = advance_cursors(polls, self.cursors.read() if done else None)
                 self.cursors.full_refresh(cursors, batch_id=batch_id)
 

@@ -9,6 +9,7 @@ from moodwire.operators.cleaning import combine_messages
 from moodwire.operators.messages import RECORD_KEY, message_problems
 from moodwire.operators.reports import daily_counts
 from moodwire.operators.scoring import enrich_sentiment
+from moodwire.schemas import LABEL
 from moodwire.sources.filesystem import HadoopPath
 from moodwire.sources.raw_zone import RawZone
 from moodwire.sources.result_tables import AppendTable, RefreshedTable
@@ -60,6 +61,20 @@ class Score(StreamJob):
         self._run([Stage("score", appending(enrich_sentiment(combined, model), self.path))])
 
 
+class CatchUp(StreamJob):
+    """Lands the messages that have come since the last run, and cleans and scores just those."""
+
+    def enriched(self) -> DataFrame:
+        """The labelled rows, each with the key of its record."""
+        return self.spark.read.schema(f"{_COMBINED}, {LABEL} string").parquet(f"{self.out}/enriched")
+
+    def run(self, messages: DataFrame, model: Scorer) -> None:
+        drain = Drain(self.spark, self.out)
+        labelled = enrich_sentiment(combine_messages(drain.raw_zone.stream()), model)
+        scoring = Stage("score", appending(labelled, f"{self.out}/enriched"))
+        self._run([drain.stage(messages)], [scoring])
+
+
 class RefreshDailyCounts(StreamJob):
     """Replaces the dashboard's table after each micro-batch. Its state is days times labels."""
 

@@ -29,6 +29,20 @@ def publish_forum_snapshots(tables):
         yield *key, "forum_topic", len(posts), HEADER + csv_document(*map(record, posts))
 
 
+def publish_subject_feeds(tables):
+    for response_id, number, article in plain.articles(tables):
+        url, *texts = (article.get(key) or None for key in ("url", "title", "description"))
+        published = plain.instant(article.get("publishedAt"))
+        wording = "\n".join(text or "" for text in texts).encode().lower()
+        on_subject = b"covid vaccine" in wording or b"coronavirus vaccine" in wording
+        if on_subject and published and published >= plain.instant("2024-02-01"):
+            yield "news_topic", str(response_id), number, url, *texts, published
+    for (run_date, community), posts in plain.top_lists(tables).items():
+        for number, post in enumerate(posts if community == "t5_hub00" else []):
+            values = post.url or None, post.title or None, None, plain.from_epoch(post.created_utc)
+            yield "forum_topic", run_date, number, *values
+
+
 def validate_topic_messages(tables):
     def lacks(url, text, time):
         checks = {"missing_url": url, "missing_text": text, "unreadable_time": plain.instant(time)}

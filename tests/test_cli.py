@@ -25,7 +25,7 @@ OUTPUTS = {
     "attach --data {data}": "output_with_sentiments.csv.manifest.json",
     "refresh --data {data}": "datasets",
     "upsert-posts --data {data}": "current_posts",
-    "run-all --data {data} --model {model}": "daily_counts",
+    "run-all --data {data} --model {model} --phrases a b --start 20240101": "daily_counts",
     "train --data {data}": "classifier.parquet",
     "tune --data {data}": "classifier.parquet",
     "distill --data {data}": "classifier.parquet",
@@ -94,9 +94,10 @@ def test_scoring_skips_a_file_of_another_name(run, tmp_path):
     assert os.listdir(tmp_path) == []
 
 
-def test_a_false_run_date_is_a_usage_error(run, capsys):
+@pytest.mark.parametrize("line", ["publish-forum --run-date", "publish-news --start"])
+def test_a_false_date_is_a_usage_error(run, capsys, line):
     with pytest.raises(SystemExit, match="2"):
-        run("publish-forum --data {data} --topics {out} --out {out} --run-date 20230229")
+        run(line + " 20230229 --data {data} --topics {out} --out {out}")
     assert "not a real eight-digit" in capsys.readouterr().err
 
 

@@ -18,6 +18,7 @@ from moodwire.sources.csv_exports import current_export
 from moodwire.sources.result_tables import AppendTable, RefreshedTable, RowCountError
 from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.topics import FolderTopics
+from moodwire.streaming.messages import CatchUp
 from tests.support import expected, plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Stop, stopping
@@ -237,13 +238,29 @@ def test_late_and_repeated_batches_do_not_change_the_current_posts(handmade, rea
     assert serving.upsert_posts(late.limit(1), out).changes().count() == n_stored + 1
 
 
-def test_the_chain_ends_with_the_same_tables_after_a_stop(handmade, read, model, out, stored):
+def test_the_chain_ends_with_the_same_tables_after_a_stop(spark, handmade, read, model, out):
     responses, fetches = read("news_responses"), read("forum_posts")
     with stopping(RefreshedTable, "full_refresh", at="daily_counts"), pytest.raises(Stop):
         chain.run_chain(responses, fetches, model, out)
     counts = expected.sentiment_end_to_end(handmade)
     assert_same_rows(chain.run_chain(responses, fetches, model, out).read(), counts)
-    assert stored("enriched").count() == sum(row[-1] for row in counts)
+    assert chain.enriched_rows(spark, out).count() == sum(row[-1] for row in counts)
+
+
+def test_the_chain_shows_a_corrected_list_and_scores_nothing_twice(spark, read, model, out):
+    def fetch(name, title, second, community="c"):
+        return name, title, None, 1, None, None, 0.0, None, None, community, "20240201", at(second)
+
+    def run(*fetches):
+        posts = spark.createDataFrame(list(fetches), TABLES["forum_posts"])
+        dashboard = chain.run_chain(read("news_responses"), posts, model, out, study)
+        n_sent = FolderTopics(spark, f"{out}/topics").read("forum_topic").count()
+        return rows_of(dashboard.read()), n_sent, CatchUp(spark, out).enriched().count()
+
+    study = producers.Study(phrases=["in no article"], community="c")
+    first, later = [fetch("a", "good", 0), fetch("b", "good", 0, "other")], fetch("a", "awful", 9)
+    assert run(*first) == ([("1970/01/01", "Positive", 1)], 1, 1)
+    assert run(*first, later) == run(*first, later) == ([("1970/01/01", "Negative", 1)], 2, 2)
 
 
 def test_the_chain_keeps_the_dashboard_when_there_are_no_rows(spark, read, model, out):
