@@ -60,7 +60,7 @@ def export_news_topic(topics: Topics, out: str, layout: Layout = Layout.FOLDER)
         lambda: quarantine.full_refresh(distinct_messages(unreadable, NEWS_TOPIC)),
     )
     log.info("wrote %s; %d unreadable messages are in %s", path, listed.n_rows, quarantine.path)
-    return file
+    return path
 
 
 def register_feed(messages: DataFrame, topic: str, database: str, out: str) -> None:
