@@ -1,38 +1,56 @@
-"""Raw tables in the Spark catalog."""
+"""Tables in the Spark catalog, whose names stay the same while their rows are replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators.columns import quoted
 from moodwire.sources.filesystem import HadoopPath
-from moodwire.sources.result_tables import RefreshedTable
+from moodwire.sources.result_tables import Refresh, RefreshedTable
 
+_SUCCESSOR = "{}__next"
 
-def register_table(df: DataFrame, database: str, table: str, location: str) -> None:
+
+def serve_table(df: DataFrame, database: str, table: str, location: str) -> Refresh:
     """Store `df` below `location` and point the external table `database.table` at it.
 
-    Column names are lower-cased. An existing table of that name keeps its rows until the new ones
-    are complete.
+    The name moves to the new rows in one catalog step, once they are complete. Only a change of
+    columns takes two steps; the new table is then registered first, under a name that
+    `read_catalog_table` falls back on.
     """
     spark = df.sparkSession
-    name = _full_name(database, table)
+    name, successor = _full_name(database, table), _full_name(database, _SUCCESSOR.format(table))
     # The catalog would look for a relative location in its warehouse folder.
     location = HadoopPath(spark, location).uri()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [location])
-    is_known = spark.catalog.tableExists(name)
-    if is_known and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    known = list(filter(spark.catalog.tableExists, (name, successor)))
+    if any(spark.catalog.getTable(entry).tableType != "EXTERNAL" for entry in known):
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
 
-    rows = df.toDF(*(column.lower() for column in df.columns))
     stored = RefreshedTable(spark, f"{location}/{table}")
-    folder = stored.folder(stored.full_refresh(rows).refresh_id)
-    if is_known:
+    refresh = stored.full_refresh(df)
+    folder = stored.folder(refresh.refresh_id)
+    if name not in known:
+        spark.catalog.createTable(name, folder, "parquet", df.schema)
+    if successor in known:
+        spark.sql(f"DROP TABLE {successor}")
+    if spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [folder])
+    else:
+        spark.catalog.createTable(successor, folder, "parquet", df.schema)
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, folder, "parquet", rows.schema)
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
+    return refresh
+
+
+def register_table(df: DataFrame, database: str, table: str, location: str) -> None:
+    """Serve a raw table, with its column names lower-cased."""
+    serve_table(df.toDF(*(column.lower() for column in df.columns)), database, table, location)
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Scan a table by database and name."""
-    return spark.table(_full_name(database, table))
+    names = _full_name(database, table), _full_name(database, _SUCCESSOR.format(table))
+    return spark.table(next(filter(spark.catalog.tableExists, names), names[0]))
 
 
 def _full_name(database: str, table: str) -> str:

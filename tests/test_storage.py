@@ -19,6 +19,7 @@ from moodwire.sources.filesystem import HadoopPath
 from moodwire.sources.result_tables import AppendTable, RefreshedTable, RowCountError
 from moodwire.sources.topics import FolderTopics, from_kafka_records, open_topics
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.failures import Stop
 from tests.support.odd_rows import at
 
 
@@ -139,6 +140,24 @@ def test_registering_again_updates_the_table_and_never_drops_a_managed_one(spark
         register_table(spark.range(5), "registered", "managed", str(tmp_path))
 
 
+def test_a_stopped_refresh_leaves_the_table_readable(spark, tmp_path, monkeypatch):
+    def sql(statement, *arguments, original=spark.sql):
+        if statement.startswith("ALTER"):
+            raise Stop("stopped before the name moved")
+        return original(statement, *arguments)
+
+    register_table(spark.range(1), "stopped", "t", str(tmp_path))
+    for rows, n_visible in [(spark.range(2), 1), (spark.range(3).toDF("other"), 3)]:
+        with monkeypatch.context() as patched, pytest.raises(Stop):
+            patched.setattr(spark, "sql", sql)
+            register_table(rows, "stopped", "t", str(tmp_path))
+        assert read_catalog_table(spark, "stopped", "t").count() == n_visible
+    for n_rows in (4, 5):
+        register_table(spark.range(n_rows), "stopped", "t", str(tmp_path))
+        assert spark.sql("SELECT * FROM stopped.t").count() == n_rows
+    assert [table.name for table in spark.catalog.listTables("stopped")] == ["t"]
+
+
 def test_a_table_can_be_registered_at_a_relative_location(spark, tmp_path):
     register_table(spark.range(2), "relative", "t", os.path.relpath(tmp_path / "raw tables"))
     assert read_catalog_table(spark, "relative", "t").count() == 2
