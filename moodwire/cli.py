@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.arguments import compact_date
 from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving, training
+from moodwire.jobs.announced_files import AnnouncedScorer
 from moodwire.jobs.producers import Study
+from moodwire.jobs.revisions import ArticleHistory
+from moodwire.jobs.themes import N_THEMES, discover_themes
 from moodwire.models.loading import load_model
 from moodwire.models.transformer import OnnxTransformer
-from moodwire.operators.scoring import with_sentiment
+from moodwire.operators.scoring import enrich_sentiment, with_sentiment
 from moodwire.plans.catalogue import named_queries
 from moodwire.schemas import COMBINED_COLUMNS, FEED_TOPICS, HOSTED_LOGITS
 from moodwire.session import build_session
@@ -47,6 +50,8 @@ OPTIONS = {
     "layout": {"help": "how the CSV export is delivered", "type": Layout, "choices": list(Layout)},
     "manifest": {"help": "JSON file that lists CSV files and their dialect"},
     "database": {"help": "catalog database of the raw tables"},
+    "table": {"help": "catalog table as DATABASE.NAME"},
+    "n_themes": {"help": "most themes to learn", "type": int},
     "model": {"help": "token weights table, trained classifier or ONNX model folder"},
     "batch_size": {"help": "texts that the model takes at once", "type": int},
     "whole_texts": {"help": "let token weights read past 510 pieces", "action": "store_true"},
@@ -170,6 +175,14 @@ def score(
         scoring.score_and_publish(combined, scorer, out, layout=layout)
 
 
+@command
+def score_announced(spark: SparkSession, data: str, model: str, out: str) -> None:
+    """Label the combined files that notices announce, unless they are labelled already."""
+    notices = read_table(spark, data, "arrival_notices")
+    files = read_table(spark, data, "stored_files")
+    AnnouncedScorer(spark, out).run(notices, files, load_model(spark, model))
+
+
 @command
 def score_new(spark: SparkSession, data: str, model: str, out: str) -> None:
     """Add the texts that it lacks to a store of labelled texts."""
@@ -205,6 +218,27 @@ def refresh_manifest(spark: SparkSession, manifest: str, out: str) -> None:
     serving.refresh_from_manifest(spark, manifest, out)
 
 
+@command
+def refresh_table(spark: SparkSession, data: str, model: str, table: str, out: str) -> None:
+    """Label the combined items and replace the rows of a catalog table by them."""
+    enriched = enrich_sentiment(read_table(spark, data, "feed_items"), load_model(spark, model))
+    serving.serve_dashboard(enriched, table, out)
+
+
+@command
+def themes(spark: SparkSession, data: str, out: str, n_themes: int = N_THEMES) -> None:
+    """Learn the themes of the combined items and store them with their label counts."""
+    items = with_sentiment(read_table(spark, data, "feed_items"), HOSTED_LOGITS)
+    discover_themes(items, out, n_themes)
+
+
+@command
+def track_revisions(spark: SparkSession, data: str, model: str, out: str) -> None:
+    """Merge search responses into the history of edited articles."""
+    responses = read_table(spark, data, "news_responses")
+    ArticleHistory(spark, out).merge(responses, load_model(spark, model))
+
+
 @command
 def upsert_posts(spark: SparkSession, data: str, out: str) -> None:
     """Merge fetches into the table of current posts."""

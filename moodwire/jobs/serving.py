@@ -12,11 +12,12 @@ from moodwire.operators.manifests import (
     parse_manifests,
 )
 from moodwire.operators.posts import current_posts, merge_states
-from moodwire.schemas import ENRICHED_COLUMNS, OBJECT_KEY
+from moodwire.schemas import ENRICHED_COLUMNS, LABEL, LABEL_HEADER, OBJECT_KEY
 from moodwire.session import materialize, run_together
+from moodwire.sources.catalog import serve_table
 from moodwire.sources.change_tables import ChangeTable
 from moodwire.sources.csv_files import read_manifest
-from moodwire.sources.result_tables import RefreshedTable
+from moodwire.sources.result_tables import Refresh, RefreshedTable
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,16 @@ _CURRENT_POSTS = """id string, title string, author string, score bigint, num_co
     subreddit_id string, first_fetched_at timestamp, last_fetched_at timestamp"""
 
 
+def serve_dashboard(enriched: DataFrame, table: str, out: str) -> Refresh:
+    """Replace the rows of the catalog table `[database.]name`, which clients know only by name."""
+    database, _, name = table.rpartition(".")
+    database = database or enriched.sparkSession.catalog.currentDatabase()
+    rows = enriched.select(*ENRICHED_COLUMNS).withColumnRenamed(LABEL, LABEL_HEADER)
+    refresh = serve_table(rows, database, name, out)
+    log.info("refresh %s loaded %d rows into %s", refresh.refresh_id, refresh.n_rows, table)
+    return refresh
+
+
 def refresh_datasets(manifests: DataFrame, files: DataFrame, out: str) -> RefreshedTable:
     """Replace the table `datasets` by what the manifests list now, and return it.
 

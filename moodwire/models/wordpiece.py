@@ -70,6 +70,18 @@ class Vocabulary:
 
         return token_ids(text)
 
+    def piece_ids(self, text: Column) -> Column:
+        """The ids of all pieces of a text, without special tokens; none for NULL."""
+
+        @F.arrow_udf("array<bigint>")
+        def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            splitter = Splitter(self)
+            for texts in batches:
+                offsets, rows = splitter.pieces(texts)
+                yield pa.ListArray.from_arrays(offsets, self.ids[rows])
+
+        return piece_ids(text)
+
     def piece_counts(self, text: Column) -> Column:
         """The `n_tokens`, `n_unknown` and `n_continuations` of a whole text, however long."""
 

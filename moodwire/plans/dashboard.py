@@ -1,13 +1,16 @@
 """The dashboard's datasets and charts. The charts use the hosted model's labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodwire.jobs.serving import refresh_datasets
+from moodwire.jobs.serving import refresh_datasets, serve_dashboard
+from moodwire.jobs.themes import N_THEMES, discover_themes
 from moodwire.operators import manifests, reports, trends
+from moodwire.operators.scoring import enrich_sentiment
 from moodwire.operators.words import distinctive_words
-from moodwire.plans.inputs import hosted_items, labelled_items
-from moodwire.schemas import OBJECT_KEY
-from moodwire.session import scratch_folder
+from moodwire.plans.inputs import hosted_items, labelled_items, scorer
+from moodwire.schemas import DATE, LABEL, LABEL_HEADER, OBJECT_KEY
+from moodwire.session import materialize, scratch_folder
 from moodwire.sources.tables import read_table
 
 
@@ -51,6 +54,13 @@ def top_words_by_sentiment(spark: SparkSession, data_dir: str, n: int = 25) -> D
     return distinctive_words(labelled_items(spark, data_dir), n)
 
 
+def discover_discussion_themes(
+    spark: SparkSession, data_dir: str, n_themes: int = N_THEMES
+) -> DataFrame:
+    """What the items are about: each one's learned theme and that theme's words."""
+    return discover_themes(hosted_items(spark, data_dir), scratch_folder(spark, "themes"), n_themes)
+
+
 def repeat_bias_in_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far articles and posts that were sent again distort the label shares."""
     return reports.repeat_bias(labelled_items(spark, data_dir))
@@ -83,3 +93,19 @@ def refresh_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "refresh"),
     )
     return serving.read()
+
+
+def serve_dashboard_table(
+    spark: SparkSession, data_dir: str, table: str = "dashboard.sentiments", model: str | None = None
+) -> DataFrame:
+    """Refresh a catalog table with the hosted labels and then with our own, counting after each."""
+    out = scratch_folder(spark, "dashboard")
+
+    def counts_after(refresh_no: int, enriched: DataFrame) -> DataFrame:
+        serve_dashboard(enriched, table, out)
+        keys = F.lit(refresh_no).alias("refresh_no"), DATE, F.col(LABEL_HEADER).alias(LABEL)
+        counts = spark.table(table).groupBy(*keys).agg(F.count("*").alias("n_items"))
+        return materialize(counts, "served-counts")
+
+    relabelled = enrich_sentiment(read_table(spark, data_dir, "feed_items"), scorer(spark, data_dir, model))
+    return counts_after(1, hosted_items(spark, data_dir)).union(counts_after(2, relabelled))

@@ -10,8 +10,11 @@ from moodwire.arguments import compact_date, instant
 from moodwire.functions.text import utf8_text
 from moodwire.functions.times import iso_timestamp
 from moodwire.jobs.producers import publish_news
+from moodwire.jobs.revisions import ArticleHistory
 from moodwire.operators import news
+from moodwire.operators.grouping import range_slices
 from moodwire.operators.messages import parse_json_messages
+from moodwire.plans.inputs import scorer
 from moodwire.schemas import NEWS_TOPIC
 from moodwire.session import scratch_folder
 from moodwire.sources.tables import read_table
@@ -90,5 +93,16 @@ def publish_news_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_article_revisions(
+    spark: SparkSession, data_dir: str, model: str | None = None, n_runs: int = 2
+) -> DataFrame:
+    """The history of edited articles, merged run by run, with each version's period and label."""
+    history = ArticleHistory(spark, scratch_folder(spark, "article-history"))
+    loaded = scorer(spark, data_dir, model)
+    for period in range_slices(read_table(spark, data_dir, "news_responses"), "window_to", n_runs):
+        history.merge(period, loaded)
+    return history.versions.read()
+
+
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.extract_articles(read_table(spark, data_dir, "news_responses"))

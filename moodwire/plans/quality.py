@@ -1,13 +1,15 @@
 """Queries that test and calibrate a model. `model` is the path of any that `load_model` knows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.models.wordpiece import Vocabulary
 from moodwire.operators import calibration, evaluation
+from moodwire.operators.drift import token_drift
 from moodwire.operators.reports import dated
 from moodwire.operators.scoring import sampled_shares
 from moodwire.plans.inputs import labelled_items, scorer
-from moodwire.schemas import HOSTED_LOGITS
+from moodwire.schemas import HOSTED_LOGITS, STARS, TEXT
 from moodwire.sources.tables import read_table
 
 
@@ -38,6 +40,20 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.vocabulary_coverage(read_table(spark, data_dir, "rated_texts"), vocabulary)
 
 
+def monitor_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to retrain: how far each month's texts have moved from the rated training texts."""
+    tokens = read_table(spark, data_dir, "model_vocab")
+    rated = read_table(spark, data_dir, "rated_texts").where(F.col("stars").isin(*STARS))
+    drift = token_drift(
+        dated(read_table(spark, data_dir, "feed_items")).withColumnRenamed(TEXT, "text"),
+        rated.withColumnRenamed("body", "text"),
+        Vocabulary.from_table(tokens),
+        per="month",
+    )
+    names = tokens.select("token_id", "token").toDF("rising_id", "rising_token")
+    return drift.join(F.broadcast(names), "rising_id").drop("rising_id")
+
+
 def truncation_label_changes(
     spark: SparkSession, data_dir: str, model: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from moodwire.operators.grouping import named_rows
 from moodwire.sources.result_tables import Part, Refresh, RefreshedTable
 
 # Reading never has to open more folders than this.
@@ -38,10 +39,15 @@ class ChangeTable:
         current = self._log.current()
         return current.version if current else 0
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` goes to the scan, so it must hold for a key's latest change."""
-        changes = self.changes()
-        return self._present(self._resolve(changes if where is None else changes.where(where)))
+    def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that meet a condition or match some key columns.
+
+        Both are applied before resolving, so `where` must hold for the latest change of any key
+        for which it has ever held.
+        """
+        changes = self.changes() if where is None else self.changes().where(where)
+        changes = changes if keys is None else named_rows(changes, keys, "keys")
+        return self._present(self._resolve(changes))
 
     def changes(self) -> DataFrame:
         """The stored rows, unresolved."""

@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter
 from datetime import timedelta
+from itertools import groupby
 
 from tests.support import plain
 from tests.support.odd_rows import csv_document
@@ -190,6 +191,46 @@ def refresh_dashboard_datasets(tables):
                     yield row.manifest_id, *(value or None for value in record)
 
 
+def serve_dashboard_table(tables):
+    return _counted(
+        (refresh_no, item.published_date, label)
+        for item in tables.rows("feed_items")
+        for refresh_no, label in [
+            (1, plain.label(item.hosted_logits)),
+            (2, plain.model(tables).label(item.public_post_comments)),
+        ]
+    )
+
+
+def track_article_revisions(tables):
+    polled_at = {row.response_id: row.window_to for row in tables.rows("news_responses")}
+    linked = [(polled_at[key], key, no, a) for key, no, a in plain.articles(tables) if a.get("url")]
+    for url, sightings in plain.grouped(sorted(linked), lambda sighting: sighting[-1]["url"]):
+        runs = groupby(sightings, lambda s: (s[-1].get("title"), s[-1].get("description")))
+        wordings, starts = zip(*((wording, next(run)[0]) for wording, run in runs))
+        for number, (wording, *period) in enumerate(zip(wordings, starts, [*starts[1:], None]), 1):
+            yield url, number, *wording, *period, plain.model(tables).label(wording[1])
+
+
+def monitor_input_drift(tables):
+    def shares(texts):
+        counts = Counter(piece for text in texts for piece in model.pieces(text or ""))
+        total = counts.total()
+        return total, Counter({token: count / total for token, count in counts.items()})
+
+    model = plain.model(tables)
+    _, usual = shares(row.body for row in plain.usable_ratings(tables))
+    months = plain.grouped(tables.rows("feed_items"), lambda i: plain.real_month(i.published_date))
+    for month, items in months:
+        n_tokens, now = shares(item.public_post_comments for item in items)
+        if month and now and usual:
+            pools = [*now.items(), *usual.items()]
+            bits = sum(p * math.log2(2 * p / (now[t] + usual[t])) for t, p in pools) / 2
+            unseen = math.fsum(share for token, share in now.items() if token not in usual)
+            rising = min(now, key=lambda t: (round(usual[t] - now[t], 9), model.entries[t].token_id))
+            yield month, n_tokens, bits, unseen, rising
+
+
 def tokenize_texts(tables):
     for item in tables.rows("feed_items"):
         text = item.public_post_comments

@@ -11,6 +11,8 @@ from datetime import UTC, datetime
 from functools import cache
 from types import SimpleNamespace
 
+import regex
+
 LABELS = ("Negative", "Neutral", "Positive")
 LABEL_OF_STARS = {1: "Negative", 2: "Negative", 3: "Neutral", 4: "Positive", 5: "Positive"}
 BUCKETS = {"news_topic": "news-raw", "forum_topic": "posts-raw"}
@@ -85,6 +87,10 @@ def decimal(text):
     return float(text) if fits else None
 
 
+def long_words(text):
+    return frozenset(regex.findall(r"\p{L}{4,}", (text or "").lower()))
+
+
 def split_uri(uri):
     return tuple((uri or "").strip().removeprefix("s3://").split("/", 1))
 

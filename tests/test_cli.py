@@ -24,6 +24,9 @@ OUTPUTS = {
     "serve --data {data} --model {model}": "answers",
     "attach --data {data}": "output_with_sentiments.csv.manifest.json",
     "refresh --data {data}": "datasets",
+    "refresh-table --data {data} --model {model} --table cli_served.items": "items",
+    "themes --data {data} --n-themes 1": "themes",
+    "track-revisions --data {data} --model {model}": "article_versions",
     "upsert-posts --data {data}": "current_posts",
     "run-all --data {data} --model {model} --phrases a b --start 20240101": "daily_counts",
     "train --data {data}": "classifier.parquet",

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.jobs import arrivals, chain, cleaning, intake, producers, scoring, serving
+from moodwire.jobs.announced_files import AnnouncedScorer
+from moodwire.jobs.revisions import ArticleHistory
 from moodwire.operators.arrivals import announced_messages, extract_arrivals, offset_ranges
 from moodwire.plans import forum_sql
 from moodwire.plans.inputs import scorer
@@ -45,6 +47,16 @@ def stored(spark, out):
     return lambda name: RefreshedTable(spark, f"{out}/{name}").read()
 
 
+class LosesRows:
+    """A faulty model that drops the rows whose text is `NA`."""
+
+    def __init__(self, model):
+        self.model = model
+
+    def add_logits(self, df, text, name):
+        return self.model.add_logits(df.where(text != "NA"), text, name)
+
+
 def exported(path):
     """The header and the records of a file, or of all parts in a folder."""
     path = Path(path.removeprefix("file:"))
@@ -162,10 +174,6 @@ def test_a_late_and_a_fresh_notice_leave_the_offsets_between_them_unread(spark):
 
 
 def test_scoring_publishes_only_a_complete_result_of_the_combined_file(read, model, out):
-    class LosesRows:
-        def add_logits(self, df, text, name):
-            return model.add_logits(df.where(text != "NA"), text, name)
-
     combined = read("feed_items").select("item_id", *COMBINED_COLUMNS)
     assert scoring.score_and_publish(combined, model, out, event_key="other.csv") is None
     with pytest.raises(ValueError, match="no column"):
@@ -173,7 +181,7 @@ def test_scoring_publishes_only_a_complete_result_of_the_combined_file(read, mod
     with pytest.raises(ValueError, match="already"):
         scoring.score_and_publish(combined.withColumn("Sentiments", F.lit("x")), model, out)
     with pytest.raises(RowCountError):
-        scoring.score_and_publish(combined, LosesRows(), out)
+        scoring.score_and_publish(combined, LosesRows(model), out)
     assert not any(path.is_file() for path in Path(out).rglob("*"))
 
     scoring.score_and_publish(combined, model, out)
@@ -182,6 +190,35 @@ def test_scoring_publishes_only_a_complete_result_of_the_combined_file(read, mod
     assert len(records) == combined.count()
 
 
+def test_announced_files_are_scored_once_per_content_and_faults_reported(spark, model, out):
+    def files(**bodies):
+        rows = [(bucket, "clean_output_file.csv", body) for bucket, body in bodies.items()]
+        return spark.createDataFrame([*rows, ("a", "other.csv", "")], TABLES["stored_files"])
+
+    body = notice(*((bucket, "clean_output_file.csv") for bucket in "abcd"), ("a", "other.csv"))
+    notices = spark.createDataFrame([(1, at(0), body)] * 2, TABLES["arrival_notices"])
+    store = files(a=f"{TEXT}\nx,y\ngood\n", b="url\nu\n", c=f"{TEXT}\nNA\ngood\n", unannounced=TEXT)
+    job = AnnouncedScorer(spark, out)
+    with stopping(RefreshedTable, "full_refresh", at="scored_files"), pytest.raises(Stop):
+        job.run(notices, store, model)
+    assert [job.run(notices, store, LosesRows(model)) for _ in range(2)] == [3, 0]
+    statuses = {"a": "ok", "b": "missing_column", "c": "mismatch"}
+    assert_same_rows(job.files.read().select("bucket", "status"), statuses.items())
+    assert rows_of(job.enriched().select("record_no", TEXT, "Sentiments")) == [(1, "good", "Positive")]
+    job.run(notices, files(a=f"{TEXT}\nawful\n"), model)
+    assert rows_of(job.enriched().select(TEXT)) == [("awful",)]
+
+
+def test_late_repeated_and_stopped_loads_give_one_history(spark, sample, out):
+    responses, model = read_table(spark, sample.path, "news_responses"), scorer(spark, sample.path)
+    history = ArticleHistory(spark, out)
+    history.merge(responses.where("response_id % 2 = 0"), model)
+    with stopping(RefreshedTable, "full_refresh", at="article_versions"), pytest.raises(Stop):
+        history.merge(responses, model)
+    history.merge(responses, model)
+    assert_same_rows(history.versions.read(), expected.track_article_revisions(sample))
+
+
 def test_every_file_without_fitting_labels_is_reported(spark, read, out, stored):
     scoring.publish_reply_labels(read("feed_items"), read("label_replies"), out)
     reasons = {1: "bad_reply", 3: "mismatch", 7: "no_reply"} | dict.fromkeys([4, 5, 6], "bad_reply")
