@@ -101,11 +101,11 @@ class StarClassifier:
 
 def train_classifier(examples: DataFrame, settings: Settings = Settings()) -> StarClassifier:
     """Fit a classifier to rows of `text` and `targets`, five star probabilities that sum to 1."""
-    return StarClassifier.from_counts(collect_counts(count_words(examples)), settings)
+    return StarClassifier.from_counts(count_words(examples).toArrow(), settings)
 
 
 def words_of(text: Column, pattern: str = WORD_PATTERN, n_buckets: int = WORD_BUCKETS) -> Column:
-    """The different buckets of a whole text's lower-cased words, and the one that every text has."""
+    """The buckets of a whole text's lower-cased words, each once, and that which all texts have."""
     words = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
     buckets = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(n_buckets)))
     return F.concat(F.array_distinct(buckets), F.lit([_EVERY_TEXT]))
