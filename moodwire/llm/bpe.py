@@ -127,7 +127,9 @@ def _spellings(spec: dict) -> tuple[pa.Array, bytes]:
     elif spec["decoder"]["type"] == "ByteLevel":
         byte_of = {character: byte for byte, character in enumerate(byte_alphabet())}
         spelled = {
-            number: bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
+            number: bytes(map(byte_of.get, token))
+            if set(token) <= byte_of.keys()
+            else token.encode()
             for token, number in vocabulary
         }
         separator = b""

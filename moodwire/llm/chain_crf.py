@@ -95,7 +95,9 @@ def marginals(
         behind[i - 1] *= (leave[i] + behind[i] * stay_in[i]) / (stay_out[i] + behind[i] * enter[i])
 
     before, after = ahead[:-1], behind[1:]
-    pairs = np.stack([stay_out[1:], enter[1:] * after, before * leave[1:], before * stay_in[1:] * after])
+    pairs = np.stack(
+        [stay_out[1:], enter[1:] * after, before * leave[1:], before * stay_in[1:] * after]
+    )
     pairs *= is_item.T[1:] / pairs.sum(axis=0)
     counts = [(pairs * (edges.T[1:] == kind)).sum(axis=(1, 2)) for kind in (0, 1)]
     return (ahead * behind / (odds + ahead * behind)).T, np.reshape(counts, (2, 2, 2))

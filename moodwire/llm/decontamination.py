@@ -62,8 +62,9 @@ def find_contamination(
     texts = docs.select(
         docs[id_col].cast("long"), F.xxhash64(docs[text_col]), valid_text(docs[text_col])
     ).toDF("doc_id", "text_hash", "text")
+    share = Fraction(str(threshold))
     searches = (
-        texts.mapInArrow(_ItemIndex(block, shingle_words, Fraction(str(threshold))).search, _MATCHES)
+        texts.mapInArrow(_ItemIndex(block, shingle_words, share).search, _MATCHES)
         for block in _item_blocks(items, block_bytes)
     )
     return reduce(lambda found, more: found.union(more), searches)
@@ -100,7 +101,8 @@ class _SizePartition:
         minima = sets.values[ranges(sets.offsets[items], n_minima)]
         order = np.argsort(minima)
         self._items, self._hits_needed = items, n_minima - may_lack[items]
-        self._minima, self._owners = minima[order], np.repeat(np.arange(len(items)), n_minima)[order]
+        self._minima = minima[order]
+        self._owners = np.repeat(np.arange(len(items)), n_minima)[order]
         self._filter = np.zeros(1 << (_FILTER_SLOTS_PER_VALUE * len(minima)).bit_length(), bool)
         self._filter[self._slots(minima)] = True
 
@@ -158,10 +160,14 @@ class _ItemIndex:
                 for item, containment in self._verified(texts[row : row + 1], items, width):
                     yield row, item, containment
 
-    def _verified(self, text: pa.Array, items: list[int], width: int) -> Iterator[tuple[int, float]]:
+    def _verified(
+        self, text: pa.Array, items: list[int], width: int
+    ) -> Iterator[tuple[int, float]]:
         together = pa.concat_arrays([text.cast(self._texts.type), self._texts.take(items)])
         sets = _words(together).numbered_shingles(width)
-        n_lacking = np.add.reduceat(~np.isin(sets.values, sets.of(0)), sets.offsets[1:-1], dtype=int)
+        n_lacking = np.add.reduceat(
+            ~np.isin(sets.values, sets.of(0)), sets.offsets[1:-1], dtype=int
+        )
         for item, lacking, size in zip(items, n_lacking.tolist(), sets.sizes()[1:].tolist()):
             if lacking <= self._may_lack[item]:
                 yield item, (size - lacking) / size

@@ -147,7 +147,7 @@ class _Leaf(NamedTuple):
 
 
 class _BlockParser(HTMLParser):
-    """The `leaves` of a page. Elements that start at one of the `wrappers` positions are no zone."""
+    """The `leaves` of a page. Elements that start at a position in `wrappers` are no zone."""
 
     def __init__(self, html: str, wrappers: Collection[tuple[int, int]] = ()) -> None:
         super().__init__()

@@ -35,6 +35,7 @@ MAX_LANGUAGES = 500
 _N_FEATURES = 1 << FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LONGEST_EXCERPT = 120
+_SMALLEST_QUOTA = 50
 _CALIBRATION_EVERY = 5
 
 
@@ -70,7 +71,9 @@ class Vectors(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The products with each row of `weights`, as one column for each."""
-        sums = (np.add.reduceat(row[self.features] * self.values, self.offsets[:-1]) for row in weights)
+        sums = (
+            np.add.reduceat(row[self.features] * self.values, self.offsets[:-1]) for row in weights
+        )
         return np.column_stack(list(sums)).astype(np.float64)
 
 
@@ -246,7 +249,8 @@ def _examples(labelled: DataFrame, n_distinct: dict[str, int], training: Trainin
     sizes = F.create_map(*(F.lit(part) for entry in n_distinct.items() for part in entry))
     random = F.pmod(F.xxhash64("text"), F.lit(1 << 52))
     drawn = labelled.withColumn("draw", random / (1 << 52) * sizes[F.col("lang")])
-    chosen = drawn.where(F.col("draw") < max(training.max_examples / len(n_distinct), 50)).distinct()
+    quota = max(training.max_examples / len(n_distinct), _SMALLEST_QUOTA)
+    chosen = drawn.where(F.col("draw") < quota).distinct()
 
     size = random % _LONGEST_EXCERPT + 1
     start = F.shiftright(random, 16) % F.greatest(F.length("text") - size, F.lit(1)) + 1

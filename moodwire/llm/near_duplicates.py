@@ -79,7 +79,9 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, id_col, text_col, **settings)
     tie_break = F.xxhash64(F.to_json(F.struct(*(docs[c] for c in docs.columns if c != text_col))))
     rows = docs.where(docs[id_col].isNotNull()).select(
-        docs[id_col].cast("long").alias("doc_id"), tie_break.alias("tie"), F.struct("*").alias("row")
+        docs[id_col].cast("long").alias("doc_id"), tie_break.alias("tie"), F.struct("*").alias(
+            "row"
+        )
     )
     same_id = Window.partitionBy("doc_id").orderBy(rows["row"][text_col].asc_nulls_last(), "tie")
     firsts = rows.withColumn("place", F.row_number().over(same_id)).where("place = 1")

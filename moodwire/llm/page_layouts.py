@@ -32,7 +32,9 @@ class _Site:
         self._chance = chance
         self._habit = chance.choice(["tags", "tags", "names", "names", "none"])
         self._vocabulary = [
-            "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(40)
+            "".join(
+                chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))
+            ) for _ in range(40)
         ]
 
     def page(self) -> str:
@@ -60,9 +62,13 @@ class _Site:
         tag = self._chance.choice(["p"] * 6 + ["div"])
         parts = [headline * (not outside and self._chance.random() < 0.9)]
         for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 12])):
-            parts.append(self._paragraph(tag) + self._some((0.3, self._insert), (0.08, self._break)))
+            parts.append(
+                self._paragraph(tag) + self._some((0.3, self._insert), (0.08, self._break))
+            )
         if self._habit != "none":
-            parts.append(self._some((0.15, self._menu), (0.1, self._footer), (0.15, self._comments)))
+            parts.append(
+                self._some((0.15, self._menu), (0.1, self._footer), (0.15, self._comments))
+            )
         body = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
         article = self._part("content", body.format("".join(parts)), "main")
         return headline.replace("<h1", f'<h1 {LABEL_ATTRIBUTE}="main"') * outside + article
@@ -78,7 +84,12 @@ class _Site:
 
     def _insert(self) -> str:
         tag = self._chance.choice("h2 h2 h3 h4 blockquote pre ul ol dl table figure".split())
-        repeated = {"ul": "<li>{}", "ol": "<li>{}", "dl": "<dt>{0}<dd>{0}", "table": "<tr><th>{0}<td>{0}"}
+        repeated = {
+            "ul": "<li>{}",
+            "ol": "<li>{}",
+            "dl": "<dt>{0}<dd>{0}",
+            "table": "<tr><th>{0}<td>{0}",
+        }
         if tag in repeated:
             inner = self._several(2, 5, lambda: repeated[tag].format(self._words(1, 12)))
         elif tag == "figure":
@@ -96,7 +107,8 @@ class _Site:
     def _menu(self) -> str:
         if self._chance.random() < 0.4:
             return self._part("menu", self._several(2, 8, lambda: f"{self._link(1, 2)} | "))
-        return self._part("menu", f"<ul>{self._several(3, 8, lambda: '<li>' + self._link(1, 2))}</ul>")
+        entries = self._several(3, 8, lambda: f"<li>{self._link(1, 2)}")
+        return self._part("menu", f"<ul>{entries}</ul>")
 
     def _header(self) -> str:
         tag = self._chance.choice(["div", "p", "h1"] if self._habit != "none" else ["div"])
@@ -115,7 +127,8 @@ class _Site:
             teaser = "<article><h2>{}</h2><p>{}</p></article>"
         entries = self._several(2, 5, lambda: teaser.format(self._link(2, 10), self._prose(5, 20)))
         title = self._some((0.7, lambda: f"<h3>{self._words(1, 3)}</h3>"))
-        about = self._some((0.3, lambda: f"<p>{self._prose(8, 25 if self._habit == 'none' else 90)}</p>"))
+        longest = 25 if self._habit == "none" else 90
+        about = self._some((0.3, lambda: f"<p>{self._prose(8, longest)}</p>"))
         return self._part("sidebar", f"{title}{about}<ul>{entries}</ul>")
 
     def _advert(self) -> str:
@@ -135,7 +148,9 @@ class _Site:
         if self._habit != "none":
             forms += ["<li>{} {}</li>", '<article>{}<div class="text"><p>{}</p></div></article>']
         form, longest = self._chance.choice(forms), 25 if self._habit == "none" else 120
-        entries = self._several(1, 6, lambda: form.format(self._words(1, 3), self._prose(2, longest)))
+        entries = self._several(
+            1, 6, lambda: form.format(self._words(1, 3), self._prose(2, longest))
+        )
         return self._part("comments", f"<h2>{self._words(1, 3)}</h2>{entries}")
 
     def _part(self, zone: str, inner: str, label: str = "other") -> str:
@@ -166,4 +181,6 @@ class _Site:
         return f"{self._words(fewest, most)}."
 
     def _words(self, fewest: int, most: int) -> str:
-        return " ".join(self._chance.choices(self._vocabulary, k=self._chance.randint(fewest, most)))
+        return " ".join(
+            self._chance.choices(self._vocabulary, k=self._chance.randint(fewest, most))
+        )

@@ -12,7 +12,7 @@ _GONE = -2
 
 
 class MergeRules:
-    """The rules `(left, right, merged)` of a vocabulary as token ids, in the order of their rank."""
+    """The rules `(left, right, merged)` of a vocabulary as token ids, in rank order."""
 
     def __init__(self, rules: np.ndarray) -> None:
         ranks = np.arange(len(rules))

@@ -39,10 +39,14 @@ def corpus_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of BPE tokens and digests of their ids and of their decoding."""
     tokens = bpe_round_trip("text", corpus_vocabulary(tokenizer_dir))
-    summary = map_values(tokens, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    summary = map_values(
+        tokens, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
     docs = corpus_table(spark, data_dir, "documents")
     return docs.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
 
@@ -87,7 +91,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document that holds a benchmark item, with the item and the share of it that it holds."""
+    """Each document that holds a benchmark item, with that item and how much of it is there."""
     docs, items = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).drop("text_hash")
 
@@ -150,7 +154,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
     """For each vector whose id `every` divides, the `k` others with the largest inner product."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))

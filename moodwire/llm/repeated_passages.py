@@ -57,7 +57,9 @@ def remove_repeated_passages(
     content = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     texts = docs.select(docs[id_col].cast("long"), content).toDF("doc_id", "text")
     n_bytes, ids_repeat = texts.agg(
-        F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("doc_id") > F.count_distinct("doc_id")
+        F.coalesce(
+            F.sum(F.length("text")), F.lit(0)
+        ), F.count("doc_id") > F.count_distinct("doc_id")
     ).first()
     # What tells rows of one id apart costs nothing in the blocks while it is constant.
     texts = texts.withColumn("variant", F.xxhash64("text") if ids_repeat else F.lit(0).cast("long"))
@@ -140,7 +142,9 @@ def _spans_per_text(findings: DataFrame) -> DataFrame:
     at_boundary = findings.where(F.col("window").isNotNull()).withColumn("earliest", earliest)
     across = at_boundary.where(F.col("doc_id") > F.col("earliest")).drop("earliest")
     repeats = findings.where(F.col("window").isNull()).union(across)
-    return repeats.groupBy("doc_id", "variant").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return repeats.groupBy("doc_id", "variant").agg(
+        F.flatten(F.collect_list("spans")).alias("spans")
+    )
 
 
 def _cut(rows: pa.StructArray) -> pa.Array:
@@ -162,5 +166,8 @@ def _cut(rows: pa.StructArray) -> pa.Array:
     kept_offsets = (offsets - offsets_of(ends - starts)[run_offsets]).astype(np.int32)
     buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
     runs = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    columns = [pa.Array.from_buffers(pa.binary(), len(rows), buffers), list_array(runs, run_offsets)]
+    columns = [
+        pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+        list_array(runs, run_offsets),
+    ]
     return pa.StructArray.from_arrays(columns, ["kept", "removed"])

@@ -143,7 +143,7 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
 
 
 def find_secrets(text: Column | str, scanner: SecretScanner | None = None) -> Column:
-    """The secrets in a text as an array of `(kind, start, end)`, from 0 and with `end` exclusive."""
+    """The secrets in a text as an array of `(kind, start, end)`, from 0, with `end` exclusive."""
     scanner = scanner or SecretScanner()
 
     def find(texts: pa.Array) -> pa.Array:

@@ -63,7 +63,8 @@ class _Node:
         self.low, self.high = middle.low, middle.high
         short, over = self.wanted - self.below, self.below + middle.weight - self.wanted
         is_one_group = self.low >> _ROW_BITS == self.high >> _ROW_BITS
-        if self.low == self.high or min(short, over) <= (for_group if is_one_group else good_enough):
+        tolerance = for_group if is_one_group else good_enough
+        if self.low == self.high or min(short, over) <= tolerance:
             self.cut = self.high if over <= short else self.low - 1
 
 
@@ -98,9 +99,9 @@ def assign_shards(
         F.array(*(_coordinate(df, name) for name in dimensions)).alias("point"),
     )
     narrow = materialize(rows.drop("row"), "shard-points")
-    by_group = narrow.groupBy("group").agg(F.min(F.struct("id", "point")).alias("first"), F.count("*"))
-    groups = by_group.toDF("group", "first", "n").where(F.col("n") > 1)
-    groups = materialize(groups.select("group", F.col("first.point").alias("shared")), "shard-groups")
+    shared = F.min(F.struct("id", "point"))["point"].alias("shared")
+    groups = narrow.groupBy("group").agg(shared, F.count("*").alias("n"))
+    groups = materialize(groups.where(F.col("n") > 1).drop("n"), "shard-groups")
 
     totals = narrow.agg(F.count("*"), F.sum("weight"), F.max("weight"), *_extents(len(dimensions)))
     n_rows, n_bytes, heaviest, lowest, highest = totals.first()

@@ -39,13 +39,14 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
         first = offsets_of(size)[:-1]
         a, b, c = values[first + (random.random((3, 1)) * size).astype(np.int64)]
         pivots = np.repeat(np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c)), size)
-        sides = [np.flatnonzero(side) for side in (values < pivots, values == pivots, values > pivots)]
-        n_less = np.add.reduceat(values < pivots, first, dtype=np.int64)
-        n_equal = np.add.reduceat(values == pivots, first, dtype=np.int64)
-
-        next_word = rows[sides[1]] * n_words + np.repeat(np.minimum(depth + 1, n_words - 1), n_equal)
-        values = np.concatenate([values[sides[0]], words[next_word], values[sides[2]]])
-        rows = rows[np.concatenate(sides)]
+        is_less, is_equal = values < pivots, values == pivots
+        n_less = np.add.reduceat(is_less, first, dtype=np.int64)
+        n_equal = np.add.reduceat(is_equal, first, dtype=np.int64)
+        less, equal, greater = map(np.flatnonzero, (is_less, is_equal, values > pivots))
+
+        next_word = rows[equal] * n_words + np.repeat(np.minimum(depth + 1, n_words - 1), n_equal)
+        values = np.concatenate([values[less], words[next_word], values[greater]])
+        rows = rows[np.concatenate([less, equal, greater])]
         place = np.concatenate([place, place + n_less, place + n_less + n_equal])
         depth = np.concatenate([depth, depth + 1, depth])
         size = np.concatenate([n_less, n_equal, size - n_less - n_equal])

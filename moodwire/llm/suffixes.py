@@ -109,4 +109,5 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
 
 def _is_held(origins: np.ndarray, length: int) -> np.ndarray:
     columns, sizes = np.arange(GRAM - length, length), np.arange(length + 1)[:, None]
-    return (columns >= -sizes).take(origins["before"], 0) & (columns < sizes).take(origins["after"], 0)
+    from_start, up_to_end = columns >= -sizes, columns < sizes
+    return from_start.take(origins["before"], 0) & up_to_end.take(origins["after"], 0)

@@ -152,7 +152,8 @@ def _survivors(
         if step == n_steps or np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
             break
         if not (wanted := alive.any(axis=0)).all():
-            candidates, numbers, scores = candidates.select(wanted), numbers[wanted], scores[:, wanted]
+            candidates = candidates.select(wanted)
+            numbers, scores = numbers[wanted], scores[:, wanted]
 
     rows, columns = np.nonzero(alive)
     scores = scores[rows, columns]

@@ -115,9 +115,9 @@ def _without_loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
             owners = sets.owners()
             in_cluster = sets.values ^ scramble(batch["cluster"].to_numpy().view(np.uint64))[owners]
             shingles, first, uses = np.unique(in_cluster, return_index=True, return_counts=True)
-            owner = owners[first]
-            columns = shingles.view(np.int64), uses, batch["member"].take(owner), sets.sizes()[owner]
-            yield pa.record_batch(list(columns), ["shingle", "uses", "member", "size"])
+            members, sizes = batch["member"].take(owners[first]), sets.sizes()[owners[first]]
+            columns = [shingles.view(np.int64), uses, members, sizes]
+            yield pa.record_batch(columns, ["shingle", "uses", "member", "size"])
 
     crowd = crowd.withColumn("member", F.xxhash64("doc_id", "text"))
     uses = crowd.select("cluster", "member", "text").mapInArrow(

@@ -24,7 +24,9 @@ ARCHIVE_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 100
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _RECORD_OVERHEAD_BYTES = 500
 
 _RECORDS = (
@@ -108,7 +110,9 @@ def page_id_of(record_id: Column) -> Column:
 def _revisits(sizes: DataFrame) -> DataFrame:
     """`page_id`, `digest` and the id of the `original` that the page revisits."""
     eligible = sizes.where(F.col("n_bytes") >= MIN_REVISIT_BYTES)
-    ids = eligible.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
+    ids = eligible.groupBy("digest").agg(
+        F.min("page_id").alias("first"), F.max("page_id").alias("last")
+    )
     # Stored, the originals are a plain join input, beside which Spark can split a crowded payload.
     originals = materialize(ids.where(F.col("first") < F.col("last")), "original-pages")
     later = eligible.join(originals, "digest").where(F.col("page_id") > F.col("first"))
@@ -130,7 +134,10 @@ def _page_record(
     http_head = _HTTP_HEAD.format(len(payload)).encode()
     if original is None:
         return record_bytes(headers, http_head + payload)
-    reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{original}:{digest}>"}
+    reference = {
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": f"<urn:page:{original}:{digest}>",
+    }
     return record_bytes(headers | reference, http_head)
 
 

@@ -14,7 +14,7 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Record(NamedTuple):
-    """A record at `offset` of its file. Header names are lower-cased. `error` says what is wrong."""
+    """A record at `offset` of its file, with lower-cased header names and any `error` found."""
 
     offset: int
     headers: dict[str, str]
@@ -122,6 +122,5 @@ def _digest_error(part: str, headers: dict[str, str], content: bytes) -> str | N
     if (algorithm := label.replace("-", "")) not in _DIGESTS:
         return f"unknown {part} digest algorithm"
     actual = hashlib.new(algorithm, content).digest()
-    if value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("="):
-        return None
-    return f"wrong {part} digest"
+    spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
+    return None if value.rstrip("=") in spellings else f"wrong {part} digest"

@@ -109,7 +109,7 @@ class WordSplitter:
 
 
 def _recipe(spec: dict) -> tuple[str, bool]:
-    """The split pattern, and whether text is lower-cased. Raises for any other kind of tokenizer."""
+    """The split pattern, and whether text is lower-cased. Raises for other kinds of tokenizer."""
     for token in spec["added_tokens"]:
         flags = (token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
         if any(flags) or " " in token["content"]:

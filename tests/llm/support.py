@@ -17,7 +17,13 @@ ODD_TEXTS = [None, "", " \t\r\n", "\0", "x", "12 34", "İΣΑΣ ǅ é 漢字 
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),

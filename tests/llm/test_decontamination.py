@@ -15,7 +15,10 @@ def test_every_contained_item_is_found_and_no_other(spark, threshold, block_byte
     sizes = [2, 4, 5, 6, 9, 14, 20, 33, 64, 130, 300] * 3
     items = [(number, prose(number, size)) for number, size in enumerate(sizes)]
     docs = [
-        (100 * n_edits + key, f"{prose(-key - 50, 300)} {edited(text, key, n_edits)} {prose(99, 7)}")
+        (
+            100 * n_edits + key,
+            f"{prose(-key - 50, 300)} {edited(text, key, n_edits)} {prose(99, 7)}",
+        )
         for key, text in items
         for n_edits in range(3)
     ]

@@ -76,7 +76,9 @@ def test_without_labels_nothing_is_known_and_one_label_is_certain(spark):
 def test_the_l1_penalty_makes_the_model_sparse_whatever_the_order_of_rows(spark, model):
     rows, training = corpus(range(60)), Training(l1=0.2, max_examples=90)
     one, other = (
-        train_language_model(table(spark, r, LABELLED), training=training) for r in (rows, rows[::-1])
+        train_language_model(
+            table(spark, r, LABELLED), training=training
+        ) for r in (rows, rows[::-1])
     )
     assert np.array_equal(one.weights, other.weights)
     assert 1 < one.weights.shape[1] < model.weights.shape[1] / 4

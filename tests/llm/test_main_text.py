@@ -78,7 +78,9 @@ def test_accuracy_on_held_out_layouts(model):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!&[-=\"' x", "<p", "<nav>", "</p>", "<a href", "<li>", "&#"])))
+@given(
+    st.lists(st.sampled_from([*"<>/!&[-=\"' x", "<p", "<nav>", "</p>", "<a href", "<li>", "&#"]))
+)
 def test_broken_markup_never_raises(model, parts):
     assert "  " not in main_text("".join(parts), model)
 

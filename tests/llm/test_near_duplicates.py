@@ -69,7 +69,9 @@ def test_components_of_a_path_a_star_and_loose_links(spark, links_per_task):
     links += [(chance.randrange(200, 260), chance.randrange(200, 260)) for _ in range(35)] * 2
     chance.shuffle(links)
     label = brute_force.smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(spark.createDataFrame(links, "node long, root long"), links_per_task)
+    found = connected_components(
+        spark.createDataFrame(links, "node long, root long"), links_per_task
+    )
     assert_same_rows(found, [(node, root) for node, root in label.items() if node != root])
 
 

@@ -33,7 +33,9 @@ PLANTED = [
 
 def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, benchmark=[(1, ITEM)])
-    docs = table(spark, CLEAN + PLANTED, DOCUMENTS).withColumn("tokens", F.create_map(F.lit(1), F.lit(2)))
+    docs = table(spark, CLEAN + PLANTED, DOCUMENTS).withColumn(
+        "tokens", F.create_map(F.lit(1), F.lit(2))
+    )
     types, dropped = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == types
@@ -51,7 +53,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, tmp_path):
     }
     scanned = spark.read.parquet(f"{folder}/secret_scan").collect()
     (changed,) = [row for row in scanned if row[:5] not in CLEAN + PLANTED]
-    assert changed.text.endswith("password: [REDACTED] end") and changed.n_chars == len(changed.text)
+    assert changed.text.endswith("password: [REDACTED] end")
+    assert changed.n_chars == len(changed.text)
 
 
 def test_a_run_tokenizes_what_is_left(spark, tmp_path):

@@ -81,7 +81,9 @@ def test_token_digests_equal_those_of_the_library(spark, sample, texts):
     for key, text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((key, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded)))
+        expected.append(
+            (key, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded))
+        )
     assert_same_rows(queries.token_digests(spark, sample.path), expected)
 
 
@@ -107,7 +109,9 @@ def test_shards_are_even_and_keep_copies_together(spark, sample, texts):
     slots = sorted((row.shard, row.slot) for row in found.values())
     assert slots == [(shard, slot) for shard in range(16) for slot in range(counts[shard])]
     largest = max(row["size"] for row in found.values())
-    assert [sizes[s] for s in range(16)] == pytest.approx([sizes.total() / 16] * 16, abs=largest / 2)
+    assert [sizes[s] for s in range(16)] == pytest.approx(
+        [sizes.total() / 16] * 16, abs=largest / 2
+    )
 
 
 def test_contamination_equals_brute_force(spark, sample, texts):
@@ -120,7 +124,8 @@ def test_secrets_equal_brute_force(spark, sample, texts):
     found = {row.doc_id: row for row in queries.document_secrets(spark, sample.path).collect()}
     for key, text in texts:
         spans = brute_force.known_secrets(text)
-        kinds, entries = Counter(kind for kind, _, _ in spans), ["%s:%d:%d" % span for span in spans]
+        kinds = Counter(kind for kind, _, _ in spans)
+        entries = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         digest = sha256(",".join(entries).encode())
         assert found[key][1:5] == (kinds["assign"], kinds["access"], kinds["hex"], digest)
         assert set(entries) <= set(found[key].spans.split(","))

@@ -58,7 +58,14 @@ def test_a_passage_stays_only_in_its_first_document(spark):
 @pytest.mark.parametrize("bucket_suffixes", [1_000_000, 1500])
 def test_odd_rows_copies_and_long_texts(spark, bucket_suffixes):
     base, long_text = prose(1, 120, "abcdé漢"), prose(2, 25_000)
-    texts = [*ODD_TEXTS, long_text, edited(long_text, 1, 2000), "\0" * 49, "\0" * 60, "\0" * 55 + "a"]
+    texts = [
+        *ODD_TEXTS,
+        long_text,
+        edited(long_text, 1, 2000),
+        "\0" * 49,
+        "\0" * 60,
+        "\0" * 55 + "a",
+    ]
     texts += [base] * 60 + [edited(base, seed, 9) for seed in range(60)] + ["ab" * 3000] * 2
     rows = list(zip(random.Random(1).sample(range(-500, 500), len(texts)), texts))
     rows += [rows[-1], (None, base), (600, base), (600, prose(3, 40) + base), (2**63 - 1, base)]
@@ -70,4 +77,6 @@ def test_splitters_may_fall_anywhere_in_repetitive_text(spark, length):
     chance = random.Random(length)
     parts = ["a" * 13, "a" * 6 + "b", "\0"]
     texts = ["".join(chance.choices(parts, [6, 3, 1], k=chance.randrange(40))) for _ in range(60)]
-    assert_like_brute_force(spark, list(enumerate(texts)), length, bucket_suffixes=1500 // length * 3)
+    assert_like_brute_force(
+        spark, list(enumerate(texts)), length, bucket_suffixes=1500 // length * 3
+    )

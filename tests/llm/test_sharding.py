@@ -52,7 +52,9 @@ def test_shards_are_even_despite_a_hot_source_and_a_huge_group(spark):
 
 
 def test_nulls_repeats_and_fewer_rows_than_shards(spark):
-    rows = [(None, None, None, None, None)] * 2 + [(1, 5, 1.0, "a", 1)] * 2 + [(2, 10**12, 1.0, "", 2)]
+    rows = [
+        (None, None, None, None, None)
+    ] * 2 + [(1, 5, 1.0, "a", 1)] * 2 + [(2, 10**12, 1.0, "", 2)]
     df = table(spark, rows, POINTS).withColumnsRenamed({"root": "shard", "node": "SLOT"})
     sharded = assign_shards(df, ["x", "source"], group_col="copy_of", n_shards=8)
     assert set(by_shard(sharded)) <= set(range(8))
