@@ -23,8 +23,8 @@ def read_json(text: Column, schema: str) -> Column:
     if settings.get(REPEATED_KEYS, None) is None:
         settings.set(REPEATED_KEYS, True)
 
-    # The parser stops after the first value. A seal that the text cannot hold, being its hash, comes
-    # second in this list only if the text is exactly one value.
+    # The parser stops after the first value. A seal that the text cannot hold, being its hash,
+    # comes second in this list only if the text is exactly one value.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 

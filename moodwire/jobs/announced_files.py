@@ -26,7 +26,8 @@ from moodwire.sources.change_tables import ChangeTable
 
 log = logging.getLogger(__name__)
 
-_FILES = "bucket string, object_key string, digest string, run string, version bigint, status string"
+_FILES = """bucket string, object_key string, digest string, run string, version bigint,
+    status string"""
 _ROWS = f"""bucket string, object_key string, record_no int, url string, {TEXT} string,
     {LABEL_HEADER} string, published_date string, run string"""
 
@@ -42,7 +43,9 @@ class AnnouncedScorer:
     def __init__(self, spark: SparkSession, out: str) -> None:
         self._spark, self._rows = spark, f"{out}/enriched_files"
         self.files = ChangeTable(
-            spark, f"{out}/scored_files", _FILES, lambda rows: latest_rows(rows, OBJECT_KEY, "version")
+            spark, f"{out}/scored_files", _FILES, lambda rows: latest_rows(
+                rows, OBJECT_KEY, "version"
+            )
         )
 
     def enriched(self) -> DataFrame:
@@ -72,7 +75,9 @@ class AnnouncedScorer:
         labelled.write.parquet(folder := f"{self._rows}/run={run}")
 
         written = self._spark.read.schema(labelled.schema).parquet(folder).groupBy(key).count()
-        fitting = F.filter(csv_records(F.col("body")), lambda r: F.size(csv_fields(r)) == F.size("names"))
+        fitting = F.filter(
+            csv_records(F.col("body")), lambda r: F.size(csv_fields(r)) == F.size("names")
+        )
         status = (
             F.when(~F.col("has_text"), "missing_column")
             .when(F.col("n_usable") != F.coalesce("count", F.lit(0)), "mismatch")

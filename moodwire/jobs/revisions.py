@@ -44,10 +44,12 @@ class ArticleHistory:
         """
         batch = materialize(extract_articles(responses).where(has_text(F.col("url"))), "articles")
         self._sightings.add(batch)
-        versions = article_versions(named_rows(self._sightings.read(), batch.select("url"), "links"))
+        links = batch.select("url")
+        versions = article_versions(named_rows(self._sightings.read(), links, "links"))
         if load_no := self.versions.version():
-            known = self.versions.read(keys=batch.select("url"))
+            known = self.versions.read(keys=links)
             versions = versions.subtract(known.select(versions.columns))
         labelled = label_texts(versions, "description", model)
-        if refresh := self.versions.add(labelled.withColumn("load_no", F.lit(load_no).cast("bigint"))):
+        changes = labelled.withColumn("load_no", F.lit(load_no).cast("bigint"))
+        if refresh := self.versions.add(changes):
             log.info("wrote %d versions to %s", refresh.n_rows, self.versions.path)

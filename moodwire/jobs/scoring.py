@@ -108,7 +108,8 @@ def serve_requests(requests: DataFrame, files: DataFrame, model: Scorer, out: st
     many requests name is read and scored once, and one that none names is left at the scan.
     """
     spark = requests.sparkSession
-    files = materialize(named_rows(files, service.addressed_objects(requests), "addresses"), "files")
+    addresses = service.addressed_objects(requests)
+    files = materialize(named_rows(files, addresses, "addresses"), "files")
     validated = materialize(service.validate_requests(requests, files), "requests")
     scores = service.score_documents(service.requested_texts(validated, requests, files), model)
     table = RefreshedTable(spark, f"{out}/results")

@@ -73,7 +73,9 @@ def extract_arrivals(notices: DataFrame, object_key: str | None = None) -> DataF
 def announced_messages(arrivals: DataFrame) -> DataFrame:
     """The topic, partition and offset of each arrival that is named exactly as a message lands."""
     topic, partition, offset = (
-        F.regexp_extract("object_key", r"^(\w+)-(-?\d+)-(-?\d+)\.csv\z", group) for group in (1, 2, 3)
+        F.regexp_extract(
+            "object_key", r"^(\w+)-(-?\d+)-(-?\d+)\.csv\z", group
+        ) for group in (1, 2, 3)
     )
     position = topic, partition.try_cast("bigint"), offset.try_cast("bigint")
     parsed = arrivals.withColumns(dict(zip(MESSAGE_KEY, position)))
@@ -90,9 +92,11 @@ def offset_ranges(positions: DataFrame) -> Column:
         ranges = positions.groupBy("topic", *finer).agg(*bounds).take(MAX_PUSHED_TERMS + 1)
         if len(ranges) <= MAX_PUSHED_TERMS:
             topic, partition, offset = map(F.col, MESSAGE_KEY)
-            return any_of(
-                [(topic == r[0]) & partition.between(*r[-4:-2]) & offset.between(*r[-2:]) for r in ranges]
-            )
+            terms = [
+                (topic == name) & partition.between(lowest, highest) & offset.between(first, last)
+                for name, *_, lowest, highest, first, last in ranges
+            ]
+            return any_of(terms)
     return F.lit(True)
 
 

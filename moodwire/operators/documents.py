@@ -43,8 +43,9 @@ def explode_by_position(
     """
     lines = df.select("*", F.posexplode(csv_records(F.col(document))).alias("line_no", "record"))
     records = lines.where((F.col("line_no") > 0) | ~F.lit(has_header))
+    dialect = F.lit(delimiter), F.lit(quote)
     values = (
-        swap_dialect(null_if_empty(F.get("fields", number)), F.lit(delimiter), F.lit(quote)).alias(name)
+        swap_dialect(null_if_empty(F.get("fields", number)), *dialect).alias(name)
         for number, name in enumerate(columns)
     )
     split = evaluate_once(records, "fields", csv_fields(F.col("record")))

@@ -7,7 +7,9 @@ from moodwire.models.wordpiece import Vocabulary
 from moodwire.operators.grouping import share_of
 
 
-def token_drift(texts: DataFrame, baseline: DataFrame, vocabulary: Vocabulary, per: str) -> DataFrame:
+def token_drift(
+    texts: DataFrame, baseline: DataFrame, vocabulary: Vocabulary, per: str
+) -> DataFrame:
     """Compare the tokens of each group's `text` with those of a baseline's.
 
     `divergence` is the Jensen-Shannon divergence in bits, `unseen_share` the share of tokens that
@@ -16,8 +18,9 @@ def token_drift(texts: DataFrame, baseline: DataFrame, vocabulary: Vocabulary, p
     """
 
     def shares(df: DataFrame, *groups: str) -> DataFrame:
-        tokens = df.select(*groups, F.explode(vocabulary.piece_ids(F.col("text"))).alias("token_id"))
-        return tokens.groupBy(*groups, "token_id").count().withColumn("share", share_of("count", groups))
+        token_id = F.explode(vocabulary.piece_ids(F.col("text"))).alias("token_id")
+        counts = df.select(*groups, token_id).groupBy(*groups, "token_id").count()
+        return counts.withColumn("share", share_of("count", groups))
 
     usual = shares(baseline).select("token_id", F.col("share").alias("usual"))
     # A vocabulary's size is checked when it is loaded.

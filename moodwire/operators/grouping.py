@@ -148,7 +148,7 @@ def broadcast_if_small(df: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
-    """Whether any condition holds, as a balanced tree, since a long chain would exhaust the stack."""
+    """Whether any condition holds, as a balanced tree; a long chain would exhaust the stack."""
     if len(conditions) <= 1:
         return conditions[0] if conditions else F.lit(False)
     half = len(conditions) // 2
@@ -156,7 +156,7 @@ def any_of(conditions: Sequence[Column]) -> Column:
 
 
 def among_values(keys: DataFrame, column: str) -> Column:
-    """A filter for a scan that passes all values of `column` in `keys`, and few others if it can."""
+    """A filter for a scan that passes the values of `column` in `keys`, or all if they are many."""
     values = [row[0] for row in keys.select(column).distinct().take(MAX_PUSHED_TERMS + 1)]
     return F.col(column).isin(values) if len(values) <= MAX_PUSHED_TERMS else F.lit(True)
 

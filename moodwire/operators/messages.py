@@ -69,7 +69,7 @@ def snapshot_documents(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_position() -> list[Column]:
-    """Where a `revision` of a top list goes: its community's hash as partition, its run as offset."""
+    """A top list's partition and offset: its community's hash, and its run and `revision`."""
     run = F.col("run_date").cast("bigint")
     return [
         F.shiftrightunsigned(F.xxhash64("subreddit_id"), 1).alias("partition_no"),
@@ -91,8 +91,9 @@ def from_csv_messages(messages: DataFrame) -> DataFrame:
     """The inverse of `to_csv_messages`: each top list's run, community, length and document."""
     documents = messages.withColumn("message", utf8_text(F.col("payload")))
     first_post = csv_fields(F.get("records", 1))
+    run = floor_divide(F.col("offset_no"), _REVISIONS_PER_RUN)
     return documents.withColumn("records", csv_records(F.col("message"))).select(
-        F.format_string("%08d", floor_divide(F.col("offset_no"), _REVISIONS_PER_RUN)).alias("run_date"),
+        F.format_string("%08d", run).alias("run_date"),
         F.get(first_post, POST_FIELDS.index("subreddit_id")).alias("subreddit_id"),
         "topic",
         (F.size("records") - 1).cast("bigint").alias("n_posts"),

@@ -24,16 +24,18 @@ def article_versions(sightings: DataFrame) -> DataFrame:
     )
     hours = starts.groupBy("url", "hour").agg(
         F.count("*").alias("n_starts"),
-        F.min_by(F.struct(wording.alias("wording"), "polled_at", "next_at"), "number").alias("first"),
+        F.min_by(
+            F.struct(wording.alias("wording"), "polled_at", "next_at"), "number"
+        ).alias("first"),
         F.max_by(wording, "number").alias("last"),
     )
 
     onwards, backwards = (Window.partitionBy("url").orderBy(way("hour")) for way in (F.asc, F.desc))
     before, after = (way.rowsBetween(Window.unboundedPreceding, -1) for way in (onwards, backwards))
-    continued = F.col("continued")
-    first_change = F.when(continued == 1, F.col("first.next_at")).otherwise(F.col("first.polled_at"))
+    continued, first = F.col("continued"), F.col("first")
+    first_change = F.when(continued == 1, first["next_at"]).otherwise(first["polled_at"])
     n_earlier = F.coalesce(F.sum(F.col("n_starts") - continued).over(before), F.lit(0))
-    goes_on = F.col("first.wording").eqNullSafe(F.lag("last").over(onwards))
+    goes_on = first["wording"].eqNullSafe(F.lag("last").over(onwards))
     carried = hours.withColumn("continued", goes_on.cast("int")).select(
         "url",
         "hour",

@@ -24,7 +24,8 @@ def assign_themes(items: DataFrame, n_themes: int, seed: int = 0) -> DataFrame:
     if n_themes == 1 or items.isEmpty():
         return items.withColumn("theme_no", F.lit(1))
     present, weighted, cluster = _WORKING_COLUMNS
-    hashed = HashingTF(numFeatures=_N_FEATURES, inputCol="words", outputCol=present).transform(items)
+    hashing = HashingTF(numFeatures=_N_FEATURES, inputCol="words", outputCol=present)
+    hashed = hashing.transform(items)
     # One is added so that a text of only universal words still has a direction.
     weights = DenseVector(IDF(inputCol=present).fit(hashed).idf.toArray() + 1)
     scaling = ElementwiseProduct(scalingVec=weights, inputCol=present, outputCol=weighted)
@@ -43,7 +44,7 @@ def assign_themes(items: DataFrame, n_themes: int, seed: int = 0) -> DataFrame:
 
 def describe_themes(items: DataFrame, n_words: int = THEME_WORDS) -> DataFrame:
     """Per theme, its label counts and the `theme_words` that are both common in it and its own."""
-    uses = items.select("theme_no", F.explode("words").alias("word")).groupBy("theme_no", "word").count()
+    uses = items.withColumn("word", F.explode("words")).groupBy("theme_no", "word").count()
     own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     weighted = uses.withColumn("weight", F.col("count") * own_share * own_share)
     best = top_k(weighted, n_words, [F.desc("weight"), "word"], ["theme_no"])

@@ -107,5 +107,7 @@ def serve_dashboard_table(
         counts = spark.table(table).groupBy(*keys).agg(F.count("*").alias("n_items"))
         return materialize(counts, "served-counts")
 
-    relabelled = enrich_sentiment(read_table(spark, data_dir, "feed_items"), scorer(spark, data_dir, model))
+    relabelled = enrich_sentiment(
+        read_table(spark, data_dir, "feed_items"), scorer(spark, data_dir, model)
+    )
     return counts_after(1, hosted_items(spark, data_dir)).union(counts_after(2, relabelled))

@@ -115,7 +115,10 @@ def current_export(spark: SparkSession, name: str) -> str:
 def with_folder_exports(spark: SparkSession, folder: str) -> list[str]:
     """A folder, and the current parts of the folder exports that lie directly in it."""
     manifests = HadoopPath(spark, folder).glob(f"*{MANIFEST_SUFFIX}")
-    return [folder, *(current_export(spark, m.path.removesuffix(MANIFEST_SUFFIX)) for m in manifests)]
+    return [
+        folder,
+        *(current_export(spark, m.path.removesuffix(MANIFEST_SUFFIX)) for m in manifests),
+    ]
 
 
 def _header_line(columns: Sequence[str]) -> str:

@@ -52,9 +52,10 @@ def cut_into_documents(scan: DataFrame, line: Column, has_header: bool) -> DataF
 
     beginnings = outlines.where(~is_fragment & (F.col("text") != "")).select(columns)
     header = F.min(F.struct("position", first_record(F.col("text")).alias("text"))).alias("header")
-    headers = materialize(beginnings.unionByName(crossing).groupBy("file").agg(header), "csv-headers")
+    headers = beginnings.unionByName(crossing).groupBy("file").agg(header)
+    headers = broadcast_if_small(materialize(headers, "csv-headers"))
     repeated = F.when(F.col("position") > F.col("header.position"), F.col("header.text"))
-    return documents.join(broadcast_if_small(headers), "file").select(F.concat_ws("\n", repeated, "text"))
+    return documents.join(headers, "file").select(F.concat_ws("\n", repeated, "text"))
 
 
 def _split_states(lines: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def _split_states(lines: DataFrame) -> DataFrame:
     fixed = F.when(F.col("if_outside") == F.col("if_inside"), F.col("if_inside") != is_flipped)
     ends_inside = F.last(fixed, ignorenulls=True).over(so_far).eqNullSafe(True) != is_flipped
     # The scan hides whether the last line ends in a break, but the file's size tells.
-    has_break = (F.col("file_size") - F.sum("n_bytes").over(in_file)).isin(0, _BYTE_ORDER_MARK_BYTES)
+    n_unread = F.col("file_size") - F.sum("n_bytes").over(in_file)
+    has_break = n_unread.isin(0, _BYTE_ORDER_MARK_BYTES)
     ends = steps.mapInArrow(summarize, steps.schema.toNullable()).withColumn("ends", ends_inside)
     return ends.select(
         "file",
@@ -132,7 +134,9 @@ def _joined_fragments(fragments: DataFrame, splits: DataFrame) -> DataFrame:
     return joined.withColumnRenamed("joined", "text")
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+def _by_split(
+    batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
     for batch in batches:
         files, starts = batch["file"], batch["start"]
         changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))

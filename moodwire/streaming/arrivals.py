@@ -59,7 +59,10 @@ class ArrivalBursts(StreamJob):
         if not (days := _store(batch, seen, reach=BURST_PAUSE)):
             return
         is_touched = any_of(
-            [(F.col("last_day") >= first) & (F.col("first_day") <= last) for first, last in _runs(days)]
+            [
+                (F.col("last_day") >= first) & (F.col("first_day") <= last)
+                for first, last in _runs(days)
+            ]
         )
         version = self.bursts.version()
 
@@ -108,7 +111,9 @@ def _store(batch: DataFrame, seen: AppendTable, reach: timedelta) -> list[date]:
     micros, at = reach // timedelta(microseconds=1), F.unix_micros(seen.time_column)
     with cached(batch):
         seen.add(batch)
-        return _days_between(batch, F.timestamp_micros(at - micros), F.timestamp_micros(at + micros))
+        return _days_between(
+            batch, F.timestamp_micros(at - micros), F.timestamp_micros(at + micros)
+        )
 
 
 def _days_between(df: DataFrame, start: Column, end: Column) -> list[date]:

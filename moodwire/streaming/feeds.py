@@ -120,7 +120,9 @@ class TopPosts(StreamJob):
                 return
             stored = named_rows(self.posts.changes(), changed.select("subreddit_id"), "communities")
         # Posts that have left rank last and get no entry, so an emptied list is still replaced.
-        ranked = top_k(_latest_members(stored), k, [F.desc("is_member"), *by_score()], ["subreddit_id"])
+        ranked = top_k(
+            _latest_members(stored), k, [F.desc("is_member"), *by_score()], ["subreddit_id"]
+        )
         entry = F.when(F.col("is_member"), F.struct("place", "id", "score", "title"))
         lists = ranked.groupBy("subreddit_id").agg(F.collect_list(entry).alias("entries"))
         self.lists.add(lists.withColumn("version", F.lit(self.lists.version()).cast("bigint")))

@@ -66,7 +66,8 @@ class CatchUp(StreamJob):
 
     def enriched(self) -> DataFrame:
         """The labelled rows, each with the key of its record."""
-        return self.spark.read.schema(f"{_COMBINED}, {LABEL} string").parquet(f"{self.out}/enriched")
+        schema = f"{_COMBINED}, {LABEL} string"
+        return self.spark.read.schema(schema).parquet(f"{self.out}/enriched")
 
     def run(self, messages: DataFrame, model: Scorer) -> None:
         drain = Drain(self.spark, self.out)

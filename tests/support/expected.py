@@ -227,7 +227,9 @@ def monitor_input_drift(tables):
             pools = [*now.items(), *usual.items()]
             bits = sum(p * math.log2(2 * p / (now[t] + usual[t])) for t, p in pools) / 2
             unseen = math.fsum(share for token, share in now.items() if token not in usual)
-            rising = min(now, key=lambda t: (round(usual[t] - now[t], 9), model.entries[t].token_id))
+            rising = min(
+                now, key=lambda t: (round(usual[t] - now[t], 9), model.entries[t].token_id)
+            )
             yield month, n_tokens, bits, unseen, rising
 
 

@@ -136,7 +136,9 @@ def test_a_folder_export_is_replaced_as_a_whole(spark, table, tmp_path):
         csv_exports.export_csv(rows, name, Layout.FOLDER, skip_if_empty=True)
     tree = csv_exports.with_folder_exports(spark, str(tmp_path))
     assert_same_rows(csv_files.read_csv_tree(spark, tree, table.columns), READ_BACK)
-    assert_same_rows(csv_files.read_manifest(spark, f"{name}.manifest.json", table.columns), READ_BACK)
+    assert_same_rows(
+        csv_files.read_manifest(spark, f"{name}.manifest.json", table.columns), READ_BACK
+    )
     with pytest.raises(FileExistsError, match="another layout"):
         csv_exports.export_csv(table, name, Layout.FILE)
 

@@ -204,7 +204,9 @@ def test_announced_files_are_scored_once_per_content_and_faults_reported(spark,
     assert [job.run(notices, store, LosesRows(model)) for _ in range(2)] == [3, 0]
     statuses = {"a": "ok", "b": "missing_column", "c": "mismatch"}
     assert_same_rows(job.files.read().select("bucket", "status"), statuses.items())
-    assert rows_of(job.enriched().select("record_no", TEXT, "Sentiments")) == [(1, "good", "Positive")]
+    assert rows_of(
+        job.enriched().select("record_no", TEXT, "Sentiments")
+    ) == [(1, "good", "Positive")]
     job.run(notices, files(a=f"{TEXT}\nawful\n"), model)
     assert rows_of(job.enriched().select(TEXT)) == [("awful",)]
 

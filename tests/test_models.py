@@ -85,7 +85,9 @@ def test_an_onnx_model_scores_as_its_weights_say(spark, handmade, tmp_path, batc
     folder = write_embedding_model(tmp_path / "model", tokens, weights)
     logits = score_text_logits(spark, handmade.path, model=folder, batch_size=batch_size)
     posts = plain.latest_posts(handmade.rows("forum_posts"))
-    short = {post.id for post in posts if len(plain.model(handmade).pieces(post.title or "")) <= 510}
+    short = {
+        post.id for post in posts if len(plain.model(handmade).pieces(post.title or "")) <= 510
+    }
     wanted = [row for row in expected.score_text_logits(handmade) if row[0] in short]
     assert_same_rows(logits.where(F.col("id").isin(short)), wanted)
     with pytest.raises(ValueError, match="batch size"):

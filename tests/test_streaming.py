@@ -71,12 +71,15 @@ def model(spark, handmade):
 
 def test_landing_fails_with_its_write_and_then_resumes(feed, handmade):
     for job in feed.jobs(Drain, "topic_messages"):
-        with stopping(AppendTable, "append", at="news_topic"), pytest.raises(StreamingQueryException):
-            job.run(feed.stream("topic_messages"))
+        with stopping(AppendTable, "append", at="news_topic"):
+            with pytest.raises(StreamingQueryException):
+                job.run(feed.stream("topic_messages"))
         job.run(feed.stream("topic_messages"))
     assert_same_rows(job.raw_zone.objects(), handmade.sql(streams_sql.LANDED_OBJECTS))
     assert job.raw_zone.quarantined().count() == 4
-    destinations = {path.name.partition("=")[2] for path in feed.out.glob("raw/topic=*/destination=*")}
+    destinations = {
+        path.name.partition("=")[2] for path in feed.out.glob("raw/topic=*/destination=*")
+    }
     assert destinations == {"news-raw", "posts-raw", "quarantine"}
 
 
@@ -209,7 +212,9 @@ def test_one_late_and_one_fresh_notice_leave_the_days_between_alone(
         read_days = set()
         add_file(feed.data, "arrival_notices", wave)
         job.run(feed.stream("arrival_notices"), read_table(spark, handmade.path, "bucket_routes"))
-    written_days = {day for (day,) in rows_of(job.bursts.changes().where("version > 0")[["last_day"]])}
+    written_days = {
+        day for (day,) in rows_of(job.bursts.changes().where("version > 0")[["last_day"]])
+    }
     assert read_days == written_days == {at(0).date(), at(90 * 86_400).date()}
     assert sorted(n for (n,) in rows_of(job.bursts.read().select("n_arrivals"))) == [1] * 90 + [2]
 

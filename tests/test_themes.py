@@ -32,7 +32,9 @@ def test_themes_are_described_by_their_own_words_and_cohere(spark, tables):
     rows = discover_discussion_themes(spark, tables.path).collect()
     labels = [(key, plain.label(item.hosted_logits)) for key, item in items.items() if words[key]]
     assert_same_rows([(row.item_id, row.sentiments) for row in rows], labels)
-    assert len({(words[r.item_id], r.theme_no) for r in rows}) == len({words[r.item_id] for r in rows})
+    assert len({(words[r.item_id], r.theme_no) for r in rows}) == len(
+        {words[r.item_id] for r in rows}
+    )
 
     themes = []
     for theme_no, members in plain.grouped(rows, lambda row: row.theme_no):

@@ -17,7 +17,9 @@ def may(day):
 
 
 def labelled(spark, signs_by_day):
-    rows = [(may(day), LABEL_OF_SIGN[sign]) for day, signs in signs_by_day.items() for sign in signs]
+    rows = [
+        (may(day), LABEL_OF_SIGN[sign]) for day, signs in signs_by_day.items() for sign in signs
+    ]
     return spark.createDataFrame(rows, "day date, sentiments string")
 
 
