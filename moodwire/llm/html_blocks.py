@@ -1,4 +1,4 @@
-"""A web page as a chain of leaf blocks, each described by its ancestors and its text.
+"""A web page as a chain of leaf blocks, each with the elements around it.
 
 A leaf block is a maximal stretch of visible text that no block-level tag interrupts.
 """
@@ -23,6 +23,7 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article aside body div footer form header main nav section".split())
 
 # Elements whose end tag may be left out, by the start tags that imply it.
@@ -49,81 +50,42 @@ ZONE_WORDS = {
 }
 _ZONE_OF = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
 _ZONE_TAGS = frozenset("article aside dialog footer form header main menu nav".split())
-_ARTICLE_TAGS = frozenset({"in:article", "in:main"})
+ARTICLE_TAGS = frozenset({"in:article", "in:main"})
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# Classes like `has-sidebar` or `border-bottom` describe a state or a style, not a part.
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:has|with|without|no|tag|category|text|align|border|margin|padding)[-_]\S*"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_STOCK_PHRASES = ("©", "all rights reserved", "cookies", "privacy policy", "subscribe", "advertis")
-_STOCK_PHRASE_WORDS = 40
 _WRAPPED_SHARE = 0.7
 
 
-class Block(NamedTuple):
-    """`context` describes the ancestors, and `traits` the text and its place in the page."""
-
-    text: str
-    context: frozenset[str]
-    traits: tuple[str, ...]
-    continues: bool
-    label: bool | None
+def leaf_blocks(html: str) -> list["Leaf"]:
+    """The blocks of a page in their order."""
+    parser = _BlockParser(html)
+    if wrappers := parser.misnamed_wrappers():
+        parser = _BlockParser(html, wrappers)
+    return parser.leaves
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The blocks in page order. `continues` says that a block shares its container with the last.
+class Element:
+    """A block-level element, which holds the leaves from `first_leaf` up to `end_leaf`.
 
-    A block's `label` comes from `LABEL_ATTRIBUTE`. A page without it, but with an `article` or
-    `main` element, labels itself: what lies there and in no other zone is main text.
+    `context` names its own and its ancestors' tags and zones. It `is_aside` within any zone that
+    announces boilerplate.
     """
-    parser = _BlockParser(html)
-    if wrappers := parser.misnamed_wrappers():
-        parser = _BlockParser(html, wrappers)
-    leaves = parser.leaves
-
-    prose: Counter[_Element] = Counter()
-    for leaf in leaves:
-        if not leaf.element.is_aside:
-            prose[leaf.element.container] += len(leaf.text) * (1 - leaf.linked)
-    densest = max(prose, key=prose.get, default=None)
-    marks_article = any(container.context & _ARTICLE_TAGS for container in prose)
-    marks_content = marks_article or any("zone:content" in c.context for c in prose)
-
-    blocks, previous = [], None
-    for number, (text, n_words, linked, element) in enumerate(leaves):
-        traits = [
-            f"tag:{element.tag}",
-            f"words:{min(n_words.bit_length(), 7)}",
-            f"links:{round(4 * linked)}",
-        ]
-        if text[-1] in ".!?。":
-            traits.append("sentence")
-        if n_words <= _STOCK_PHRASE_WORDS and any(map(text.lower().__contains__, _STOCK_PHRASES)):
-            traits.append("stock phrase")
-        if not element.is_aside:
-            is_dense = densest.first_leaf <= number < densest.end_leaf
-            place = "marked" if "zone:content" in element.context else f"unmarked:{marks_content}"
-            traits += [f"{place}:dense:{is_dense}", f"{place}:tag:{element.tag}"]
-        label = element.label
-        if label is None and marks_article:
-            label = bool(element.context & _ARTICLE_TAGS) and not element.is_aside
-        continues = element.container is previous
-        blocks.append(Block(text, element.context, tuple(traits), continues, label))
-        previous = element.container
-    return blocks
-
-
-class _Element:
-    """An open or closed block-level element, with what it inherits from its ancestors."""
 
     def __init__(
-        self, tag: str, attributes: dict, zone: str | None, parent: "_Element | None", at: int
+        self, tag: str, attributes: dict, zone: str | None, parent: "Element | None", at: int
     ) -> None:
-        self.tag, self.first_leaf, self.end_leaf = tag, at, float("inf")
+        self.tag, self.parent, self.first_leaf, self.end_leaf = tag, parent, at, at
         if parent is None:
             self.context, self.container, self.label = frozenset({"bias"}), self, None
             self.is_aside = self.is_unseen = False
             return
-        if zone == "header" and parent.context & _ARTICLE_TAGS:
+        if zone == "header" and parent.context & ARTICLE_TAGS:
             zone = "headline"
         self.is_aside = parent.is_aside or zone not in (None, "content", "headline")
         self.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
@@ -139,11 +101,17 @@ class _Element:
         self.context = inherited if own <= inherited else inherited | own
 
 
-class _Leaf(NamedTuple):
+class Leaf(NamedTuple):
+    """A block's text, the share of it that is `linked`, and the element directly around it."""
+
     text: str
     n_words: int
     linked: float
-    element: _Element
+    element: Element
+
+    def prose(self) -> float:
+        """Its number of characters outside links."""
+        return len(self.text) * (1 - self.linked)
 
 
 class _BlockParser(HTMLParser):
@@ -151,10 +119,10 @@ class _BlockParser(HTMLParser):
 
     def __init__(self, html: str, wrappers: Collection[tuple[int, int]] = ()) -> None:
         super().__init__()
-        self.leaves: list[_Leaf] = []
+        self.leaves: list[Leaf] = []
         self._wrappers = wrappers
-        self._named: dict[tuple[int, int], _Element] = {}
-        self._open = [_Element("", {}, None, None, 0)]
+        self._named: dict[tuple[int, int], Element] = {}
+        self._open = [Element("", {}, None, None, 0)]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._in_link, self._linked_chars = False, 0
@@ -167,9 +135,9 @@ class _BlockParser(HTMLParser):
         Such are a `form` or a `div class="sidebar-right"` around the headline and most of the text.
         """
         leaves = self.leaves
-        if any(not e.is_aside and e.context & _ARTICLE_TAGS for *_, e in leaves):
+        if any(not e.is_aside and e.context & ARTICLE_TAGS for *_, e in leaves):
             return set()
-        prose = [0, *accumulate(len(leaf.text) * (1 - leaf.linked) for leaf in leaves)]
+        prose = [0, *accumulate(map(Leaf.prose, leaves))]
         headlines = [0, *accumulate(leaf.element.tag == "h1" for leaf in leaves)]
         return {
             position
@@ -195,7 +163,7 @@ class _BlockParser(HTMLParser):
                 self._close_last()
         if tag != "head":
             zone = None if self.getpos() in self._wrappers else _zone(tag, attributes)
-            self._open.append(_Element(tag, attributes, zone, self._open[-1], len(self.leaves)))
+            self._open.append(Element(tag, attributes, zone, self._open[-1], len(self.leaves)))
             self._n_open[tag] += 1
             if zone not in (None, "content", "comments") and tag in ("div", "form", "section"):
                 self._named[self.getpos()] = self._open[-1]
@@ -222,6 +190,7 @@ class _BlockParser(HTMLParser):
         while len(self._open) > 1:
             self._close_last()
         self._end_block()
+        self._open[0].end_leaf = len(self.leaves)
 
     def _close_last(self) -> str:
         self._end_block()
@@ -236,7 +205,7 @@ class _BlockParser(HTMLParser):
             if words := "".join(self._texts).split():
                 text = " ".join(words)
                 linked = min(self._linked_chars / len(text), 1)
-                self.leaves.append(_Leaf(text, len(words), linked, self._open[-1]))
+                self.leaves.append(Leaf(text, len(words), linked, self._open[-1]))
             self._texts, self._linked_chars = [], 0
 
 
@@ -246,7 +215,10 @@ def _zone(tag: str, attributes: dict) -> str | None:
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words += _NAME_WORDS.findall(_STATE_CLASS.sub("", names))
-    zones = {_ZONE_OF.get(word.lower()) for word in words}
+    words = set(map(str.lower, words))
+    zones = set(map(_ZONE_OF.get, words))
+    if "header" in words and (tag in _HEADINGS or words & _ARTICLE_WORDS):
+        return None if tag in _HEADINGS else "headline"
     return next(filter(zones.__contains__, ZONE_WORDS), None) if zones else None
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.batches import map_values, valid_text
+from moodwire.llm.block_features import described_blocks
 from moodwire.llm.chain_crf import ChainCrf, Item, fit_chain_crf
-from moodwire.llm.html_blocks import LABEL_ATTRIBUTE, leaf_blocks
+from moodwire.llm.html_blocks import LABEL_ATTRIBUTE
 from moodwire.llm.page_layouts import labelled_layouts
 
 
@@ -22,7 +23,7 @@ def train_extractor(
     """Fit a model on labelled pages: a sample of `pages`, and `n_layouts` of the common layouts.
 
     A page is labelled if it carries `data-label` attributes, or marks its article as
-    `leaf_blocks` describes. The sample is at most `max_pages` distinct such pages, none longer
+    `described_blocks` says. The sample is at most `max_pages` distinct such pages, none longer
     than `max_page_bytes`. It does not depend on their order, and it may be empty.
     """
     html = F.col("html")
@@ -50,7 +51,7 @@ def extract_main_text(html: Column | str, model: ChainCrf) -> Column:
 
 def main_text(html: str, model: ChainCrf) -> str:
     """What `extract_main_text` gives for one page."""
-    blocks = leaf_blocks(html)
+    blocks = described_blocks(html)
     of_context = {c: model.score(sorted(c)) for c in {block.context for block in blocks}}
     scores = [of_context[block.context] + model.score(block.traits) for block in blocks]
     labels = model.viterbi(scores, [block.continues for block in blocks])
@@ -58,6 +59,6 @@ def main_text(html: str, model: ChainCrf) -> str:
 
 
 def _labelled(html: str) -> Iterator[Item]:
-    for block in leaf_blocks(html):
+    for block in described_blocks(html):
         if block.label is not None:
             yield Item([*sorted(block.context), *block.traits], block.continues, block.label)

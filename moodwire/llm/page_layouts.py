@@ -17,6 +17,8 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_WRAPPERS = {"tags": "<main>{}</main>", "names": '<div id="content">{}</div>', "none": "{}"}
+_HEADLINE_FRAMES = {"tags": "<header>{}</header>", "names": '<div class="post-header">{}</div>'}
 
 
 def labelled_layouts(n_pages: int, seed: int = 0) -> Iterator[str]:
@@ -30,7 +32,11 @@ class _Site:
 
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
-        self._habit = chance.choice(["tags", "tags", "names", "names", "none"])
+        self._habit = chance.choice(list(_WRAPPERS))
+        self._box = chance.choice(
+            ["div"] * 4 + ["td", "center"]
+        ) if self._habit == "none" else "div"
+        self._uses_articles = self._habit == "tags" and chance.random() < 0.7
         self._vocabulary = [
             "".join(
                 chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))
@@ -38,40 +44,46 @@ class _Site:
         ]
 
     def page(self) -> str:
-        middle = self._article() + self._some((0.4, self._comments), (0.15, self._form))
-        if self._habit != "none" and self._chance.random() < 0.3:
-            wrapper = "<main>{}</main>" if self._habit == "tags" else '<div id="main">{}</div>'
-            middle = wrapper.format(middle + self._some((0.4, self._sidebar)))
+        article, wrapper = self._article(), self._chance.choice(
+            ["{}", "{}", _WRAPPERS[self._habit]]
+        )
+        if self._chance.random() < 0.1:
+            return article
         # Many sites mark their article but not what surrounds it.
-        if self._chance.random() < 0.25:
+        if self._chance.random() < 0.3:
             self._habit = "none"
         top = self._some((0.4, self._notice), (0.6, self._header), (0.9, self._menu))
-        top += self._some((0.4, self._advert), (0.2, self._sidebar))
-        end = self._some((0.1, self._comments))
-        end += self._some((0.5, self._sidebar), (0.3, self._advert), (0.2, self._form))
-        end += self._some((0.9, self._footer), (0.15, self._notice))
-        frame = self._chance.choice(["{}", "{}", "<div>{}</div>"]).format(top + middle + end)
-        return f'<html><body {LABEL_ATTRIBUTE}="other">{frame}</body></html>'
+        before = self._some((0.4, self._advert), (0.2, self._sidebar))
+        after = self._some((0.4, self._comments), (0.15, self._form), (0.4, self._sidebar))
+        end = self._some((0.3, self._advert), (0.9, self._footer), (0.15, self._notice))
+        parts = top + wrapper.format(before + article + after) + end
+        frame = self._chance.choice(["{}", "{}", "<div>{}</div>"])
+        frame = "<table><tr>{}</table>" if self._box == "td" else frame
+        return f'<html><body {LABEL_ATTRIBUTE}="other">{frame.format(parts)}</body></html>'
 
     def _article(self) -> str:
-        headline = f"<h1>{self._chance.choice([self._words, self._prose])(1, 14)}</h1>"
-        if self._habit == "tags" and self._chance.random() < 0.2:
+        title = self._chance.choice([self._words, self._prose])(1, 14)
+        headline = f"<h1>{title}</h1>"
+        if outside := self._chance.random() < 0.12:
+            headline = headline.replace("<h1", f'<h1 {LABEL_ATTRIBUTE}="main"')
+        elif self._habit != "none" and self._chance.random() < 0.25:
             byline = f'<p {LABEL_ATTRIBUTE}="other">{self._words(2, 8)}</p>'
-            headline = f"<header>{headline}{byline}</header>"
-        outside = self._habit != "tags" and self._chance.random() < 0.2
-        tag = self._chance.choice(["p"] * 6 + ["div"])
-        parts = [headline * (not outside and self._chance.random() < 0.9)]
+            headline = _HEADLINE_FRAMES[self._habit].format(headline + byline)
+        elif self._chance.random() < 0.15:
+            headline = self._chance.choice(["<h2>{}</h2>", "<div>{}</div>"]).format(title)
+        tag = self._chance.choice(["p", "p", "p", "div"])
+        whole, each = self._chance.choices(
+            ["{}", "<div>{}</div>", "<section>{}</section>"], [5, 1, 1], k=2
+        )
+        parts = [headline * (not outside and self._chance.random() < 0.85)]
         for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 12])):
-            parts.append(
-                self._paragraph(tag) + self._some((0.3, self._insert), (0.08, self._break))
-            )
+            extras = self._some((0.3, self._insert), (0.08, self._break))
+            parts.append(each.format(self._paragraph(tag) + extras))
         if self._habit != "none":
             parts.append(
                 self._some((0.15, self._menu), (0.1, self._footer), (0.15, self._comments))
             )
-        body = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
-        article = self._part("content", body.format("".join(parts)), "main")
-        return headline.replace("<h1", f'<h1 {LABEL_ATTRIBUTE}="main"') * outside + article
+        return headline * outside + self._part("content", whole.format("".join(parts)), "main")
 
     def _paragraph(self, tag: str) -> str:
         write = self._chance.choice([self._prose] * 4 + [self._words])
@@ -100,8 +112,9 @@ class _Site:
 
     def _break(self) -> str:
         """Boilerplate in the midst of an article."""
-        if self._habit == "none":
-            return self._part("advert", self._link(3, 12))
+        if self._habit == "none" or self._chance.random() < 0.3:
+            links = self._several(2, 4, lambda: f"<li>{self._link(1, 8)}")
+            return f'<ul {LABEL_ATTRIBUTE}="other">{links}</ul>'
         return self._chance.choice([self._advert, self._sidebar, self._form, self._notice])()
 
     def _menu(self) -> str:
@@ -123,7 +136,7 @@ class _Site:
 
     def _sidebar(self) -> str:
         teaser = self._chance.choice(["<li>{}</li>", "<li>{}</li>", "<h3>{}</h3><p>{}</p>"])
-        if self._habit == "tags" and self._chance.random() < 0.2:
+        if self._uses_articles and self._chance.random() < 0.3:
             teaser = "<article><h2>{}</h2><p>{}</p></article>"
         entries = self._several(2, 5, lambda: teaser.format(self._link(2, 10), self._prose(5, 20)))
         title = self._some((0.7, lambda: f"<h3>{self._words(1, 3)}</h3>"))
@@ -147,18 +160,18 @@ class _Site:
         forms = ["<div><b>{}</b><p>{}</p></div>", "<div><h4>{}</h4><div>{}</div></div>"]
         if self._habit != "none":
             forms += ["<li>{} {}</li>", '<article>{}<div class="text"><p>{}</p></div></article>']
-        form, longest = self._chance.choice(forms), 25 if self._habit == "none" else 120
+        form, longest = self._chance.choice(forms), 60 if self._habit == "none" else 120
         entries = self._several(
             1, 6, lambda: form.format(self._words(1, 3), self._prose(2, longest))
         )
         return self._part("comments", f"<h2>{self._words(1, 3)}</h2>{entries}")
 
     def _part(self, zone: str, inner: str, label: str = "other") -> str:
-        tag, name = "div", self._chance.choice(ZONE_WORDS[zone].split())
+        tag, name = self._box, self._chance.choice(ZONE_WORDS[zone].split())
         if self._habit == "none":
             name = ""
         elif self._habit == "tags" and zone == "content":
-            tag, name = self._chance.choice(["article", "article", "main"]), ""
+            tag, name = "article" if self._uses_articles else "main", ""
         elif self._habit == "tags" and zone in _SEMANTIC_TAGS:
             tag, name = _SEMANTIC_TAGS[zone], ""
         elif self._chance.random() < 0.2:

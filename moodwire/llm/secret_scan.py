@@ -54,9 +54,12 @@ CHARACTER_CLASSES = (
 
 # Strings that may look random but are no secrets.
 ALLOW_LIST = (
+    # Numbers, and words in capitals.
     r"^[^A-Za-z]*$",
     r"^[^0-9a-z]*$",
-    r"^(?:[A-Z]{0,4}[a-z]{3,}+|(?<![a-z])[A-Z]?[a-z]{1,2}+|[+/_-])++(?<=[a-z/]{3})[0-9]{0,4}$",
+    # Words, paths and identifiers that are made of words, with perhaps a year at the end.
+    r"^(?:[A-Z]{0,4}[a-z]{3,}+|(?<![a-z])[A-Z]?[a-z]{1,2}+|[+/_-])++[0-9]{0,4}$",
+    # UUIDs, subresource integrity hashes and placeholders.
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(256|384|512)-",
     r"(?i)example|placeholder|changeme|0123456789|abcdefghij",

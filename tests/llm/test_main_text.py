@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from moodwire.llm.block_features import described_blocks
 from moodwire.llm.chain_crf import ChainCrf, marginals
 from moodwire.llm.html_blocks import leaf_blocks
 from moodwire.llm.main_text import extract_main_text, main_text, train_extractor
@@ -30,6 +31,15 @@ LAYOUTS = {
         <div class=x3><h3>More</h3>{MENU}</div><div class=x4>© 2020 Someone</div>""",
     "article alone": f"<div>Welcome to us.</div><article>{STORY}</article><div><p>Nice post!</div>",
     "wrapped": f"<form><div class=sidebar-right><div>{STORY}</div><div id=menu>{MENU}</div></form>",
+    "styled": "<div class='post border-bottom'>{}</div><p class=text-small>Made by us".format(
+        STORY.replace("<h1>", "<div class=post-header><h1>")
+        .replace("</h1>", "</h1><p>By someone</div>")
+        .replace("<h2>", "<h2 class=section-header>")
+    ),
+    "table": f"<table><tr><td>{MENU}<td>{STORY}<td>Our offer of the week.<tr><td>© 2020</table>",
+    "sections": f"<div>{MENU}</div><div>{STORY.replace('<h2>', '<section><h2>')}</div><p>Bye now.",
+    "teasers": f"""<main><article>{STORY}</article><article><h2><a href=/x>More</a></h2><p>Read on.
+        </article><section><h2>Your views</h2><div><p>{OTHER}</div></section></main>""",
     "fragment": STORY,
 }
 
@@ -73,7 +83,7 @@ def test_accuracy_on_held_out_layouts(model):
     right = []
     for page in labelled_layouts(200, seed=1):
         found = set(main_text(page, model).split("\n"))
-        right += [(b.text in found) == b.label for b in leaf_blocks(page) if " " in b.text]
+        right += [(b.text in found) == b.label for b in described_blocks(page) if " " in b.text]
     assert np.mean(right) > 0.97
 
 
