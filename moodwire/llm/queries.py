@@ -24,14 +24,17 @@ from moodwire.llm.secret_scan import PATTERNS, find_secrets
 from moodwire.llm.sharding import assign_shards
 from moodwire.llm.top_k_search import quantized, top_inner_products
 from moodwire.llm.warc import page_id_of, read_warc, write_warc
-from moodwire.session import materialize, scratch_folder
+from moodwire.session import materialize, on_all_cores, scratch_folder
+from moodwire.sources.filesystem import HadoopPath
 from moodwire.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Scan a table. A single small file is spread out, or one task would do all the work on it."""
+    table = spark.read.parquet(path := table_path(data_dir, name))
+    return on_all_cores(table) if HadoopPath(spark, path).is_file() else table
 
 
 def corpus_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
