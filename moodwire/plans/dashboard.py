@@ -96,7 +96,10 @@ def refresh_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_dashboard_table(
-    spark: SparkSession, data_dir: str, table: str = "dashboard.sentiments", model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "dashboard.sentiments",
+    model: str | None = None,
 ) -> DataFrame:
     """Refresh a catalog table with the hosted labels and then with our own, counting after each."""
     out = scratch_folder(spark, "dashboard")
