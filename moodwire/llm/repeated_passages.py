@@ -57,9 +57,8 @@ def remove_repeated_passages(
     content = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     texts = docs.select(docs[id_col].cast("long"), content).toDF("doc_id", "text")
     n_bytes, ids_repeat = texts.agg(
-        F.coalesce(
-            F.sum(F.length("text")), F.lit(0)
-        ), F.count("doc_id") > F.count_distinct("doc_id")
+        F.coalesce(F.sum(F.length("text")), F.lit(0)),
+        F.count("doc_id") > F.count_distinct("doc_id"),
     ).first()
     # What tells rows of one id apart costs nothing in the blocks while it is constant.
     texts = texts.withColumn("variant", F.xxhash64("text") if ids_repeat else F.lit(0).cast("long"))
