@@ -6,6 +6,8 @@
    is tied only to the first member of its buckets, so no bucket is expanded into pairs.
 4. `verification` finds the true links within each cluster on the full shingle sets.
 5. The classes are the connected components of those links and the copies.
+
+Only sketches and the texts of candidates are shuffled; the other texts stay in their scan's tasks.
 """
 
 import hashlib
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.batches import list_array, map_values
 from moodwire.llm.components import connected_components
+from moodwire.llm.key_filter import may_be_among
 from moodwire.llm.sketches import band_keys, widest_band
 from moodwire.llm.verification import BLOCK_BYTES, Similarity, verified_links
-from moodwire.session import materialize
+from moodwire.session import materialize, releasing_shuffles
 
 N_BANDS = 36
 
@@ -51,15 +54,9 @@ def near_duplicate_classes(
     texts = docs.select(docs[id_col].cast("long"), docs[text_col].cast("string"))
     texts = texts.toDF("doc_id", "text")
     sketches = materialize(_sketched(texts, similarity, n_bands), "sketches")
-
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    distinct_sets = materialize(_distinct_sets(linkable), "shingle-sets")
-    originals = distinct_sets.where("has_copies").select("digest", F.col("doc_id").alias("root"))
-    copy_links = linkable.join(originals, "digest").select(F.col("doc_id").alias("node"), "root")
-
-    members = _candidate_clusters(distinct_sets).join(texts, "doc_id").distinct()
-    links = verified_links(materialize(members, "candidates"), similarity, block_bytes)
-    roots = connected_components(links.union(copy_links)).toDF("doc_id", "root")
+    with releasing_shuffles(docs.sparkSession):
+        links = _links(texts, sketches, similarity, block_bytes)
+        roots = connected_components(links).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -77,16 +74,32 @@ def drop_near_duplicates(
     without an id all stay.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, **settings)
+    per_id = classes.groupBy("doc_id", "kept").count()
+    contested = materialize(per_id.where(~F.col("kept") | (F.col("count") > 1)), "contested-ids")
+    doc_id = docs[id_col].cast("long")
+    may_go = doc_id.isNotNull() & may_be_among(doc_id, contested.select("doc_id"))
+
     tie_break = F.xxhash64(F.to_json(F.struct(*(docs[c] for c in docs.columns if c != text_col))))
-    rows = docs.where(docs[id_col].isNotNull()).select(
-        docs[id_col].cast("long").alias("doc_id"), tie_break.alias("tie"), F.struct("*").alias(
-            "row"
-        )
-    )
+    rows = docs.where(may_go).select(doc_id, tie_break, F.struct("*")).toDF("doc_id", "tie", "row")
     same_id = Window.partitionBy("doc_id").orderBy(rows["row"][text_col].asc_nulls_last(), "tie")
     firsts = rows.withColumn("place", F.row_number().over(same_id)).where("place = 1")
-    kept = firsts.join(classes.where(~F.col("kept")), "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where(docs[id_col].isNull()))
+    kept = firsts.join(contested.where(~F.col("kept")), "doc_id", "left_anti")
+    return docs.where(~may_go).union(kept.select("row.*"))
+
+
+def _links(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """Links `(node, root)` from copies to their representative and between representatives."""
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    distinct_sets = materialize(_distinct_sets(linkable), "shingle-sets")
+    originals = distinct_sets.where("has_copies").select("digest", F.col("doc_id").alias("root"))
+    copy_links = linkable.join(originals, "digest").select(F.col("doc_id").alias("node"), "root")
+
+    candidates = materialize(_candidates(distinct_sets), "bucket-members")
+    wanted = texts.where(may_be_among(F.col("doc_id"), candidates.select("doc_id")))
+    members = materialize(_clustered(candidates).join(wanted, "doc_id").distinct(), "candidates")
+    return verified_links(members, similarity, block_bytes).union(copy_links)
 
 
 def _sketched(texts: DataFrame, similarity: Similarity, n_bands: int) -> DataFrame:
@@ -113,19 +126,21 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_clusters(sets: DataFrame) -> DataFrame:
-    """The sets that share a band with another: their cluster and how full their buckets are."""
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets that share a band with another: who is first in their buckets, and how many are."""
     entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     # Stored, the buckets are a plain join input, beside which Spark can split a crowded band.
     shared = materialize(buckets.where(F.col("n") > 1), "buckets")
     per_document = entries.join(shared, "band").groupBy("doc_id")
-    candidates = per_document.agg(
+    return per_document.agg(
         F.collect_set("first").alias("firsts"),
         F.sum("n").alias("popularity"),
         F.min("n_shingles").alias("n_shingles"),
     )
-    candidates = materialize(candidates, "bucket-members")
+
+
+def _clustered(candidates: DataFrame) -> DataFrame:
     ties = candidates.select("doc_id", F.explode("firsts")).toDF("node", "root")
     clusters = connected_components(ties).toDF("doc_id", "root")
     return candidates.join(clusters, "doc_id", "left").select(
