@@ -30,8 +30,7 @@ def train_extractor(
     candidates = pages.select(valid_text(pages[html_col]).alias("html")).where(
         (F.octet_length(html) <= max_page_bytes) & html.rlike(f"<article|<main|{LABEL_ATTRIBUTE}")
     )
-    drawn = candidates.withColumn("draw", F.xxhash64(html)).orderBy("draw").limit(max_pages)
-    sample = dict.fromkeys(row.html for row in drawn.collect())
+    sample = sample_pages(candidates, max_pages)
     return fit_chain_crf(list(_labelled(page)) for page in (*sample, *labelled_layouts(n_layouts)))
 
 
@@ -58,6 +57,19 @@ def main_text(html: str, model: ChainCrf) -> str:
     return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
 
 
+def sample_pages(pages: DataFrame, n_pages: int) -> list[str]:
+    """The `n_pages` distinct values of `html` with the smallest hashes.
+
+    The bound is found on the hashes alone. Ranking the pages themselves would fetch `n_pages` of
+    them from every partition.
+    """
+    drawn = pages.select(F.xxhash64("html").alias("draw"), "html")
+    smallest = drawn.select("draw").distinct().orderBy("draw").limit(n_pages)
+    bound = smallest.agg(F.max("draw")).first()[0]
+    chosen = drawn.where(F.col("draw") <= F.lit(bound)).distinct()
+    return [row.html for row in sorted(chosen.collect())]
+
+
 def _labelled(html: str) -> Iterator[Item]:
     for block in described_blocks(html):
         if block.label is not None:

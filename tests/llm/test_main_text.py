@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from moodwire.llm.block_features import described_blocks
 from moodwire.llm.chain_crf import ChainCrf, marginals
 from moodwire.llm.html_blocks import leaf_blocks
-from moodwire.llm.main_text import extract_main_text, main_text, train_extractor
+from moodwire.llm.main_text import extract_main_text, main_text, sample_pages, train_extractor
 from moodwire.llm.page_layouts import labelled_layouts
 from tests.llm.support import prose, table
 
@@ -103,6 +103,14 @@ def test_labelled_pages_teach_a_site_of_their_own(spark, model):
     assert [main_text(unseen, m) for m in (model, taught)] == [f"{FIRST}\n{OTHER}", FIRST]
 
 
+def test_copies_of_one_page_do_not_crowd_out_the_sample(spark):
+    pages = [(prose(seed, 5),) for seed in range(20)]
+    sample = sample_pages(table(spark, pages, "html string"), 5)
+    crowded = table(spark, [(sample[0],)] * 50 + pages[::-1], "html string")
+    assert sample_pages(crowded, 5) == sample
+    assert len(set(sample)) == 5
+
+
 def test_column_on_odd_deep_long_and_repeated_pages(spark, model):
     cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), *[(STORY, STORY_TEXT)] * 2]
     cases += [("<div>" * 20_000 + STORY, STORY_TEXT), (FIRST, FIRST)]
