@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm.batches import PIECE_BYTES, PIECE_ROWS, map_values
+from moodwire.llm.key_filter import may_be_among
 from moodwire.llm.warc_records import Record, digest_of, gzip_member, read_records, record_bytes
 from moodwire.session import materialize
 from moodwire.sources.filesystem import HadoopPath
 
-# An archive holds about this much payload before compression. It is the unit of parallel reading.
+# An archive, the unit of parallel reading, ends after as many average records as make this size.
 ARCHIVE_BYTES = 64 << 20
 
 # A smaller payload is stored again, as a revisit record would be no shorter.
@@ -46,7 +47,8 @@ def write_warc(
     """Store each row's `page_id`, `url` and `html` as a record in a new folder of `.warc.gz` files.
 
     Of pages with equal payloads of at least `MIN_REVISIT_BYTES`, that with the smallest id is a
-    response and the others revisit it. `page_id_of` recovers the id from a record's id.
+    response and the others revisit it. `page_id_of` recovers the id from a record's id. Only the
+    pages that may be revisits are shuffled; all others are written by the tasks that scan them.
 
     NULL html is an empty payload, a NULL url is `about:blank`, and a row without an id is always a
     response. Repeated rows are each written, and revisit no row with their own id. Pages of any
@@ -58,19 +60,22 @@ def write_warc(
     pages = pages.toDF("page_id", "url", "payload").withColumn("digest", F.sha2("payload", 256))
     sizes = pages.select("page_id", "digest", F.length("payload").alias("n_bytes"))
     sizes = materialize(sizes, "page-digests")
-    n_bytes = sizes.agg(F.sum(F.col("n_bytes") + _RECORD_OVERHEAD_BYTES)).first()[0] or 0
-    n_archives = max(math.ceil(n_bytes / archive_bytes), spark.sparkContext.defaultParallelism)
+    mean_bytes = (sizes.agg(F.avg("n_bytes")).first()[0] or 0) + _RECORD_OVERHEAD_BYTES
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def lines(rows: pa.StructArray) -> pa.Array:
         members = (gzip_member(_page_record(date, **row)) for row in rows.to_pylist())
         return pa.array(map(_without_final_zero, members), pa.binary())
 
-    keys = ["page_id", "digest"]
-    marked = pages.repartition(n_archives, *keys).join(_revisits(sizes), keys, "left")
+    revisits = materialize(_revisits(sizes), "revisits")
+    may_revisit = may_be_among(F.col("page_id"), revisits.select("page_id"))
+    looked_up = pages.where(may_revisit).join(revisits, ["page_id", "digest"], "left")
+    marked = pages.where(~may_revisit).unionByName(looked_up, allowMissingColumns=True)
     line = map_values(F.struct("page_id", "url", "payload", "original"), lines, "binary")
     # The text writer passes bytes through, on any file system and with Spark's commit protocol.
-    marked.select(line.cast("string")).write.text(path, compression="none", lineSep="\0")
+    writer = marked.select(line.cast("string")).write
+    writer = writer.option("maxRecordsPerFile", math.ceil(archive_bytes / mean_bytes))
+    writer.text(path, compression="none", lineSep="\0")
     for part in HadoopPath(spark, path).glob("part-*.txt"):
         part.move_over(HadoopPath(spark, f"{part.path.removesuffix('.txt')}.warc.gz"))
 
