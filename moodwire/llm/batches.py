@@ -5,13 +5,20 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Array passes over a piece of this size stay in the processor's cache.
 PIECE_BYTES = 1 << 19
 PIECE_ROWS = 4096
 
+# A batch on its way to Python is held several times outside the heap, in buffers that are kept.
+# Spark's own limit suits narrow rows; this one applies to a session that has not chosen another.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -34,11 +41,30 @@ def map_values(
         for array in arrays:
             for piece in pieces(array, piece_bytes):
                 yield compute(array[piece])
+        release_memory()
 
+    _limit_batches(SparkSession.active())
     # Otherwise a filter on the result would make the optimizer evaluate it a second time.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
 
+def map_batches(df: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Pass the rows of each task through a function, in batches of a few megabytes."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from compute(batches)
+        release_memory()
+
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(apply, schema)
+
+
+def release_memory() -> None:
+    """Hand freed pages back, or a reused worker would stay as large as its largest task made it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -112,6 +138,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(_sizes(field) for field in values.flatten())

@@ -21,6 +21,7 @@ from moodwire.llm.batches import (
     list_array,
     map_values,
     offsets_of,
+    release_memory,
     text_bytes,
     valid_text,
 )
@@ -63,10 +64,12 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks, text_offsets = self._splitter.chunks(texts)
         chunks = chunks.dictionary_encode()
+        release_memory()
         split = self._splitter.words(chunks.dictionary)
         # Listed first, the special tokens get the first numbers among the distinct words.
         specials = pa.array(self._splitter.special_words.values(), pa.large_binary())
         words = pa.concat_arrays([specials, split.values]).dictionary_encode()
+        release_memory()
 
         merged = self._merge(words.dictionary[len(specials) :])
         word_ids = pa.concat_arrays([self._special_ids, merged])

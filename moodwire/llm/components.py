@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.llm.batches import map_batches
 from moodwire.session import materialize
 
 LINKS = "node long, root long"
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     n_links = links.count()
     while True:
         n_tasks = n_links // links_per_task + 1
-        links = materialize(links.coalesce(n_tasks).mapInArrow(contract, LINKS), "stars")
+        links = materialize(map_batches(links.coalesce(n_tasks), contract, LINKS), "stars")
         if n_tasks == 1:
             return links
         lifted = materialize(_lift(links), "links")

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.batches import ranges, text_pieces, valid_text
+from moodwire.llm.batches import map_batches, ranges, text_pieces, valid_text
 from moodwire.llm.shingles import SPACE_AND_PUNCTUATION, Sets, Words
 from moodwire.session import materialize
 
@@ -64,7 +64,7 @@ def find_contamination(
     ).toDF("doc_id", "text_hash", "text")
     share = Fraction(str(threshold))
     searches = (
-        texts.mapInArrow(_ItemIndex(block, shingle_words, share).search, _MATCHES)
+        map_batches(texts, _ItemIndex(block, shingle_words, share).search, _MATCHES)
         for block in _item_blocks(items, block_bytes)
     )
     return reduce(lambda found, more: found.union(more), searches)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from moodwire.llm.batches import (
     PIECE_BYTES,
     list_array,
+    map_batches,
     map_values,
     run_starts,
     text_pieces,
@@ -228,7 +229,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
             np.add.at(n_texts, gram_counts(batch["text"]).features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(n_texts), "n": n_texts[n_texts > 0]})
 
-    per_task = labelled.select("text").mapInArrow(count, "feature long, n long")
+    per_task = map_batches(labelled.select("text"), count, "feature long, n long")
     totals = per_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), _N_FEATURES)
 

@@ -38,7 +38,8 @@ class PairIndex:
 
     A merge only creates pairs of higher rank. So applying each active rank everywhere, in
     ascending order, gives every word the tokens that it would get alone. Positions that a merge
-    has outdated stay filed and are skipped when their rank comes up.
+    has outdated stay filed and are skipped when their rank comes up. They are packed as 32-bit
+    integers, since most merges add only a few to each list.
     """
 
     def __init__(self, symbols: np.ndarray, merges: MergeRules) -> None:
@@ -46,7 +47,7 @@ class PairIndex:
         self._symbols, self._merges = symbols, merges
         self._next = np.arange(1, len(symbols) + 1, dtype=np.int32)
         self._previous = self._next - 2
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytearray] = {}
         self._active_ranks: list[int] = []
         self._file(np.arange(len(symbols) - 1))
 
@@ -59,7 +60,7 @@ class PairIndex:
     def _apply(self, rank: int) -> None:
         left, right, merged = self._merges.rules[rank]
         symbols, following = self._symbols, self._next
-        at = np.concatenate(self._positions.pop(rank))
+        at = np.frombuffer(self._positions.pop(rank), np.int32).astype(np.intp)
         at = at[(symbols[at] == left) & (symbols[following[at]] == right)]
         if not len(at):
             return
@@ -81,12 +82,14 @@ class PairIndex:
     def _file(self, at: np.ndarray) -> None:
         found, ranks = self._merges.find(self._symbols[at], self._symbols[self._next[at]])
         entries = np.sort(ranks << 32 | at[found])
-        ranks, at = entries >> 32, entries & 0xFFFFFFFF
-        starts = run_starts(ranks).tolist()
-        for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)]):
+        ranks, at = entries >> 32, entries.astype(np.int32)
+        firsts, packed = run_starts(ranks), at.tobytes()
+        starts = (firsts * at.itemsize).tolist()
+        for rank, start, stop in zip(ranks[firsts].tolist(), starts, [*starts[1:], len(packed)]):
             if rank not in self._positions:
                 heapq.heappush(self._active_ranks, rank)
-            self._positions.setdefault(rank, []).append(at[start:stop])
+                self._positions[rank] = bytearray()
+            self._positions[rank] += packed[start:stop]
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:

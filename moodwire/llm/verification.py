@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.batches import sorted_groups, text_pieces
+from moodwire.llm.batches import map_batches, sorted_groups, text_pieces
 from moodwire.llm.components import LINKS, connected_components, stars
 from moodwire.llm.shingles import WHITE_SPACE, Sets, Words, scramble
 from moodwire.session import materialize
@@ -87,7 +87,7 @@ def _links_in_tiles(rows: DataFrame, tile: list[Column], similarity: Similarity)
                 yield stars(ids[left], ids[right])
 
     tiled = rows.select(F.xxhash64("cluster", *tile).alias("tile"), "doc_id", "text")
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, LINKS)
+    return map_batches(tiled.repartition("tile").sortWithinPartitions("tile"), link, LINKS)
 
 
 def _intersection_sizes(sets: Sets) -> np.ndarray:
@@ -120,9 +120,8 @@ def _without_loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns, ["shingle", "uses", "member", "size"])
 
     crowd = crowd.withColumn("member", F.xxhash64("doc_id", "text"))
-    uses = crowd.select("cluster", "member", "text").mapInArrow(
-        count_uses, "shingle long, uses long, member long, size long"
-    )
+    texts = crowd.select("cluster", "member", "text")
+    uses = map_batches(texts, count_uses, "shingle long, uses long, member long, size long")
     totals = uses.groupBy("shingle").agg(
         F.sum("uses").alias("uses"), F.min("member").alias("member"), F.min("size").alias("size")
     )
