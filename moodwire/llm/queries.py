@@ -20,7 +20,7 @@ from moodwire.llm.language_id import identify_language, train_language_model
 from moodwire.llm.main_text import extract_main_text, train_extractor
 from moodwire.llm.near_duplicates import near_duplicate_classes
 from moodwire.llm.repeated_passages import remove_repeated_passages
-from moodwire.llm.secret_scan import PATTERNS, find_secrets
+from moodwire.llm.secret_scan import PATTERNS, SecretScanner, find_secrets
 from moodwire.llm.sharding import assign_shards
 from moodwire.llm.top_k_search import quantized, top_inner_products
 from moodwire.llm.warc import page_id_of, read_warc, write_warc
@@ -117,7 +117,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of secrets of each known form and the spans of all its secrets."""
+    """Per document, its number of secrets of each known form and the spans of all its secrets.
+
+    The span of a known form is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
@@ -128,7 +131,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kinds = [pattern.kind for pattern in PATTERNS]
     docs = corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", find_secrets("text").alias("found")).select(
+    found = find_secrets("text", SecretScanner(whole_matches=True))
+    return docs.select("doc_id", found.alias("found")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

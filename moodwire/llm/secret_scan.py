@@ -74,6 +74,9 @@ class SecretScanner:
     Pattern matches are leftmost and do not overlap within a kind; they are always reported. A
     candidate for the entropy scan is a maximal run of characters of all classes. It is skipped if
     an allow-list expression is found in it. A span within one found before is not reported again.
+
+    A pattern's span covers its secret, which is what redaction hides. With `whole_matches` it
+    covers all that the pattern matched, such as the name before an assigned value.
     """
 
     def __init__(
@@ -81,7 +84,9 @@ class SecretScanner:
         patterns: Sequence[Pattern] = PATTERNS,
         classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
         allow_list: Sequence[str] = ALLOW_LIST,
+        whole_matches: bool = False,
     ) -> None:
+        self._whole_matches = whole_matches
         self._patterns = [(rule, re.compile(rule.expression, re.ASCII)) for rule in patterns]
         self._classes = [(rule, re.compile(f"[{rule.alphabet}]+")) for rule in classes]
         self._allowed = [re.compile(expression) for expression in allow_list]
@@ -96,7 +101,7 @@ class SecretScanner:
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """`(kind, start, end)` in code points, by start and then in the order of the rules."""
         found = [
-            (rule.kind, *match.span(expression.groups))
+            (rule.kind, *match.span(0 if self._whole_matches else expression.groups))
             for rule, expression in self._patterns
             for match in expression.finditer(text)
             if len(match[expression.groups]) >= rule.min_length

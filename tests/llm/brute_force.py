@@ -61,7 +61,7 @@ def without_repeats(rows, length=50):
     return results
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     searches = [
         ("assign", re.finditer(assign, text, re.IGNORECASE | re.ASCII), 2, 6),
@@ -69,7 +69,7 @@ def known_secrets(text):
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, matches, group, shortest in searches
         for match in matches
         if len(match[group]) >= shortest

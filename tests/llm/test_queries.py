@@ -123,7 +123,7 @@ def test_contamination_equals_brute_force(spark, sample, texts):
 def test_secrets_equal_brute_force(spark, sample, texts):
     found = {row.doc_id: row for row in queries.document_secrets(spark, sample.path).collect()}
     for key, text in texts:
-        spans = brute_force.known_secrets(text)
+        spans = brute_force.known_secrets(text, whole_matches=True)
         kinds = Counter(kind for kind, _, _ in spans)
         entries = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         digest = sha256(",".join(entries).encode())
@@ -131,6 +131,24 @@ def test_secrets_equal_brute_force(spark, sample, texts):
         assert set(entries) <= set(found[key].spans.split(","))
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password=short", (0, 0, 0), ""),
+        ("🙂 \"Api_Key\" : 'made-up'", (1, 0, 0), "assign:3:22"),
+        (f"token={'0a' * 12}", (1, 0, 1), "assign:0:30,hex:6:30"),
+        (f"AKIA{'Q7' * 8}SECRET=made-up", (1, 1, 0), "access:0:26,assign:20:34"),
+    ]
+    documents = [(key, text, None, None, None) for key, (text, _, _) in enumerate(cases)]
+    expected = [
+        (key, *counts, sha256(spans.encode()), spans)
+        for key, (_, counts, spans) in enumerate(cases)
+    ]
+    folder = write_corpus(tmp_path, documents=documents)
+    assert_same_rows(queries.document_secrets(spark, folder), expected)
+
+
 def test_removed_passages_equal_brute_force(spark, sample, texts):
     expected = [
         (key, n_bytes, n_bytes - len(kept), len(spans), sha256(kept))
