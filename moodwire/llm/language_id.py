@@ -20,6 +20,8 @@ from moodwire.llm.batches import (
     list_array,
     map_batches,
     map_values,
+    offsets_of,
+    release_memory,
     run_starts,
     text_pieces,
     valid_text,
@@ -131,21 +133,11 @@ def train_language_model(
     languages, n_texts, n_distinct = map(list, zip(*sizes))
     idf = np.log((1 + sum(n_texts)) / (1 + _document_frequencies(labelled)), dtype=np.float32) + 1
     examples = _examples(labelled, dict(zip(languages, n_distinct)), training)
-    labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
-    features, counts = (examples[name].combine_chunks() for name in ("features", "counts"))
-    parts = features.values, counts.values, features.offsets
-    vectors = Vectors(*(part.to_numpy() for part in parts)).tf_idf(idf)
-    is_seen = np.bincount(vectors.features, minlength=_N_FEATURES) > 0
-    vectors = vectors._replace(features=(np.cumsum(is_seen) - 1)[vectors.features])
-
-    calibrates = _calibration_rows(labels, examples["draw"].to_numpy())
-    weights = fit_ftrl(vectors, labels, np.flatnonzero(~calibrates), len(languages), training)
-    temperature = fit_temperature(vectors.times(weights)[calibrates], labels[calibrates])
-
-    is_used, columns = weights.any(axis=0), np.zeros(_N_FEATURES, np.int32)
-    columns[np.flatnonzero(is_seen)[is_used]] = np.arange(is_used.sum()) + 1
-    weights = np.pad(weights[:, is_used], [(0, 0), (1, 0)])
-    return LanguageModel(languages, idf, columns, np.ascontiguousarray(weights), temperature)
+    model = _fitted_model(examples, languages, idf, training)
+    # Otherwise the sample's pages would stay with this process through all jobs that follow.
+    del examples
+    release_memory()
+    return model
 
 
 def gram_counts(texts: pa.Array) -> Vectors:
@@ -235,7 +227,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _examples(labelled: DataFrame, n_distinct: dict[str, int], training: Training) -> pa.Table:
-    """Gram counts of the sampled texts, in a fixed random order given by `draw`.
+    """Gram counts of the sampled texts, with a `draw` that gives them a fixed random order.
 
     Each text comes whole and as a short excerpt, from which the model learns how little a few
     words prove.
@@ -263,8 +255,49 @@ def _examples(labelled: DataFrame, n_distinct: dict[str, int], training: Trainin
 
     versions = fitting.select("lang", "draw", F.posexplode(F.array("text", excerpt)))
     grams = map_values(F.col("col"), counted, "features array<int>, counts array<float>")
-    table = versions.withColumn("grams", grams).select("lang", "draw", "pos", "grams.*").toArrow()
-    return table.sort_by([(name, "ascending") for name in ("draw", "lang", "pos")])
+    return versions.withColumn("grams", grams).select("lang", "draw", "pos", "grams.*").toArrow()
+
+
+def _fitted_model(
+    examples: pa.Table, languages: list[str], idf: np.ndarray, training: Training
+) -> LanguageModel:
+    keys = [(name, "ascending") for name in ("draw", "lang", "pos")]
+    order = pc.sort_indices(examples, keys).to_numpy()
+    labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()[order]
+    calibrates = _calibration_rows(labels, examples["draw"].to_numpy()[order])
+    is_seen = np.zeros(_N_FEATURES, bool)
+    for chunk in examples["features"].chunks:
+        is_seen[chunk.flatten().to_numpy()] = True
+    numbers = np.cumsum(is_seen, dtype=np.int32) - 1
+
+    vectors = _example_vectors(examples, order, idf, numbers)
+    weights = fit_ftrl(vectors, labels, np.flatnonzero(~calibrates), len(languages), training)
+    del vectors
+    logits = _example_vectors(examples, order[calibrates], idf, numbers).times(weights)
+    temperature = fit_temperature(logits, labels[calibrates])
+
+    is_used, columns = weights.any(axis=0), np.zeros(_N_FEATURES, np.int32)
+    columns[np.flatnonzero(is_seen)[is_used]] = np.arange(is_used.sum()) + 1
+    weights = np.pad(weights[:, is_used], [(0, 0), (1, 0)])
+    return LanguageModel(languages, idf, columns, np.ascontiguousarray(weights), temperature)
+
+
+def _example_vectors(
+    examples: pa.Table, rows: np.ndarray, idf: np.ndarray, numbers: np.ndarray
+) -> Vectors:
+    """The TF-IDF vectors of these rows, in their order and with `numbers` in place of features.
+
+    They are made one by one, as each array pass over the whole sample would be one more copy of it.
+    """
+    lists = examples["features"], examples["counts"]
+    offsets = offsets_of(pc.list_value_length(lists[0]).to_numpy()[rows])
+    vectors = Vectors(np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32), offsets)
+    for row, start, stop in zip(rows.tolist(), offsets, offsets[1:]):
+        features, counts = (column[row].values.to_numpy() for column in lists)
+        weighted = Vectors(features, counts, np.array([0, len(features)])).tf_idf(idf)
+        vectors.features[start:stop] = numbers[features]
+        vectors.values[start:stop] = weighted.values
+    return vectors
 
 
 def _calibration_rows(labels: np.ndarray, draws: np.ndarray) -> np.ndarray:

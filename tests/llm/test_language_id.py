@@ -1,11 +1,15 @@
 """Language identification on made-up languages that differ in their letters' frequencies."""
 
+import re
+import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from moodwire.llm.batches import release_memory
 from moodwire.llm.language_id import (
     Training,
     fit_temperature,
@@ -28,6 +32,10 @@ def predictions(spark, model, texts):
     return [tuple(guess) for (guess,) in docs.select(identify_language("text", model)).collect()]
 
 
+def resident_bytes():
+    return int(re.search(r"RssAnon:\s*(\d+)", Path("/proc/self/status").read_text())[1]) << 10
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "unlabelled"), ("dd", None), ("dd", "123"), *corpus([0]) * 100]
@@ -84,6 +92,22 @@ def test_the_l1_penalty_makes_the_model_sparse_whatever_the_order_of_rows(spark,
     assert 1 < one.weights.shape[1] < model.weights.shape[1] / 4
 
 
+def test_training_copies_its_sample_once_and_hands_the_memory_back(spark):
+    texts = [prose(seed, 600) for seed in range(1500)]
+    docs = table(spark, zip(["aa", "bb"] * 750, texts), LABELLED)
+    sample_bytes = 8 * len(gram_counts(pa.array(texts)).features)
+    release_memory()
+    before = resident_bytes()
+    tracemalloc.start()
+    try:
+        train_language_model(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (resident_bytes() - before) / sample_bytes < 0.75
+    assert peak / sample_bytes < 2.5
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(size=(20_000, 3))
